@@ -6,7 +6,7 @@ import math
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitloom.functions.activities import is_pageload
@@ -37,8 +37,8 @@ def top_coviews(items: DataFrame, count: int = 10, block_items: int = BLOCK_ITEM
     in common are added to the count from ordinary baskets.
     """
     items = materialize(items, "basket-items")
-    by_size = [F.desc("count"), F.col("user_id")]
-    largest = items.groupBy("user_id").count().where(F.col("count") > block_items).orderBy(by_size).limit(MASKED_BASKETS)
+    large = items.groupBy("user_id").count().where(F.col("count") > block_items)
+    largest = large.orderBy(F.desc("count"), "user_id").limit(MASKED_BASKETS)
     bits = largest.agg(F.sort_array(F.collect_list("user_id")).alias("users")).select(F.posexplode("users"))
     bits = materialize(bits.toDF("bit", "user_id"), "basket-bits")
     items = items.join(F.broadcast(bits), "user_id", "left")
@@ -76,9 +76,9 @@ def _best_by_mask(products: DataFrame, count: int, block_items: int) -> DataFram
         .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(MASKED_BASKETS - 1))))
         .where(F.getbit("mask", "bit") == 1)
     )
-    overlapping = _together(memberships, "bit", "mask", block_items).where(_common_bits() >= MIN_SHARED_USERS).distinct()
+    overlapping = _together(memberships, "bit", "mask", block_items).where(_common_bits() >= MIN_SHARED_USERS)
     leaders = top_per_group(held, ["mask"], ["product_id"], count, "place").drop("place")
-    offers = lookup(overlapping, _as_other(leaders), ["other_mask"], "inner")
+    offers = lookup(overlapping.distinct(), _as_other(leaders), ["other_mask"], "inner")
     partners = top_per_group(offers, ["mask"], [_common_bits().desc(), "other_product_id"], count, "place")
     return lookup(held, partners, ["mask"], "inner").select("product_id", "other_product_id", F.lit(0).alias("shared"))
 

@@ -47,6 +47,15 @@ def since_epoch(timestamp: Column) -> Column:
     return timestamp - midnight(_EPOCH)
 
 
+def to_zoned(timestamp: Column) -> Column:
+    """The same instant as a plain ``timestamp``, which watermarks need. A cast would apply the session's zone."""
+    return F.timestamp_micros(micros_between(midnight(_EPOCH), timestamp))
+
+
+def from_zoned(timestamp: Column) -> Column:
+    return from_epoch_micros(F.unix_micros(timestamp))
+
+
 def time_bucket(timestamp: Column, width: timedelta) -> Column:
     """Number of the span of ``width`` (whole seconds) that a time falls into."""
     seconds = (timestamp - midnight(date.min)).cast("long")
@@ -62,7 +71,7 @@ def parse_visit_time(text: Column) -> Column:
     return (
         F.when(text.rlike(_UTC_TEXT), text.try_cast("timestamp_ntz"))
         .when(text.rlike(_EPOCH_NANOS), from_epoch_micros(F.call_function("div", text.try_cast("long"), F.lit(1000))))
-        .when(text.rlike(_ZONED_TEXT), from_epoch_micros(F.unix_micros(text.try_cast("timestamp_ltz"))))
+        .when(text.rlike(_ZONED_TEXT), from_zoned(text.try_cast("timestamp_ltz")))
     )
 
 

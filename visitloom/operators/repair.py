@@ -22,7 +22,6 @@ from visitloom.functions.columns import best, known, sum_if
 from visitloom.operators.joins import lookup
 from visitloom.operators.normalize import LABELS
 from visitloom.operators.ordered import last_known, look_back, previous
-from visitloom.schemas import VISIT_COLUMNS
 from visitloom.sources.scratch import materialize
 
 # The labels that get filled, each with the column that records the origin of its value.
@@ -150,6 +149,16 @@ def fill_from_last_known(visits: DataFrame) -> DataFrame:
     return look_back(visits, ["web_client_id"], ["visit_ts", "log_id"], **scans).withColumns(filled).drop(*scans)
 
 
+def without_fills(visits: DataFrame, source: str) -> DataFrame:
+    """Take back the activities and products that one source, ``previous`` or ``user_mode``, supplied."""
+    undone = {}
+    for label, source_column in SOURCE_COLUMNS.items():
+        stays = F.col(source_column) != source
+        undone[label] = F.when(stays, F.col(label))
+        undone[source_column] = F.when(stays, F.col(source_column)).otherwise("none")
+    return visits.withColumns(undone)
+
+
 def _borrow_earliest(
     borrowers: DataFrame, lenders: DataFrame, keys: list[str], source: str, match_null_keys: bool
 ) -> DataFrame:

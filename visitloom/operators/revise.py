@@ -14,7 +14,7 @@ from visitloom.config import Period
 from visitloom.functions.columns import known
 from visitloom.operators.changes import compare_versions
 from visitloom.operators.joins import lookup
-from visitloom.operators.repair import SOURCE_COLUMNS, fill_from_previous, fill_from_user_mode, fill_times, in_period
+from visitloom.operators.repair import fill_from_previous, fill_from_user_mode, fill_times, in_period, without_fills
 from visitloom.sources.scratch import materialize
 
 
@@ -42,8 +42,9 @@ def revise_repair(
     users = materialize(present.where(known("user_id")).distinct(), "disturbed-users")
     elsewhere = lookup(by_client(repaired, "left_anti"), users, ["user_id"], "left_semi")
 
-    revised = fill_from_user_mode(refilled.unionByName(_without_mode_fills(elsewhere)))
-    return compare_versions(superseded.unionByName(elsewhere), revised, "log_id").where(F.col("change") != "same")
+    revised = fill_from_user_mode(refilled.unionByName(without_fills(elsewhere, "user_mode")))
+    comparison = compare_versions(superseded.unionByName(elsewhere), revised, "log_id")
+    return materialize(comparison.where(F.col("change") != "same"), "revision")
 
 
 def _disturbed_clients(repaired: DataFrame, kept: DataFrame, changed_ids: DataFrame) -> DataFrame:
@@ -53,11 +54,3 @@ def _disturbed_clients(repaired: DataFrame, kept: DataFrame, changed_ids: DataFr
     changed = both.join(changed_ids.select("log_id"), "log_id", "left_semi")
     moved = both.where(F.col("time_source") != "own").groupBy(columns).count().where(F.col("count") == 1)
     return changed.select("web_client_id").union(moved.select("web_client_id")).distinct()
-
-
-def _without_mode_fills(repaired: DataFrame) -> DataFrame:
-    undone = {}
-    for label, source in SOURCE_COLUMNS.items():
-        stays = F.col(source) != "user_mode"
-        undone |= {label: F.when(stays, F.col(label)), source: F.when(stays, F.col(source)).otherwise("none")}
-    return repaired.withColumns(undone)

@@ -32,8 +32,8 @@ def number_sessions(spans: DataFrame, key: str, gap: timedelta = SESSION_GAP) ->
     in_time = Window.partitionBy(key).orderBy("start_ts", "end_ts")
     reached = F.max("end_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col("start_ts") > reached + F.lit(gap), F.lit(True))
-    numbered = spans.withColumn("_opens", opens).withColumn("session_no", F.count_if("_opens").over(in_time).cast("int"))
-    return numbered.drop("_opens")
+    number = F.count_if("_opens").over(in_time).cast("int")
+    return spans.withColumn("_opens", opens).withColumn("session_no", number).drop("_opens")
 
 
 def session_bounds() -> list[Column]:

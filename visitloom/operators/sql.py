@@ -90,7 +90,11 @@ modes AS (
 ),
 repaired AS (
     SELECT lagged.* REPLACE (
-        coalesce(activity, modal_activity) AS activity, coalesce(product_id, modal_product) AS product_id)
+        coalesce(activity, modal_activity) AS activity, coalesce(product_id, modal_product) AS product_id),
+        CASE WHEN own_activity IS NOT NULL THEN 'own' WHEN activity_before IS NOT NULL THEN 'previous'
+            WHEN modal_activity IS NOT NULL THEN 'user_mode' ELSE 'none' END AS activity_source,
+        CASE WHEN own_product IS NOT NULL THEN 'own' WHEN product_before IS NOT NULL THEN 'previous'
+            WHEN modal_product IS NOT NULL THEN 'user_mode' ELSE 'none' END AS product_source
     FROM lagged LEFT JOIN modes USING (user_id)
 )"""
 

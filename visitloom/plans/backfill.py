@@ -17,6 +17,7 @@ from visitloom.operators.features import features_from_log
 from visitloom.operators.normalize import normalize_accounts
 from visitloom.schemas import FEATURES
 from visitloom.sources.exports import current_run, export_parquet
+from visitloom.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -44,8 +45,9 @@ def backfill_features(
             continue
         config = replace(template, period=Period.ending(end, template.period.days), as_of=end)
         arrived = logs.where(F.col("received_at") < midnight(end))
-        features = features_from_log(normalize_accounts(users), arrived, config)
-        export_parquet(features.select(F.lit(end).alias("end_date"), "*"), f"{output_dir}/{end}")
+        with scratch_scope():
+            features = features_from_log(normalize_accounts(users), arrived, config)
+            export_parquet(features.select(F.lit(end).alias("end_date"), "*"), f"{output_dir}/{end}")
         computed.append(end)
     return computed
 

@@ -43,11 +43,12 @@ class DailyRollup:
         """
         if name in self.deliveries:
             return False
-        counts = daily_counts(logs)
+        counts, days = daily_counts(logs), []
         if self.table.exists:
             counts = materialize(counts, "daily-counts")
+            days = self.table.partitions_of(counts)
             counts = (
-                self.table.read(self.table.partitions_of(counts))
+                self.table.read(days)
                 .unionByName(counts)
                 .groupBy("user_id", "visit_day")
                 .agg(
@@ -56,5 +57,5 @@ class DailyRollup:
                     F.max("last_ts").alias("last_ts"),
                 )
             )
-        self.table.write(counts, replacing=[], marks={"deliveries": [*self.deliveries, name]})
+        self.table.write(counts, replacing=days, marks={"deliveries": [*self.deliveries, name]})
         return True

@@ -34,6 +34,14 @@ def repaired_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot.visits().select(*VISIT_COLUMNS, "browser", "city", "country")
 
 
+def snapshot_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a snapshot and open it again as a later run would: each visit with the sources of its values."""
+    source, output_dir = log_source(Shop(spark, data_dir)), scratch_folder(spark, "job")
+    Snapshot(spark, source, output_dir).visits()
+    reopened = Snapshot(spark, source, output_dir).table.read()
+    return reopened.select(*VISIT_COLUMNS, "time_source", "activity_source", "product_source")
+
+
 def user_features_new_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job, then run it for a week later in the same output folder, and return the second run's features."""
     shop, output_dir = Shop(spark, data_dir), scratch_folder(spark, "job")

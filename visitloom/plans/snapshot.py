@@ -8,14 +8,16 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from visitloom.config import DEFAULT_PERIOD, Period
+from visitloom.functions.activities import activity_counts
 from visitloom.operators.changes import change_report, compare_versions, rows_after, rows_before
 from visitloom.operators.normalize import normalize_visits
 from visitloom.operators.repair import BY_LOG_ID, by_content, repair_visits
 from visitloom.operators.revise import revise_repair
 from visitloom.schemas import VISIT_COLUMNS
-from visitloom.sources.scratch import materialize
+from visitloom.sources.scratch import scratch_scope
 from visitloom.sources.stored_table import StoredTable, by_day
 
 log = logging.getLogger(__name__)
@@ -64,9 +66,17 @@ class Snapshot:
             log.info("reusing the snapshot at %s", self.table.path)
         else:
             log.info("repairing the log into %s", self.table.path)
-            self.table.write(self.repair())
+            with scratch_scope():
+                self.table.write(self.repair())
         return self.table.read()
 
+    def daily_summary(self) -> DataFrame:
+        """Control totals of the stored visits: rows, distinct users and products, pageloads and clicks per day."""
+        visits, pageloads, clicks = activity_counts()
+        distinct = F.count_distinct("user_id").alias("users"), F.count_distinct("product_id").alias("products")
+        days = self.visits().groupBy(F.col("visit_ts").cast("date").alias("visit_day"))
+        return days.agg(visits, *distinct, pageloads, clicks)
+
     def repair(self) -> DataFrame:
         """The rows that the snapshot should hold, computed from the log."""
         visits = normalize_visits(self.source.load())
@@ -85,8 +95,7 @@ class Snapshot:
         stored, visits = self.table.read(), normalize_visits(logs)
         visits = visits.select([name for name in stored.columns if name in visits.columns])
         revision = revise_repair(stored, visits, changed_ids, self.period, match_null_keys=self.match_null_keys)
-        revision = materialize(revision, "revision")
         before, after = rows_before(revision), rows_after(revision)
         self.table.merge(after, ["log_id"], outdated=before)
         report = change_report(compare_versions(before.select(VISIT_COLUMNS), after.select(VISIT_COLUMNS), "log_id"))
-        return report.where(report.change != "same")
+        return report.where(F.col("change") != "same")

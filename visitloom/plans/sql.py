@@ -54,6 +54,9 @@ SELECT DATE '{end}' AS end_date, * FROM features)"""
 
 REPAIRED_VISITS = f"WITH {REPAIRED} SELECT {VISIT_COLUMNS}, browser, city, country FROM repaired"
 
+SNAPSHOT_ROUNDTRIP = f"""
+WITH {REPAIRED} SELECT {VISIT_COLUMNS}, time_source, activity_source, product_source FROM repaired"""
+
 USER_FEATURES_NEW_RANGE = f"WITH {NEXT_WEEK_FEATURES} SELECT * FROM features"
 
 USER_FEATURES_FROM_FILES = f"""

@@ -80,14 +80,8 @@ REPAIR_AUDIT = f"""
 WITH {REPAIRED},
 origins AS (
     SELECT received_at, 'visit_ts' AS field, time_source AS source FROM timed
-    UNION ALL
-    SELECT received_at, 'activity', CASE WHEN own_activity IS NOT NULL THEN 'own'
-        WHEN activity_before IS NOT NULL THEN 'previous' WHEN activity IS NOT NULL THEN 'user_mode' ELSE 'none' END
-    FROM repaired
-    UNION ALL
-    SELECT received_at, 'product_id', CASE WHEN own_product IS NOT NULL THEN 'own'
-        WHEN product_before IS NOT NULL THEN 'previous' WHEN product_id IS NOT NULL THEN 'user_mode' ELSE 'none' END
-    FROM repaired
+    UNION ALL SELECT received_at, 'activity', activity_source FROM repaired
+    UNION ALL SELECT received_at, 'product_id', product_source FROM repaired
 )
 SELECT *, row_count / sum(row_count) OVER (PARTITION BY received_day, field) AS share
 FROM (SELECT CAST(received_at AS DATE) AS received_day, field, source, count(*) AS row_count FROM origins GROUP BY ALL)

@@ -11,13 +11,10 @@ from visitloom.functions.activities import CLICK, PAGELOAD
 from visitloom.functions.columns import known
 from visitloom.functions.times import parse_signup_day
 from visitloom.operators.joins import lookup
-from visitloom.operators.normalize import LABELS, with_visit_time
-from visitloom.schemas import VISIT_COLUMNS
+from visitloom.operators.normalize import with_visit_time
+from visitloom.schemas import HIT_COLUMNS, VISIT_COLUMNS
 from visitloom.sources.exports import export_parquet
 
-# Rows that agree in all of these are one hit, logged several times.
-HIT_COLUMNS = ["visit_ts", "web_client_id", "user_id", *LABELS]
-
 
 def with_fault_reasons(logs: DataFrame, accounts: DataFrame, stale_after: timedelta = timedelta(days=21)) -> DataFrame:
     """Add ``reasons``: the faults of each raw row, joined by commas. A null alone is no fault; it gets repaired."""

@@ -1,6 +1,16 @@
 """Schemas of the input tables and of the feature table, and the header names used in CSV files."""
 
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 TEXT, INT, LONG, TIME = StringType(), IntegerType(), LongType(), TimestampNTZType()
 
@@ -42,11 +52,12 @@ USER_FIELDS = list(USER_HEADERS)
 FEATURE_NAMES = list(FEATURE_HEADERS)[1:]
 COUNT_FEATURES = ["days_visited_7d", "products_viewed_15d", "pageloads_7d", "clicks_7d"]
 
-# The columns of a typed visit, before and after repair.
-VISIT_COLUMNS = ["log_id", "web_client_id", "user_id", "visit_ts", "product_id", "activity", "os"]
+# Typed visits that agree in all of these are one hit, logged several times.
+HIT_COLUMNS = ["web_client_id", "user_id", "visit_ts", "product_id", "activity", "os"]
+VISIT_COLUMNS = ["log_id", *HIT_COLUMNS]
 
 
-def _schema(**types) -> StructType:
+def _schema(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
@@ -64,6 +75,14 @@ ACCOUNT_UPDATES = _schema(
 CAMPAIGN_CONTACTS = _schema(contact_id=LONG, user_id=TEXT, sent_at=TIME, responded=INT)
 CSV_LINES = _schema(file_name=TEXT, line_no=LONG, line_text=TEXT)
 
+INGESTED_VISITS = _schema(
+    log_id=LONG,
+    **{name: TIME if name == "visit_ts" else TEXT for name in HIT_COLUMNS},
+    visit_day=DateType(),
+    has_account=BooleanType(),
+    segment=TEXT,
+)
+
 FEATURES = _schema(
     user_id=TEXT,
     days_visited_7d=LONG,

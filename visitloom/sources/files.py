@@ -47,10 +47,18 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Make a uniquely named folder inside ``parent``. That folder alone is removed when the application exits."""
-    path = f"{parent.rstrip('/')}/{name}-{uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new, uniquely named folder inside ``parent``, removed at the latest when the application exits.
+
+    These are the only folders that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, name: str) -> None:
+        self.path = f"{parent.rstrip('/')}/{name}-{uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitloom.sources import files
+from visitloom.sources.files import TemporaryFolder
+
+_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -21,8 +26,27 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return files.temporary_folder(spark, _shared_folder(spark), f"visitloom-{name}")
+    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the ``scratch_scope`` or the application."""
+    folder = TemporaryFolder(spark, _shared_folder(spark), f"visitloom-{name}")
+    if (made := _scope.get()) is not None:
+        made.append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, so long-running applications don't pile them up.
+
+    Whatever should outlive the block must have been written somewhere else by then.
+    """
+    made: list[TemporaryFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:

@@ -23,7 +23,9 @@ def _field(header: str) -> str:
     return f"nullif(fields[list_position(names, '{header}')], '')"
 
 
-VISIT_LINES = split_lines("visit_csv_lines", "['webClientID', 'VisitDateTime', 'ProductID', 'UserID', 'Activity', 'OS']")
+VISIT_LINES = split_lines(
+    "visit_csv_lines", "['webClientID', 'VisitDateTime', 'ProductID', 'UserID', 'Activity', 'OS']"
+)
 USER_LINES = split_lines("user_csv_lines", "['UserID', 'Signup Date']")
 _IS_ACCEPTED_DATA = "line_no <> 1 AND len(fields) > 0 AND len(missing) = 0"
 

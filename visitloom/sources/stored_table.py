@@ -1,8 +1,8 @@
 """A partitioned Parquet table that jobs can update and be stopped at any moment.
 
 Overwriting partitions in place deletes the old files before the new ones are there, so a stop in between loses
-rows. Here every write goes to a new folder, and one small JSON file then says which folder holds each
-partition::
+rows. Here every write goes to a new folder, and one small JSON file then says which folders make up
+the table::
 
     <table>/data/<write>/<partition name>=<value>/part-*.parquet
     <table>/versions/00000007.json
@@ -36,6 +36,10 @@ class Partitioning:
     value: Column
 
 
+def unpartitioned() -> Partitioning:
+    return Partitioning("part", F.lit("all"))
+
+
 def by_day(name: str, column: str) -> Partitioning:
     """One partition per UTC day of a date or time column; the values sort like the days."""
     return Partitioning(name, F.col(column).cast("date").cast("string"))
@@ -52,7 +56,7 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning) -> None:
         self.spark, self.path, self.partitioning = spark, path, partitioning
-        self._state = {"version": 0, "partitioning": partitioning.name, "schema": None, "folders": {}, "marks": {}}
+        self._state = {"version": 0, "partitioning": partitioning.name, "schema": None, "folders": [], "marks": {}}
         versions = [name for name in files.list_names(spark, f"{path}/versions") if name.endswith(".json")]
         if versions:
             self._state = json.loads(files.read_text(spark, f"{path}/versions/{versions[-1]}"))
@@ -70,7 +74,7 @@ class StoredTable:
 
     @property
     def partitions(self) -> list[str]:
-        return sorted(self._state["folders"])
+        return sorted({_partition_in(folder) for folder in self._state["folders"]})
 
     @property
     def marks(self) -> Mapping[str, object]:
@@ -81,9 +85,9 @@ class StoredTable:
         """The stored rows, or only those of some partitions. Later writes don't change the result."""
         if not self.exists:
             raise FileNotFoundError(f"no complete table at {self.path}")
-        schema, folders = StructType.fromJson(self._state["schema"]), self._state["folders"]
-        chosen = folders.keys() if partitions is None else folders.keys() & set(partitions)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folders[value]}" for value in sorted(chosen)))
+        chosen = set(self.partitions if partitions is None else partitions)
+        paths = [f"{self.path}/{folder}" for folder in self._state["folders"] if _partition_in(folder) in chosen]
+        return self.spark.read.schema(StructType.fromJson(self._state["schema"])).parquet(*paths)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into."""
@@ -92,7 +96,7 @@ class StoredTable:
     def write(
         self, rows: DataFrame, replacing: Iterable[str] | None = None, marks: Mapping[str, object] | None = None
     ) -> None:
-        """Store ``rows`` in place of the whole table, or of the partitions they fall into and ``replacing``."""
+        """Store ``rows`` in place of the whole table, or add them after emptying the partitions in ``replacing``."""
         self.commit(self.stage(rows), rows.schema, self.partitions if replacing is None else replacing, marks)
 
     def merge(
@@ -118,29 +122,23 @@ class StoredTable:
             kept = self.read(partitions).alias("stored").join(touched.alias("touched"), same_key, "left_anti")
             self.write(kept.unionByName(upserts), partitions, marks)
 
-    def stage(self, rows: DataFrame) -> dict[str, str]:
-        """First half of a write: put the files in place, unseen by readers. Returns each partition's folder."""
-        name, folder = self.partitioning.name, f"data/{self.version + 1:08d}-{uuid4().hex[:12]}"
+    def stage(self, rows: DataFrame) -> list[str]:
+        """First half of a write: put the files in place, unseen by readers. Returns their folders."""
+        name, write = self.partitioning.name, f"{self.version + 1:08d}-{uuid4().hex[:12]}"
         # Rebalancing gives small partitions one file each and spreads a large one over many tasks.
         placed = rows.withColumn(name, self.partitioning.value).hint("rebalance", name)
-        placed.write.partitionBy(name).parquet(f"{self.path}/{folder}")
-        entries = files.list_names(self.spark, f"{self.path}/{folder}")
-        return {entry.split("=", 1)[1]: f"{folder}/{entry}" for entry in entries if entry.startswith(f"{name}=")}
+        placed.write.partitionBy(name).parquet(f"{self.path}/data/{write}")
+        return self._folders_of(write)
 
     def commit(
-        self,
-        staged: Mapping[str, str],
-        schema: StructType,
-        replacing: Iterable[str],
-        marks: Mapping[str, object] | None = None,
+        self, staged: list[str], schema: StructType, replacing: Iterable[str], marks: Mapping[str, object] | None = None
     ) -> None:
         """Second half of a write: publish staged folders as the next version."""
         replaced = set(replacing)
-        kept = {value: folder for value, folder in self._state["folders"].items() if value not in replaced}
         state = self._state | {
             "version": self.version + 1,
             "schema": schema.jsonValue(),
-            "folders": {**kept, **staged},
+            "folders": [folder for folder in self._state["folders"] if _partition_in(folder) not in replaced] + staged,
             "marks": {**self.marks, **(marks or {})},
         }
         files.create_text(self.spark, f"{self.path}/versions/{state['version']:08d}.json", json.dumps(state))
@@ -148,10 +146,14 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes, which a retention job may remove while no job is running."""
-        in_use = set(self._state["folders"].values())
-        return [
-            f"{self.path}/data/{write}/{entry}"
-            for write in files.list_names(self.spark, f"{self.path}/data")
-            for entry in files.list_names(self.spark, f"{self.path}/data/{write}")
-            if entry != "_SUCCESS" and f"data/{write}/{entry}" not in in_use
-        ]
+        writes = files.list_names(self.spark, f"{self.path}/data")
+        unused = {folder for write in writes for folder in self._folders_of(write)} - set(self._state["folders"])
+        return [f"{self.path}/{folder}" for folder in sorted(unused)]
+
+    def _folders_of(self, write: str) -> list[str]:
+        entries = files.list_names(self.spark, f"{self.path}/data/{write}")
+        return [f"data/{write}/{entry}" for entry in entries if entry.startswith(f"{self.partitioning.name}=")]
+
+
+def _partition_in(folder: str) -> str:
+    return folder.rpartition("=")[2]
