@@ -37,8 +37,9 @@ def write_tables(folder, **tables):
 def write_awkward_tables(folder, seed=7):
     rng = random.Random(seed)
     logs = [_hit(rng) for _ in range(1400)]
-    logs += [logs[0] | {"web_client_id": "W0", "visit_datetime": "2018-05-22", "received_at": datetime(2018, 5, 22)}] * 60
-    logs += rng.choices(logs, k=60)
+    storm = logs[0] | {"web_client_id": "W0", "visit_datetime": "2018-05-22", "received_at": datetime(2018, 5, 22)}
+    logs += [storm] * 60
+    logs += [row | {"received_at": row["received_at"] + rng.choice(DELAYS)} for row in rng.choices(logs, k=200)]
     log_ids = rng.sample(range(-50, 5000), len(logs))
     resends = [
         _hit(rng) | {"resend_id": number, "log_id": rng.choice([*log_ids[:40], *range(6000, 6030)])}
@@ -128,7 +129,7 @@ def _csv_lines(rng, headers, make_row):
         for number in range(2, 2 if name == "bare" else 150):
             row = make_row()
             fields = [f'"{text}"' if "," in text else text for text in (row[column] or "" for column in columns)]
-            shapes = [",".join(fields)] * 20 + [",".join(fields[:2]), ",".join([*fields, "surplus"]), "", "  ", ",", None]
-            lines.append((name, number, rng.choice(shapes)))
+            misshapen = [",".join(fields[:2]), ",".join([*fields, "surplus"]), "", "  ", ",", None]
+            lines.append((name, number, rng.choice([",".join(fields)] * 20 + misshapen)))
     rng.shuffle(lines)
     return [dict(zip(["file_name", "line_no", "line_text"], line)) for line in lines]

@@ -5,6 +5,7 @@ from datetime import datetime
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -106,3 +107,12 @@ def assert_matches_sql(result, sql, data_dir):
         expected = connection.sql(sql)
         assert result.dtypes == [(name, SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
         assert_same_rows(result.collect(), expected.fetchall())
+
+
+def queries_with_sql(queries, statements):
+    """Test parameters for each query of a module that has SQL under its upper-case name in the other module."""
+    return [
+        pytest.param(query, getattr(statements, name.upper()), id=name)
+        for name, query in vars(queries).items()
+        if getattr(query, "__module__", None) == queries.__name__ and hasattr(statements, name.upper())
+    ]

@@ -1,21 +1,17 @@
 """Every query that SQL can state returns what its plain SQL version returns."""
 
-import importlib
+from importlib import import_module
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, queries_with_sql
 
-PACKAGES = ["operators", "sources", "plans", "quality", "analytics"]
+PACKAGES = ["operators", "sources", "plans", "quality", "analytics", "graph"]
 
 
 def query_sql_pairs():
     for package in PACKAGES:
-        queries = importlib.import_module(f"visitloom.{package}.queries")
-        statements = importlib.import_module(f"visitloom.{package}.sql")
-        for name, query in vars(queries).items():
-            if getattr(query, "__module__", None) == queries.__name__ and hasattr(statements, name.upper()):
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
+        yield from queries_with_sql(*(import_module(f"visitloom.{package}.{name}") for name in ("queries", "sql")))
 
 
 pytestmark = pytest.mark.parametrize(("query", "sql"), list(query_sql_pairs()))
