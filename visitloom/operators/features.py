@@ -15,8 +15,8 @@ from visitloom.functions.activities import is_click, is_pageload
 from visitloom.functions.columns import best, bit_at, known, sum_if, sums
 from visitloom.functions.times import since_epoch
 from visitloom.operators.normalize import normalize_accounts, normalize_visits
-from visitloom.operators.repair import fill_times, in_period, repair_user_labels
-from visitloom.schemas import COUNT_FEATURES, FEATURE_NAMES, VISIT_COLUMNS
+from visitloom.operators.repair import in_period, repair_user_labels, repair_user_visits
+from visitloom.schemas import COUNT_FEATURES, FEATURE_NAMES
 
 TALLY_KEYS = ["user_id", "label", "value"]
 
@@ -28,8 +28,8 @@ def build_user_features(users: DataFrame, logs: DataFrame, config: RunConfig = D
 
 def features_from_log(accounts: DataFrame, logs: DataFrame, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Repair a raw log and return one row of features per account, in no particular order."""
-    timed = fill_times(normalize_visits(logs).select(VISIT_COLUMNS), match_null_keys=config.match_null_keys)
-    return features_from_timed(accounts, timed, config)
+    visits = repair_user_visits(normalize_visits(logs), config.period, match_null_keys=config.match_null_keys)
+    return account_features(accounts, visits, config)
 
 
 def features_from_timed(accounts: DataFrame, timed: DataFrame, config: RunConfig = DEFAULT_RUN) -> DataFrame:

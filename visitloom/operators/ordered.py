@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 SLICE_ROWS_SETTING = "spark.visitloom.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
@@ -108,7 +108,7 @@ def look_back(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str
         return rows.withColumns({name: scan.over(scan.value, window) for name, scan in scans.items()})
 
     is_hot = key_hash.isin(cuts.hot_keys)
-    sliced = rows.withColumn("_slice", F.when(is_hot, cuts.count_before(position)).otherwise(-1))
+    sliced = cuts.number_slices(rows, F.when(is_hot, position))
     within = Window.partitionBy(*keys, "_slice").orderBy(*order)
     across = Window.partitionBy(*keys).orderBy("_slice")
     this_slice = F.struct(*keys, "_slice")
@@ -132,22 +132,23 @@ def look_back(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str
 
 @dataclass(frozen=True)
 class _Cuts:
-    hot_keys: list[int]
-    points: Column
-    size: int
-
-    def count_before(self, position: Column) -> Column:
-        """How many cut points lie before ``position``, by binary search."""
-        steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(self.size.bit_length()))))
+    """The hashes of the hot keys, and their cut points in ascending order, each as the JSON of a position."""
 
-        def search(target: Column) -> Column:
-            def advance(passed: Column, step: Column) -> Column:
-                return F.when(F.get(self.points, passed + step - 1) < target, passed + step).otherwise(passed)
+    hot_keys: list[int]
+    points: list[str]
+    point_type: DataType
 
-            return F.aggregate(steps, F.lit(0), advance)
+    def number_slices(self, rows: DataFrame, position: Column) -> DataFrame:
+        """Add ``_slice``: how many cut points lie before a row's ``position``; 0 if that is null.
 
-        # Binding the position to a lambda variable builds it once per row instead of once per step.
-        return F.transform(F.array(position), search)[0]
+        This is a binary search with one projection per step, which unlike a lambda stays in generated code.
+        """
+        rows = rows.withColumns({"_position": position, "_slice": F.lit(0)})
+        for bit in reversed(range(len(self.points).bit_length())):
+            midpoints = ",".join(self.points[2**bit - 1 :: 2 ** (bit + 1)])
+            midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), ArrayType(self.point_type), _JSON_OPTIONS), "_slice")
+            rows = rows.withColumn("_slice", 2 * F.col("_slice") + F.when(midpoint < F.col("_position"), 1).otherwise(0))
+        return rows.drop("_position")
 
 
 def _find_cuts(rows: DataFrame, position: Column, draw: Column) -> _Cuts | None:
@@ -161,17 +162,14 @@ def _find_cuts(rows: DataFrame, position: Column, draw: Column) -> _Cuts | None:
         .orderBy("draw")
         .limit(MAX_PROBES)
     )
-    found = (
+    points = (
         probes.withColumn("nth", F.row_number().over(Window.partitionBy("position.key").orderBy("position")))
         .where(F.col("nth") % PROBES_PER_SLICE == 0)
-        .agg(
-            F.collect_set("position.key").alias("hot_keys"),
-            F.to_json(F.sort_array(F.collect_list("position")), _JSON_OPTIONS).alias("points"),
-            F.count("*").alias("size"),
-        )
-        .first()
+        .orderBy("position")
+        .select("position.key", F.to_json("position", _JSON_OPTIONS).alias("json"))
+        .collect()
     )
-    if not found.size:
+    if not points:
         return None
-    points = F.from_json(F.lit(found.points), ArrayType(probes.schema["position"].dataType), _JSON_OPTIONS)
-    return _Cuts(found.hot_keys, points, found.size)
+    hot_keys = sorted({point.key for point in points})
+    return _Cuts(hot_keys, [point.json for point in points], probes.schema["position"].dataType)

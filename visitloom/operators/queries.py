@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitloom.config import DEFAULT_PERIOD, DEFAULT_RUN
-from visitloom.functions.columns import known
 from visitloom.functions.times import time_format
 from visitloom.operators import repair
 from visitloom.operators.features import build_user_features, user_vintage
@@ -14,8 +13,6 @@ from visitloom.operators.normalize import LABELS, lower_labels, with_visit_time
 from visitloom.schemas import VISIT_COLUMNS
 from visitloom.shop import Shop
 
-_TIME_INPUTS = ["log_id", "web_client_id", "product_id", "user_id", "visit_ts"]
-
 
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight marketing features of every account, sorted by user id."""
@@ -37,20 +34,17 @@ def visits_lowered(spark: SparkSession, data_dir: str) -> DataFrame:
 def visit_time_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log row's own or borrowed time, the rule that gave it, and whether the period keeps the row."""
     in_range = F.coalesce(DEFAULT_PERIOD.contains(F.col("visit_ts")), F.lit(False))
-    timed = repair.fill_times(Shop(spark, data_dir).visits().select(_TIME_INPUTS))
-    return timed.select("log_id", "visit_ts", "time_source", in_range.alias("in_range"))
+    return Shop(spark, data_dir).timed_visits().select("log_id", "visit_ts", "time_source", in_range.alias("in_range"))
 
 
 def fill_ts_client_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that take their time from the same client and product."""
-    borrowers = repair.times_from_client_product(Shop(spark, data_dir).visits())
-    return borrowers.where(known("visit_ts")).select(_TIME_INPUTS)
+    return _timed_by(Shop(spark, data_dir).timed_visits(), "client_product")
 
 
 def fill_ts_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that find no time on their client and product, and take their user's earliest."""
-    borrowers = repair.borrowed_times(Shop(spark, data_dir).visits().select(_TIME_INPUTS))
-    return borrowers.where(F.col("time_source") == "user").select(_TIME_INPUTS)
+    return _timed_by(Shop(spark, data_dir).timed_visits(), "user")
 
 
 def visits_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,6 +143,11 @@ def feature_clicks_7d(spark: SparkSession, data_dir: str) -> DataFrame:
     return Shop(spark, data_dir).features().select("user_id", "clicks_7d")
 
 
+def _timed_by(visits: DataFrame, source: str) -> DataFrame:
+    timed = visits.where(F.col("time_source") == source)
+    return timed.select("log_id", "web_client_id", "product_id", "user_id", "visit_ts")
+
+
 def _filled_by(visits: DataFrame, label: str, source: str) -> DataFrame:
     filled = visits.where(F.col(repair.SOURCE_COLUMNS[label]) == source)
     return filled.select("log_id", "web_client_id", "user_id", "visit_ts", label)

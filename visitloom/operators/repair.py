@@ -22,7 +22,8 @@ from visitloom.functions.columns import best, known, sum_if
 from visitloom.operators.joins import lookup
 from visitloom.operators.normalize import LABELS
 from visitloom.operators.ordered import last_known, look_back, previous
-from visitloom.sources.scratch import materialize
+from visitloom.schemas import VISIT_COLUMNS
+from visitloom.sources.scratch import materialize, staged
 
 # The labels that get filled, each with the column that records the origin of its value.
 SOURCE_COLUMNS = {"activity": "activity_source", "product_id": "product_source"}
@@ -42,14 +43,22 @@ def repair_visits(
 ) -> DataFrame:
     """Run all repair stages on normalised visits and keep those of ``period``.
 
-    Other columns pass through. Intermediate results are stored, so drop unneeded columns beforehand.
+    ``visits`` is read exactly once. Other columns pass through two scratch tables, so drop unneeded ones beforehand.
     """
-    kept = in_period(fill_times(visits, match_null_keys=match_null_keys), period)
-    return fill_from_user_mode(fill_from_previous(kept, match_null_keys=match_null_keys, tie_break=tie_break))
+    with staged(visits, "visits") as stored:
+        kept = in_period(fill_times(stored, match_null_keys=match_null_keys), period)
+        return fill_from_user_mode(fill_from_previous(kept, match_null_keys=match_null_keys, tie_break=tie_break))
+
+
+def repair_user_visits(visits: DataFrame, period: Period, *, match_null_keys: bool = True) -> DataFrame:
+    """``repair_visits`` for per-user results: signed-in visits only, with just the user, the time and the labels."""
+    with staged(visits.select(VISIT_COLUMNS), "visits") as stored:
+        kept = in_period(fill_times(stored, match_null_keys=match_null_keys), period)
+        return repair_user_labels(kept, match_null_keys=match_null_keys)
 
 
 def repair_user_labels(kept: DataFrame, *, match_null_keys: bool = True) -> DataFrame:
-    """Stages 3 and 4 for per-user results: signed-in visits only, with just the user, the time and the labels.
+    """Stages 3 and 4 of ``repair_user_visits``.
 
     Anonymous visits and row ids are dropped as soon as they have lent their values, which halves what is stored
     along the way.
@@ -66,24 +75,16 @@ def in_period(visits: DataFrame, period: Period) -> DataFrame:
 def fill_times(visits: DataFrame, *, match_null_keys: bool = True) -> DataFrame:
     """Give visits without a time the earliest time of their client and product, or else of their user.
 
-    Visits that have a time are only aggregated for their minima; they take no part in any join.
+    Visits that have a time are only aggregated for their minima; they take no part in any join. A few columns of
+    ``visits`` are read several times, so it is best a stored table.
     """
-    timed = visits.where(known("visit_ts")).withColumn("time_source", F.lit("own"))
-    return timed.unionByName(borrowed_times(visits, match_null_keys=match_null_keys))
-
-
-def borrowed_times(visits: DataFrame, *, match_null_keys: bool = True) -> DataFrame:
-    """The visits that report no readable time, with the time that ``fill_times`` gives them, if any."""
-    by_pair = materialize(times_from_client_product(visits, match_null_keys=match_null_keys), "pair-times")
-    # A time borrowed on a shared client may be another user's, so the user's earliest must include it.
-    lenders = visits.select("user_id", "visit_ts").union(by_pair.select("user_id", "visit_ts"))
-    return materialize(_borrow_earliest(by_pair, lenders, ["user_id"], "user", match_null_keys), "borrowed-times")
-
-
-def times_from_client_product(visits: DataFrame, *, match_null_keys: bool = True) -> DataFrame:
-    """The visits that report no readable time, with the earliest time of their client and product, if any."""
     untimed = visits.where(~known("visit_ts")).withColumn("time_source", F.lit("none"))
-    return _borrow_earliest(untimed, visits, ["web_client_id", "product_id"], "client_product", match_null_keys)
+    by_pair = _borrow_earliest(untimed, visits, ["web_client_id", "product_id"], "client_product", match_null_keys)
+    # A time borrowed on a shared client may be another user's, so the user's earliest must include it.
+    with_borrowed = visits.select("user_id", "visit_ts").union(by_pair.select("user_id", "visit_ts"))
+    by_user = _borrow_earliest(by_pair, with_borrowed, ["user_id"], "user", match_null_keys)
+    timed = visits.where(known("visit_ts")).withColumn("time_source", F.lit("own"))
+    return timed.unionByName(materialize(by_user, "borrowed-times"))
 
 
 def fill_from_previous(
@@ -102,7 +103,10 @@ def fill_from_previous(
 
 
 def fill_from_user_mode(visits: DataFrame) -> DataFrame:
-    """Fill what ``fill_from_previous`` left with the user's commonest value. Anonymous visits stay as they are."""
+    """Fill what ``fill_from_previous`` left with the user's commonest value. Anonymous visits stay as they are.
+
+    ``visits`` is stored first, so the result no longer depends on any earlier scratch table.
+    """
     visits = materialize(visits, "previous-filled")
     fillable = known("user_id") & ~known(*SOURCE_COLUMNS)
     modes = modal_values(visits).select(
@@ -160,11 +164,18 @@ def without_fills(visits: DataFrame, source: str) -> DataFrame:
 
 
 def _borrow_earliest(
-    borrowers: DataFrame, lenders: DataFrame, keys: list[str], source: str, match_null_keys: bool
+    borrowers: DataFrame, visits: DataFrame, keys: list[str], source: str, match_null_keys: bool
 ) -> DataFrame:
-    eligible = lenders.where(known("visit_ts") if match_null_keys else known("visit_ts", *keys))
-    offered = lookup(borrowers, eligible.groupBy(*keys).agg(F.min("visit_ts").alias("_earliest")), keys)
-    return offered.withColumns(_fill("visit_ts", "time_source", F.col("_earliest"), source)).drop("_earliest")
+    """Offer each of ``borrowers`` the earliest time among the ``visits`` that share its ``keys``."""
+    offers = (
+        (visits if match_null_keys else visits.where(known(*keys)))
+        .groupBy(keys)
+        .agg(F.min("visit_ts").alias("_earliest"), F.bool_or(~known("visit_ts")).alias("_wanted"))
+        .where(F.col("_wanted") & known("_earliest"))
+        .drop("_wanted")
+    )
+    filled = _fill("visit_ts", "time_source", F.col("_earliest"), source)
+    return lookup(borrowers, offers, keys).withColumns(filled).drop("_earliest")
 
 
 def _fill(name: str, source_column: str, offer: Column, source: str) -> dict[str, Column]:

@@ -20,7 +20,6 @@ from visitloom.plans.snapshot import ROW_NUMBER, LogSource, Snapshot
 from visitloom.schemas import FEATURE_HEADERS, FEATURES
 from visitloom.sources.csv_delivery import USER_FEED, VISIT_FEED, read_csv_files, read_csv_lines
 from visitloom.sources.exports import current_run, export_csv, read_exported_csv
-from visitloom.sources.scratch import materialize
 
 
 def run_on_csv(
@@ -41,7 +40,7 @@ def run_on_csv(
     listing = spark.read.format("binaryFile").load(visits_path).select("path", "length", "modificationTime")
     source = LogSource(
         f"files {_fingerprint(listing)} multiline={multiline}",
-        lambda: _stage_log(read_csv_files(spark, visits_path, VISIT_FEED, multiline=multiline).all_rows()),
+        lambda: _numbered(read_csv_files(spark, visits_path, VISIT_FEED, multiline=multiline).all_rows()),
     )
     return run_on_tables(users, source, output_dir, config)
 
@@ -53,7 +52,7 @@ def run_on_csv_lines(
     users, visits = read_csv_lines(user_lines, USER_FEED), read_csv_lines(visit_lines, VISIT_FEED)
     rejected = [each.rejected.select(F.lit(each.feed.name).alias("feed"), "*") for each in (users, visits)]
     export_csv(rejected[0].union(rejected[1]), f"{output_dir}/rejected_files")
-    source = LogSource(f"lines {_fingerprint(visit_lines)}", lambda: _stage_log(visits.accepted_rows()))
+    source = LogSource(f"lines {_fingerprint(visit_lines)}", lambda: _numbered(visits.accepted_rows()))
     return run_on_tables(users.accepted_rows(), source, output_dir, config)
 
 
@@ -88,11 +87,11 @@ def read_features(spark: SparkSession, output_dir: str) -> DataFrame:
     return read_exported_csv(spark, features_path(spark, output_dir), schema).toDF(*FEATURES.names)
 
 
-def _stage_log(rows: DataFrame) -> DataFrame:
-    """Parse the CSV text once into columns, which the repair reads several times, and fix a number to each row."""
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Rows from CSV text, with their ``log_id`` typed if they have one, and a number that tells copies apart."""
     if "log_id" in rows.columns:
         rows = rows.withColumn("log_id", F.col("log_id").try_cast("long"))
-    return materialize(rows.drop("file_name").withColumn(ROW_NUMBER, F.monotonically_increasing_id()), "raw-log")
+    return rows.drop("file_name").withColumn(ROW_NUMBER, F.monotonically_increasing_id())
 
 
 def _fingerprint(rows: DataFrame) -> str:

@@ -17,7 +17,7 @@ from visitloom.operators.normalize import normalize_visits
 from visitloom.operators.repair import BY_LOG_ID, by_content, repair_visits
 from visitloom.operators.revise import revise_repair
 from visitloom.schemas import VISIT_COLUMNS
-from visitloom.sources.scratch import scratch_scope
+from visitloom.sources.scratch import scratch_scope, staged
 from visitloom.sources.stored_table import StoredTable, by_day
 
 log = logging.getLogger(__name__)
@@ -94,7 +94,8 @@ class Snapshot:
         """
         stored, visits = self.table.read(), normalize_visits(logs)
         visits = visits.select([name for name in stored.columns if name in visits.columns])
-        revision = revise_repair(stored, visits, changed_ids, self.period, match_null_keys=self.match_null_keys)
+        with staged(visits, "visits") as visits:
+            revision = revise_repair(stored, visits, changed_ids, self.period, match_null_keys=self.match_null_keys)
         before, after = rows_before(revision), rows_after(revision)
         self.table.merge(after, ["log_id"], outdated=before)
         report = change_report(compare_versions(before.select(VISIT_COLUMNS), after.select(VISIT_COLUMNS), "log_id"))

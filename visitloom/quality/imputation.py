@@ -12,6 +12,7 @@ from visitloom.operators.ordered import look_back, previous
 from visitloom.operators.ranking import top_per_group
 from visitloom.operators.repair import SOURCE_COLUMNS, fill_from_previous, fill_from_user_mode, fill_times, in_period
 from visitloom.schemas import FEATURE_NAMES
+from visitloom.sources.scratch import materialize
 
 _FIELDS = list(SOURCE_COLUMNS)
 
@@ -22,7 +23,8 @@ def fill_sources_by_day(visits: DataFrame, period: Period) -> DataFrame:
     Times are counted over the whole log; activities and products over the visits that the period keeps.
     """
     day = F.col("received_at").cast("date").alias("received_day")
-    timed = fill_times(visits.select(day, "log_id", "web_client_id", "user_id", "visit_ts", *_FIELDS))
+    visits = materialize(visits.select(day, "log_id", "web_client_id", "user_id", "visit_ts", *_FIELDS), "visits")
+    timed = fill_times(visits)
     filled = fill_from_previous(in_period(timed, period)).drop("log_id", "web_client_id", "visit_ts")
     label_sources = [F.col(source).alias(label) for label, source in SOURCE_COLUMNS.items()]
     return (

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from visitloom.config import DEFAULT_PERIOD, DEFAULT_RUN, RunConfig
 from visitloom.operators.features import features_from_log
 from visitloom.operators.normalize import normalize_accounts, normalize_visits
-from visitloom.operators.repair import fill_times, in_period, repair_user_labels, repair_visits
+from visitloom.operators.repair import fill_times, in_period, repair_user_visits, repair_visits
 from visitloom.schemas import VISIT_COLUMNS
+from visitloom.sources.scratch import materialize
 from visitloom.sources.tables import read_table
 
 
@@ -39,7 +40,7 @@ class Shop:
 
     def timed_visits(self) -> DataFrame:
         """All visits with their times filled."""
-        return fill_times(self.visits().select(VISIT_COLUMNS))
+        return fill_times(materialize(self.visits().select(VISIT_COLUMNS), "visits"))
 
     def kept_visits(self) -> DataFrame:
         """The period's visits with their times filled, and labels still as reported."""
@@ -51,7 +52,7 @@ class Shop:
 
     def user_visits(self) -> DataFrame:
         """User, time and labels of the period's fully repaired, signed-in visits."""
-        return repair_user_labels(self.kept_visits())
+        return repair_user_visits(self.visits(), DEFAULT_PERIOD)
 
     def features(self, config: RunConfig = DEFAULT_RUN) -> DataFrame:
         return features_from_log(self.accounts(), self.logs(), config)

@@ -25,9 +25,13 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _new_folder(spark: SparkSession, name: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, _shared_folder(spark), f"visitloom-{name}")
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the ``scratch_scope`` or the application."""
-    folder = TemporaryFolder(spark, _shared_folder(spark), f"visitloom-{name}")
+    folder = _new_folder(spark, name)
     if (made := _scope.get()) is not None:
         made.append(folder)
     return folder.path
@@ -55,6 +59,19 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     This cuts the lineage like ``checkpoint()``, and in addition later readers prune columns and the
     optimizer sees the true size.
     """
-    path = f"{scratch_folder(rows.sparkSession, name)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_reopen(rows, scratch_folder(rows.sparkSession, name))
+
+
+@contextmanager
+def staged(rows: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``materialize`` for a large table that is needed only inside the block, and is removed when that ends."""
+    folder = _new_folder(rows.sparkSession, name)
+    try:
+        yield _write_and_reopen(rows, folder.path)
+    finally:
+        folder.remove()
+
+
+def _write_and_reopen(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
