@@ -1,44 +1,41 @@
 """Dense product vectors, close together for products that are visited in the same contexts.
 
 Word2Vec implicitly factorises the pointwise mutual information of items and contexts (Levy and Goldberg, 2014),
-but holds the whole model in each task. Here that matrix stays a table, and its dominant subspace is found by
-multiplying random vectors through it a few times (Halko, Martinsson and Tropp, 2011). Only a square matrix of the
-vector length ever leaves the executors.
+but holds the whole model in each task. Here that matrix stays a table. Every product starts with a random vector
+and is then averaged with its neighbours a few times, which is a random projection of the matrix's powers (Chen et
+al., 2019). Each step is one join and one aggregate, and nothing passes through the driver.
 """
 
 from __future__ import annotations
 
-import json
-
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitloom.operators.joins import lookup
 from visitloom.sources.scratch import materialize
 
-# The weight of a product's link to itself, which is all that a product without other links has.
-SELF_WEIGHT = 1e-3
+# What a product's own vector weighs against all of its neighbours. Without it, a pair would just swap vectors.
+SELF_WEIGHT = 0.5
 
 
 def embed_products(products: DataFrame, links: DataFrame, dimensions: int = 32, iterations: int = 4) -> DataFrame:
     """A unit-length ``embedding`` for each product. Products without links keep a vector unrelated to any other."""
-    products = materialize(products.select(F.col("product_id").alias("node")), "products")
-    loops = products.select("node", F.col("node").alias("neighbour"), F.lit(SELF_WEIGHT).alias("weight"))
-    matrix = materialize(_informative_links(materialize(links, "product-links")).union(loops), "link-information")
+    links = materialize(_informative_links(materialize(links, "product-links")), "link-information")
+    nodes = products.select(F.col("product_id").alias("node")).unionByName(links, allowMissingColumns=True)
+    own_weight = F.coalesce(SELF_WEIGHT * F.sum("weight"), F.lit(1.0)).alias("weight")
+    loops = materialize(nodes.groupBy("node").agg(F.col("node").alias("neighbour"), own_weight), "self-links")
+    matrix = links.unionByName(loops)
 
     def draw(index: Column) -> Column:
         return F.xxhash64(index, "node") / float(2**63)
 
-    vectors = products.select("node", F.transform(F.sequence(F.lit(1), F.lit(dimensions)), draw).alias("vector"))
+    start = F.transform(F.sequence(F.lit(1), F.lit(dimensions)), draw)
+    blend = F.array(*(F.sum(F.col("weight") * F.col("vector")[index]) for index in range(dimensions)))
+    vectors = _unit_length(loops.select("node", start.alias("vector")))
     for _ in range(iterations):
-        mean = [F.sum(F.col("weight") * F.col("vector")[index]) / F.sum("weight") for index in range(dimensions)]
-        spread = lookup(matrix, vectors.withColumnRenamed("node", "neighbour"), ["neighbour"], "inner")
-        vectors = materialize(spread.groupBy("node").agg(F.array(*mean).alias("vector")), "vectors")
-        vectors = _orthonormal(vectors, dimensions)
-    length = F.array_repeat(F.sqrt(_dot(F.col("vector"), F.col("vector"))), dimensions)
-    unit = F.zip_with("vector", length, lambda part, whole: F.coalesce(F.try_divide(part, whole), part))
-    return vectors.select(F.col("node").alias("product_id"), unit.cast("array<float>").alias("embedding"))
+        offered = lookup(matrix, vectors.toDF("neighbour", "vector"), ["neighbour"], "inner")
+        vectors = materialize(_unit_length(offered.groupBy("node").agg(blend.alias("vector"))), "vectors")
+    return vectors.select(F.col("node").alias("product_id"), F.col("vector").cast("array<float>").alias("embedding"))
 
 
 def _informative_links(links: DataFrame) -> DataFrame:
@@ -50,19 +47,7 @@ def _informative_links(links: DataFrame) -> DataFrame:
     return both.where(information > 0).select("node", "neighbour", (F.col("weight") * information).alias("weight"))
 
 
-def _orthonormal(vectors: DataFrame, dimensions: int) -> DataFrame:
-    """Turn the vectors so that their coordinates are uncorrelated; otherwise all would drift into one direction."""
-    cells = [F.sum(F.col("part") * F.col("vector")[index]) for index in range(dimensions)]
-    parts = vectors.select("vector", F.posexplode("vector").alias("index", "part"))
-    gram = parts.groupBy("index").agg(*cells).collect()
-    if not gram:
-        return vectors
-    strengths, directions = np.linalg.eigh(np.array([row[1:] for row in sorted(gram)]))
-    usable = strengths > strengths.max() * 1e-10
-    inverse_root = (directions[:, usable] / np.sqrt(strengths[usable])) @ directions[:, usable].T
-    rows = F.from_json(F.lit(json.dumps(inverse_root.tolist())), "array<array<double>>")
-    return vectors.withColumn("vector", F.transform(rows, lambda row: _dot(row, F.col("vector"))))
-
-
-def _dot(left: Column, right: Column) -> Column:
-    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
+def _unit_length(vectors: DataFrame) -> DataFrame:
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, part: total + part * part))
+    lengths = F.array_repeat(length, F.size("vector"))
+    return vectors.withColumn("vector", F.zip_with("vector", lengths, lambda part, whole: part / whole))

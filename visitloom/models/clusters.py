@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitloom.functions.columns import sums
@@ -17,15 +17,16 @@ from visitloom.sources.scratch import materialize
 def cluster_users(features: DataFrame, folder: str, clusters: int = 5, attempts: int = 3) -> DataFrame:
     """Each account's ``cluster_id``. The clusters' sizes and centres, as ln(1 + count), go to ``<folder>/centres``.
 
-    Accounts with equal counts are one weighted point, so training sees only the distinct combinations.
+    Accounts with equal counts are one weighted point, so training sees only the distinct combinations. If those
+    are no more than ``clusters``, each is a cluster of its own.
     """
     counts = materialize(features.select("user_id", *COUNT_FEATURES), "count-features")
     position = array_to_vector(F.array(*map(F.log1p, COUNT_FEATURES)))
     points = counts.groupBy(COUNT_FEATURES).agg(F.count("*").alias("users")).withColumn("features", position)
     # A fixed order makes the seeded choice of starting centres repeatable.
     points = materialize(points.orderBy(COUNT_FEATURES), "points")
-    if len(points.take(2)) < 2:
-        assigned = points.withColumn("cluster_id", F.lit(0))
+    if len(points.take(clusters + 1)) <= clusters:
+        assigned = points.withColumn("cluster_id", F.row_number().over(Window.orderBy(COUNT_FEATURES)) - 1)
     else:
         assigned = min((_fit(points, clusters, seed) for seed in range(attempts)), key=_demerit).transform(points)
     centres = [(F.sum(F.log1p(name) * F.col("users")) / F.sum("users")).alias(name) for name in COUNT_FEATURES]
@@ -36,7 +37,8 @@ def cluster_users(features: DataFrame, folder: str, clusters: int = 5, attempts:
 def _fit(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
     # Starting from random points always gives as many centres as asked for; k-means|| usually gives better ones.
     start = "k-means||" if seed else "random"
-    means = KMeans(k=clusters, initMode=start, seed=seed, maxIter=200, tol=1e-6)
+    # The block solver fails if k-means|| comes up with fewer centres than asked for.
+    means = KMeans(k=clusters, initMode=start, seed=seed, maxIter=200, tol=1e-6, solver="row")
     return means.setWeightCol("users").setPredictionCol("cluster_id").fit(points)
 
 

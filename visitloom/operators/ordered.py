@@ -147,7 +147,8 @@ class _Cuts:
         for bit in reversed(range(len(self.points).bit_length())):
             midpoints = ",".join(self.points[2**bit - 1 :: 2 ** (bit + 1)])
             midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), ArrayType(self.point_type), _JSON_OPTIONS), "_slice")
-            rows = rows.withColumn("_slice", 2 * F.col("_slice") + F.when(midpoint < F.col("_position"), 1).otherwise(0))
+            is_beyond = F.when(midpoint < F.col("_position"), 1).otherwise(0)
+            rows = rows.withColumn("_slice", 2 * F.col("_slice") + is_beyond)
         return rows.drop("_position")
 
 
