@@ -1,52 +1,6 @@
-"""Build one row of marketing features per user from a user list and a raw visit log, both CSV."""
-
-from __future__ import annotations
-
-import argparse
-import logging
-from collections.abc import Sequence
-
-from visitloom.config import DEFAULT_PERIOD, Period, RunConfig, parse_day
-from visitloom.plans.feature_job import features_path, run_on_csv
-from visitloom.session import session_builder
-from visitloom.sources.csv_delivery import MissingColumnsError
-
-
-def argument_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="visitloom", description=__doc__)
-    parser.add_argument("--users", required=True, help="CSV file, folder or glob of the user list")
-    parser.add_argument("--visits", required=True, help="CSV file, folder or glob of the visit log")
-    parser.add_argument("--output", required=True, help="folder for the snapshot and the feature CSV")
-    parser.add_argument("--start", default=str(DEFAULT_PERIOD.start), help="first day (default: %(default)s)")
-    parser.add_argument("--end", default=str(DEFAULT_PERIOD.end), help="day after the last (default: %(default)s)")
-    parser.add_argument("--as-of", help="day that account age counts to (default: the end)")
-    parser.add_argument("--known-keys-only", action="store_true", help="never borrow between unknown clients or users")
-    parser.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
-    return parser
-
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job and print the folder of the feature CSV."""
-    parser = argument_parser()
-    options = parser.parse_args(arguments)
-    try:
-        config = RunConfig(
-            Period.parse(options.start, options.end),
-            as_of=None if options.as_of is None else parse_day(options.as_of),
-            match_null_keys=not options.known_keys_only,
-        )
-    except ValueError as error:
-        parser.error(str(error))
-
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("visitloom").setLevel(logging.INFO)
-    spark = session_builder("visitloom").getOrCreate()
-    try:
-        run_on_csv(spark, options.users, options.visits, options.output, config, multiline=options.multiline)
-    except MissingColumnsError as error:
-        parser.exit(1, f"{parser.prog}: {error}\n")
-    print(features_path(spark, options.output))
+"""Lets ``python -m visitloom`` and ``spark-submit`` start the command line."""
 
+from visitloom.cli import main
 
 if __name__ == "__main__":
     main()

@@ -37,70 +37,93 @@ def top_coviews(items: DataFrame, count: int = 10, block_items: int = BLOCK_ITEM
     in common are added to the count from ordinary baskets.
     """
     items = materialize(items, "basket-items")
-    large = items.groupBy("user_id").count().where(F.col("count") > block_items)
-    largest = large.orderBy(F.desc("count"), "user_id").limit(MASKED_BASKETS)
-    bits = largest.agg(F.sort_array(F.collect_list("user_id")).alias("users")).select(F.posexplode("users"))
-    bits = materialize(bits.toDF("bit", "user_id"), "basket-bits")
-    items = items.join(F.broadcast(bits), "user_id", "left")
+    # At most MASKED_BASKETS rows are broadcast.
+    items = items.join(F.broadcast(_bits_of_largest(items, block_items)), "user_id", "left")
     products = items.groupBy("product_id").agg(
         F.count("*").alias("viewers"), F.coalesce(F.bit_or(bit_at(F.col("bit"))), F.lit(0)).alias("mask")
     )
     products = materialize(products.where(F.col("viewers") >= MIN_SHARED_USERS), "product-viewers")
 
-    ordinary = _together(items.where(~known("bit")), "user_id", "product_id", block_items)
+    ordinary = lookup(items.where(~known("bit")), products, ["product_id"], "inner")
+    shared = F.col("shared_users")
     candidates = (
-        ordinary.unionByName(_best_by_mask(products, count + 1, block_items))
+        _shared_by_ordinary(ordinary.select("user_id", "product_id", "mask"), block_items)
+        .unionByName(_best_by_mask(products, count + 1, block_items))
         .where(F.col("product_id") != F.col("other_product_id"))
         .groupBy("product_id", "other_product_id")
-        .agg(*sums("shared"))
+        .agg(F.max(shared).alias("shared_users"))
     )
-    described = lookup(candidates, products, ["product_id"], "inner")
-    described = lookup(described, _as_other(products), ["other_product_id"], "inner")
-    shared = F.col("shared_users")
-    scored = described.withColumn("shared_users", F.col("shared") + _common_bits()).where(shared >= MIN_SHARED_USERS)
-    ranked = top_per_group(scored, ["product_id"], [shared.desc(), "other_product_id"], count, "neighbour_rank")
+    ranked = top_per_group(candidates, ["product_id"], [shared.desc(), "other_product_id"], count, "neighbour_rank")
+    described = lookup(ranked.join(products, "product_id"), _as_other(products), ["other_product_id"], "inner")
     jaccard = shared / (F.col("viewers") + F.col("other_viewers") - shared)
-    return ranked.select("product_id", "neighbour_rank", "other_product_id", shared, jaccard.alias("jaccard"))
+    return described.select("product_id", "neighbour_rank", "other_product_id", shared, jaccard.alias("jaccard"))
+
+
+def _bits_of_largest(items: DataFrame, block_items: int) -> DataFrame:
+    """A ``bit`` for each ``user_id`` whose basket is among the largest, and larger than a block."""
+    large = items.groupBy("user_id").count().where(F.col("count") > block_items)
+    largest = large.orderBy(F.desc("count"), "user_id").limit(MASKED_BASKETS)
+    users = largest.agg(F.sort_array(F.collect_list("user_id")).alias("users"))
+    return materialize(users.select(F.posexplode("users").alias("bit", "user_id")), "basket-bits")
+
+
+def _shared_by_ordinary(items: DataFrame, block_items: int) -> DataFrame:
+    """The full ``shared_users`` of products that meet in an ordinary basket. Each pair is counted once and mirrored."""
+    ends = ["product_id", "other_product_id"]
+    return (
+        _together(items, "user_id", "product_id", block_items)
+        .where(F.col("product_id") < F.col("other_product_id"))
+        .groupBy(ends)
+        .agg((F.count("*") + F.max(F.bit_count(_common_mask()))).alias("shared_users"))
+        .where(F.col("shared_users") >= MIN_SHARED_USERS)
+        .select(F.stack(F.lit(2), *ends, *reversed(ends)).alias(*ends), "shared_users")
+    )
 
 
 def _best_by_mask(products: DataFrame, count: int, block_items: int) -> DataFrame:
-    """Each product's best partners by masked baskets alone, as candidates with no ordinary viewer yet.
+    """Each product's best partners, itself included, and their ``shared_users`` by masked baskets alone.
 
     Ordinary viewers only add to a count, so a partner that has none and isn't among these can't make the list.
     Products with equal masks have the same partners, so masks are matched rather than products.
     """
     held = products.where(F.bit_count("mask") >= MIN_SHARED_USERS).select("product_id", "mask")
     memberships = (
-        held.select("mask")
-        .distinct()
+        top_per_group(held, ["mask"], ["product_id"], count, "place")
+        .groupBy("mask")
+        .agg(F.collect_list("product_id").alias("leaders"))
         .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(MASKED_BASKETS - 1))))
         .where(F.getbit("mask", "bit") == 1)
     )
-    overlapping = _together(memberships, "bit", "mask", block_items).where(_common_bits() >= MIN_SHARED_USERS)
-    leaders = top_per_group(held, ["mask"], ["product_id"], count, "place").drop("place")
-    offers = lookup(overlapping.distinct(), _as_other(leaders), ["other_mask"], "inner")
-    partners = top_per_group(offers, ["mask"], [_common_bits().desc(), "other_product_id"], count, "place")
-    return lookup(held, partners, ["mask"], "inner").select("product_id", "other_product_id", F.lit(0).alias("shared"))
+    common, shared = _common_mask(), F.col("shared_users")
+    # Two masks meet once for each bit they share; only the meeting at the lowest is kept.
+    offers = (
+        _together(memberships, "bit", "mask", block_items)
+        .withColumn("shared_users", F.bit_count(common))
+        .where((common.bitwiseAND(-common) == bit_at(F.col("bit"))) & (shared >= MIN_SHARED_USERS))
+        .select("mask", F.explode("other_leaders").alias("other_product_id"), shared)
+    )
+    partners = top_per_group(offers, ["mask"], [shared.desc(), "other_product_id"], count, "place")
+    return lookup(held, partners, ["mask"], "inner").select("product_id", "other_product_id", shared)
 
 
 def _together(members: DataFrame, group: str, item: str, block_items: int) -> DataFrame:
-    """``item``, ``other_<item>`` and a ``shared`` count of 1 for each group that holds both."""
+    """Each member of a group beside each ``other_`` member. No task gets more than a block on the first side."""
     blocks = members.groupBy(group).agg(F.ceil(F.count("*") / block_items).alias("blocks"))
-    sized = lookup(members.select(group, item), blocks, [group], "inner")
-    in_block = sized.select(group, item, F.pmod(F.xxhash64(item), "blocks").alias("block"))
-    to_every_block = sized.select(
-        group, F.col(item).alias(f"other_{item}"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
-    )
-    spread = in_block.repartition(members.sparkSession.sparkContext.defaultParallelism, group, "block")
-    return spread.join(to_every_block, [group, "block"]).select(item, f"other_{item}", F.lit(1).alias("shared"))
+    sized = materialize(lookup(members, blocks, [group], "inner"), "blocked-items")
+    in_block = sized.select(*members.columns, F.pmod(F.xxhash64(item), "blocks").alias("block"))
+    others = [F.col(name).alias(f"other_{name}") for name in members.columns if name != group]
+    to_every_block = sized.select(group, *others, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    # The join's input is small against its output, so adaptive execution must not merge these partitions.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return in_block.repartition(tasks, group, "block").join(to_every_block, [group, "block"])
 
 
 def _as_other(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(f"other_{name}" for name in rows.columns))
 
 
-def _common_bits() -> Column:
-    return F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
+def _common_mask() -> Column:
+    return F.col("mask").bitwiseAND(F.col("other_mask"))
 
 
 def frequent_sets(

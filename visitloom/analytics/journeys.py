@@ -11,7 +11,7 @@ from visitloom.functions.activities import activity_counts, is_click, is_pageloa
 from visitloom.functions.columns import bit_at, known, sum_if, sums
 from visitloom.functions.times import micros_between
 from visitloom.operators.joins import lookup
-from visitloom.operators.ordered import last_known, look_back, previous, sum_before
+from visitloom.operators.ordered import last_known, look_back, sum_before, with_previous
 from visitloom.operators.sessions import SESSION_GAP, number_sessions, session_bounds, span_number, spans_of
 from visitloom.sources.scratch import materialize
 
@@ -102,7 +102,7 @@ def product_moves(visits: DataFrame, within: timedelta = SESSION_GAP) -> DataFra
     moved = F.col("before.product_id") != F.col("product_id")
     in_time = F.col("before.visit_ts") >= F.col("visit_ts") - F.lit(within)
     return (
-        look_back(loads, CLIENT, IN_TIME, before=previous("product_id", "visit_ts"))
+        with_previous(loads, CLIENT, IN_TIME, ["product_id", "visit_ts"], "before")
         .where(moved & in_time)
         .select(*CLIENT, F.col("before.product_id").alias("from_product"), F.col("product_id").alias("to_product"))
     )

@@ -7,24 +7,30 @@ The search is exact, and avoids comparing everyone with everyone in three ways:
   in that order (prefix filtering; Bayardo, Ma and Srikant, 2007), so best-sellers rarely bring two sets together.
 * One responder is enough. Each product's responders are tried in waves of growing size, and a user who has
   found one takes no part in the later waves.
+
+Sets are compared as arrays. The few that are too large for that, such as a crawler's, stay rows of a table, and
+meet only the sets that are large enough to be similar to them.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitloom.functions.columns import known
 from visitloom.operators.joins import lookup
-from visitloom.operators.ordered import look_back, sum_before
+from visitloom.operators.ordered import with_place
 from visitloom.sources.scratch import materialize
 
 # A product's responders are listed in blocks of this size, which spreads a popular product over many tasks.
 BLOCK_RESPONDERS = 16
 WAVE_GROWTH = 8
 
+# The most products that are ever gathered into one array.
+MAX_LISTED = 10_000
+
 # Keeps floating-point error in the filters on the side of trying a pair.
 _SLACK = 1e-9
 
@@ -35,12 +41,34 @@ def find_lookalikes(
     min_similarity: float = 0.25,
     min_products: int = 3,
     block_responders: int = BLOCK_RESPONDERS,
+    max_listed: int = MAX_LISTED,
 ) -> DataFrame:
     """Every user outside ``responders`` whose products have a Jaccard similarity of ``min_similarity`` to one's.
 
     Returns ``user_id``, one such ``responder_id`` and the pair's ``similarity``.
     """
-    users = materialize(_product_sets(visits, responders, min_products), "product-sets")
+    items = materialize(_numbered_items(visits, responders).where(F.col("size") >= min_products), "numbered-items")
+    listed = _match_listed(items.where(F.col("size") <= max_listed), min_similarity, block_responders)
+    return _most_similar(listed.union(_match_unlisted(items, min_similarity, max_listed)), "user_id", min_similarity)
+
+
+def _match_unlisted(items: DataFrame, min_similarity: float, max_listed: int) -> DataFrame:
+    """The similarity of seekers and responders of whom at least one has more than ``max_listed`` products."""
+    large = items.where(F.col("size") >= min_similarity * max_listed)
+    theirs = large.where("responded").select("number", "user_id", "size").toDF("number", "responder_id", "their_size")
+    return (
+        lookup(large.where(~F.col("responded")), theirs, ["number"], "inner")
+        .where(F.greatest("size", "their_size") > max_listed)
+        .groupBy("user_id", "responder_id", "size", "their_size")
+        .agg(_jaccard(F.count("*"), F.col("size"), F.col("their_size")).alias("similarity"))
+        .select("user_id", "responder_id", "similarity")
+    )
+
+
+def _match_listed(items: DataFrame, min_similarity: float, block_responders: int) -> DataFrame:
+    """One similar responder for every user of ``items`` who has one there, found wave by wave."""
+    users = items.groupBy("user_id", "responded").agg(F.sort_array(F.collect_list("number")).alias("products"))
+    users = materialize(users, "product-sets")
     sets = users.groupBy("products", "responded").agg(F.min("user_id").alias("set_id"))
     sets = materialize(sets, "distinct-sets")
     index = materialize(_responder_index(sets.where("responded"), min_similarity, block_responders), "responder-index")
@@ -57,21 +85,16 @@ def find_lookalikes(
     return lookup(users, matches, ["products", "responded"], "inner").select("user_id", "responder_id", "similarity")
 
 
-def _product_sets(visits: DataFrame, responders: DataFrame, min_products: int) -> DataFrame:
-    """Each user's products as a sorted array of catalogue numbers, the rarest first, and whether they responded."""
+def _numbered_items(visits: DataFrame, responders: DataFrame) -> DataFrame:
+    """Each user's products by ``number``, rising from the rarest, with the user's ``size`` and ``responded``."""
     items = visits.where(known("user_id", "product_id")).select("user_id", "product_id").distinct()
     items = materialize(items, "visited-products")
     catalogue = materialize(items.groupBy("product_id").count(), "catalogue")
-    numbers = look_back(catalogue, [], ["count", "product_id"], number=sum_before(F.lit(1)))
+    numbers = with_place(catalogue, [], ["count", "product_id"], "number")
     flags = responders.select("user_id", F.lit(True).alias("responded")).distinct()
-    return (
-        lookup(items, numbers, ["product_id"], "inner")
-        .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list(F.col("number").cast("int"))).alias("products"))
-        .where(F.size("products") >= min_products)
-        .join(flags, "user_id", "left")
-        .fillna(False, ["responded"])
-    )
+    users = items.groupBy("user_id").agg(F.count("*").alias("size")).join(flags, "user_id", "left")
+    numbered = lookup(lookup(items, numbers, ["product_id"], "inner"), users, ["user_id"], "inner")
+    return numbered.select("user_id", "size", known("responded").alias("responded"), "number")
 
 
 def _leading_products(sets: DataFrame, min_similarity: float) -> DataFrame:
@@ -90,7 +113,7 @@ def _responder_index(responder_sets: DataFrame, min_similarity: float, block_res
     """Per product and ``block``, up to ``block_responders`` of the sets that lead with it; small sets come first."""
     entries = _leading_products(responder_sets, min_similarity)
     return (
-        look_back(entries, ["product"], ["size", "set_id"], nth=sum_before(F.lit(1)))
+        with_place(entries, ["product"], ["size", "set_id"], "nth")
         .groupBy("product", F.floor(F.col("nth") / block_responders).alias("block"))
         .agg(F.collect_list(F.struct("set_id", "size", "remaining")).alias("entries"))
     )
@@ -111,11 +134,18 @@ def _match(seekers: DataFrame, blocks: DataFrame, sets: DataFrame, min_similarit
     )
     theirs = sets.where("responded").select(F.col("set_id").alias("responder_id"), F.col("products").alias("theirs"))
     pairs = lookup(lookup(candidates, theirs, ["responder_id"], "inner"), seekers, ["set_id"], "inner")
-    shared = F.size(F.array_intersect("products", "theirs"))
-    similarity = (shared / (F.size("products") + F.size("theirs") - shared)).alias("similarity")
+    similarity = _jaccard(F.size(F.array_intersect("products", "theirs")), F.size("products"), F.size("theirs"))
+    return _most_similar(pairs.withColumn("similarity", similarity), "set_id", min_similarity)
+
+
+def _most_similar(pairs: DataFrame, seeker: str, min_similarity: float) -> DataFrame:
     return (
-        pairs.groupBy("set_id")
-        .agg(F.max(F.struct(similarity, "responder_id")).alias("best"))
-        .select("set_id", "best.*")
+        pairs.groupBy(seeker)
+        .agg(F.max(F.struct("similarity", "responder_id")).alias("best"))
+        .select(seeker, "best.responder_id", "best.similarity")
         .where(F.col("similarity") >= min_similarity)
     )
+
+
+def _jaccard(shared: Column, size: Column, other_size: Column) -> Column:
+    return shared / (size + other_size - shared)

@@ -1,4 +1,4 @@
-"""Ready-to-run queries over a folder of tables: reports and audiences."""
+"""Reports and audiences, each as a job over a folder of tables."""
 
 from __future__ import annotations
 
@@ -8,24 +8,25 @@ from pyspark.sql import functions as F
 from visitloom.analytics import baskets, campaigns, journeys, segments, sketches, traffic, users
 from visitloom.analytics.lookalikes import find_lookalikes
 from visitloom.analytics.point_in_time import features_at_contacts
-from visitloom.config import DEFAULT_PERIOD, DEFAULT_RUN
+from visitloom.config import DEFAULT_RUN, RunConfig
 from visitloom.functions.times import midnight
+from visitloom.operators.account_changes import segment_periods
 from visitloom.operators.normalize import lower_labels
 from visitloom.schemas import VISIT_COLUMNS
 from visitloom.shop import Shop
 from visitloom.sources.exports import export_csv, export_parquet, read_exported_csv
-from visitloom.sources.scratch import scratch_folder
+from visitloom.sources.scratch import work_folder
 
 
-def users_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def users_visits(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Every account with its repaired visits, including accounts that never visited."""
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, data_dir, config)
     return users.accounts_with_visits(shop.accounts(), shop.repaired_visits().select(VISIT_COLUMNS))
 
 
-def user_product_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_product_views(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """The counts and recency per user and product that lie behind the two product features."""
-    return users.product_views(Shop(spark, data_dir).user_visits(), DEFAULT_RUN)
+    return users.product_views(Shop(spark, data_dir, config).tallies())
 
 
 def user_product_15d(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,25 +40,25 @@ def user_product_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_product_views(spark, data_dir).select("user_id", "product_id", "last_pageload_ts").dropna()
 
 
-def user_os_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_os_counts(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Each user's operating systems, ranked by visits. These are never filled, so only times are repaired."""
-    return users.os_counts(Shop(spark, data_dir).kept_visits())
+    return users.os_counts(Shop(spark, data_dir, config).kept_visits())
 
 
-def rolling_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_user_features(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Each user's trailing counts for every day on which the period covers a full window."""
-    return users.rolling_features(Shop(spark, data_dir).user_visits(), DEFAULT_RUN)
+    return users.rolling_features(Shop(spark, data_dir, config).user_visits(), config)
 
 
-def engagement_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+def engagement_tiers(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Recency, frequency and breadth scores from 1 to 5 for every visiting account."""
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, data_dir, config)
     return users.engagement_scores(shop.accounts(), shop.user_visits())
 
 
-def decayed_product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+def decayed_product_affinity(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Each user's interest in each product at the end of the period, with recent visits counting more."""
-    return users.decayed_affinity(Shop(spark, data_dir).user_visits(), DEFAULT_PERIOD.end)
+    return users.decayed_affinity(Shop(spark, data_dir, config).user_visits(), config.period.end)
 
 
 def features_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,41 +67,50 @@ def features_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return features_at_contacts(shop.table("campaign_contacts"), shop.visits())
 
 
-def segment_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_feature_summary(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """The feature table summarised by segment and most active operating system."""
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, data_dir, config)
     return segments.summarize_features(shop.accounts(), shop.features())
 
 
-def top_products_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_by_segment(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Each segment's ten most viewed products of the last 15 days."""
-    shop = Shop(spark, data_dir)
-    return segments.top_products(shop.accounts(), shop.user_visits(), DEFAULT_RUN.long_window)
+    shop = Shop(spark, data_dir, config)
+    return segments.top_products(shop.accounts(), shop.user_visits(), config.long_window)
 
 
-def signup_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def signup_cohort_activity(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Weekly activity and retention by signup month. Labels play no part, so only times are repaired."""
-    shop = Shop(spark, data_dir)
-    return segments.cohort_activity(shop.accounts(), shop.kept_visits(), DEFAULT_PERIOD)
+    shop = Shop(spark, data_dir, config)
+    return segments.cohort_activity(shop.accounts(), shop.kept_visits(), config.period)
 
 
-def retargeting_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_traffic_as_of(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Daily traffic by the segment that each user was in at the time, which later moves don't rewrite."""
+    shop = Shop(spark, data_dir, config)
+    periods = segment_periods(shop.accounts(), shop.table("account_updates"))
+    return segments.traffic_by_segment_of_the_time(periods, shop.repaired_visits())
+
+
+def retargeting_audience(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """Export as CSV the accounts that kept loading a product last week without clicking it; return the export."""
-    shop = Shop(spark, data_dir)
-    audience = campaigns.undecided_viewers(shop.accounts(), shop.user_visits(), DEFAULT_RUN.short_window)
-    return read_exported_csv(spark, export_csv(audience, scratch_folder(spark, "audience")), audience.schema)
+    shop = Shop(spark, data_dir, config)
+    audience = campaigns.undecided_viewers(shop.accounts(), shop.user_visits(), config.short_window)
+    return read_exported_csv(spark, export_csv(audience, work_folder(spark, output_dir, "audience")), audience.schema)
 
 
-def response_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
+def response_by_feature(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """How the response to contacts sent after the period varies with each count feature."""
-    shop = Shop(spark, data_dir)
-    later = shop.table("campaign_contacts").where(F.col("sent_at") >= midnight(DEFAULT_PERIOD.end))
+    shop = Shop(spark, data_dir, config)
+    later = shop.table("campaign_contacts").where(F.col("sent_at") >= midnight(config.period.end))
     return campaigns.response_rates(shop.features(), later)
 
 
-def lookalike_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookalike_audience(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Users whose visited products resemble those of a campaign responder."""
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, data_dir, config)
     return find_lookalikes(shop.user_visits(), shop.table("campaign_contacts").where(F.col("responded") == 1))
 
 
@@ -129,29 +139,29 @@ def automated_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.client_rhythms(Shop(spark, data_dir).visits())
 
 
-def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_funnel(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """The users who loaded, clicked and returned to each product."""
-    return traffic.funnel_by_product(Shop(spark, data_dir).user_visits())
+    return traffic.funnel_by_product(Shop(spark, data_dir, config).user_visits())
 
 
-def traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_cube(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Visits and distinct users and clients by day, operating system and country, with all subtotals."""
-    return traffic.cube_by_day_os_country(Shop(spark, data_dir).repaired_visits("country"))
+    return traffic.cube_by_day_os_country(Shop(spark, data_dir, config).repaired_visits("country"))
 
 
-def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_active_users(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Daily, 7-day and 15-day active users. Labels play no part, so only times are repaired."""
-    return traffic.active_users(Shop(spark, data_dir).kept_visits(), DEFAULT_PERIOD)
+    return traffic.active_users(Shop(spark, data_dir, config).kept_visits(), config.period)
 
 
-def product_coviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_coviews(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """The ten products that each product's viewers most often also viewed."""
-    return baskets.top_coviews(baskets.basket_items(Shop(spark, data_dir).user_visits()))
+    return baskets.top_coviews(baskets.basket_items(Shop(spark, data_dir, config).user_visits()))
 
 
-def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_product_sets(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Bundles of two to four products that many users viewed together."""
-    return baskets.frequent_sets(baskets.basket_items(Shop(spark, data_dir).user_visits()))
+    return baskets.frequent_sets(baskets.basket_items(Shop(spark, data_dir, config).user_visits()))
 
 
 def approx_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,10 +169,10 @@ def approx_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.product_reach(lower_labels(Shop(spark, data_dir).logs()))
 
 
-def approx_rolling_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rolling_reach(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a sketch of each day's clients, and estimate daily, 7-day and 15-day reach from the stored sketches."""
     daily = sketches.daily_client_sketches(Shop(spark, data_dir).visits())
-    return sketches.rolling_reach(export_parquet(daily, scratch_folder(spark, "client-sketches")))
+    return sketches.rolling_reach(export_parquet(daily, work_folder(spark, output_dir, "client_sketches")))
 
 
 def approx_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitloom.config import Period
-from visitloom.functions.activities import is_pageload
+from visitloom.functions.activities import activity_counts, is_pageload
 from visitloom.functions.columns import known, sums
 from visitloom.operators.joins import lookup
+from visitloom.operators.ordered import last_known, look_back
 from visitloom.operators.quantiles import median, value_positions
 from visitloom.operators.ranking import top_per_group
 from visitloom.operators.repair import in_period
@@ -55,6 +56,28 @@ def top_products(accounts: DataFrame, visits: DataFrame, window: Period, count:
     return ranked.select("segment", "product_rank", "product_id", "viewers", "pageloads")
 
 
+def traffic_by_segment_of_the_time(periods: DataFrame, visits: DataFrame) -> DataFrame:
+    """Visits and users per day and the segment, out of ``segment_periods``, that held when the visit took place.
+
+    Visits made without an open account are left out. This is an as-of join: the bounds of the periods are sorted in
+    among each user's visits, so no visit is compared with more than one period.
+    """
+    # Within one instant, an old period ends first, then a new one starts, and then come the visits.
+    ends = periods.where(known("valid_to")).select("user_id", F.col("valid_to").alias("at"), F.lit(0).alias("turn"))
+    starts = periods.select("user_id", F.col("valid_from").alias("at"), F.lit(1).alias("turn"), "segment")
+    hits = visits.where(known("user_id")).select(
+        "user_id", F.col("visit_ts").alias("at"), F.lit(2).alias("turn"), "log_id", "activity"
+    )
+    timeline = hits.unionByName(starts, allowMissingColumns=True).unionByName(ends, allowMissingColumns=True)
+    bound = last_known(F.when(F.col("turn") < 2, F.struct("turn", "segment")))
+    return (
+        look_back(materialize(timeline, "segment-timeline"), ["user_id"], ["at", "turn", "log_id"], bound=bound)
+        .where((F.col("turn") == 2) & (F.col("bound.turn") == 1))
+        .groupBy(F.col("at").cast("date").alias("visit_day"), "bound.segment")
+        .agg(*activity_counts(), F.count_distinct("user_id").alias("users"))
+    )
+
+
 def cohort_activity(accounts: DataFrame, visits: DataFrame, period: Period) -> DataFrame:
     """Per signup month and week of the period: the accounts that were active, and also active the week before."""
     week_of_visit = F.floor(F.datediff(F.col("visit_ts").cast("date"), F.lit(period.start)) / 7).cast("int")

@@ -11,7 +11,7 @@ from visitloom.analytics.journeys import CLIENT, IN_TIME, client_hits
 from visitloom.analytics.traffic import WINDOW_DAYS
 from visitloom.functions.columns import known, sums
 from visitloom.functions.times import micros_between
-from visitloom.operators.ordered import look_back, previous, sum_before
+from visitloom.operators.ordered import with_place, with_previous
 from visitloom.sources.scratch import materialize
 
 # 2^14 HyperLogLog registers: at most 16 KB a sketch, with a standard error of about 0.8%.
@@ -67,7 +67,7 @@ def rolling_reach(sketches: DataFrame) -> DataFrame:
 
 def gap_quantiles(visits: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
     """Estimated percentiles of the time since the client's previous hit, per operating system of the later hit."""
-    gaps = look_back(client_hits(visits), CLIENT, IN_TIME, before=previous("visit_ts")).where(known("before"))
+    gaps = with_previous(client_hits(visits), CLIENT, IN_TIME, ["visit_ts"], "before").where(known("before"))
     gap = micros_between(F.col("before.visit_ts"), F.col("visit_ts"))
     estimates = F.percentile_approx(gap, [percent / 100 for percent in percentiles], QUANTILE_ACCURACY)
     return (
@@ -105,7 +105,7 @@ def heavy_keys(rows: DataFrame, columns: list[str], share: float = 0.005, error:
 def audience_overlap(visits: DataFrame) -> DataFrame:
     """For every two operating systems, the estimated users of either and of both. Only sketches are paired."""
     audiences = visits.where(known("user_id", "os")).groupBy("os").agg(distinct_sketch("user_id").alias("users"))
-    numbered = look_back(materialize(audiences, "audiences"), [], ["os"], place=sum_before(F.lit(1)))
+    numbered = with_place(materialize(audiences, "audiences"), [], ["os"], "place")
     earlier = numbered.select("place", F.col("os").alias("os_a"), F.col("users").alias("users_a"))
     later = numbered.where(F.col("place") > 0).select(
         F.explode(F.sequence(F.lit(0), F.col("place") - 1)).alias("place"),

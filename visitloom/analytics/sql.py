@@ -1,6 +1,7 @@
 """The exact reports and audiences in plain DuckDB SQL, which the tests compare the queries with."""
 
 from visitloom.operators.sql import ACCOUNTS, ACTIVITY_COUNTS, FEATURES, REPAIRED, VISITS
+from visitloom.plans.sql import SEGMENT_HISTORY
 
 HITS = f"{VISITS}, hits AS (SELECT * FROM visits WHERE web_client_id IS NOT NULL AND visit_ts IS NOT NULL)"
 USER_PRODUCTS = f"{REPAIRED}, viewed AS (SELECT * FROM repaired WHERE user_id IS NOT NULL AND product_id IS NOT NULL)"
@@ -120,6 +121,14 @@ LEFT JOIN active AS this ON this.user_id = weeks.user_id AND this.week_start = w
 LEFT JOIN active AS prior ON prior.user_id = this.user_id AND prior.week_start = this.week_start - 7
 GROUP BY cohort_month, weeks.week_start"""
 
+SEGMENT_TRAFFIC_AS_OF = f"""
+WITH periods AS ({SEGMENT_HISTORY}), {REPAIRED}
+SELECT CAST(visit_ts AS DATE) AS visit_day, segment, count(*) AS visits, {ACTIVITY_COUNTS},
+    count(DISTINCT user_id) AS users
+FROM repaired JOIN periods USING (user_id)
+WHERE coalesce(valid_from <= visit_ts, true) AND coalesce(visit_ts < valid_to, true)
+GROUP BY visit_day, segment"""
+
 RETARGETING_AUDIENCE = f"""
 WITH {ACCOUNTS}, {USER_PRODUCTS},
 loads AS (

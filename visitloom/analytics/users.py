@@ -15,7 +15,6 @@ from visitloom.config import RunConfig
 from visitloom.functions.activities import activity_counts
 from visitloom.functions.columns import bit_at, known, sum_if
 from visitloom.functions.times import micros, micros_between, midnight
-from visitloom.operators.features import tally_visits
 from visitloom.operators.joins import lookup
 from visitloom.operators.quantiles import value_positions
 from visitloom.sources.scratch import materialize
@@ -31,18 +30,14 @@ def accounts_with_visits(accounts: DataFrame, visits: DataFrame) -> DataFrame:
     return idle.unionByName(lookup(signed_in, accounts, ["user_id"], "inner"), allowMissingColumns=True)
 
 
-def product_views(visits: DataFrame, config: RunConfig) -> DataFrame:
+def product_views(tallies: DataFrame) -> DataFrame:
     """Counts and recency per user and product. Rank 1 is the user's most viewed or most recently viewed product."""
-    views = (
-        tally_visits(visits, config)
-        .where((F.col("label") == "product_id") & known("value"))
-        .select(
-            "user_id",
-            F.col("value").alias("product_id"),
-            F.col("long_visits").alias("visits_15d"),
-            F.col("long_pageloads").alias("pageloads_15d"),
-            "last_pageload_ts",
-        )
+    views = tallies.where((F.col("label") == "product_id") & known("value")).select(
+        "user_id",
+        F.col("value").alias("product_id"),
+        F.col("long_visits").alias("visits_15d"),
+        F.col("long_pageloads").alias("pageloads_15d"),
+        "last_pageload_ts",
     )
     by_recency = [F.desc_nulls_last("last_pageload_ts"), F.col("product_id")]
     return views.withColumns(

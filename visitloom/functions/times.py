@@ -39,7 +39,7 @@ def from_epoch_micros(epoch_micros: Column) -> Column:
 
 
 def micros_between(earlier: Column, later: Column) -> Column:
-    return ((later - earlier).cast("decimal(18,6)") * 1_000_000).cast("long")
+    return F.call_function("div", later - earlier, F.lit(timedelta(microseconds=1)))
 
 
 def since_epoch(timestamp: Column) -> Column:
@@ -57,9 +57,9 @@ def from_zoned(timestamp: Column) -> Column:
 
 
 def time_bucket(timestamp: Column, width: timedelta) -> Column:
-    """Number of the span of ``width`` (whole seconds) that a time falls into."""
-    seconds = (timestamp - midnight(date.min)).cast("long")
-    return F.call_function("div", seconds, F.lit(width // timedelta(seconds=1)))
+    """Number of the span of ``width`` that a time falls into."""
+    # An offset can put a time just before the year 1; the added day keeps the division away from negative numbers.
+    return F.call_function("div", timestamp - midnight(date.min) + F.lit(timedelta(days=1)), F.lit(width))
 
 
 def parse_visit_time(text: Column) -> Column:

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitloom.config import RunConfig
 from visitloom.functions.columns import known
+from visitloom.operators.features import account_features
 from visitloom.operators.joins import lookup
 from visitloom.sources.scratch import materialize
 
@@ -29,6 +31,27 @@ def cluster_identities(logs: DataFrame) -> DataFrame:
     return lookup(placed, sizes, ["cluster_id"], "inner")
 
 
+def features_per_identity(accounts: DataFrame, visits: DataFrame, members: DataFrame, config: RunConfig) -> DataFrame:
+    """The eight features of each cluster in ``members``, as if it were one account as old as its oldest.
+
+    A visit belongs to its user's cluster, and an anonymous one, which reaches no user's features, to its client's.
+    """
+    member = ["member_kind", "member_id"]
+    clusters = members.select(*member, "cluster_id")
+    identities = (
+        clusters.where(F.col("member_kind") == "user")
+        .join(accounts, F.col("member_id") == F.col("user_id"), "left")
+        .groupBy(F.col("cluster_id").alias("user_id"))
+        .agg(F.min("signup_day").alias("signup_day"))
+    )
+    visitor = {
+        "member_kind": F.when(known("user_id"), "user").otherwise("client"),
+        "member_id": F.coalesce("user_id", "web_client_id"),
+    }
+    credited = lookup(visits.withColumns(visitor), clusters, member, "inner").withColumn("user_id", F.col("cluster_id"))
+    return account_features(identities, credited, config).withColumnRenamed("user_id", "cluster_id")
+
+
 def connected_components(pairs: DataFrame) -> DataFrame:
     """For a two-column table of edges: every ``node`` but the smallest of its component, with that one as ``root``.
 

@@ -1,13 +1,14 @@
-"""Ready-to-run queries over a folder of tables: the graph jobs."""
+"""Graphs of users, clients and products, each as a job over a folder of tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from visitloom.analytics.journeys import count_transitions, product_moves
+from visitloom.config import DEFAULT_RUN, RunConfig
 from visitloom.graph.communities import find_families
 from visitloom.graph.embeddings import embed_products
-from visitloom.graph.identities import cluster_identities
+from visitloom.graph.identities import cluster_identities, features_per_identity
 from visitloom.graph.pagerank import pagerank
 from visitloom.graph.product_links import all_products, link_products
 from visitloom.operators.normalize import lower_labels
@@ -19,6 +20,12 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_identities(Shop(spark, data_dir).logs())
 
 
+def household_features(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """The eight features per identity cluster, anonymous visits included, for campaigns that address households."""
+    shop = Shop(spark, data_dir, config)
+    return features_per_identity(shop.accounts(), shop.repaired_visits(), cluster_identities(shop.logs()), config)
+
+
 def product_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each product is in visitors' movements between product pages."""
     return pagerank(count_transitions(product_moves(Shop(spark, data_dir).visits())))

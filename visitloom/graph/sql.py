@@ -1,4 +1,6 @@
-"""Identity clusters in plain DuckDB SQL, which the tests compare the query with."""
+"""Identity clusters and their features in plain DuckDB SQL, which the tests compare the queries with."""
+
+from visitloom.operators.sql import REPAIRED, accounts_of, features_of
 
 IDENTITY_CLUSTERS = """
 WITH RECURSIVE
@@ -18,3 +20,19 @@ reached (member_kind, member_id, from_user) AS (
 SELECT *, count(*) FILTER (member_kind = 'user') OVER (PARTITION BY cluster_id) AS cluster_users,
     count(*) FILTER (member_kind = 'client') OVER (PARTITION BY cluster_id) AS cluster_clients
 FROM (SELECT member_kind, member_id, min(from_user) AS cluster_id FROM reached GROUP BY ALL)"""
+
+_CLUSTER_SIGNUPS = """(
+SELECT cluster_id AS user_id, signup_date, segment
+FROM members LEFT JOIN user_accounts ON member_id = user_accounts.user_id WHERE member_kind = 'user')"""
+
+HOUSEHOLD_FEATURES = f"""
+WITH members AS MATERIALIZED ({IDENTITY_CLUSTERS}), {accounts_of(_CLUSTER_SIGNUPS)}, {REPAIRED},
+credited AS (
+    SELECT repaired.* REPLACE (cluster_id AS user_id) FROM repaired
+    JOIN members ON member_kind = 'user' AND member_id = repaired.user_id
+    UNION ALL
+    SELECT repaired.* REPLACE (cluster_id AS user_id) FROM repaired
+    JOIN members ON member_kind = 'client' AND member_id = web_client_id WHERE repaired.user_id IS NULL
+),
+{features_of("credited")}
+SELECT user_id AS cluster_id, * EXCLUDE (user_id) FROM features"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from visitloom.functions.activities import is_click, is_pageload
 from visitloom.functions.columns import known
 from visitloom.models import training
-from visitloom.operators.ordered import last_known, look_back, previous
+from visitloom.operators.ordered import last_known, look_back
 from visitloom.sources.exports import export_parquet
 from visitloom.sources.scratch import materialize
 
@@ -30,7 +30,7 @@ def hit_context(visits: DataFrame) -> DataFrame:
         placed,
         ["web_client_id"],
         ["at", "log_id"],
-        before=previous("at", "activity", "product_id"),
+        before=last_known(F.struct("at", "activity", "product_id")),
         last_product=last_known(F.col("product_id")),
     )
     before = F.when(known("web_client_id"), F.col("before"))

@@ -1,4 +1,7 @@
-"""Ready-to-run queries over a folder of tables: each model, trained and applied in a fresh folder."""
+"""Models, each trained and applied as a job over a folder of tables.
+
+Models, scores and quality reports are kept in ``output_dir``. Without one, a job works in a scratch folder.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitloom.config import DEFAULT_PERIOD
+from visitloom.config import DEFAULT_RUN, RunConfig
 from visitloom.functions.times import midnight
 from visitloom.models.activity import run_activity_model
 from visitloom.models.clusters import cluster_users
@@ -18,7 +21,7 @@ from visitloom.models.response import run_response_model
 from visitloom.plans.daily_rollup import daily_counts
 from visitloom.shop import Shop
 from visitloom.sources.exports import export_parquet
-from visitloom.sources.scratch import scratch_folder
+from visitloom.sources.scratch import work_folder
 
 # The response model learns from the contacts of this many days after the period, and scores the later ones.
 RESPONSE_TRAINING_DAYS = 4
@@ -27,43 +30,57 @@ RESPONSE_TRAINING_DAYS = 4
 ACTIVITY_TEST_EVERY = 10
 
 
-def response_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+def response_propensity(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """The chance of a response to each later campaign contact."""
-    shop, end = Shop(spark, data_dir), DEFAULT_PERIOD.end
+    shop, end = Shop(spark, data_dir, config), config.period.end
     contacts = shop.table("campaign_contacts").where(F.col("sent_at") >= midnight(end))
     score_from = end + timedelta(RESPONSE_TRAINING_DAYS)
-    return run_response_model(shop.features(), contacts, score_from, scratch_folder(spark, "response"))
+    return run_response_model(shop.features(), contacts, score_from, work_folder(spark, output_dir, "response"))
 
 
-def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_prediction(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """The chance that each recently active account stays away in the week after the period."""
-    shop, folder = Shop(spark, data_dir), scratch_folder(spark, "churn")
-    return run_churn_model(shop.accounts(), daily_counts(shop.logs()), DEFAULT_PERIOD.end, folder)
+    shop, folder = Shop(spark, data_dir), work_folder(spark, output_dir, "churn")
+    return run_churn_model(shop.accounts(), daily_counts(shop.logs()), config.period.end, folder)
 
 
-def next_week_pageloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_week_pageloads(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """Each account's predicted pageloads in the week after the period."""
-    shop, folder = Shop(spark, data_dir), scratch_folder(spark, "pageloads")
-    return run_pageload_model(shop.accounts(), daily_counts(shop.logs()), DEFAULT_PERIOD.end, folder)
+    shop, folder = Shop(spark, data_dir), work_folder(spark, output_dir, "pageloads")
+    return run_pageload_model(shop.accounts(), daily_counts(shop.logs()), config.period.end, folder)
 
 
-def user_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_clusters(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """Each account's behavioural segment, one of five."""
-    return cluster_users(Shop(spark, data_dir).features(), scratch_folder(spark, "clusters"))
+    features = Shop(spark, data_dir, config).features()
+    return cluster_users(features, work_folder(spark, output_dir, "clusters"))
 
 
-def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_recommendations(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """Store and return ten unvisited products for each user."""
-    recommended = recommend_products(Shop(spark, data_dir).user_visits())
-    return export_parquet(recommended, scratch_folder(spark, "recommendations"))
+    recommended = recommend_products(Shop(spark, data_dir, config).user_visits())
+    return export_parquet(recommended, work_folder(spark, output_dir, "recommendations"))
 
 
-def learned_activity_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_activity_fill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The chance of having been a click, for every hit without an activity and for the test hits."""
     reserved = F.col("log_id") % ACTIVITY_TEST_EVERY == 0
-    return run_activity_model(Shop(spark, data_dir).visits(), reserved, scratch_folder(spark, "activity"))
+    return run_activity_model(Shop(spark, data_dir).visits(), reserved, work_folder(spark, output_dir, "activity"))
 
 
-def product_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_traffic_forecast(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """Every product's predicted daily pageloads in the week after the period."""
-    return run_traffic_forecast(Shop(spark, data_dir).visits(), DEFAULT_PERIOD, scratch_folder(spark, "forecast"))
+    folder = work_folder(spark, output_dir, "forecast")
+    return run_traffic_forecast(Shop(spark, data_dir).visits(), config.period, folder)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from visitloom.functions.columns import known
 from visitloom.graph.product_links import link_products
 from visitloom.operators.joins import lookup
-from visitloom.operators.ordered import look_back, previous, sum_before
+from visitloom.operators.ordered import with_place, with_previous
 from visitloom.operators.ranking import top_per_group
 from visitloom.sources.scratch import materialize
 
@@ -45,7 +45,7 @@ def recommend_products(visits: DataFrame, count: int = 10, neighbours: int = 20)
 
 def related_products(seen: DataFrame, neighbours: int) -> DataFrame:
     """Each product's closest relatives, with a ``closeness`` that adds up to 1 over them."""
-    steps = look_back(seen, ["user_id"], ["first_ts", "product_id"], before=previous("product_id"))
+    steps = with_previous(seen, ["user_id"], ["first_ts", "product_id"], ["product_id"], "before")
     moves = steps.where(known("before")).select(
         "user_id", F.col("before.product_id").alias("from_product"), F.col("product_id").alias("to_product")
     )
@@ -58,7 +58,7 @@ def related_products(seen: DataFrame, neighbours: int) -> DataFrame:
 def _popular_candidates(seen: DataFrame, count: int) -> DataFrame:
     """For each user, enough of the most popular products that ``count`` remain once the visited ones are removed."""
     catalogue = materialize(seen.groupBy("product_id").agg(F.count("*").alias("users")), "catalogue")
-    charts = look_back(catalogue, [], [-F.col("users"), "product_id"], place=sum_before(F.lit(1)))
+    charts = with_place(catalogue, [], [-F.col("users"), "product_id"], "place")
     depths = seen.groupBy("user_id").agg((F.count("*") + count).alias("depth"))
     places = depths.select("user_id", F.explode(F.sequence(F.lit(0), F.col("depth") - 1)).alias("place"))
     return lookup(places, charts, ["place"], "inner").select(*PAIR, POPULARITY_SCORE / (F.col("place") + 1))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from visitloom.functions.columns import known
 from visitloom.functions.times import parse_signup_day
-from visitloom.operators.ordered import look_back, previous, sum_before
+from visitloom.operators.ordered import look_back, sum_before, with_previous
 from visitloom.sources.scratch import materialize
 
 
@@ -65,7 +65,7 @@ def segment_periods(accounts: DataFrame, updates: DataFrame) -> DataFrame:
     # A struct keeps "open in no segment" apart from "closed", which is null.
     standing = F.when(~F.col("closed"), F.struct("segment")).alias("standing")
     steps = materialize(states.select("user_id", "updated_at", standing), "account-steps")
-    paired = look_back(steps, user, in_time, before=previous("standing"))
+    paired = with_previous(steps, user, in_time, ["standing"], "before")
     turns = materialize(paired.where(~F.col("standing").eqNullSafe(F.col("before.standing"))), "account-turns")
 
     # A turn ends the period opened before it, if the user was open, and may open the next.

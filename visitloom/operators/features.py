@@ -1,45 +1,49 @@
 """The eight marketing features of each account.
 
-Visits are read once and reduced to tallies per user and product, and per user and operating system. Tallies
-combine before the shuffle, so a hot user costs no more than any other, and tallies of different deliveries can
-be added up, which is how the live feature table is kept.
+Visits are read once and reduced to tallies: one row per user and product, per user and activity, and per user and
+operating system. Tallies combine before the shuffle, so a hot user costs no more than any other, and tallies of
+different deliveries can be added up, which is how the live feature table is kept.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitloom.config import DEFAULT_RUN, RunConfig
-from visitloom.functions.activities import is_click, is_pageload
+from visitloom.functions.activities import CLICK, PAGELOAD, is_pageload
 from visitloom.functions.columns import best, bit_at, known, sum_if, sums
 from visitloom.functions.times import since_epoch
-from visitloom.operators.normalize import normalize_accounts, normalize_visits
-from visitloom.operators.repair import in_period, repair_user_labels, repair_user_visits
-from visitloom.schemas import COUNT_FEATURES, FEATURE_NAMES
+from visitloom.operators.normalize import LABELS, normalize_accounts, normalize_visits
+from visitloom.operators.repair import SOURCE_COLUMNS, fill_from_previous, fill_times, in_period
+from visitloom.schemas import COUNT_FEATURES, FEATURE_NAMES, VISIT_COLUMNS
+from visitloom.sources.scratch import materialize, staged
 
 TALLY_KEYS = ["user_id", "label", "value"]
 
 
 def build_user_features(users: DataFrame, logs: DataFrame, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """From a raw user list and a raw visit log to one row of features per user, sorted by user id."""
-    return features_from_log(normalize_accounts(users), logs, config).orderBy("user_id")
+    return features_from_reported(normalize_accounts(users), normalize_visits(logs), config).orderBy("user_id")
 
 
-def features_from_log(accounts: DataFrame, logs: DataFrame, config: RunConfig = DEFAULT_RUN) -> DataFrame:
-    """Repair a raw log and return one row of features per account, in no particular order."""
-    visits = repair_user_visits(normalize_visits(logs), config.period, match_null_keys=config.match_null_keys)
-    return account_features(accounts, visits, config)
+def features_from_reported(accounts: DataFrame, visits: DataFrame, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Repair normalised visits and return one row of features per account, in no particular order.
+
+    ``visits`` is read exactly once. The result is stored, so sorting or reusing it repeats none of the work.
+    """
+    with staged(visits.select(VISIT_COLUMNS), "visits") as stored:
+        timed = fill_times(stored, match_null_keys=config.match_null_keys)
+        return materialize(features_from_timed(accounts, timed, config), "features")
 
 
 def features_from_timed(accounts: DataFrame, timed: DataFrame, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """The same from the result of ``fill_times``, which doesn't depend on the period and can serve several runs."""
-    visits = repair_user_labels(in_period(timed, config.period), match_null_keys=config.match_null_keys)
-    return account_features(accounts, visits, config)
+    return features_from_tallies(accounts, repaired_tallies(timed, config), config)
 
 
 def account_features(accounts: DataFrame, visits: DataFrame, config: RunConfig = DEFAULT_RUN) -> DataFrame:
-    """One row of features per account, from typed visits that may or may not have been repaired."""
+    """One row of features per account, from typed visits as they are, whether or not they have been repaired."""
     return features_from_tallies(accounts, tally_visits(visits, config), config)
 
 
@@ -49,39 +53,67 @@ def user_vintage(config: RunConfig) -> Column:
 
 
 def tally_visits(visits: DataFrame, config: RunConfig) -> DataFrame:
-    """Reduce the period's visits to one row per user, ``label`` (``product_id`` or ``os``) and its ``value``."""
-    visit_ts = F.col("visit_ts")
-    in_short, in_long = config.short_window.contains(visit_ts), config.long_window.contains(visit_ts)
+    """Reduce the period's visits to one row per user, ``label`` (a column name) and its ``value``, null included.
+
+    Visits without an activity are counted apart as ``unknowns``, because a later fill may turn them into pageloads.
+    """
+    visit_ts, in_long, is_unknown = F.col("visit_ts"), F.col("in_long"), ~known("activity")
     day_bit = bit_at(F.datediff(visit_ts.cast("date"), F.lit(config.short_window.start)))
+    facts = {
+        "in_long": config.long_window.contains(visit_ts),
+        "short_day": F.when(config.short_window.contains(visit_ts), day_bit),
+        "pageload_ts": F.when(is_pageload(), visit_ts),
+        "unknown_ts": F.when(is_unknown, visit_ts),
+    }
     return (
         in_period(visits.where(known("user_id")), config.period)
-        .unpivot(["user_id", "visit_ts", "activity"], ["product_id", "os"], "label", "value")
+        .withColumns(facts)
+        .unpivot(["user_id", *facts], LABELS, "label", "value")
         .groupBy(*TALLY_KEYS)
         .agg(
             F.count("*").alias("visits"),
             F.count_if(in_long).alias("long_visits"),
-            F.count_if(in_long & is_pageload()).alias("long_pageloads"),
-            F.count_if(in_short & is_pageload()).alias("short_pageloads"),
-            F.count_if(in_short & is_click()).alias("short_clicks"),
-            F.bit_or(F.when(in_short, day_bit)).alias("short_days"),
-            F.max(F.when(is_pageload(), visit_ts)).alias("last_pageload_ts"),
+            F.count("short_day").alias("short_visits"),
+            F.count_if(in_long & known("pageload_ts")).alias("long_pageloads"),
+            F.count_if(in_long & known("unknown_ts")).alias("long_unknowns"),
+            F.bit_or("short_day").alias("short_days"),
+            F.max("pageload_ts").alias("last_pageload_ts"),
+            F.max("unknown_ts").alias("last_unknown_ts"),
         )
     )
 
 
-def add_tallies(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The tallies of two separate sets of visits, taken together."""
-    return (
-        left.unionByName(right)
-        .groupBy(*TALLY_KEYS)
-        .agg(
-            *sums("visits", "long_visits", "long_pageloads", "short_pageloads", "short_clicks"),
-            F.bit_or("short_days").alias("short_days"),
-            F.max("last_pageload_ts").alias("last_pageload_ts"),
-        )
+def merge_tallies(tallies: DataFrame) -> DataFrame:
+    """Add up the tallies that share a user, label and value, such as those of separate deliveries."""
+    return tallies.groupBy(*TALLY_KEYS).agg(
+        *sums("visits", "long_visits", "short_visits", "long_pageloads", "long_unknowns"),
+        F.bit_or("short_days").alias("short_days"),
+        F.max("last_pageload_ts").alias("last_pageload_ts"),
+        F.max("last_unknown_ts").alias("last_unknown_ts"),
     )
 
 
+def repaired_tallies(timed: DataFrame, config: RunConfig) -> DataFrame:
+    """The tallies of the fully repaired visits, from the result of ``fill_times``.
+
+    The last repair stage gives all of a user's remaining gaps the same value. So it is applied to the tallies, which
+    also hold the counts that it needs, and the visits are neither stored nor read again for it.
+    """
+    visits = fill_from_previous(in_period(timed, config.period), match_null_keys=config.match_null_keys)
+    value, user = F.col("value"), Window.partitionBy("user_id")
+    modes = [
+        best(value, F.col("visits"), where=_is_label(label) & known("value"), over=user).alias(label)
+        for label in SOURCE_COLUMNS
+    ]
+    filled = {
+        "value": F.coalesce(value, *(F.when(_is_label(label), F.col(label)) for label in SOURCE_COLUMNS)),
+        "long_pageloads": F.col("long_pageloads") + F.when(is_pageload(), F.col("long_unknowns")).otherwise(0),
+        "last_pageload_ts": F.greatest("last_pageload_ts", F.when(is_pageload(), F.col("last_unknown_ts"))),
+    }
+    tallies = merge_tallies(tally_visits(visits, config).select("*", *modes).withColumns(filled))
+    return tallies.drop("long_unknowns", "last_unknown_ts")
+
+
 def features_from_tallies(accounts: DataFrame, tallies: DataFrame, config: RunConfig) -> DataFrame:
     """Roll tallies up to users and attach them to the accounts, with defaults for accounts without visits.
 
@@ -89,23 +121,25 @@ def features_from_tallies(accounts: DataFrame, tallies: DataFrame, config: RunCo
     An unknown operating system competes like a known one.
     """
     value, last_pageload = F.col("value"), since_epoch(F.col("last_pageload_ts"))
-    of_product, of_os = (F.col("label") == "product_id") & known("value"), F.col("label") == "os"
-    long_pageloads = F.col("long_pageloads")
-    behaviour = tallies.groupBy("user_id").agg(
-        F.bit_count(F.bit_or("short_days")).cast("long").alias("days_visited_7d"),
-        F.count_if(of_product & (F.col("long_visits") > 0)).alias("products_viewed_15d"),
-        best(value, long_pageloads, last_pageload, where=of_product & (long_pageloads > 0)).alias(
-            "most_viewed_product_15d"
-        ),
-        best(value, F.col("visits"), where=of_os).alias("most_active_os"),
-        best(value, last_pageload, where=of_product & known("last_pageload_ts")).alias("recently_viewed_product"),
-        sum_if(of_os, F.col("short_pageloads")).alias("pageloads_7d"),
-        sum_if(of_os, F.col("short_clicks")).alias("clicks_7d"),
-    )
+    of_product, long_pageloads = _is_label("product_id") & known("value"), F.col("long_pageloads")
+    behaviour = {
+        "days_visited_7d": F.bit_count(F.bit_or("short_days")).cast("long"),
+        "products_viewed_15d": F.count_if(of_product & (F.col("long_visits") > 0)),
+        "most_viewed_product_15d": best(value, long_pageloads, last_pageload, where=of_product & (long_pageloads > 0)),
+        "most_active_os": best(value, F.col("visits"), where=_is_label("os")),
+        "recently_viewed_product": best(value, last_pageload, where=of_product & known("last_pageload_ts")),
+        "pageloads_7d": sum_if(_is_label("activity") & (value == PAGELOAD), F.col("short_visits")),
+        "clicks_7d": sum_if(_is_label("activity") & (value == CLICK), F.col("short_visits")),
+    }
+    per_user = tallies.groupBy("user_id").agg(*(feature.alias(name) for name, feature in behaviour.items()))
     return (
-        accounts.join(behaviour, "user_id", "left")
+        accounts.join(per_user, "user_id", "left")
         .withColumn("user_vintage_days", user_vintage(config))
         .select("user_id", *FEATURE_NAMES)
         .fillna(0, COUNT_FEATURES)
         .fillna(config.default_product, ["most_viewed_product_15d", "recently_viewed_product"])
     )
+
+
+def _is_label(label: str) -> Column:
+    return F.col("label") == label

@@ -1,15 +1,11 @@
 """Look back along each key's ordered rows without sending a hot key to one task.
 
-A window sorts all rows of a key in a single task, and one gateway client can hold a third of the log. So:
+Windows run per key and slice (see ``slices``); ordinary keys have a single slice. What a slice needs to know about
+the ones before it is handed over separately, so the result equals that of one window over the whole key.
 
-1. A bounded probe of the rows finds the keys that are too large, and cut points that divide each of them
-   into consecutive slices of similar size. Cut points cover the whole sort order, so even rows that share one
-   instant are divided.
-2. The window runs per key and slice. Ordinary keys have a single slice.
-3. Each slice of a hot key is reduced to one summary row, and a tiny window over the summaries tells every
-   slice what came before it.
-
-The probe decides only where the work is divided. Any cut points give the same, exact result.
+In both functions, null keys form a group like any other, and no keys make all rows one group. ``order`` is
+ascending with nulls first, and its last entry should tell a key's rows apart. ``rows`` is evaluated more than once,
+so it must be deterministic, and is best materialised first if it is expensive.
 """
 
 from __future__ import annotations
@@ -19,52 +15,53 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
 
-SLICE_ROWS_SETTING = "spark.visitloom.sliceRows"
-DEFAULT_SLICE_ROWS = 50_000
+from visitloom.operators.slices import Order, find_slices
 
-# A key is cut after every PROBES_PER_SLICE probed rows. With at most MAX_PROBES of them, slices grow on very
-# large inputs, and the cut points and summary rows stay in the low tens of thousands.
-PROBES_PER_SLICE = 8
-MAX_PROBES = 100_000
 
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Order, columns: Sequence[str], into: str) -> DataFrame:
+    """Add the struct ``into`` with some ``columns`` of the directly preceding row; null for a key's first row."""
+    preceding = F.lag(F.struct(*columns))
+    slices = find_slices(rows, keys, order)
+    if slices is None:
+        return rows.withColumn(into, preceding.over(Window.partitionBy(*keys).orderBy(*order)))
+
+    # The row that ends a slice is also sent to the next one, where it sorts first and only serves as a predecessor.
+    shift = F.explode(F.when(slices.ends_slice(), F.lit([0, 1])).otherwise(F.lit([0])))
+    return (
+        slices.number(rows)
+        .withColumn("_shift", shift)
+        .withColumn("_slice", F.col("_slice") + F.col("_shift"))
+        .withColumn(into, preceding.over(Window.partitionBy(*keys, "_slice").orderBy(*order)))
+        .where(F.col("_shift") == 0)
+        .drop("_slice", "_shift")
+    )
 
 
 @dataclass(frozen=True)
 class Scan:
-    """Something to learn from a row's predecessors, in a form that can be continued from slice to slice.
+    """Something to learn from all of a row's predecessors, in a form that can be continued from slice to slice.
 
     Attributes:
         value: what each row contributes.
-        over: the window expression that folds the values of all earlier rows.
+        fold: the window function over the values of all earlier rows.
         summarize: the aggregate, of value and sort position, that stands for a whole slice.
         combine: joins the answer from within the slice with the answer from the slices before it.
     """
 
     value: Column
-    over: Callable[[Column, WindowSpec], Column]
+    fold: Callable[[Column], Column]
     summarize: Callable[[Column, Column], Column]
     combine: Callable[[Column, Column], Column]
 
 
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def previous(*names: str) -> Scan:
-    """The named columns of the directly preceding row, as a struct; null for a key's first row."""
-    return Scan(F.struct(*names), lambda value, window: F.lag(value).over(window), F.max_by, F.coalesce)
-
-
 def last_known(value: Column) -> Scan:
     """The nearest non-null ``value`` of an earlier row, however far back."""
     return Scan(
         value,
-        lambda value, window: F.last(value, ignorenulls=True).over(_earlier(window)),
-        lambda value, position: F.max_by(value, F.when(value.isNotNull(), position)),
-        F.coalesce,
+        fold=lambda value: F.last(value, ignorenulls=True),
+        summarize=lambda value, position: F.max_by(value, F.when(value.isNotNull(), position)),
+        combine=F.coalesce,
     )
 
 
@@ -72,105 +69,57 @@ def sum_before(value: Column) -> Scan:
     """The sum of ``value`` over all earlier rows; 0 for a key's first row."""
     return Scan(
         value,
-        lambda value, window: F.coalesce(F.sum(value).over(_earlier(window)), F.lit(0)),
-        lambda value, _: F.sum(value),
-        lambda within, carried: within + F.coalesce(carried, F.lit(0)),
+        fold=F.sum,
+        summarize=lambda value, _: F.sum(value),
+        combine=lambda within, carried: F.coalesce(within, F.lit(0)) + F.coalesce(carried, F.lit(0)),
     )
 
 
 def max_before(value: Column) -> Scan:
     """The greatest ``value`` of all earlier rows."""
-    return Scan(
-        value, lambda value, window: F.max(value).over(_earlier(window)), lambda value, _: F.max(value), F.greatest
-    )
+    return Scan(value, fold=F.max, summarize=lambda value, _: F.max(value), combine=F.greatest)
 
 
 def min_before(value: Column) -> Scan:
     """The smallest ``value`` of all earlier rows."""
-    return Scan(
-        value, lambda value, window: F.min(value).over(_earlier(window)), lambda value, _: F.min(value), F.least
-    )
+    return Scan(value, fold=F.min, summarize=lambda value, _: F.min(value), combine=F.least)
 
 
-def look_back(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **scans: Scan) -> DataFrame:
-    """Add one column per scan, computed from the rows that precede each row within its key.
+def look_back(rows: DataFrame, keys: Sequence[str], order: Order, **scans: Scan) -> DataFrame:
+    """Add one column per scan, computed from all rows that precede each row within its key.
 
-    Null keys form a group like any other, and no keys make all rows one group. ``order`` is ascending with
-    nulls first; its last entry should tell a key's rows apart. ``rows`` is evaluated up to three times, so it
-    must be deterministic, and is best materialised first if it is expensive.
+    Each slice of a hot key is reduced to one summary row, and a tiny window over the summaries tells every slice
+    what came before it.
     """
-    key_hash = F.xxhash64(F.lit(0), *keys)
-    ranks = [F.col(column) if isinstance(column, str) else column for column in order]
-    position = F.struct(key_hash.alias("key"), *(rank.alias(f"by{at}") for at, rank in enumerate(ranks)))
-    cuts = _find_cuts(rows, position, draw=F.xxhash64(*keys, order[-1]))
-    if cuts is None:
-        window = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumns({name: scan.over(scan.value, window) for name, scan in scans.items()})
-
-    is_hot = key_hash.isin(cuts.hot_keys)
-    sliced = cuts.number_slices(rows, F.when(is_hot, position))
-    within = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    across = Window.partitionBy(*keys).orderBy("_slice")
-    this_slice = F.struct(*keys, "_slice")
+    slices = find_slices(rows, keys, order)
+    if slices is None:
+        within = _earlier(keys, order)
+        return rows.withColumns(
+            {name: scan.combine(scan.fold(scan.value).over(within), F.lit(None)) for name, scan in scans.items()}
+        )
+
+    sliced, this_slice = slices.number(rows), F.struct(*keys, "_slice")
+    within, across = _earlier([*keys, "_slice"], order), _earlier(keys, ["_slice"])
+    before_slice = F.struct(*(scan.fold(F.col(name)).over(across).alias(name) for name, scan in scans.items()))
     carried = (
-        sliced.where(is_hot)
+        sliced.where(slices.is_hot)
         .groupBy("_slice", *keys)
-        .agg(*(scan.summarize(scan.value, position).alias(name) for name, scan in scans.items()))
-        .select(
-            this_slice.alias("_into"),
-            F.struct(*(scan.over(F.col(name), across).alias(name) for name, scan in scans.items())).alias("_carried"),
-        )
+        .agg(*(scan.summarize(scan.value, slices.position).alias(name) for name, scan in scans.items()))
+        .select(this_slice.alias("_into"), before_slice.alias("_carried"))
     )
-    # At most two summary rows per cut point, so the broadcast is bounded by MAX_PROBES.
+    # At most two summary rows per cut point, whose number is bounded, so the broadcast is too.
     return (
-        sliced.withColumns({name: scan.over(scan.value, within) for name, scan in scans.items()})
+        sliced.withColumns({name: scan.fold(scan.value).over(within) for name, scan in scans.items()})
         .join(F.broadcast(carried), this_slice == F.col("_into"), "left")
         .withColumns({name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()})
         .drop("_slice", "_into", "_carried")
     )
 
 
-@dataclass(frozen=True)
-class _Cuts:
-    """The hashes of the hot keys, and their cut points in ascending order, each as the JSON of a position."""
-
-    hot_keys: list[int]
-    points: list[str]
-    point_type: DataType
-
-    def number_slices(self, rows: DataFrame, position: Column) -> DataFrame:
-        """Add ``_slice``: how many cut points lie before a row's ``position``; 0 if that is null.
-
-        This is a binary search with one projection per step, which unlike a lambda stays in generated code.
-        """
-        rows = rows.withColumns({"_position": position, "_slice": F.lit(0)})
-        for bit in reversed(range(len(self.points).bit_length())):
-            midpoints = ",".join(self.points[2**bit - 1 :: 2 ** (bit + 1)])
-            midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), ArrayType(self.point_type), _JSON_OPTIONS), "_slice")
-            is_beyond = F.when(midpoint < F.col("_position"), 1).otherwise(0)
-            rows = rows.withColumn("_slice", 2 * F.col("_slice") + is_beyond)
-        return rows.drop("_position")
-
-
-def _find_cuts(rows: DataFrame, position: Column, draw: Column) -> _Cuts | None:
-    """Cut points for the keys that exceed a slice, taken from the rows with the lowest 64-bit ``draw``."""
-    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    highest_draw = min(2**64 * PROBES_PER_SLICE // slice_rows, 2**64 - 1) - 2**63
-    probes = (
-        rows.where(draw <= highest_draw)
-        .select(draw.alias("draw"), position.alias("position"))
-        .hint("rebalance")
-        .orderBy("draw")
-        .limit(MAX_PROBES)
-    )
-    points = (
-        probes.withColumn("nth", F.row_number().over(Window.partitionBy("position.key").orderBy("position")))
-        .where(F.col("nth") % PROBES_PER_SLICE == 0)
-        .orderBy("position")
-        .select("position.key", F.to_json("position", _JSON_OPTIONS).alias("json"))
-        .collect()
-    )
-    if not points:
-        return None
-    hot_keys = sorted({point.key for point in points})
-    return _Cuts(hot_keys, [point.json for point in points], probes.schema["position"].dataType)
+def with_place(rows: DataFrame, keys: Sequence[str], order: Order, into: str) -> DataFrame:
+    """Add ``into``, which numbers each key's rows from 0."""
+    return look_back(rows, keys, order, **{into: sum_before(F.lit(1))})
+
+
+def _earlier(keys: Sequence[str], order: Order) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

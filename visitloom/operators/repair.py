@@ -12,8 +12,6 @@ Each stage records where a value came from in ``time_source``, ``activity_source
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,15 +19,15 @@ from visitloom.config import Period
 from visitloom.functions.columns import best, known, sum_if
 from visitloom.operators.joins import lookup
 from visitloom.operators.normalize import LABELS
-from visitloom.operators.ordered import last_known, look_back, previous
+from visitloom.operators.ordered import last_known, look_back, with_previous
+from visitloom.operators.slices import Order
 from visitloom.schemas import VISIT_COLUMNS
 from visitloom.sources.scratch import materialize, staged
 
 # The labels that get filled, each with the column that records the origin of its value.
 SOURCE_COLUMNS = {"activity": "activity_source", "product_id": "product_source"}
 
-TieBreak = Sequence[Column | str]
-BY_LOG_ID: TieBreak = ("log_id",)
+BY_LOG_ID: Order = ("log_id",)
 
 
 def by_content() -> list[Column]:
@@ -39,7 +37,7 @@ def by_content() -> list[Column]:
 
 
 def repair_visits(
-    visits: DataFrame, period: Period, *, match_null_keys: bool = True, tie_break: TieBreak = BY_LOG_ID
+    visits: DataFrame, period: Period, *, match_null_keys: bool = True, tie_break: Order = BY_LOG_ID
 ) -> DataFrame:
     """Run all repair stages on normalised visits and keep those of ``period``.
 
@@ -51,21 +49,16 @@ def repair_visits(
 
 
 def repair_user_visits(visits: DataFrame, period: Period, *, match_null_keys: bool = True) -> DataFrame:
-    """``repair_visits`` for per-user results: signed-in visits only, with just the user, the time and the labels."""
-    with staged(visits.select(VISIT_COLUMNS), "visits") as stored:
-        kept = in_period(fill_times(stored, match_null_keys=match_null_keys), period)
-        return repair_user_labels(kept, match_null_keys=match_null_keys)
-
-
-def repair_user_labels(kept: DataFrame, *, match_null_keys: bool = True) -> DataFrame:
-    """Stages 3 and 4 of ``repair_user_visits``.
+    """``repair_visits`` for per-user results: signed-in visits only, with just the user, the time and the labels.
 
     Anonymous visits and row ids are dropped as soon as they have lent their values, which halves what is stored
     along the way.
     """
     columns = ["user_id", "visit_ts", *LABELS]
-    signed_in = fill_from_previous(kept, match_null_keys=match_null_keys).where(known("user_id"))
-    return fill_from_user_mode(signed_in.select(*columns, *SOURCE_COLUMNS.values())).select(columns)
+    with staged(visits.select(VISIT_COLUMNS), "visits") as stored:
+        kept = in_period(fill_times(stored, match_null_keys=match_null_keys), period)
+        signed_in = fill_from_previous(kept, match_null_keys=match_null_keys).where(known("user_id"))
+        return fill_from_user_mode(signed_in.select(*columns, *SOURCE_COLUMNS.values())).select(columns)
 
 
 def in_period(visits: DataFrame, period: Period) -> DataFrame:
@@ -87,14 +80,12 @@ def fill_times(visits: DataFrame, *, match_null_keys: bool = True) -> DataFrame:
     return timed.unionByName(materialize(by_user, "borrowed-times"))
 
 
-def fill_from_previous(
-    visits: DataFrame, *, match_null_keys: bool = True, tie_break: TieBreak = BY_LOG_ID
-) -> DataFrame:
+def fill_from_previous(visits: DataFrame, *, match_null_keys: bool = True, tie_break: Order = BY_LOG_ID) -> DataFrame:
     """Fill a missing activity or product with the reported value of the client's directly preceding visit.
 
     Filled values are not passed on, so only the first gap of a run is closed.
     """
-    paired = look_back(visits, ["web_client_id"], ["visit_ts", *tie_break], _previous=previous(*SOURCE_COLUMNS))
+    paired = with_previous(visits, ["web_client_id"], ["visit_ts", *tie_break], list(SOURCE_COLUMNS), "_previous")
     lender = F.col("_previous") if match_null_keys else F.when(known("web_client_id"), F.col("_previous"))
     marked = paired.withColumns(
         {source: F.when(known(label), "own").otherwise("none") for label, source in SOURCE_COLUMNS.items()}

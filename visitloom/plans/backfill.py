@@ -13,8 +13,8 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from visitloom.config import DEFAULT_RUN, Period, RunConfig
 from visitloom.functions.times import midnight
-from visitloom.operators.features import features_from_log
-from visitloom.operators.normalize import normalize_accounts
+from visitloom.operators.features import features_from_reported
+from visitloom.operators.normalize import normalize_accounts, normalize_visits
 from visitloom.schemas import FEATURES
 from visitloom.sources.exports import current_run, export_parquet
 from visitloom.sources.scratch import scratch_scope
@@ -46,7 +46,7 @@ def backfill_features(
         config = replace(template, period=Period.ending(end, template.period.days), as_of=end)
         arrived = logs.where(F.col("received_at") < midnight(end))
         with scratch_scope():
-            features = features_from_log(normalize_accounts(users), arrived, config)
+            features = features_from_reported(normalize_accounts(users), normalize_visits(arrived), config)
             export_parquet(features.select(F.lit(end).alias("end_date"), "*"), f"{output_dir}/{end}")
         computed.append(end)
     return computed

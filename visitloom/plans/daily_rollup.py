@@ -57,5 +57,5 @@ class DailyRollup:
                     F.max("last_ts").alias("last_ts"),
                 )
             )
-        self.table.write(counts, replacing=days, marks={"deliveries": [*self.deliveries, name]})
+        self.table.append(counts, replacing=days, marks={"deliveries": [*self.deliveries, name]})
         return True

@@ -2,9 +2,9 @@
 
 The output folder holds::
 
-    snapshots/<start>_<end>_<digest>/   repaired visits, one table per log and period
-    features/run-<n>/                   the feature CSV; the highest complete run is the current one
-    rejected_files/run-<n>/             files left out of a delivery, with the columns they lack
+    snapshots/<start>_<end>/         repaired visits, one table per period
+    features/run-<n>/                the feature CSV; the highest complete run is the current one
+    rejected_files/<feed>/run-<n>/   files left out of a delivery, with the columns they lack
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from visitloom.plans.snapshot import ROW_NUMBER, LogSource, Snapshot
 from visitloom.schemas import FEATURE_HEADERS, FEATURES
 from visitloom.sources.csv_delivery import USER_FEED, VISIT_FEED, read_csv_files, read_csv_lines
 from visitloom.sources.exports import current_run, export_csv, read_exported_csv
+from visitloom.sources.fingerprints import fingerprint_files, fingerprint_rows
 
 
 def run_on_csv(
@@ -37,9 +38,8 @@ def run_on_csv(
     names, sizes and modification times of the visit files stay the same.
     """
     users = read_csv_files(spark, users_path, USER_FEED, multiline=multiline).all_rows()
-    listing = spark.read.format("binaryFile").load(visits_path).select("path", "length", "modificationTime")
     source = LogSource(
-        f"files {_fingerprint(listing)} multiline={multiline}",
+        f"files {fingerprint_files(spark, visits_path)} multiline={multiline}",
         lambda: _numbered(read_csv_files(spark, visits_path, VISIT_FEED, multiline=multiline).all_rows()),
     )
     return run_on_tables(users, source, output_dir, config)
@@ -49,11 +49,12 @@ def run_on_csv_lines(
     user_lines: DataFrame, visit_lines: DataFrame, output_dir: str, config: RunConfig = DEFAULT_RUN
 ) -> DataFrame:
     """Run the job on deliveries that were loaded as tables of lines, leaving out and reporting unusable files."""
-    users, visits = read_csv_lines(user_lines, USER_FEED), read_csv_lines(visit_lines, VISIT_FEED)
-    rejected = [each.rejected.select(F.lit(each.feed.name).alias("feed"), "*") for each in (users, visits)]
-    export_csv(rejected[0].union(rejected[1]), f"{output_dir}/rejected_files")
-    source = LogSource(f"lines {_fingerprint(visit_lines)}", lambda: _numbered(visits.accepted_rows()))
-    return run_on_tables(users.accepted_rows(), source, output_dir, config)
+    users = read_csv_lines(user_lines, USER_FEED).accepted_rows(output_dir)
+    source = LogSource(
+        f"lines {fingerprint_rows(visit_lines)}",
+        lambda: _numbered(read_csv_lines(visit_lines, VISIT_FEED).accepted_rows(output_dir)),
+    )
+    return run_on_tables(users, source, output_dir, config)
 
 
 def run_on_tables(users: DataFrame, source: LogSource, output_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
@@ -62,8 +63,8 @@ def run_on_tables(users: DataFrame, source: LogSource, output_dir: str, config:
     Features are always computed from the stored snapshot, so a first run and a repeated one cannot disagree.
     """
     spark = users.sparkSession
-    snapshot = Snapshot(spark, source, output_dir, config.period, match_null_keys=config.match_null_keys)
-    write_features(account_features(normalize_accounts(users), snapshot.visits(), config), output_dir)
+    visits = Snapshot.for_run(spark, output_dir, config).visits(source)
+    write_features(account_features(normalize_accounts(users), visits, config), output_dir)
     return read_features(spark, output_dir)
 
 
@@ -92,9 +93,3 @@ def _numbered(rows: DataFrame) -> DataFrame:
     if "log_id" in rows.columns:
         rows = rows.withColumn("log_id", F.col("log_id").try_cast("long"))
     return rows.drop("file_name").withColumn(ROW_NUMBER, F.monotonically_increasing_id())
-
-
-def _fingerprint(rows: DataFrame) -> str:
-    """A digest of all rows that ignores their order."""
-    count, total = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
-    return f"{count}:{total}"

@@ -1,4 +1,7 @@
-"""Ready-to-run queries over a folder of tables: the jobs that keep stored tables, each run in a fresh folder."""
+"""Upkeep of stored tables, each as a job over a folder of tables.
+
+What a job stores goes to ``output_dir``, where its next run finds it. Without one, it works in a scratch folder.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitloom.config import DEFAULT_PERIOD, DEFAULT_RUN
+from visitloom.config import DEFAULT_RUN, RunConfig
 from visitloom.functions.times import midnight
 from visitloom.operators.account_changes import current_accounts, segment_periods
 from visitloom.operators.features import features_from_timed
@@ -20,92 +23,122 @@ from visitloom.plans.snapshot import LogSource, Snapshot
 from visitloom.schemas import VISIT_COLUMNS, VISIT_FIELDS
 from visitloom.shop import Shop
 from visitloom.sources.exports import export_parquet
-from visitloom.sources.scratch import scratch_folder
-
+from visitloom.sources.fingerprints import fingerprint_files
+from visitloom.sources.scratch import work_folder
+from visitloom.sources.tables import table_path
 
-def log_source(shop: Shop) -> LogSource:
-    """The shop's log table as a snapshot source. The table is taken not to change under its path."""
-    return LogSource(f"{shop.data_dir}/visitor_logs", lambda: shop.logs().select("log_id", *VISIT_FIELDS))
 
+def repaired_visits(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
+    """Repair the log, store it as the snapshot that features are built from, and return the visits as stored."""
+    snapshot = Snapshot.for_run(spark, work_folder(spark, output_dir), config)
+    return snapshot.visits(log_source(Shop(spark, data_dir))).select(*VISIT_COLUMNS, "browser", "city", "country")
 
-def repaired_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair the log, store it as a snapshot, and return the visits as stored."""
-    snapshot = Snapshot(spark, log_source(Shop(spark, data_dir)), scratch_folder(spark, "job"))
-    return snapshot.visits().select(*VISIT_COLUMNS, "browser", "city", "country")
 
-
-def snapshot_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_roundtrip(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """Store a snapshot and open it again as a later run would: each visit with the sources of its values."""
-    source, output_dir = log_source(Shop(spark, data_dir)), scratch_folder(spark, "job")
-    Snapshot(spark, source, output_dir).visits()
-    reopened = Snapshot(spark, source, output_dir).table.read()
+    folder = work_folder(spark, output_dir)
+    repaired_visits(spark, data_dir, config, folder)
+    reopened = Snapshot.for_run(spark, folder, config).table.read()
     return reopened.select(*VISIT_COLUMNS, "time_source", "activity_source", "product_source")
 
 
-def user_features_new_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_features_new_range(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """Run the job, then run it for a week later in the same output folder, and return the second run's features."""
-    shop, output_dir = Shop(spark, data_dir), scratch_folder(spark, "job")
-    run_on_tables(shop.users(), log_source(shop), output_dir)
-    return run_on_tables(shop.users(), log_source(shop), output_dir, DEFAULT_RUN.shifted(7))
+    shop, folder = Shop(spark, data_dir), work_folder(spark, output_dir)
+    source = log_source(shop)
+    run_on_tables(shop.users(), source, folder, config)
+    return run_on_tables(shop.users(), source, folder, config.shifted(7))
 
 
-def user_features_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the job on the delivered CSV files, whose rows have no id."""
-    shop = Shop(spark, data_dir)
-    return run_on_csv_lines(shop.table("user_csv_lines"), shop.table("visit_csv_lines"), scratch_folder(spark, "job"))
+def user_features_from_files(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
+    """Run the job on the delivered CSV files, whose rows have no id, leaving out and reporting unusable files."""
+    shop, folder = Shop(spark, data_dir), work_folder(spark, output_dir)
+    return run_on_csv_lines(shop.table("user_csv_lines"), shop.table("visit_csv_lines"), folder, config)
 
 
-def merge_resent_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the log, merge the late and corrected rows into it, and return the stored table."""
-    shop, raw_log = Shop(spark, data_dir), RawLog(spark, scratch_folder(spark, "raw-log"))
-    raw_log.create(shop.logs())
+def merge_resent_logs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge late and corrected rows into the stored raw log, and return it."""
+    shop = Shop(spark, data_dir)
+    raw_log = _stored_log(shop, output_dir)
     raw_log.merge_resends(shop.table("log_resends"))
     return raw_log.read()
 
 
-def erase_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the log, erase closed accounts from it, and report the rows removed per arrival day."""
-    shop, raw_log = Shop(spark, data_dir), RawLog(spark, scratch_folder(spark, "raw-log"))
-    raw_log.create(shop.logs())
-    return raw_log.erase_closed_accounts(shop.table("account_updates"))
+def erase_closed_accounts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Erase closed accounts from the stored raw log, and report the rows removed per arrival day."""
+    shop = Shop(spark, data_dir)
+    return _stored_log(shop, output_dir).erase_closed_accounts(shop.table("account_updates"))
 
 
-def upsert_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the accounts, apply the update feed, and return those that are open."""
-    shop, accounts = Shop(spark, data_dir), AccountTable(spark, scratch_folder(spark, "accounts"))
+def upsert_accounts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the update feed to the stored accounts, and return those that are open."""
+    shop, accounts = Shop(spark, data_dir), AccountTable(spark, work_folder(spark, output_dir, "account_table"))
     accounts.create(shop.users())
     accounts.apply_updates(shop.table("account_updates"))
     return accounts.read()
 
 
-def segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return each user's segments with their periods of validity."""
+def segment_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store each user's segments with their periods of validity, so that past visits can be judged by them."""
     shop = Shop(spark, data_dir)
     periods = segment_periods(shop.accounts(), shop.table("account_updates"))
-    return export_parquet(periods, scratch_folder(spark, "segment-history"))
+    return export_parquet(periods, work_folder(spark, output_dir, "segment_history"))
+
+
+def snapshot_late_refresh(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
+    """Refresh the log's snapshot with the resent rows, and list the repaired visits that changed."""
+    shop, snapshot = Shop(spark, data_dir), Snapshot.for_run(spark, work_folder(spark, output_dir), config)
+    original, resends = log_source(shop), shop.table("log_resends")
+    merged = LogSource(
+        f"{original.identity} resends {fingerprint_files(spark, table_path(data_dir, 'log_resends'))}",
+        lambda: with_resends(shop.logs(), resends),
+    )
+    if not snapshot.holds(merged):
+        snapshot.visits(original)
+    return snapshot.refresh(merged, resends.select("log_id").distinct())
+
+
+def feature_table_daily_refresh(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
+    """Move the stored features one day past the period, with that day's accounts, and report each user's change."""
+    shop, next_day = Shop(spark, data_dir, config), config.shifted(1)
+    table, timed = open_feature_table(spark, work_folder(spark, output_dir, "feature_table")), shop.timed_visits()
+    if not table.exists:
+        table.write(features_from_timed(shop.accounts(), timed, config))
+    updates = shop.table("account_updates").where(F.col("updated_at") < midnight(next_day.period.end))
+    accounts = current_accounts(shop.accounts(), updates)
+    return refresh_feature_table(table, features_from_timed(accounts, timed, next_day))
 
 
-def snapshot_late_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a snapshot, refresh it with the resent rows, and list the repaired visits that changed."""
-    shop = Shop(spark, data_dir)
-    snapshot, resends = Snapshot(spark, log_source(shop), scratch_folder(spark, "job")), shop.table("log_resends")
-    snapshot.visits()
-    return snapshot.refresh(with_resends(shop.logs(), resends), resends.select("log_id").distinct())
+def feature_backfill(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
+    """The features of the run, the week before and the week after, each from the rows that had arrived by then."""
+    shop, folder = Shop(spark, data_dir), work_folder(spark, output_dir, "backfill")
+    end_dates = [config.period.end + timedelta(weeks=offset) for offset in (-1, 0, 1)]
+    backfill_features(shop.users(), shop.logs(), folder, end_dates, config)
+    return read_backfill(spark, folder, end_dates)
 
 
-def feature_table_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the features, move them one day forward with that day's accounts, and report each user's change."""
-    shop, next_day = Shop(spark, data_dir), DEFAULT_RUN.shifted(1)
-    table, timed = open_feature_table(spark, scratch_folder(spark, "feature-table")), shop.timed_visits()
-    table.write(features_from_timed(shop.accounts(), timed, DEFAULT_RUN))
-    updates = shop.table("account_updates").where(F.col("updated_at") < midnight(next_day.period.end))
-    accounts = current_accounts(shop.accounts(), updates)
-    return refresh_feature_table(table, features_from_timed(accounts, timed, next_day))
+def log_source(shop: Shop) -> LogSource:
+    """The shop's log table as a snapshot source, which counts as changed whenever its files do."""
+    files = fingerprint_files(shop.spark, table_path(shop.data_dir, "visitor_logs"))
+    return LogSource(f"table {files}", lambda: shop.logs().select("log_id", *VISIT_FIELDS))
 
 
-def feature_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features of three weekly runs around the default one, each from the rows that had arrived by then."""
-    shop, output_dir = Shop(spark, data_dir), scratch_folder(spark, "backfill")
-    end_dates = [DEFAULT_PERIOD.end + timedelta(weeks=offset) for offset in (-1, 0, 1)]
-    backfill_features(shop.users(), shop.logs(), output_dir, end_dates)
-    return read_backfill(spark, output_dir, end_dates)
+def _stored_log(shop: Shop, output_dir: str | None) -> RawLog:
+    """The stored raw log, which starts as a copy of the shop's."""
+    raw_log = RawLog(shop.spark, work_folder(shop.spark, output_dir, "raw_log"))
+    raw_log.create(shop.logs())
+    return raw_log

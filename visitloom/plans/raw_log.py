@@ -44,7 +44,7 @@ class RawLog:
         """Delete the rows of closed users, and anonymous rows from clients on which only closed users signed in.
 
         Returns the counts before, erased and after, per arrival day. The files that held the rows are then listed
-        by ``table.unused_folders()``, for the retention job to purge.
+        by ``unused_folders``, for the retention job to purge.
         """
         before = self.read()
         erased = materialize(rows_to_erase(before, materialize(closed_users(updates), "closed-users")), "erased")

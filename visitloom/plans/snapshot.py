@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -10,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitloom.config import DEFAULT_PERIOD, Period
+from visitloom.config import DEFAULT_PERIOD, Period, RunConfig
 from visitloom.functions.activities import activity_counts
 from visitloom.operators.changes import change_report, compare_versions, rows_after, rows_before
 from visitloom.operators.normalize import normalize_visits
@@ -40,63 +39,66 @@ class LogSource:
 
 
 class Snapshot:
-    """The repaired visits of one log and period, stored by visit day under ``output_dir``.
+    """The repaired visits of one period, stored by visit day under ``<output_dir>/snapshots``.
 
-    The folder's name is derived from everything that the rows depend on, so a run never meets visits that were
-    repaired for other dates, other input or other options.
+    Dates and options are part of the folder's name, and the log's identity is committed together with the rows. So
+    a run never takes visits that were repaired for other dates or from other input, or only partly written.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        source: LogSource,
-        output_dir: str,
-        period: Period = DEFAULT_PERIOD,
-        *,
-        match_null_keys: bool = True,
+        self, spark: SparkSession, output_dir: str, period: Period = DEFAULT_PERIOD, *, match_null_keys: bool = True
     ) -> None:
-        self.source, self.period, self.match_null_keys = source, period, match_null_keys
-        digest = hashlib.sha256(f"{match_null_keys} {source.identity}".encode()).hexdigest()[:16]
-        path = f"{output_dir}/snapshots/{period.start}_{period.end}_{digest}"
-        self.table = StoredTable(spark, path, by_day("visit_day", "visit_ts"))
-
-    def visits(self) -> DataFrame:
-        """The visits as stored. The log is repaired first, unless a complete snapshot is already there."""
-        if self.table.exists:
+        self.period, self.match_null_keys = period, match_null_keys
+        name = f"{period.start}_{period.end}" + ("" if match_null_keys else "_known-keys")
+        self.table = StoredTable(spark, f"{output_dir}/snapshots/{name}", by_day("visit_day", "visit_ts"))
+
+    @classmethod
+    def for_run(cls, spark: SparkSession, output_dir: str, config: RunConfig) -> Snapshot:
+        return cls(spark, output_dir, config.period, match_null_keys=config.match_null_keys)
+
+    def holds(self, source: LogSource) -> bool:
+        """Whether a complete repair of exactly this log is stored."""
+        return self.table.marks.get("source") == source.identity
+
+    def visits(self, source: LogSource) -> DataFrame:
+        """The log's visits as stored. They are repaired first, unless the snapshot holds them already."""
+        if self.holds(source):
             log.info("reusing the snapshot at %s", self.table.path)
         else:
             log.info("repairing the log into %s", self.table.path)
             with scratch_scope():
-                self.table.write(self.repair())
+                self.table.write(self.repair(source), marks={"source": source.identity})
         return self.table.read()
 
-    def daily_summary(self) -> DataFrame:
-        """Control totals of the stored visits: rows, distinct users and products, pageloads and clicks per day."""
-        visits, pageloads, clicks = activity_counts()
-        distinct = F.count_distinct("user_id").alias("users"), F.count_distinct("product_id").alias("products")
-        days = self.visits().groupBy(F.col("visit_ts").cast("date").alias("visit_day"))
-        return days.agg(visits, *distinct, pageloads, clicks)
-
-    def repair(self) -> DataFrame:
+    def repair(self, source: LogSource) -> DataFrame:
         """The rows that the snapshot should hold, computed from the log."""
-        visits = normalize_visits(self.source.load())
+        visits = normalize_visits(source.load())
         tie_break = BY_LOG_ID
         if ROW_NUMBER in visits.columns:
             tie_break = [*(BY_LOG_ID if "log_id" in visits.columns else ()), *by_content(), ROW_NUMBER]
         repaired = repair_visits(visits, self.period, match_null_keys=self.match_null_keys, tie_break=tie_break)
         return repaired.drop(ROW_NUMBER)
 
-    def refresh(self, logs: DataFrame, changed_ids: DataFrame) -> DataFrame:
-        """Bring the stored visits up to date with ``logs``, in which the rows of ``changed_ids`` are new or differ.
+    def refresh(self, source: LogSource, changed_ids: DataFrame) -> DataFrame:
+        """Bring the stored visits up to date with a log in which only the rows of ``changed_ids`` are new or differ.
 
-        Only days with a changed visit are rewritten, so refreshing again writes nothing. Returns every visit whose
+        Only days with a changed visit are rewritten, and refreshing again writes nothing. Returns every visit whose
         ids, time or labels changed, with ``change`` set to ``insert``, ``update`` or ``delete``.
         """
-        stored, visits = self.table.read(), normalize_visits(logs)
-        visits = visits.select([name for name in stored.columns if name in visits.columns])
-        with staged(visits, "visits") as visits:
-            revision = revise_repair(stored, visits, changed_ids, self.period, match_null_keys=self.match_null_keys)
-        before, after = rows_before(revision), rows_after(revision)
-        self.table.merge(after, ["log_id"], outdated=before)
+        stored = self.table.read()
+        before = after = stored.limit(0)
+        if not self.holds(source):
+            visits = normalize_visits(source.load())
+            with staged(visits.select([name for name in stored.columns if name in visits.columns]), "visits") as visits:
+                revision = revise_repair(stored, visits, changed_ids, self.period, match_null_keys=self.match_null_keys)
+            before, after = rows_before(revision), rows_after(revision)
+            self.table.merge(after, ["log_id"], outdated=before, marks={"source": source.identity})
         report = change_report(compare_versions(before.select(VISIT_COLUMNS), after.select(VISIT_COLUMNS), "log_id"))
         return report.where(F.col("change") != "same")
+
+
+def daily_summary(visits: DataFrame) -> DataFrame:
+    """Control totals of a snapshot: rows, distinct users and products, pageloads and clicks per day."""
+    rows, pageloads, clicks = activity_counts()
+    distinct = F.count_distinct("user_id").alias("users"), F.count_distinct("product_id").alias("products")
+    return visits.groupBy(F.col("visit_ts").cast("date").alias("visit_day")).agg(rows, *distinct, pageloads, clicks)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitloom.config import Period
+from visitloom.config import RunConfig
 from visitloom.functions.columns import known, sum_if
 from visitloom.operators.joins import with_all_values
-from visitloom.operators.ordered import look_back, previous
+from visitloom.operators.ordered import with_previous
 from visitloom.operators.ranking import top_per_group
 from visitloom.operators.repair import SOURCE_COLUMNS, fill_from_previous, fill_from_user_mode, fill_times, in_period
 from visitloom.schemas import FEATURE_NAMES
@@ -17,18 +17,18 @@ from visitloom.sources.scratch import materialize
 _FIELDS = list(SOURCE_COLUMNS)
 
 
-def fill_sources_by_day(visits: DataFrame, period: Period) -> DataFrame:
+def fill_sources_by_day(visits: DataFrame, config: RunConfig) -> DataFrame:
     """Per arrival day and field, the rows and share that each source supplied.
 
     Times are counted over the whole log; activities and products over the visits that the period keeps.
     """
     day = F.col("received_at").cast("date").alias("received_day")
     visits = materialize(visits.select(day, "log_id", "web_client_id", "user_id", "visit_ts", *_FIELDS), "visits")
-    timed = fill_times(visits)
-    filled = fill_from_previous(in_period(timed, period)).drop("log_id", "web_client_id", "visit_ts")
+    timed = fill_times(visits, match_null_keys=config.match_null_keys)
+    filled = fill_from_previous(in_period(timed, config.period), match_null_keys=config.match_null_keys)
     label_sources = [F.col(source).alias(label) for label, source in SOURCE_COLUMNS.items()]
     return (
-        fill_from_user_mode(filled)
+        fill_from_user_mode(filled.drop("log_id", "web_client_id", "visit_ts"))
         .unpivot("received_day", label_sources, "field", "source")
         .union(timed.select("received_day", F.lit("visit_ts"), "time_source"))
         .groupBy("received_day", "field", "source")
@@ -50,7 +50,7 @@ def backtest_fill_rules(kept: DataFrame) -> DataFrame:
 
 
 def _backtest_previous(kept: DataFrame) -> DataFrame:
-    paired = look_back(kept, ["web_client_id"], ["visit_ts", "log_id"], before=previous(*_FIELDS))
+    paired = with_previous(kept, ["web_client_id"], ["visit_ts", "log_id"], _FIELDS, "before")
     trials = [
         F.struct(F.lit(field).alias("field"), F.col(field).alias("value"), F.col("before")[field].alias("guess"))
         for field in _FIELDS

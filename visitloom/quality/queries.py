@@ -1,16 +1,17 @@
-"""Ready-to-run queries over a folder of tables: input checks and reports on the repair."""
+"""Input checks and reports on the repair, each as a job over a folder of tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from visitloom.config import DEFAULT_PERIOD, DEFAULT_RUN
-from visitloom.operators.features import account_features, features_from_timed
+from visitloom.config import DEFAULT_RUN, RunConfig
+from visitloom.operators.features import account_features, features_from_reported, features_from_timed
 from visitloom.quality import drift, imputation, profiles, validation
 from visitloom.schemas import USER_FIELDS, VISIT_FIELDS
 from visitloom.shop import Shop
 from visitloom.sources.csv_delivery import USER_FEED, VISIT_FEED
-from visitloom.sources.scratch import scratch_folder
+from visitloom.sources.scratch import work_folder
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,17 +33,19 @@ def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.lateness_by_day(Shop(spark, data_dir).visits())
 
 
-def log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the log into accepted and quarantined rows, and return the latter with their reasons."""
-    shop = Shop(spark, data_dir)
-    _, quarantined = validation.quarantine_logs(shop.logs(), shop.accounts(), scratch_folder(spark, "checked-log"))
+    shop, folder = Shop(spark, data_dir), work_folder(spark, output_dir, "checked_log")
+    _, quarantined = validation.quarantine_logs(shop.logs(), shop.accounts(), folder)
     return quarantined.select("log_id", "user_id", "visit_datetime", "activity", "reasons")
 
 
-def account_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_validation(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """The user list reduced to one checked row per user."""
     users = Shop(spark, data_dir).users()
-    return validation.validate_accounts(users, DEFAULT_RUN.vintage_day, scratch_folder(spark, "checked-users"))
+    return validation.validate_accounts(users, config.vintage_day, work_folder(spark, output_dir, "checked_users"))
 
 
 def visits_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,25 +53,33 @@ def visits_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.deduplicate_visits(Shop(spark, data_dir).visits())
 
 
-def repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_features_cleaned(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """The eight features of every account without double-logged hits and the traffic of automated clients."""
+    shop = Shop(spark, data_dir)
+    return features_from_reported(shop.accounts(), validation.human_hits(shop.visits()), config)
+
+
+def repair_audit(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Where each arrival day's times, activities and products came from."""
-    return imputation.fill_sources_by_day(Shop(spark, data_dir).visits(), DEFAULT_PERIOD)
+    return imputation.fill_sources_by_day(Shop(spark, data_dir).visits(), config)
 
 
-def imputation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def imputation_backtest(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """The accuracy of each fill rule on the values that were reported."""
-    return imputation.backtest_fill_rules(Shop(spark, data_dir).kept_visits())
+    return imputation.backtest_fill_rules(Shop(spark, data_dir, config).kept_visits())
 
 
-def repair_impact_on_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_impact_on_features(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """For how many accounts each feature would differ if nothing were filled."""
-    shop = Shop(spark, data_dir)
-    return imputation.feature_differences(shop.features(), account_features(shop.accounts(), shop.visits()))
+    shop = Shop(spark, data_dir, config)
+    accounts, timed = shop.accounts(), shop.timed_visits()
+    reported = account_features(accounts, timed.where(F.col("time_source") == "own"), config)
+    return imputation.feature_differences(features_from_timed(accounts, timed, config), reported)
 
 
-def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_drift(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """The shift of the count features from the default run to the one a week later."""
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, data_dir, config)
     timed = shop.timed_visits()
-    before, after = (features_from_timed(shop.accounts(), timed, run) for run in (DEFAULT_RUN, DEFAULT_RUN.shifted(7)))
+    before, after = (features_from_timed(shop.accounts(), timed, run) for run in (config, config.shifted(7)))
     return drift.count_feature_drift(before, after)

@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitloom.analytics.journeys import client_rhythms
 from visitloom.functions.activities import CLICK, PAGELOAD
 from visitloom.functions.columns import known
 from visitloom.functions.times import parse_signup_day
@@ -14,6 +15,7 @@ from visitloom.operators.joins import lookup
 from visitloom.operators.normalize import with_visit_time
 from visitloom.schemas import HIT_COLUMNS, VISIT_COLUMNS
 from visitloom.sources.exports import export_parquet
+from visitloom.sources.scratch import materialize
 
 
 def with_fault_reasons(logs: DataFrame, accounts: DataFrame, stale_after: timedelta = timedelta(days=21)) -> DataFrame:
@@ -84,3 +86,10 @@ def deduplicate_visits(visits: DataFrame) -> DataFrame:
         .agg(F.min_by("log_id", F.struct("received_at", "log_id")).alias("log_id"), F.count("*").alias("copies"))
         .select(*VISIT_COLUMNS, "copies")
     )
+
+
+def human_hits(visits: DataFrame) -> DataFrame:
+    """Every hit once, except those of clients whose rhythm looks automated."""
+    visits = materialize(visits.select(*VISIT_COLUMNS, "received_at"), "visits")
+    automated = client_rhythms(visits).where("automated").select("web_client_id")
+    return deduplicate_visits(lookup(visits, automated, ["web_client_id"], "left_anti"))

@@ -1,4 +1,4 @@
-"""One folder of the shop's tables, and the views of it that many queries start from."""
+"""One folder of the shop's tables, and the views of it that many jobs start from."""
 
 from __future__ import annotations
 
@@ -6,10 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitloom.config import DEFAULT_PERIOD, DEFAULT_RUN, RunConfig
-from visitloom.operators.features import features_from_log
+from visitloom.config import DEFAULT_RUN, RunConfig
+from visitloom.operators.features import features_from_reported, repaired_tallies
 from visitloom.operators.normalize import normalize_accounts, normalize_visits
-from visitloom.operators.repair import fill_times, in_period, repair_user_visits, repair_visits
+from visitloom.operators.repair import fill_from_previous, fill_times, in_period, repair_user_visits, repair_visits
 from visitloom.schemas import VISIT_COLUMNS
 from visitloom.sources.scratch import materialize
 from visitloom.sources.tables import read_table
@@ -17,10 +17,11 @@ from visitloom.sources.tables import read_table
 
 @dataclass(frozen=True)
 class Shop:
-    """The tables in ``data_dir``. Views that are cut to a period use the default one."""
+    """The tables in ``data_dir``. Repairs and features follow ``config``."""
 
     spark: SparkSession
     data_dir: str
+    config: RunConfig = DEFAULT_RUN
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -32,6 +33,7 @@ class Shop:
         return self.table("user_accounts")
 
     def accounts(self) -> DataFrame:
+        """One typed row per user id."""
         return normalize_accounts(self.users())
 
     def visits(self) -> DataFrame:
@@ -40,19 +42,30 @@ class Shop:
 
     def timed_visits(self) -> DataFrame:
         """All visits with their times filled."""
-        return fill_times(materialize(self.visits().select(VISIT_COLUMNS), "visits"))
+        stored = materialize(self.visits().select(VISIT_COLUMNS), "visits")
+        return fill_times(stored, match_null_keys=self.config.match_null_keys)
 
     def kept_visits(self) -> DataFrame:
         """The period's visits with their times filled, and labels still as reported."""
-        return in_period(self.timed_visits(), DEFAULT_PERIOD)
+        return in_period(self.timed_visits(), self.config.period)
+
+    def previous_filled_visits(self) -> DataFrame:
+        """The period's visits with their times filled, and labels filled from the client's previous visit."""
+        return fill_from_previous(self.kept_visits(), match_null_keys=self.config.match_null_keys)
 
     def repaired_visits(self, *also: str) -> DataFrame:
         """The period's fully repaired visits, ``also`` carrying the named log columns."""
-        return repair_visits(self.visits().select(*VISIT_COLUMNS, *also), DEFAULT_PERIOD)
+        visits = self.visits().select(*VISIT_COLUMNS, *also)
+        return repair_visits(visits, self.config.period, match_null_keys=self.config.match_null_keys)
 
     def user_visits(self) -> DataFrame:
         """User, time and labels of the period's fully repaired, signed-in visits."""
-        return repair_user_visits(self.visits(), DEFAULT_PERIOD)
+        return repair_user_visits(self.visits(), self.config.period, match_null_keys=self.config.match_null_keys)
+
+    def tallies(self) -> DataFrame:
+        """Each user's counts per product, activity and operating system, over the period's fully repaired visits."""
+        return repaired_tallies(self.timed_visits(), self.config)
 
-    def features(self, config: RunConfig = DEFAULT_RUN) -> DataFrame:
-        return features_from_log(self.accounts(), self.logs(), config)
+    def features(self) -> DataFrame:
+        """The eight features of every account, in no particular order."""
+        return features_from_reported(self.accounts(), self.visits(), self.config)

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from visitloom.operators.joins import lookup
 from visitloom.schemas import USER_HEADERS, VISIT_HEADERS, text_schema
-from visitloom.sources.exports import CSV_OPTIONS
+from visitloom.sources.exports import CSV_OPTIONS, export_csv
 from visitloom.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -56,36 +56,55 @@ class Delivery:
 
     Attributes:
         rows: ``file_name`` and the feed's columns as text, for every data line of the accepted files.
-        rejected: ``file_name`` and ``missing_columns`` of every other file.
+        rejected: ``file_name`` and ``missing_columns`` of every other file; None if all were accepted.
     """
 
     feed: Feed
     rows: DataFrame
-    rejected: DataFrame
-
-    def _describe_rejected(self) -> str:
-        first = self.rejected.orderBy("file_name").take(REJECTED_FILES_NAMED + 1)
-        named = [f"{row.file_name} lacks {row.missing_columns}" for row in first[:REJECTED_FILES_NAMED]]
-        return "; ".join(named) + ("; and more" if len(first) > len(named) else "")
+    rejected: DataFrame | None
 
     def all_rows(self) -> DataFrame:
         """The rows, provided that no file was rejected."""
-        if problems := self._describe_rejected():
-            raise MissingColumnsError(f"unusable {self.feed.name} input: {problems}")
+        if self.rejected is not None:
+            raise MissingColumnsError(f"unusable {self.feed.name} input: {_describe(self.rejected)}")
         return self.rows
 
-    def accepted_rows(self) -> DataFrame:
-        """The rows, with a logged warning about any rejected files."""
-        if problems := self._describe_rejected():
-            log.warning("rejected %s files: %s", self.feed.name, problems)
+    def accepted_rows(self, output_dir: str) -> DataFrame:
+        """The rows. Any rejected files are logged, and listed as CSV under ``<output_dir>/rejected_files``."""
+        if self.rejected is not None:
+            report = export_csv(self.rejected, f"{output_dir}/rejected_files/{self.feed.name}")
+            log.warning("rejected %s files, listed in %s: %s", self.feed.name, report, _describe(self.rejected))
         return self.rows
 
 
+@dataclass(frozen=True)
+class _Headers:
+    """The headers of a delivery.
+
+    Attributes:
+        files: the result of ``check_headers``, one row per file.
+        names: the column names that occur in any accepted file.
+        width: the number of fields in the widest accepted header.
+        shared: the header of all files, if they have the same and it is accepted.
+        any_rejected: whether some file lacks a needed column.
+    """
+
+    files: DataFrame
+    names: list[str]
+    width: int
+    shared: list[str] | None
+    any_rejected: bool
+
+    @property
+    def schema(self) -> StructType:
+        """Text fields named by position."""
+        return text_schema([f"field_{place}" for place in range(self.width)])
+
+
 def read_csv_lines(lines: DataFrame, feed: Feed) -> Delivery:
     """Read files that were loaded as a table of ``file_name``, ``line_no`` and ``line_text``."""
-    headers = materialize(check_headers(first_lines(lines), feed), "headers")
-    width, _ = _header_extent(headers)
-    parsed = F.from_csv("line_text", _positional(width).simpleString(), CSV_OPTIONS | {"header": "false"})
+    headers = _summarize_headers(first_lines(lines), feed)
+    parsed = F.from_csv("line_text", headers.schema.simpleString(), CSV_OPTIONS | {"header": "false"})
     data_lines = lines.where((F.col("line_no") != 1) & ~is_blank(F.col("line_text")))
     records = data_lines.select("file_name", parsed.alias("record")).select("file_name", "record.*")
     return _assign_columns(records, headers, feed, feed.headers)
@@ -105,11 +124,12 @@ def read_csv_files(spark: SparkSession, path: str, feed: Feed, *, multiline: boo
         .groupBy("file_name")
         .agg(F.min_by("value", "place").alias("header"))
     )
-    headers = materialize(check_headers(opening, feed), "headers")
-    width, names = _header_extent(headers)
+    headers = _summarize_headers(opening, feed)
+    if not headers.names and not headers.any_rejected:
+        raise MissingColumnsError(f"unusable {feed.name} input: no file in {path} has a header")
     taken = {"", "file_name", *(name.lower() for name in [*feed.headers, *feed.headers.values()])}
-    extras = {name.lower(): name for name in names if name.lower() not in taken}
-    reader = spark.read.schema(_positional(width)).options(**CSV_OPTIONS, multiLine=multiline)
+    extras = {name.lower(): name for name in headers.names if name.lower() not in taken}
+    reader = spark.read.schema(headers.schema).options(**CSV_OPTIONS, multiLine=multiline)
     records = reader.csv(path).select(file_name, "*")
     return _assign_columns(records, headers, feed, {**feed.headers, **{name: name for name in extras.values()}})
 
@@ -139,14 +159,17 @@ def check_headers(headers: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def _positional(width: int) -> StructType:
-    return text_schema([f"field_{place}" for place in range(1, width + 1)])
-
+def _summarize_headers(headers: DataFrame, feed: Feed) -> _Headers:
+    files = materialize(check_headers(headers, feed), "headers")
+    # Rejected headers sort first, so two different headers tell whether any is rejected and whether all are alike.
+    kinds = files.select("accepted", "names").distinct().orderBy("accepted").take(2)
+    any_rejected = not all(kind.accepted for kind in kinds)
+    if len(kinds) == 1 and not any_rejected:
+        names = kinds[0].names
+        return _Headers(files, sorted(names), len(names), shared=names, any_rejected=False)
 
-def _header_extent(headers: DataFrame) -> tuple[int, list[str]]:
-    """The width of the widest accepted header, and the names that occur in any."""
     places = (
-        headers.where("accepted")
+        files.where("accepted")
         .select(F.posexplode("names").alias("place", "name"))
         .groupBy("name")
         .agg(F.max("place").alias("place"))
@@ -154,16 +177,25 @@ def _header_extent(headers: DataFrame) -> tuple[int, list[str]]:
     )
     if len(places) > MAX_HEADER_NAMES:
         raise ValueError(f"the delivery has more than {MAX_HEADER_NAMES} different column names")
-    return max((row.place for row in places), default=0) + 1, sorted(row.name for row in places)
-
-
-def _assign_columns(records: DataFrame, headers: DataFrame, feed: Feed, wanted: Mapping[str, str]) -> Delivery:
-    places = F.array(*(F.array_position("names", header).cast("int") - 1 for header in wanted.values()))
-    layouts = headers.where("accepted").select("file_name", places.alias("places"))
-    packed = records.select("file_name", F.array(*records.columns[1:]).alias("fields"))
-    columns = [F.nullif(F.get("fields", F.col("places")[at]), F.lit("")).alias(name) for at, name in enumerate(wanted)]
-    return Delivery(
-        feed,
-        rows=lookup(packed, layouts, ["file_name"], "inner").select("file_name", *columns),
-        rejected=headers.where(~F.col("accepted")).select("file_name", "missing_columns"),
-    )
+    width = max((row.place for row in places), default=0) + 1
+    return _Headers(files, sorted(row.name for row in places), width, shared=None, any_rejected=any_rejected)
+
+
+def _assign_columns(records: DataFrame, headers: _Headers, feed: Feed, wanted: Mapping[str, str]) -> Delivery:
+    """Pick the ``wanted`` columns out of positional records. Only files with differing headers need a join."""
+    rows = records.select("file_name", F.array(*headers.schema.names).alias("fields"))
+    if headers.shared is not None:
+        places = [headers.shared.index(header) if header in headers.shared else -1 for header in wanted.values()]
+    else:
+        layout = F.array(*(F.array_position("names", header).cast("int") - 1 for header in wanted.values()))
+        layouts = headers.files.where("accepted").select("file_name", layout.alias("places"))
+        rows, places = lookup(rows, layouts, ["file_name"], "inner"), [F.col("places")[at] for at in range(len(wanted))]
+    columns = [F.nullif(F.get("fields", place), F.lit("")).alias(name) for name, place in zip(wanted, places)]
+    rejected = headers.files.where(~F.col("accepted")).select("file_name", "missing_columns")
+    return Delivery(feed, rows.select("file_name", *columns), rejected if headers.any_rejected else None)
+
+
+def _describe(rejected: DataFrame) -> str:
+    first = rejected.orderBy("file_name").take(REJECTED_FILES_NAMED + 1)
+    named = [f"{row.file_name} lacks {row.missing_columns}" for row in first[:REJECTED_FILES_NAMED]]
+    return "; ".join(named) + ("; and more" if len(first) > len(named) else "")

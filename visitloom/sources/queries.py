@@ -1,4 +1,4 @@
-"""Ready-to-run queries over a folder of tables: the delivered CSV files, read by header name."""
+"""Reading delivered CSV files by header name, as jobs over a folder of tables."""
 
 from __future__ import annotations
 
@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from visitloom.functions.times import parse_signup_day
 from visitloom.sources.csv_delivery import USER_FEED, VISIT_FEED, read_csv_lines
+from visitloom.sources.scratch import work_folder
 from visitloom.sources.tables import read_table
 
 
-def read_visit_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw visits of every usable file. Rejected files are logged."""
-    return read_csv_lines(read_table(spark, data_dir, "visit_csv_lines"), VISIT_FEED).accepted_rows()
+def read_visit_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The raw visits of every usable file, whatever its column order. Rejected files are reported."""
+    delivery = read_csv_lines(read_table(spark, data_dir, "visit_csv_lines"), VISIT_FEED)
+    return delivery.accepted_rows(work_folder(spark, output_dir))
 
 
-def read_user_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw users of every usable file, each with its typed signup day. Rejected files are logged."""
-    users = read_csv_lines(read_table(spark, data_dir, "user_csv_lines"), USER_FEED).accepted_rows()
+def read_user_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The raw users of every usable file, each with its typed signup day. Rejected files are reported."""
+    delivery = read_csv_lines(read_table(spark, data_dir, "user_csv_lines"), USER_FEED)
+    users = delivery.accepted_rows(work_folder(spark, output_dir))
     return users.withColumn("signup_day", parse_signup_day(F.col("signup_date")))

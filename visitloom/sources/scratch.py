@@ -37,6 +37,11 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return folder.path
 
 
+def work_folder(spark: SparkSession, output_dir: str | None, *subfolders: str) -> str:
+    """A place inside ``output_dir``, or inside a new scratch folder if the caller wants nothing kept."""
+    return "/".join([output_dir or scratch_folder(spark, "output"), *subfolders])
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends, so long-running applications don't pile them up.

@@ -14,6 +14,7 @@ write doesn't touch are not copied, and nothing is ever deleted. A table has one
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from uuid import uuid4
@@ -27,6 +28,9 @@ from visitloom.sources import files
 BUCKETS_SETTING = "spark.visitloom.tableBuckets"
 DEFAULT_BUCKETS = 8
 
+# An append rewrites the partitions that have gathered this many folders, so that streams don't pile up small files.
+MAX_PARTITION_FOLDERS = 32
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -36,10 +40,6 @@ class Partitioning:
     value: Column
 
 
-def unpartitioned() -> Partitioning:
-    return Partitioning("part", F.lit("all"))
-
-
 def by_day(name: str, column: str) -> Partitioning:
     """One partition per UTC day of a date or time column; the values sort like the days."""
     return Partitioning(name, F.col(column).cast("date").cast("string"))
@@ -56,10 +56,8 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning) -> None:
         self.spark, self.path, self.partitioning = spark, path, partitioning
-        self._state = {"version": 0, "partitioning": partitioning.name, "schema": None, "folders": [], "marks": {}}
-        versions = [name for name in files.list_names(spark, f"{path}/versions") if name.endswith(".json")]
-        if versions:
-            self._state = json.loads(files.read_text(spark, f"{path}/versions/{versions[-1]}"))
+        unwritten = {"version": 0, "partitioning": partitioning.name, "schema": None, "folders": [], "marks": {}}
+        self._state = _newest_version(spark, path) or unwritten
         if self._state["partitioning"] != partitioning.name:
             raise ValueError(f"{path} is partitioned by {self._state['partitioning']}, not by {partitioning.name}")
 
@@ -93,11 +91,17 @@ class StoredTable:
         """The partitions that ``rows`` fall into."""
         return sorted(row[0] for row in rows.select(self.partitioning.value).distinct().collect())
 
-    def write(
-        self, rows: DataFrame, replacing: Iterable[str] | None = None, marks: Mapping[str, object] | None = None
-    ) -> None:
-        """Store ``rows`` in place of the whole table, or add them after emptying the partitions in ``replacing``."""
-        self.commit(self.stage(rows), rows.schema, self.partitions if replacing is None else replacing, marks)
+    def write(self, rows: DataFrame, marks: Mapping[str, object] | None = None) -> None:
+        """Store ``rows`` in place of the whole table."""
+        self.append(rows, self.partitions, marks)
+
+    def append(self, rows: DataFrame, replacing: Iterable[str] = (), marks: Mapping[str, object] | None = None) -> None:
+        """Add ``rows``, after emptying the partitions in ``replacing``."""
+        replaced, folders = set(replacing), Counter(map(_partition_in, self._state["folders"]))
+        crowded = {partition for partition, count in folders.items() if count >= MAX_PARTITION_FOLDERS} - replaced
+        if crowded:
+            rows = rows.unionByName(self.read(crowded))
+        self.commit(self.stage(rows), rows.schema, replaced | crowded, marks)
 
     def merge(
         self,
@@ -120,7 +124,7 @@ class StoredTable:
         if partitions or marks:
             same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"touched.{key}")) for key in keys]
             kept = self.read(partitions).alias("stored").join(touched.alias("touched"), same_key, "left_anti")
-            self.write(kept.unionByName(upserts), partitions, marks)
+            self.append(kept.unionByName(upserts), partitions, marks)
 
     def stage(self, rows: DataFrame) -> list[str]:
         """First half of a write: put the files in place, unseen by readers. Returns their folders."""
@@ -128,7 +132,7 @@ class StoredTable:
         # Rebalancing gives small partitions one file each and spreads a large one over many tasks.
         placed = rows.withColumn(name, self.partitioning.value).hint("rebalance", name)
         placed.write.partitionBy(name).parquet(f"{self.path}/data/{write}")
-        return self._folders_of(write)
+        return _folders_of(self.spark, self.path, write)
 
     def commit(
         self, staged: list[str], schema: StructType, replacing: Iterable[str], marks: Mapping[str, object] | None = None
@@ -144,15 +148,24 @@ class StoredTable:
         files.create_text(self.spark, f"{self.path}/versions/{state['version']:08d}.json", json.dumps(state))
         self._state = state
 
-    def unused_folders(self) -> list[str]:
-        """Folders of superseded or unfinished writes, which a retention job may remove while no job is running."""
-        writes = files.list_names(self.spark, f"{self.path}/data")
-        unused = {folder for write in writes for folder in self._folders_of(write)} - set(self._state["folders"])
-        return [f"{self.path}/{folder}" for folder in sorted(unused)]
 
-    def _folders_of(self, write: str) -> list[str]:
-        entries = files.list_names(self.spark, f"{self.path}/data/{write}")
-        return [f"data/{write}/{entry}" for entry in entries if entry.startswith(f"{self.partitioning.name}=")]
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """A table's folders of superseded or uncommitted writes, which may be removed while no job is using it."""
+    state = _newest_version(spark, path)
+    if state is None:
+        raise FileNotFoundError(f"no complete table at {path}")
+    writes = files.list_names(spark, f"{path}/data")
+    written = {folder for write in writes for folder in _folders_of(spark, path, write)}
+    return [f"{path}/{folder}" for folder in sorted(written - set(state["folders"]))]
+
+
+def _newest_version(spark: SparkSession, path: str) -> dict | None:
+    versions = [name for name in files.list_names(spark, f"{path}/versions") if name.endswith(".json")]
+    return json.loads(files.read_text(spark, f"{path}/versions/{versions[-1]}")) if versions else None
+
+
+def _folders_of(spark: SparkSession, path: str, write: str) -> list[str]:
+    return [f"data/{write}/{entry}" for entry in files.list_names(spark, f"{path}/data/{write}") if "=" in entry]
 
 
 def _partition_in(folder: str) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from visitloom.functions.times import instant, to_zoned
 from visitloom.schemas import VISITOR_LOGS
-from visitloom.sources.scratch import materialize, scratch_scope
+from visitloom.sources.scratch import scratch_folder, scratch_scope
 from visitloom.sources.stored_table import Partitioning, StoredTable
 
 ALLOWED_DELAY = timedelta(hours=24)
@@ -63,6 +63,17 @@ def has_batch(table: StoredTable, batch_id: int) -> bool:
     return table.marks.get("batch", -1) >= batch_id
 
 
+def _await_all(queries: list[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 class StreamJob(ABC):
     """A job whose outputs and checkpoints live under ``folder``. Starting it on the same folder resumes it."""
 
@@ -86,13 +97,11 @@ class StreamJob(ABC):
 
     def catch_up(self, logs: DataFrame) -> None:
         """Process everything that has arrived, then stop."""
-        queries = self.start(logs, availableNow=True)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        _await_all(self.start(logs, availableNow=True))
+
+    def follow(self, logs: DataFrame, every: str) -> None:
+        """Process new arrivals at an interval such as ``1 minute``, until the job is stopped or fails."""
+        _await_all(self.start(logs, processingTime=every))
 
     def parquet_sink(self, rows: DataFrame, name: str) -> DataStreamWriter:
         """Append to the subfolder ``name`` with Spark's file sink, whose own log makes that exactly-once."""
@@ -129,8 +138,11 @@ class TableJob(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             # Also for a replayed batch: Spark saves the state of an aggregate only when its output is consumed.
-            batch = materialize(batch, "batch")
-            if not has_batch(self.table, batch_id):
+            path = f"{scratch_folder(self.spark, 'batch')}/rows"
+            batch.write.parquet(path)
+            # Hot keys are split by adaptive execution, which the stream's own session may have switched off.
+            batch = self.spark.read.schema(batch.schema).parquet(path)
+            if not has_batch(self.table, batch_id) and not (self.table.exists and batch.isEmpty()):
                 self.apply(batch, batch_id)
 
     def with_stored(self, rows: DataFrame, partitions: list[str]) -> DataFrame:

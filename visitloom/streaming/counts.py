@@ -68,4 +68,4 @@ class TrendingProducts(TableJob):
         order = [F.desc("pageloads"), "product_id"]
         ranked = top_per_group(counts, ["window_start"], order, self.count, "product_rank")
         ranked = ranked.select("window_start", "product_rank", "product_id", "pageloads")
-        self.table.write(ranked, replacing=days, marks={"batch": batch_id})
+        self.table.append(ranked, replacing=days, marks={"batch": batch_id})

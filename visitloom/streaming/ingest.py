@@ -68,4 +68,4 @@ class UniqueHits(TableJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.write(batch, replacing=[], marks={"batch": batch_id})
+        self.table.append(batch, marks={"batch": batch_id})

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitloom.config import DEFAULT_PERIOD, DEFAULT_RUN, Period, RunConfig
+from visitloom.config import DEFAULT_RUN, RunConfig
 from visitloom.functions.columns import known
 from visitloom.operators.changes import rows_after, rows_before
-from visitloom.operators.features import add_tallies, features_from_tallies, tally_visits
+from visitloom.operators.features import features_from_tallies, merge_tallies, tally_visits
 from visitloom.operators.joins import lookup
 from visitloom.operators.normalize import LABELS, normalize_visits
 from visitloom.operators.repair import in_period, repair_visits
 from visitloom.operators.revise import revise_repair
 from visitloom.schemas import VISIT_COLUMNS
 from visitloom.sources.scratch import materialize
-from visitloom.sources.stored_table import StoredTable, by_day, by_hash, unpartitioned
+from visitloom.sources.stored_table import StoredTable, by_day, by_hash
 from visitloom.streaming.base import TableJob, has_batch
 
 
@@ -24,23 +24,25 @@ class LiveRepairedVisits(TableJob):
     All arrivals are kept beside it, because rows outside the period still lend times and may be moved into it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> None:
+    def __init__(self, spark: SparkSession, folder: str, config: RunConfig = DEFAULT_RUN) -> None:
         super().__init__(spark, folder, by_day("visit_day", "visit_ts"))
-        self.period = period
-        self.arrivals = StoredTable(spark, f"{folder}/arrivals", unpartitioned())
+        self.period, self.match_null_keys = config.period, config.match_null_keys
+        self.arrivals = StoredTable(spark, f"{folder}/arrivals", by_day("received_day", "received_at"))
 
     def prepare(self, logs: DataFrame) -> DataFrame:
-        return normalize_visits(logs).select(VISIT_COLUMNS)
+        return normalize_visits(logs).select(*VISIT_COLUMNS, "received_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         marks = {"batch": batch_id}
         if not has_batch(self.arrivals, batch_id):
-            self.arrivals.write(batch, replacing=[], marks=marks)
+            self.arrivals.append(batch, marks=marks)
+        visits = self.arrivals.read().select(VISIT_COLUMNS)
         if self.table.exists:
-            revision = revise_repair(self.table.read(), self.arrivals.read(), batch, self.period)
+            stored = self.table.read()
+            revision = revise_repair(stored, visits, batch, self.period, match_null_keys=self.match_null_keys)
             self.table.merge(rows_after(revision), ["log_id"], outdated=rows_before(revision), marks=marks)
         else:
-            self.table.write(repair_visits(self.arrivals.read(), self.period), marks=marks)
+            self.table.write(repair_visits(visits, self.period, match_null_keys=self.match_null_keys), marks)
 
 
 class LiveUserFeatures(TableJob):
@@ -70,7 +72,7 @@ class LiveUserFeatures(TableJob):
             tallies = tally_visits(batch, self.config)
             if self.tallies.exists:
                 untouched = lookup(self.tallies.read(buckets), users, ["user_id"], "left_anti")
-                tallies = untouched.unionByName(add_tallies(touched_tallies(), tallies))
+                tallies = untouched.unionByName(merge_tallies(touched_tallies().unionByName(tallies)))
             self.tallies.write(tallies, replacing=buckets, marks=marks)
         accounts = self.accounts.join(users, "user_id", "left_semi") if self.table.exists else self.accounts
         features = features_from_tallies(accounts, touched_tallies(), self.config)

@@ -47,7 +47,7 @@ class UserSessions(TableJob):
             .groupBy("user_id", "session_no")
             .agg(*session_bounds(), *sums("hits", "pageloads", "clicks"))
         )
-        self.table.write(sessions.drop("session_no"), replacing=days, marks={"batch": batch_id})
+        self.table.append(sessions.drop("session_no"), replacing=days, marks={"batch": batch_id})
 
 
 class PreviousVisitFill(TableJob):
@@ -82,7 +82,7 @@ class PreviousVisitFill(TableJob):
             settled, replacing = settled.unionByName(self.table.read([ANCHOR])), [OPEN, ANCHOR]
         last = F.max_by(F.struct(filled.columns), F.struct("visit_ts", "log_id")).alias("last")
         anchors = settled.groupBy("web_client_id").agg(last).select("last.*").withColumn("state", F.lit(ANCHOR))
-        self.table.write(filled.unionByName(anchors), replacing, marks={"batch": batch_id})
+        self.table.append(filled.unionByName(anchors), replacing, marks={"batch": batch_id})
 
     def result(self) -> DataFrame:
         return self.table.read(set(self.table.partitions) - {ANCHOR}).select(*self.COLUMNS)
@@ -122,12 +122,12 @@ class UnclickedPageloads(TableJob):
         unclicked = is_pageload() & F.coalesce(F.col("next_click") > deadline, F.lit(True))
         needed = paired.where(unclicked | (is_click() & (visit_ts >= horizon)))
         rows = needed.select(*self.COLUMNS, "activity", F.when(deadline >= horizon, OPEN).alias("state"))
-        self.table.write(rows, replacing=[OPEN], marks={"batch": batch_id})
+        self.table.append(rows, replacing=[OPEN], marks={"batch": batch_id})
 
     def close(self) -> None:
         """Declare that the log has ended, which turns the pageloads that are still waiting into triggers."""
         waiting = self.table.read([OPEN]).where(is_pageload())
-        self.table.write(waiting.withColumn("state", F.lit(None).cast("string")), replacing=[OPEN])
+        self.table.append(waiting.withColumn("state", F.lit(None).cast("string")), replacing=[OPEN])
 
     def result(self) -> DataFrame:
         return self.table.read(set(self.table.partitions) - {OPEN}).select(*self.COLUMNS)
