@@ -1,12 +1,20 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.awkward_data import write_awkward_tables, write_tables
-from visitloom.operators.ordered import SLICE_ROWS_SETTING
+from tests.support import assert_matches_sql
+from visitloom.operators.slices import SLICE_ROWS_SETTING
 from visitloom.session import session_builder
+from visitloom.sources.scratch import scratch_scope
+
+# With slices this small, even a few dozen rows make a hot key.
+TINY_SLICE_ROWS = "16"
+
+CONCURRENT_QUERIES = 6
 
 
 @pytest.fixture(scope="session")
@@ -48,6 +56,34 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def sliced_spark(spark):
+    """A second session, in which small inputs take the path for hot keys."""
+    session = spark.newSession()
+    session.conf.set(SLICE_ROWS_SETTING, TINY_SLICE_ROWS)
+    return session
+
+
+@pytest.fixture(scope="module")
+def sql_comparisons(request, spark, sliced_spark, shop_dir, awkward_dir, empty_dir):
+    """A future for each ``query``, ``sql`` and ``tables`` that the module's selected tests have as parameters.
+
+    One small query leaves most cores idle, so several are compared at a time.
+    """
+    inputs = {"shop": (spark, shop_dir), "awkward": (sliced_spark, awkward_dir), "empty": (spark, empty_dir)}
+
+    def compare(query, sql, tables):
+        session, data_dir = inputs[tables]
+        with scratch_scope():
+            assert_matches_sql(query(session, data_dir), sql, data_dir)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(case["query"], case["sql"], case["tables"]) for case in selected]
+    pool = ThreadPoolExecutor(CONCURRENT_QUERIES)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""
@@ -68,5 +104,5 @@ def settings(spark):
 
 @pytest.fixture
 def tiny_slices(settings):
-    """Make even a few dozen rows a hot key, so that small inputs take the sliced path."""
-    settings({SLICE_ROWS_SETTING: "16"})
+    """Make small inputs take the path for hot keys in one test."""
+    settings({SLICE_ROWS_SETTING: TINY_SLICE_ROWS})

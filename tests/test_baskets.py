@@ -9,7 +9,7 @@ import pytest
 
 from tests.support import assert_same_rows, frame, keyed, sql_rows
 from visitloom.analytics.baskets import MASKED_BASKETS, frequent_sets, top_coviews
-from visitloom.analytics.lookalikes import find_lookalikes
+from visitloom.analytics.lookalikes import MAX_LISTED, find_lookalikes
 from visitloom.analytics.queries import lookalike_audience
 from visitloom.operators.sql import REPAIRED
 
@@ -66,12 +66,13 @@ def assert_finds_all_lookalikes(found, baskets, responders, min_similarity=0.25)
         assert responder in models and min_similarity <= reported == pytest.approx(similarity(user, responder))
 
 
-@pytest.mark.parametrize("min_similarity", [0.25, 0.6])
-def test_lookalikes_over_several_waves(spark, min_similarity):
+@pytest.mark.parametrize(("min_similarity", "max_listed"), [(0.25, MAX_LISTED), (0.6, MAX_LISTED), (0.5, 5)])
+def test_lookalikes_over_several_waves_and_with_unlisted_sets(spark, min_similarity, max_listed):
     baskets = made_up_baskets(300, 5)
     responders = {"copy0", "crawler0", "stranger", None, *(f"U{user}" for user in range(0, 300, 4))}
     contacts = frame(spark, "user_id string", [(user,) for user in responders] * 2)
-    found = find_lookalikes(items_of(spark, baskets), contacts, min_similarity, block_responders=1)
+    items = items_of(spark, baskets)
+    found = find_lookalikes(items, contacts, min_similarity, block_responders=1, max_listed=max_listed)
     assert_finds_all_lookalikes(found, baskets, responders, min_similarity)
 
 

@@ -13,9 +13,10 @@ from visitloom.sources.csv_delivery import VISIT_FEED, read_csv_files
 
 USERS = "UserID,Signup Date\nU99,2018-05-01 10:00:00+00:00\nU100,\nU99,2018-05-03\n"
 HEADER = "webClientID,VisitDateTime,ProductID,UserID,Activity,OS"
+OTHER_HEADER = "OS,Referrer,Activity,UserID,ProductID,VisitDateTime,webClientID"
 VISITS = {
     "a.csv": f'{HEADER}\nW1,2018-05-22 10:00:00.000,"Lamp, Red",U99,PAGELOAD,Windows\n\nW1,,"lamp, red",U99,,\n',
-    "b.csv": "OS,Referrer,Activity,UserID,ProductID,VisitDateTime,webClientID\nwindows,ad,click,U99,,1527120000000000000,W1\n",
+    "b.csv": f"{OTHER_HEADER}\nwindows,ad,click,U99,,1527120000000000000,W1\n",
     "c.csv": f"{HEADER}\n",
 }
 
@@ -26,11 +27,11 @@ def inputs(tmp_path):
     (tmp_path / "visits").mkdir()
     for name, text in VISITS.items():
         (tmp_path / "visits" / name).write_text(text)
-    return {name: str(tmp_path / path) for name, path in {"users": "users.csv", "visits": "visits", "output": "out"}.items()}
+    return {"users": f"{tmp_path}/users.csv", "visits": f"{tmp_path}/visits", "output": f"{tmp_path}/out"}
 
 
 def command_line(inputs, *more):
-    return [part for name, path in inputs.items() for part in (f"--{name}", path)] + list(more)
+    return ["features", *(part for name, path in inputs.items() for part in (f"--{name}", path)), *more]
 
 
 def snapshots(inputs):
@@ -57,8 +58,7 @@ def test_the_command_refuses_bad_dates(inputs, dates):
     assert stop.value.code == 2 and not Path(inputs["output"]).exists()
 
 
-def test_a_missing_column_stops_the_command(spark, settings, inputs, capsys):
-    settings({"spark.sql.session.timeZone": "UTC"})
+def test_a_missing_column_stops_the_command(spark, inputs, capsys):
     Path(inputs["visits"], "d.csv").write_text(f"{HEADER.replace('UserID', 'User')}\nW1,,,,,\n")
     with pytest.raises(SystemExit) as stop:
         main(command_line(inputs))
@@ -66,9 +66,20 @@ def test_a_missing_column_stops_the_command(spark, settings, inputs, capsys):
     assert not snapshots(inputs)
 
 
+def test_an_input_without_any_header_stops_the_command(spark, inputs, capsys):
+    Path(inputs["users"]).write_text("")
+    with pytest.raises(SystemExit) as stop:
+        main(command_line(inputs))
+    assert stop.value.code == 1 and "has a header" in capsys.readouterr().err
+
+
 def test_other_columns_pass_through(spark, inputs):
     rows = read_csv_files(spark, inputs["visits"], VISIT_FEED).all_rows()
-    assert keyed(rows, "activity", "Referrer", "os") == {"PAGELOAD": (None, "Windows"), None: (None, None), "click": ("ad", "windows")}
+    assert keyed(rows, "activity", "Referrer", "os") == {
+        "PAGELOAD": (None, "Windows"),
+        None: (None, None),
+        "click": ("ad", "windows"),
+    }
 
 
 def test_a_snapshot_is_reused_until_the_dates_or_the_files_change(spark, inputs):
@@ -88,13 +99,13 @@ def test_a_snapshot_is_reused_until_the_dates_or_the_files_change(spark, inputs)
 
 def test_a_half_written_snapshot_is_rebuilt_and_a_finished_one_never_opens_the_log(spark, tmp_path):
     logs = logs_of(spark, [hit(day, f"2018-05-{day}") for day in range(10, 20)])
-    stopped = Snapshot(spark, LogSource("log", lambda: logs), str(tmp_path))
-    stopped.table.stage(stopped.repair().where("log_id < 14"))
+    source, stopped = LogSource("log", lambda: logs), Snapshot(spark, str(tmp_path))
+    stopped.table.stage(stopped.repair(source).where("log_id < 14"))
 
-    restarted = Snapshot(spark, LogSource("log", lambda: logs), str(tmp_path))
+    restarted = Snapshot(spark, str(tmp_path))
     assert not restarted.table.exists
-    rows = restarted.visits().collect()
+    rows = restarted.visits(source).collect()
     assert sorted(row.log_id for row in rows) == list(range(10, 20))
 
     unopenable = LogSource("log", lambda: pytest.fail("the log was opened again"))
-    assert_same_rows(Snapshot(spark, unopenable, str(tmp_path)).visits().collect(), rows)
+    assert_same_rows(Snapshot(spark, str(tmp_path)).visits(unopenable).collect(), rows)

@@ -73,7 +73,12 @@ def test_windows_default_product_and_age_follow_the_configuration(spark):
 
 @pytest.mark.parametrize(
     ("start", "end"),
-    [("2018-5-7", "2018-05-28"), ("2018-02-30", "2018-05-28"), ("2018-05-28", "2018-05-07"), ("2018-05-14", "2018-05-28")],
+    [
+        ("2018-5-7", "2018-05-28"),
+        ("2018-02-30", "2018-05-28"),
+        ("2018-05-28", "2018-05-07"),
+        ("2018-05-14", "2018-05-28"),
+    ],
 )
 def test_malformed_reversed_and_short_periods_are_refused(start, end):
     with pytest.raises(ValueError):

@@ -59,7 +59,8 @@ def family_dir(tmp_path_factory):
     for client in range(240):
         families = [client % FAMILIES if rng.random() < 0.93 else rng.randrange(FAMILIES) for _ in range(8)]
         paths[f"W{client}"] = [product(family) for family in families]
-    paths |= {"crawler": [product(rng.randrange(FAMILIES)) for _ in range(1000)], "lost": ["Alone", None], None: ["Alone"]}
+    paths["crawler"] = [product(rng.randrange(FAMILIES)) for _ in range(1000)]
+    paths |= {"lost": ["Alone", None], None: ["Alone"]}
     steps = [(client, place, name) for client, path in paths.items() for place, name in enumerate(path)]
     logs = [
         hit(number, str(at("2018-05-10") + timedelta(minutes=place)), client, product=name)

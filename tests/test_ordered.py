@@ -7,14 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame
-from visitloom.operators import ordered
-from visitloom.operators.ordered import last_known, look_back, max_before, min_before, previous, sum_before
+from visitloom.operators import slices
+from visitloom.operators.ordered import last_known, look_back, max_before, min_before, sum_before, with_previous
 
 
 def scans():
     value = F.col("value")
     folds = {"known": last_known, "total": sum_before, "greatest": max_before, "least": min_before}
-    return {"before": previous("id")} | {name: fold(value) for name, fold in folds.items()}
+    return {"before": last_known(F.struct("id"))} | {name: fold(value) for name, fold in folds.items()}
 
 
 def by_hand(rows):
@@ -30,8 +30,8 @@ def by_hand(rows):
 
 @pytest.mark.parametrize(("slice_rows", "max_probes"), [(10**9, 1000), (8, 1000), (40, 1000), (8, 20)])
 def test_any_slicing_gives_the_same_result(spark, settings, monkeypatch, slice_rows, max_probes):
-    settings({ordered.SLICE_ROWS_SETTING: str(slice_rows)})
-    monkeypatch.setattr(ordered, "MAX_PROBES", max_probes)
+    settings({slices.SLICE_ROWS_SETTING: str(slice_rows)})
+    monkeypatch.setattr(slices, "MAX_PROBES", max_probes)
     rng = random.Random(slice_rows)
     # A hash skips nulls, so the first two keys have the same one.
     keys = [("hot", None)] * 6 + [(None, "hot"), (None, None), ("", ""), ("hot", "hot")]
@@ -39,18 +39,44 @@ def test_any_slicing_gives_the_same_result(spark, settings, monkeypatch, slice_r
     rows = [(*rng.choice(keys), rng.choice(ranks), id_, rng.choice([None] * 20 + [id_, -id_])) for id_ in range(600)]
     table = frame(spark, "key string, other_key string, rank string, id long, value long", rows)
     assert_same_rows(look_back(table, ["key", "other_key"], ["rank", "id"], **scans()).collect(), by_hand(rows))
+    paired = with_previous(table, ["key", "other_key"], ["rank", "id"], ["id"], "before")
+    assert_same_rows(paired.collect(), [row[:6] for row in by_hand(rows)])
+
+
+@pytest.mark.parametrize(
+    "rank",
+    [
+        "string(unhex(if(id < 150, '41', 'FF')))",
+        "TIMESTAMP_NTZ '9999-12-31 23:00' + make_dt_interval(0, 0, int(id))",
+        "TIMESTAMP_NTZ '0001-01-01 00:00' + make_dt_interval(0, 0, int(id) - 150)",
+    ],
+)
+def test_predecessors_are_exact_with_invalid_text_and_extreme_years(spark, tiny_slices, rank):
+    rows = spark.range(300).withColumn("rank", F.expr(rank))
+    paired = with_previous(rows, [], ["rank", "id"], ["id"], "before").select("id", "before.id")
+    assert_same_rows(paired.collect(), zip(range(300), [None, *range(299)]))
+
+
+def test_identical_rows_at_a_cut_still_precede_the_next_row(spark, tiny_slices):
+    rows = spark.range(400).selectExpr("id div 40 AS rank")
+    paired = with_previous(rows, [], ["rank"], ["rank"], "before").select("rank", "before.rank")
+    ranks = [number // 40 for number in range(400)]
+    assert_same_rows(paired.collect(), zip(ranks, [None, *ranks]))
 
 
 def test_a_key_whose_rows_share_one_instant_is_spread_over_tasks(spark, settings):
     settings(
         {
-            ordered.SLICE_ROWS_SETTING: "500",
+            slices.SLICE_ROWS_SETTING: "500",
             "spark.sql.shuffle.partitions": "16",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )
     rows = spark.range(60_000).selectExpr("id", "if(id < 40000, -1, id) AS key", "TIMESTAMP_NTZ '2018-05-07' AS at")
-    scanned = look_back(rows, ["key"], ["at", "id"], nth=sum_before(F.lit(1))).withColumn("task", F.spark_partition_id())
-    tasks = scanned.groupBy("task").agg(F.count("*").alias("rows"), F.max("nth").alias("nth")).collect()
+    scanned = look_back(rows, ["key"], ["at", "id"], nth=sum_before(F.lit(1)))
+    tasks = scanned.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("nth").alias("nth")).collect()
     assert max(task.nth for task in tasks) == 39_999
     assert max(task.rows for task in tasks) < 60_000 / 6
+    paired = with_previous(rows, ["key"], ["at", "id"], ["id"], "before")
+    sizes = [size for _, size in paired.groupBy(F.spark_partition_id()).agg(F.count("before")).collect()]
+    assert sum(sizes) == 39_999 and max(sizes) < 60_000 / 6

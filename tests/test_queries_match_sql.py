@@ -4,7 +4,7 @@ from importlib import import_module
 
 import pytest
 
-from tests.support import assert_matches_sql, queries_with_sql
+from tests.support import queries_with_sql
 
 PACKAGES = ["operators", "sources", "plans", "quality", "analytics", "graph"]
 
@@ -14,16 +14,7 @@ def query_sql_pairs():
         yield from queries_with_sql(*(import_module(f"visitloom.{package}.{name}") for name in ("queries", "sql")))
 
 
-pytestmark = pytest.mark.parametrize(("query", "sql"), list(query_sql_pairs()))
-
-
-def test_on_shop_tables(spark, shop_dir, query, sql):
-    assert_matches_sql(query(spark, shop_dir), sql, shop_dir)
-
-
-def test_on_awkward_tables_with_hot_keys_sliced(spark, awkward_dir, tiny_slices, query, sql):
-    assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
-
-
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert_matches_sql(query(spark, empty_dir), sql, empty_dir)
+@pytest.mark.parametrize("tables", ["shop", "awkward", "empty"])
+@pytest.mark.parametrize(("query", "sql"), list(query_sql_pairs()))
+def test_query_matches_its_sql(sql_comparisons, query, sql, tables):
+    sql_comparisons[query, sql, tables].result()

@@ -90,7 +90,8 @@ def test_heavy_keys(spark, data_dir):
     for column in ("web_client_id", "user_id", "product_id"):
         counting = f"WITH {VISITS} SELECT {column}, count(*) FROM visits WHERE {column} IS NOT NULL GROUP BY 1"
         exact = dict(sql_rows(data_dir, counting))
-        total, found = sum(exact.values()), {row.key_value: row.approx_rows for row in rows if row.column_name == column}
+        total = sum(exact.values())
+        found = {row.key_value: row.approx_rows for row in rows if row.column_name == column}
         assert {value for value, count in exact.items() if count >= 0.005 * total} <= found.keys()
         for value, estimate in found.items():
             assert exact[value] >= 0.004 * total and abs(estimate - exact[value]) <= 0.001 * total

@@ -15,7 +15,8 @@ from visitloom.plans.raw_log import RawLog, with_resends
 from visitloom.plans.snapshot import LogSource, Snapshot
 from visitloom.quality.validation import quarantine_logs
 from visitloom.shop import Shop
-from visitloom.sources.stored_table import StoredTable, by_day, unpartitioned
+from visitloom.sources import stored_table
+from visitloom.sources.stored_table import StoredTable, by_day, unused_folders
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2018, 5, day) for day in (7, 8, 9))
 
@@ -53,17 +54,30 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, path):
     table = StoredTable(spark, path, by_day("part", "day"))
     table.write(dated(spark, (1, MONDAY), (2, TUESDAY), (3, TUESDAY), (None, TUESDAY)))
     before, monday_files = table.read(), table.read([str(MONDAY)]).inputFiles()
-    table.merge(dated(spark, (2, WEDNESDAY), (None, TUESDAY)), ["id"], outdated=dated(spark, (2, TUESDAY), (3, TUESDAY)))
+    outdated = dated(spark, (2, TUESDAY), (3, TUESDAY))
+    table.merge(dated(spark, (2, WEDNESDAY), (None, TUESDAY)), ["id"], outdated)
 
     reopened = StoredTable(spark, path, by_day("part", "day"))
     assert keyed(reopened.read(), "id", "day") == {1: MONDAY, 2: WEDNESDAY, None: TUESDAY}
     assert reopened.read([str(MONDAY)]).inputFiles() == monday_files
     assert before.count() == 4
-    assert [folder.rpartition("/")[2] for folder in reopened.unused_folders()] == [f"part={TUESDAY}"]
+    assert [folder.rpartition("/")[2] for folder in unused_folders(spark, path)] == [f"part={TUESDAY}"]
+
+
+def test_appends_compact_a_crowded_partition_and_leave_the_others(spark, path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_PARTITION_FOLDERS", 3)
+    table = StoredTable(spark, path, by_day("part", "day"))
+    table.append(dated(spark, (0, MONDAY)))
+    monday_files = table.read().inputFiles()
+    for number in range(1, 6):
+        table.append(dated(spark, (number, TUESDAY)))
+        assert len(table.read([str(TUESDAY)]).inputFiles()) <= 3
+    assert keyed(table.read(), "id", "day") == {0: MONDAY} | dict.fromkeys(range(1, 6), TUESDAY)
+    assert table.read([str(MONDAY)]).inputFiles() == monday_files
 
 
 def test_a_second_writer_and_another_partitioning_are_refused(spark, path):
-    first, second = (StoredTable(spark, path, unpartitioned()) for _ in range(2))
+    first, second = (StoredTable(spark, path, by_day("part", "day")) for _ in range(2))
     first.write(dated(spark, (1, MONDAY)))
     with pytest.raises(FileExistsError):
         second.write(dated(spark, (2, MONDAY)))
@@ -102,7 +116,8 @@ def test_account_updates_may_be_repeated_and_out_of_order(spark, shop, path):
     assert (accounts.table.version, accounts.quarantine.version) == versions
     assert_matches_sql(accounts.read(), sql.UPSERT_ACCOUNTS, shop.data_dir)
     invalid = {row for row in updates.collect() if None in (row.user_id, row.updated_at, row.update_kind)}
-    assert_same_rows(accounts.quarantine.read().collect(), invalid | set(updates.where("update_kind = 'Close'").collect()))
+    invalid |= set(updates.where("update_kind = 'Close'").collect())
+    assert_same_rows(accounts.quarantine.read().collect(), invalid)
 
 
 def test_a_stopped_or_replayed_delivery_counts_once(spark, shop, path, stop_before_commit):
@@ -116,13 +131,14 @@ def test_a_stopped_or_replayed_delivery_counts_once(spark, shop, path, stop_befo
 
 def test_a_refreshed_snapshot_equals_a_rebuild_and_then_stays_as_it_is(spark, shop, path):
     resends = shop.table("log_resends")
-    merged, snapshot = with_resends(shop.logs(), resends), Snapshot(spark, LogSource("first", shop.logs), path)
-    snapshot.visits()
+    merged, snapshot = LogSource("merged", lambda: with_resends(shop.logs(), resends)), Snapshot(spark, path)
+    snapshot.visits(LogSource("first", shop.logs))
     assert not snapshot.refresh(merged, resends).isEmpty()
-    rebuilt = Snapshot(spark, LogSource("merged", lambda: merged), path)
-    assert_same_rows(snapshot.visits().collect(), rebuilt.visits().collect())
-    version = snapshot.table.version
+    version, files = snapshot.table.version, snapshot.table.read().inputFiles()
+    assert_same_rows(snapshot.visits(merged).collect(), Snapshot(spark, f"{path}/rebuilt").visits(merged).collect())
     assert snapshot.refresh(merged, resends).isEmpty() and snapshot.table.version == version
+    assert snapshot.refresh(LogSource("the same rows, sent again", merged.load), resends).isEmpty()
+    assert snapshot.table.read().inputFiles() == files
 
 
 def test_a_stopped_feature_refresh_is_simply_run_again(spark, path, stop_before_commit):

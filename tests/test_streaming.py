@@ -146,7 +146,11 @@ def test_later_rows_insert_update_and_delete_repaired_visits(replay):
     stream = replay(LiveRepairedVisits)
     first = arrival(1, "10 10:00"), arrival(2, None, "10 10:00"), arrival(3, "12 10:00", activity=None)
     job = stream.deliver(*first, arrival(4, None, "12 10:00", client="W2", user="U2"))
-    assert stored(job) == {1: (may("10 10:00"), "pageload"), 2: (may("10 10:00"), "pageload"), 3: (may("12 10:00"), "pageload")}
+    assert stored(job) == {
+        1: (may("10 10:00"), "pageload"),
+        2: (may("10 10:00"), "pageload"),
+        3: (may("12 10:00"), "pageload"),
+    }
     stream.deliver(arrival(5, "01 10:00"), arrival(6, "11 10:00", user="U2", activity="click"))
     assert stored(stream.forget_last_commit()) == {
         1: (may("10 10:00"), "pageload"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Lower edges of the bins in which count features are reported.
@@ -27,14 +27,17 @@ def sum_if(condition: Column, value: Column) -> Column:
     return F.coalesce(F.sum(F.when(condition, value)), F.lit(0))
 
 
-def best(value: Column, *merits: Column, where: Column, over: WindowSpec | None = None) -> Column:
-    """Aggregate: the ``value`` with the greatest numeric ``merits``, compared in turn, among rows meeting ``where``.
+def ranking(value: Column, *merits: Column, where: Column) -> Column:
+    """A struct around ``value`` that sorts the greatest numeric ``merits`` first; null unless ``where`` holds.
 
-    Remaining ties go to the smallest value, null last, so the answer never depends on the order of rows.
+    Remaining ties go to the smallest value, null last, so the winner never depends on the order of rows.
     """
-    ranking = F.struct(*(-merit for merit in merits), value.isNull(), value.alias("value"))
-    winner = F.min(F.when(where, ranking))
-    return (winner if over is None else winner.over(over))["value"]
+    return F.when(where, F.struct(*(-merit for merit in merits), value.isNull(), value.alias("value")))
+
+
+def best(value: Column, *merits: Column, where: Column) -> Column:
+    """Aggregate: the ``value`` that leads the ``ranking``."""
+    return F.min(ranking(value, *merits, where=where))["value"]
 
 
 def count_bin(count: Column) -> Column:

@@ -1,8 +1,8 @@
 """The eight marketing features of each account.
 
 Visits are read once and reduced to tallies: one row per user and product, per user and activity, and per user and
-operating system. Tallies combine before the shuffle, so a hot user costs no more than any other, and tallies of
-different deliveries can be added up, which is how the live feature table is kept.
+operating system. Tallies combine before the shuffle, so a hot user costs no more than any other. They are rolled
+up to one standing per user, from which the features are read off.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from visitloom.config import DEFAULT_RUN, RunConfig
 from visitloom.functions.activities import CLICK, PAGELOAD, is_pageload
-from visitloom.functions.columns import best, bit_at, known, sum_if, sums
+from visitloom.functions.columns import bit_at, known, ranking, sum_if, sums
 from visitloom.functions.times import since_epoch
 from visitloom.operators.normalize import LABELS, normalize_accounts, normalize_visits
 from visitloom.operators.repair import SOURCE_COLUMNS, fill_from_previous, fill_times, in_period
@@ -39,12 +39,12 @@ def features_from_reported(accounts: DataFrame, visits: DataFrame, config: RunCo
 
 def features_from_timed(accounts: DataFrame, timed: DataFrame, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """The same from the result of ``fill_times``, which doesn't depend on the period and can serve several runs."""
-    return features_from_tallies(accounts, repaired_tallies(timed, config), config)
+    return _features_from_tallies(accounts, repaired_tallies(timed, config), config)
 
 
 def account_features(accounts: DataFrame, visits: DataFrame, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """One row of features per account, from typed visits as they are, whether or not they have been repaired."""
-    return features_from_tallies(accounts, tally_visits(visits, config), config)
+    return _features_from_tallies(accounts, tally_visits(visits, config), config)
 
 
 def user_vintage(config: RunConfig) -> Column:
@@ -53,44 +53,37 @@ def user_vintage(config: RunConfig) -> Column:
 
 
 def tally_visits(visits: DataFrame, config: RunConfig) -> DataFrame:
-    """Reduce the period's visits to one row per user, ``label`` (a column name) and its ``value``, null included.
+    """Reduce the period's visits to one row per user, ``label`` (a column name) and its ``value``, null included."""
+    return facts_per_label(visits, config).groupBy(TALLY_KEYS).agg(*tally_aggregates())
 
-    Visits without an activity are counted apart as ``unknowns``, because a later fill may turn them into pageloads.
-    """
-    visit_ts, in_long, is_unknown = F.col("visit_ts"), F.col("in_long"), ~known("activity")
+
+def facts_per_label(visits: DataFrame, config: RunConfig) -> DataFrame:
+    """What is tallied of each signed-in visit of the period, once per ``label`` and its ``value``."""
+    visit_ts = F.col("visit_ts")
     day_bit = bit_at(F.datediff(visit_ts.cast("date"), F.lit(config.short_window.start)))
     facts = {
         "in_long": config.long_window.contains(visit_ts),
         "short_day": F.when(config.short_window.contains(visit_ts), day_bit),
         "pageload_ts": F.when(is_pageload(), visit_ts),
-        "unknown_ts": F.when(is_unknown, visit_ts),
+        "unknown_ts": F.when(~known("activity"), visit_ts),
     }
-    return (
-        in_period(visits.where(known("user_id")), config.period)
-        .withColumns(facts)
-        .unpivot(["user_id", *facts], LABELS, "label", "value")
-        .groupBy(*TALLY_KEYS)
-        .agg(
-            F.count("*").alias("visits"),
-            F.count_if(in_long).alias("long_visits"),
-            F.count("short_day").alias("short_visits"),
-            F.count_if(in_long & known("pageload_ts")).alias("long_pageloads"),
-            F.count_if(in_long & known("unknown_ts")).alias("long_unknowns"),
-            F.bit_or("short_day").alias("short_days"),
-            F.max("pageload_ts").alias("last_pageload_ts"),
-            F.max("unknown_ts").alias("last_unknown_ts"),
-        )
-    )
-
-
-def merge_tallies(tallies: DataFrame) -> DataFrame:
-    """Add up the tallies that share a user, label and value, such as those of separate deliveries."""
-    return tallies.groupBy(*TALLY_KEYS).agg(
-        *sums("visits", "long_visits", "short_visits", "long_pageloads", "long_unknowns"),
-        F.bit_or("short_days").alias("short_days"),
-        F.max("last_pageload_ts").alias("last_pageload_ts"),
-        F.max("last_unknown_ts").alias("last_unknown_ts"),
-    )
+    counted = in_period(visits.where(known("user_id")), config.period).withColumns(facts)
+    return counted.unpivot(["user_id", *facts], LABELS, "label", "value")
+
+
+def tally_aggregates() -> list[Column]:
+    """The measures of a tally. Visits of unknown activity are counted apart, as a fill may make them pageloads."""
+    in_long = F.col("in_long")
+    return [
+        F.count("*").alias("visits"),
+        F.count_if(in_long).alias("long_visits"),
+        F.count("short_day").alias("short_visits"),
+        F.count_if(in_long & known("pageload_ts")).alias("long_pageloads"),
+        F.count_if(in_long & known("unknown_ts")).alias("long_unknowns"),
+        F.bit_or("short_day").alias("short_days"),
+        F.max("pageload_ts").alias("last_pageload_ts"),
+        F.max("unknown_ts").alias("last_unknown_ts"),
+    ]
 
 
 def repaired_tallies(timed: DataFrame, config: RunConfig) -> DataFrame:
@@ -100,46 +93,63 @@ def repaired_tallies(timed: DataFrame, config: RunConfig) -> DataFrame:
     also hold the counts that it needs, and the visits are neither stored nor read again for it.
     """
     visits = fill_from_previous(in_period(timed, config.period), match_null_keys=config.match_null_keys)
-    value, user = F.col("value"), Window.partitionBy("user_id")
-    modes = [
-        best(value, F.col("visits"), where=_is_label(label) & known("value"), over=user).alias(label)
-        for label in SOURCE_COLUMNS
-    ]
-    filled = {
-        "value": F.coalesce(value, *(F.when(_is_label(label), F.col(label)) for label in SOURCE_COLUMNS)),
-        "long_pageloads": F.col("long_pageloads") + F.when(is_pageload(), F.col("long_unknowns")).otherwise(0),
-        "last_pageload_ts": F.greatest("last_pageload_ts", F.when(is_pageload(), F.col("last_unknown_ts"))),
-    }
-    tallies = merge_tallies(tally_visits(visits, config).select("*", *modes).withColumns(filled))
-    return tallies.drop("long_unknowns", "last_unknown_ts")
 
+    def mode(label: str) -> Column:
+        commonest = F.min(ranking(F.col("value"), F.col("visits"), where=_is_label(label) & known("value")))
+        return commonest.over(Window.partitionBy("user_id"))["value"].alias(f"modal_{label}")
+
+    filled_value = F.coalesce("value", *(F.when(_is_label(label), F.col(f"modal_{label}")) for label in SOURCE_COLUMNS))
+    fills_pageloads = F.col("modal_activity") == PAGELOAD
+    pageloads = F.col("long_pageloads") + F.when(fills_pageloads, F.col("long_unknowns")).otherwise(0)
+    last_pageload = F.greatest("last_pageload_ts", F.when(fills_pageloads, F.col("last_unknown_ts")))
+    return (
+        tally_visits(visits, config)
+        .select("*", *map(mode, SOURCE_COLUMNS))
+        .groupBy("user_id", "label", filled_value.alias("value"))
+        .agg(
+            *sums("visits", "long_visits", "short_visits"),
+            F.sum(pageloads).alias("long_pageloads"),
+            F.bit_or("short_days").alias("short_days"),
+            F.max(last_pageload).alias("last_pageload_ts"),
+        )
+    )
 
-def features_from_tallies(accounts: DataFrame, tallies: DataFrame, config: RunConfig) -> DataFrame:
-    """Roll tallies up to users and attach them to the accounts, with defaults for accounts without visits.
+
+def user_standings(tallies: DataFrame) -> DataFrame:
+    """Roll tallies up to one row per user: counts, visit days as bits, and each ranking's leader with its merits.
 
     Any activity makes a product count as viewed, but only pageloads make it the most or most recently viewed.
     An unknown operating system competes like a known one.
     """
-    value, last_pageload = F.col("value"), since_epoch(F.col("last_pageload_ts"))
-    of_product, long_pageloads = _is_label("product_id") & known("value"), F.col("long_pageloads")
-    behaviour = {
-        "days_visited_7d": F.bit_count(F.bit_or("short_days")).cast("long"),
-        "products_viewed_15d": F.count_if(of_product & (F.col("long_visits") > 0)),
-        "most_viewed_product_15d": best(value, long_pageloads, last_pageload, where=of_product & (long_pageloads > 0)),
-        "most_active_os": best(value, F.col("visits"), where=_is_label("os")),
-        "recently_viewed_product": best(value, last_pageload, where=of_product & known("last_pageload_ts")),
-        "pageloads_7d": sum_if(_is_label("activity") & (value == PAGELOAD), F.col("short_visits")),
-        "clicks_7d": sum_if(_is_label("activity") & (value == CLICK), F.col("short_visits")),
-    }
-    per_user = tallies.groupBy("user_id").agg(*(feature.alias(name) for name, feature in behaviour.items()))
-    return (
-        accounts.join(per_user, "user_id", "left")
-        .withColumn("user_vintage_days", user_vintage(config))
-        .select("user_id", *FEATURE_NAMES)
-        .fillna(0, COUNT_FEATURES)
-        .fillna(config.default_product, ["most_viewed_product_15d", "recently_viewed_product"])
+    value, pageloads, recency = F.col("value"), F.col("long_pageloads"), since_epoch(F.col("last_pageload_ts"))
+    of_product = _is_label("product_id") & known("value")
+    return tallies.groupBy("user_id").agg(
+        F.bit_or("short_days").alias("short_days"),
+        F.count_if(of_product & (F.col("long_visits") > 0)).alias("products_viewed_15d"),
+        sum_if(_is_label("activity") & (value == PAGELOAD), F.col("short_visits")).alias("pageloads_7d"),
+        sum_if(_is_label("activity") & (value == CLICK), F.col("short_visits")).alias("clicks_7d"),
+        F.min(ranking(value, pageloads, recency, where=of_product & (pageloads > 0))).alias("most_viewed"),
+        F.min(ranking(value, recency, where=of_product & known("last_pageload_ts"))).alias("last_viewed"),
+        F.min(ranking(value, F.col("visits"), where=_is_label("os"))).alias("main_os"),
     )
 
 
+def with_features(accounts: DataFrame, standings: DataFrame, config: RunConfig) -> DataFrame:
+    """Every account with its standing and the features that follow from it, or defaults if it has none."""
+    default_product = F.lit(config.default_product)
+    features = {
+        "days_visited_7d": F.bit_count("short_days").cast("long"),
+        "user_vintage_days": user_vintage(config),
+        "most_viewed_product_15d": F.coalesce("most_viewed.value", default_product),
+        "most_active_os": F.col("main_os.value"),
+        "recently_viewed_product": F.coalesce("last_viewed.value", default_product),
+    }
+    return accounts.join(standings, "user_id", "left").withColumns(features).fillna(0, COUNT_FEATURES)
+
+
+def _features_from_tallies(accounts: DataFrame, tallies: DataFrame, config: RunConfig) -> DataFrame:
+    return with_features(accounts, user_standings(tallies), config).select("user_id", *FEATURE_NAMES)
+
+
 def _is_label(label: str) -> Column:
     return F.col("label") == label

@@ -1,5 +1,6 @@
 """The input checks and repair reports in plain DuckDB SQL, which the tests compare the queries with."""
 
+from visitloom.analytics.sql import AUTOMATED_CLIENTS
 from visitloom.operators.sql import (
     ACCOUNTS,
     FEATURES,
@@ -10,6 +11,8 @@ from visitloom.operators.sql import (
     SIGNUP_DAY,
     VISIT_COLUMNS,
     VISITS,
+    features_of,
+    repair_of,
 )
 from visitloom.schemas import COUNT_FEATURES, FEATURE_NAMES, USER_FIELDS, VISIT_FIELDS
 from visitloom.sources.sql import USER_LINES, VISIT_LINES
@@ -76,6 +79,12 @@ UNION ALL
 SELECT first(log_id ORDER BY received_at, log_id), web_client_id, user_id, visit_ts, product_id, activity, os, count(*)
 FROM visits WHERE visit_ts IS NOT NULL AND web_client_id IS NOT NULL GROUP BY ALL"""
 
+USER_FEATURES_CLEANED = f"""
+WITH hits_once AS ({VISITS_DEDUPLICATED}), rhythms AS ({AUTOMATED_CLIENTS}), {ACCOUNTS},
+visits AS (SELECT * FROM hits_once ANTI JOIN (SELECT * FROM rhythms WHERE automated) USING (web_client_id)),
+{repair_of()}, {features_of()}
+SELECT * FROM features"""
+
 REPAIR_AUDIT = f"""
 WITH {REPAIRED},
 origins AS (

@@ -45,6 +45,16 @@ def watermarked(visits: DataFrame) -> DataFrame:
     return timely.withWatermark("event_time", delay)
 
 
+def with_batch_time(rows: DataFrame) -> DataFrame:
+    """Add ``batch_time``. A stream's current time is the batch's start as checkpointed, so a replay repeats it."""
+    return rows.withColumn("batch_time", F.current_timestamp())
+
+
+def first_met_in_batch(condition: Column) -> Column:
+    """Aggregate after ``with_batch_time``: whether a group's first row to meet ``condition`` is in its last batch."""
+    return F.min(F.when(condition, F.col("batch_time"))) == F.max("batch_time")
+
+
 def settled_before(batch: DataFrame) -> Column:
     """The earliest time that an on-time visit arriving after this batch can have."""
     last_arrival = batch.agg(F.max("received_at")).first()[0]

@@ -11,7 +11,7 @@ from visitloom.operators.joins import lookup
 from visitloom.operators.normalize import normalize_visits, with_visit_time
 from visitloom.schemas import HIT_COLUMNS, INGESTED_VISITS, VISITOR_LOGS
 from visitloom.sources.stored_table import by_day
-from visitloom.streaming.base import StreamJob, TableJob, watermarked
+from visitloom.streaming.base import StreamJob, TableJob, first_met_in_batch, watermarked, with_batch_time
 
 
 class LogIngest(StreamJob):
@@ -57,12 +57,10 @@ class UniqueHits(TableJob):
         super().__init__(spark, folder, by_day("visit_day", "visit_ts"))
 
     def prepare(self, logs: DataFrame) -> DataFrame:
-        # In a stream the current time is the batch's start as checkpointed, so it is the same on a replay.
         return (
-            watermarked(normalize_visits(logs).where(known("web_client_id")))
-            .withColumn("batch_time", F.current_timestamp())
+            with_batch_time(watermarked(normalize_visits(logs).where(known("web_client_id"))))
             .groupBy("event_time", *HIT_COLUMNS)
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+            .agg(first_met_in_batch(F.lit(True)).alias("is_new"))
             .where("is_new")
             .select(HIT_COLUMNS)
         )

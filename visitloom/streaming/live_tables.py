@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from visitloom.config import DEFAULT_RUN, RunConfig
-from visitloom.functions.columns import known
+from visitloom.functions.columns import sums
 from visitloom.operators.changes import rows_after, rows_before
-from visitloom.operators.features import features_from_tallies, merge_tallies, tally_visits
-from visitloom.operators.joins import lookup
-from visitloom.operators.normalize import LABELS, normalize_visits
-from visitloom.operators.repair import in_period, repair_visits
+from visitloom.operators.features import TALLY_KEYS, facts_per_label, tally_aggregates, user_standings, with_features
+from visitloom.operators.normalize import normalize_visits
+from visitloom.operators.repair import repair_visits
 from visitloom.operators.revise import revise_repair
-from visitloom.schemas import VISIT_COLUMNS
+from visitloom.schemas import FEATURES, VISIT_COLUMNS
 from visitloom.sources.scratch import materialize
 from visitloom.sources.stored_table import StoredTable, by_day, by_hash
-from visitloom.streaming.base import TableJob, has_batch
+from visitloom.streaming.base import TableJob, first_met_in_batch, has_batch, with_batch_time
 
 
 class LiveRepairedVisits(TableJob):
@@ -48,32 +48,40 @@ class LiveRepairedVisits(TableJob):
 class LiveUserFeatures(TableJob):
     """The eight features of every account, from reported values only.
 
-    Each batch is added to stored tallies, and only the users it touches get their features worked out again.
+    Spark keeps the tallies in its state and passes on those that a batch changes. Tallies only grow, so a user's new
+    leaders are among the old leaders, which are stored beside the features, and the changed tallies. The accounts are
+    those given at the first start.
     """
 
     def __init__(self, spark: SparkSession, folder: str, accounts: DataFrame, config: RunConfig = DEFAULT_RUN) -> None:
         super().__init__(spark, folder, by_hash(spark, "user_id"))
         self.accounts, self.config = accounts, config
-        self.tallies = StoredTable(spark, f"{folder}/tallies", by_hash(spark, "user_id"))
 
     def prepare(self, logs: DataFrame) -> DataFrame:
-        signed_in = normalize_visits(logs).where(known("user_id"))
-        return in_period(signed_in, self.config.period).select("user_id", "visit_ts", *LABELS)
+        facts = with_batch_time(facts_per_label(normalize_visits(logs), self.config))
+        newly_viewed = first_met_in_batch(F.col("in_long")).alias("newly_viewed")
+        tallies = facts.groupBy(TALLY_KEYS).agg(*tally_aggregates(), newly_viewed)
+        # Products that an earlier batch has counted as viewed must not count again.
+        return tallies.withColumn("long_visits", F.when(F.col("newly_viewed"), F.col("long_visits")))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        marks = {"batch": batch_id}
-        users = batch.select("user_id").distinct()
-        buckets = self.tallies.partitions_of(batch)
-
-        def touched_tallies() -> DataFrame:
-            return lookup(self.tallies.read(buckets), users, ["user_id"], "left_semi")
-
-        if not has_batch(self.tallies, batch_id):
-            tallies = tally_visits(batch, self.config)
-            if self.tallies.exists:
-                untouched = lookup(self.tallies.read(buckets), users, ["user_id"], "left_anti")
-                tallies = untouched.unionByName(merge_tallies(touched_tallies().unionByName(tallies)))
-            self.tallies.write(tallies, replacing=buckets, marks=marks)
-        accounts = self.accounts.join(users, "user_id", "left_semi") if self.table.exists else self.accounts
-        features = features_from_tallies(accounts, touched_tallies(), self.config)
-        self.table.merge(materialize(features, "touched-features"), ["user_id"], marks=marks)
+        accounts, standings = self.accounts.select("user_id", "signup_day"), user_standings(batch)
+        if self.table.exists:
+            stored = self.table.read().join(standings, "user_id", "left_semi")
+            accounts = stored.select(accounts.columns)
+            standings = _combine_standings(standings.union(stored.select(standings.columns)))
+        touched = materialize(with_features(accounts, standings, self.config), "touched-features")
+        self.table.merge(touched, ["user_id"], marks={"batch": batch_id})
+
+    def result(self) -> DataFrame:
+        return self.table.read().select(FEATURES.names)
+
+
+def _combine_standings(standings: DataFrame) -> DataFrame:
+    """Join each user's stored standing with a batch's, which holds new products and running totals."""
+    return standings.groupBy("user_id").agg(
+        F.bit_or("short_days").alias("short_days"),
+        *sums("products_viewed_15d"),
+        *(F.max(total).alias(total) for total in ("pageloads_7d", "clicks_7d")),
+        *(F.min(leader).alias(leader) for leader in ("most_viewed", "last_viewed", "main_os")),
+    )
