@@ -13,7 +13,7 @@ from visitloom.sources.csv_delivery import VISIT_FEED, read_csv_files
 
 USERS = "UserID,Signup Date\nU99,2018-05-01 10:00:00+00:00\nU100,\nU99,2018-05-03\n"
 HEADER = "webClientID,VisitDateTime,ProductID,UserID,Activity,OS"
-OTHER_HEADER = "OS,Referrer,Activity,UserID,ProductID,VisitDateTime,webClientID"
+OTHER_HEADER = "OS,Referrer.Kind,Activity,UserID,ProductID,VisitDateTime,webClientID"
 VISITS = {
     "a.csv": f'{HEADER}\nW1,2018-05-22 10:00:00.000,"Lamp, Red",U99,PAGELOAD,Windows\n\nW1,,"lamp, red",U99,,\n',
     "b.csv": f"{OTHER_HEADER}\nwindows,ad,click,U99,,1527120000000000000,W1\n",
@@ -75,7 +75,7 @@ def test_an_input_without_any_header_stops_the_command(spark, inputs, capsys):
 
 def test_other_columns_pass_through(spark, inputs):
     rows = read_csv_files(spark, inputs["visits"], VISIT_FEED).all_rows()
-    assert keyed(rows, "activity", "Referrer", "os") == {
+    assert keyed(rows, "activity", "`Referrer.Kind`", "os") == {
         "PAGELOAD": (None, "Windows"),
         None: (None, None),
         "click": ("ad", "windows"),

@@ -115,8 +115,9 @@ def test_a_delayed_hit_joins_two_sessions(replay):
     }
 
 
-def test_a_fill_follows_time_not_arrival_and_reaches_back_to_settled_visits(replay):
-    stream = replay(PreviousVisitFill)
+@pytest.mark.parametrize("compact_every", [1, 20])
+def test_a_fill_follows_time_not_arrival_and_reaches_back_to_settled_visits(replay, compact_every):
+    stream = replay(PreviousVisitFill, compact_every=compact_every)
     stream.deliver(arrival(1, "10 10:00", product="a"), arrival(2, "10 12:00", product=None))
     stream.deliver(arrival(3, "10 11:00", "10 13:00", product="b"), arrival(4, "10 14:00", product="c"))
     stream.deliver(arrival(5, "15 10:00", client="W2", product=None))
@@ -125,6 +126,13 @@ def test_a_fill_follows_time_not_arrival_and_reaches_back_to_settled_visits(repl
     assert filled == {1: "a", 2: "b", 3: "b", 4: "c", 5: None, 6: "c", 7: None}
 
 
+def test_a_batch_leaves_the_hours_alone_that_are_still_incomplete(replay):
+    stream, evening = replay(PreviousVisitFill), ["waiting-2018-05-10T20"]
+    files = stream.deliver(arrival(1, "10 10:00"), arrival(2, "10 20:00")).table.read(evening).inputFiles()
+    job = stream.deliver(arrival(3, "11 12:00"))
+    assert job.waiting == [*evening, "waiting-2018-05-11T12"] and job.table.read(evening).inputFiles() == files
+
+
 def test_a_trigger_waits_until_no_click_can_still_arrive(replay):
     def triggered(job):
         return keyed(job.result(), "log_id", "product_id")
@@ -163,6 +171,7 @@ def test_later_rows_insert_update_and_delete_repaired_visits(replay):
 def test_live_features_cover_idle_accounts_and_count_a_replayed_batch_once(replay, accounts):
     stream = replay(LiveUserFeatures, accounts=accounts)
     stream.deliver(arrival(1, "22 10:00", product="a"), arrival(2, "23 10:00", user="stranger"))
+    stream.deliver(arrival(5, "08 10:00", "24 10:00", product="b"), arrival(6, "08 10:00", "24 10:00", product="a"))
     stream.deliver(arrival(3, "14 10:00", "30 10:00", product="b"), arrival(4, "21 10:00", product="b"))
     assert rows(stream.forget_last_commit().result()) == [
         ("U1", 2, 2, 27, "b", "linux", "a", 2, 0),

@@ -19,21 +19,27 @@ def cube_by_day_os_country(visits: DataFrame) -> DataFrame:
 
     ``rolled_up`` has the bits 4, 2 and 1 set for the dimensions left out, which tells a subtotal from a null value.
     """
-    dimensions = ["visit_day", "os", "country"]
+    dimensions = {"visit_day": 4, "os": 2, "country": 1}
     counts = ["visits", "pageloads", "clicks"]
-    # The cube multiplies its input, so a client's visits of one day are added up first.
+    rolled_up, of_user = F.col("rolled_up"), F.col("kind") == "user_id"
+    cell = [F.when(rolled_up.bitwiseAND(bit) == 0, F.col(name)).alias(name) for name, bit in dimensions.items()]
+    # A cube with distinct counts would shuffle every id once per subtotal. Here the few daily rows of an id are
+    # brought together once, and its cells are found on the spot.
     return (
         visits.withColumn("visit_day", F.col("visit_ts").cast("date"))
-        .groupBy(*dimensions, "user_id", "web_client_id")
+        .unpivot([*dimensions, "activity"], ["user_id", "web_client_id"], "kind", "id")
+        .groupBy("kind", "id", *dimensions)
         .agg(*activity_counts())
-        .cube(*dimensions)
+        .repartition("kind", "id")
+        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(dimensions.values())))))
+        .groupBy("kind", "id", "rolled_up", *cell)
+        .agg(*sums(*counts))
+        .groupBy("rolled_up", *dimensions)
         .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            *sums(*counts),
-            F.count_distinct("user_id").alias("users"),
-            F.count_distinct("web_client_id").alias("web_clients"),
+            *(sum_if(of_user, F.col(name)).alias(name) for name in counts),
+            F.count_if(of_user & known("id")).alias("users"),
+            F.count_if(~of_user & known("id")).alias("web_clients"),
         )
-        .select("rolled_up", *dimensions, *counts, "users", "web_clients")
     )
 
 

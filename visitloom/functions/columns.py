@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 COUNT_BINS = [0, 1, 2, 4, 8, 16]
 
 
+def verbatim(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots, as the headers of a CSV file may."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def known(*names: str) -> Column:
     """True where none of the named columns is null."""
     return reduce(operator.and_, (F.col(name).isNotNull() for name in names))

@@ -3,7 +3,7 @@
 Word2Vec implicitly factorises the pointwise mutual information of items and contexts (Levy and Goldberg, 2014),
 but holds the whole model in each task. Here that matrix stays a table. Every product starts with a random vector
 and is then averaged with its neighbours a few times, which is a random projection of the matrix's powers (Chen et
-al., 2019). Each step is one join and one aggregate, and nothing passes through the driver.
+al., 2019). Each step is one join and one aggregate, and the vectors are never gathered in one place.
 """
 
 from __future__ import annotations

@@ -15,9 +15,9 @@ from visitloom.functions.activities import CLICK, PAGELOAD, is_pageload
 from visitloom.functions.columns import bit_at, known, ranking, sum_if, sums
 from visitloom.functions.times import since_epoch
 from visitloom.operators.normalize import LABELS, normalize_accounts, normalize_visits
-from visitloom.operators.repair import SOURCE_COLUMNS, fill_from_previous, fill_times, in_period
+from visitloom.operators.repair import SOURCE_COLUMNS, fill_from_previous, in_period, staged_period
 from visitloom.schemas import COUNT_FEATURES, FEATURE_NAMES, VISIT_COLUMNS
-from visitloom.sources.scratch import materialize, staged
+from visitloom.sources.scratch import materialize
 
 TALLY_KEYS = ["user_id", "label", "value"]
 
@@ -32,9 +32,8 @@ def features_from_reported(accounts: DataFrame, visits: DataFrame, config: RunCo
 
     ``visits`` is read exactly once. The result is stored, so sorting or reusing it repeats none of the work.
     """
-    with staged(visits.select(VISIT_COLUMNS), "visits") as stored:
-        timed = fill_times(stored, match_null_keys=config.match_null_keys)
-        return materialize(features_from_timed(accounts, timed, config), "features")
+    with staged_period(visits.select(VISIT_COLUMNS), config.period, match_null_keys=config.match_null_keys) as kept:
+        return materialize(features_from_timed(accounts, kept, config), "features")
 
 
 def features_from_timed(accounts: DataFrame, timed: DataFrame, config: RunConfig = DEFAULT_RUN) -> DataFrame:

@@ -12,11 +12,14 @@ Each stage records where a value came from in ``time_source``, ``activity_source
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitloom.config import Period
-from visitloom.functions.columns import best, known, sum_if
+from visitloom.functions.columns import best, known, sum_if, verbatim
 from visitloom.operators.joins import lookup
 from visitloom.operators.normalize import LABELS
 from visitloom.operators.ordered import last_known, look_back, with_previous
@@ -43,8 +46,7 @@ def repair_visits(
 
     ``visits`` is read exactly once. Other columns pass through two scratch tables, so drop unneeded ones beforehand.
     """
-    with staged(visits, "visits") as stored:
-        kept = in_period(fill_times(stored, match_null_keys=match_null_keys), period)
+    with staged_period(visits, period, match_null_keys=match_null_keys) as kept:
         return fill_from_user_mode(fill_from_previous(kept, match_null_keys=match_null_keys, tie_break=tie_break))
 
 
@@ -55,12 +57,25 @@ def repair_user_visits(visits: DataFrame, period: Period, *, match_null_keys: bo
     along the way.
     """
     columns = ["user_id", "visit_ts", *LABELS]
-    with staged(visits.select(VISIT_COLUMNS), "visits") as stored:
-        kept = in_period(fill_times(stored, match_null_keys=match_null_keys), period)
+    with staged_period(visits.select(VISIT_COLUMNS), period, match_null_keys=match_null_keys) as kept:
         signed_in = fill_from_previous(kept, match_null_keys=match_null_keys).where(known("user_id"))
         return fill_from_user_mode(signed_in.select(*columns, *SOURCE_COLUMNS.values())).select(columns)
 
 
+@contextmanager
+def staged_period(visits: DataFrame, period: Period, *, match_null_keys: bool = True) -> Iterator[DataFrame]:
+    """Stages 1 and 2, on a scratch copy of ``visits`` that is removed when the block ends.
+
+    Parsing costs more than storing, so the copy saves time. Of visits whose own time lies outside the period, it
+    holds only what they need to lend that time.
+    """
+    may_be_kept = ~known("visit_ts") | period.contains(F.col("visit_ts"))
+    details = [name for name in visits.columns if name not in ("web_client_id", "product_id", "user_id", "visit_ts")]
+    slim = visits.withColumns({name: F.when(may_be_kept, verbatim(name)) for name in details})
+    with staged(slim, "visits") as stored:
+        yield in_period(fill_times(stored, match_null_keys=match_null_keys), period)
+
+
 def in_period(visits: DataFrame, period: Period) -> DataFrame:
     return visits.where(period.contains(F.col("visit_ts")))
 

@@ -38,9 +38,10 @@ def revise_repair(
     superseded = by_client(repaired, "left_semi")
 
     # The same users' visits on undisturbed clients count towards their commonest values, and may hold one.
-    present = by_client(kept, "left_semi").select("user_id").union(superseded.select("user_id"))
-    users = materialize(present.where(known("user_id")).distinct(), "disturbed-users")
-    elsewhere = lookup(by_client(repaired, "left_anti"), users, ["user_id"], "left_semi")
+    sign_in = ["web_client_id", "user_id"]
+    sign_ins = kept.select(sign_in).union(repaired.select(sign_in)).where(known("user_id")).distinct()
+    users = by_client(sign_ins, "left_semi").select("user_id").distinct()
+    elsewhere = materialize(lookup(by_client(repaired, "left_anti"), users, ["user_id"], "left_semi"), "same-users")
 
     revised = fill_from_user_mode(refilled.unionByName(without_fills(elsewhere, "user_mode")))
     comparison = compare_versions(superseded.unionByName(elsewhere), revised, "log_id")

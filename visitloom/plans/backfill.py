@@ -13,11 +13,12 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from visitloom.config import DEFAULT_RUN, Period, RunConfig
 from visitloom.functions.times import midnight
-from visitloom.operators.features import features_from_reported
+from visitloom.operators.features import features_from_timed
 from visitloom.operators.normalize import normalize_accounts, normalize_visits
-from visitloom.schemas import FEATURES
+from visitloom.operators.repair import fill_times
+from visitloom.schemas import FEATURES, VISIT_COLUMNS
 from visitloom.sources.exports import current_run, export_parquet
-from visitloom.sources.scratch import scratch_scope
+from visitloom.sources.scratch import scratch_scope, staged
 
 log = logging.getLogger(__name__)
 
@@ -38,18 +39,21 @@ def backfill_features(
     Each date is a run of its own, as long as ``template``'s period, with account age counted to that date. Dates
     with a complete result are skipped, so a stopped backfill is simply started again; ``redo`` replaces them.
     """
-    computed = []
-    for end in end_dates:
-        if not redo and current_run(users.sparkSession, f"{output_dir}/{end}"):
-            log.info("features for %s are already complete", end)
-            continue
-        config = replace(template, period=Period.ending(end, template.period.days), as_of=end)
-        arrived = logs.where(F.col("received_at") < midnight(end))
-        with scratch_scope():
-            features = features_from_reported(normalize_accounts(users), normalize_visits(arrived), config)
-            export_parquet(features.select(F.lit(end).alias("end_date"), "*"), f"{output_dir}/{end}")
-        computed.append(end)
-    return computed
+    spark = users.sparkSession
+    pending = [end for end in dict.fromkeys(end_dates) if redo or not current_run(spark, f"{output_dir}/{end}")]
+    if not pending:
+        return []
+    # The log is parsed once for all dates, but each date sees, and borrows from, only its own arrivals.
+    visits = _arrived_by(normalize_visits(logs), max(pending)).select(*VISIT_COLUMNS, "received_at")
+    with staged(visits, "visits") as stored:
+        for end in pending:
+            log.info("computing the features for %s", end)
+            config = replace(template, period=Period.ending(end, template.period.days), as_of=end)
+            with scratch_scope():
+                timed = fill_times(_arrived_by(stored, end), match_null_keys=config.match_null_keys)
+                features = features_from_timed(normalize_accounts(users), timed, config)
+                export_parquet(features.select(F.lit(end).alias("end_date"), "*"), f"{output_dir}/{end}")
+    return pending
 
 
 def read_backfill(spark: SparkSession, output_dir: str, end_dates: Sequence[date]) -> DataFrame:
@@ -58,3 +62,7 @@ def read_backfill(spark: SparkSession, output_dir: str, end_dates: Sequence[date
     if missing := [str(end) for end, path in paths.items() if path is None]:
         raise FileNotFoundError(f"no complete features for {', '.join(missing)} in {output_dir}")
     return spark.read.schema(DATED_FEATURES).parquet(*paths.values())
+
+
+def _arrived_by(visits: DataFrame, end: date) -> DataFrame:
+    return visits.where(F.col("received_at") < midnight(end))

@@ -124,13 +124,18 @@ class StoredTable:
         if partitions or marks:
             same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"touched.{key}")) for key in keys]
             kept = self.read(partitions).alias("stored").join(touched.alias("touched"), same_key, "left_anti")
-            self.append(kept.unionByName(upserts), partitions, marks)
+            self.commit(self.stage(upserts, kept), kept.schema, partitions, marks)
 
-    def stage(self, rows: DataFrame) -> list[str]:
-        """First half of a write: put the files in place, unseen by readers. Returns their folders."""
+    def stage(self, rows: DataFrame, kept: DataFrame | None = None) -> list[str]:
+        """First half of a write: put the files in place, unseen by readers. Returns their folders.
+
+        ``kept`` are further rows that were read from this table, and so need no shuffle to be grouped by partition.
+        """
         name, write = self.partitioning.name, f"{self.version + 1:08d}-{uuid4().hex[:12]}"
         # Rebalancing gives small partitions one file each and spreads a large one over many tasks.
         placed = rows.withColumn(name, self.partitioning.value).hint("rebalance", name)
+        if kept is not None:
+            placed = kept.withColumn(name, self.partitioning.value).unionByName(placed)
         placed.write.partitionBy(name).parquet(f"{self.path}/data/{write}")
         return _folders_of(self.spark, self.path, write)
 

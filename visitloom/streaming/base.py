@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from visitloom.functions.times import instant, to_zoned
+from visitloom.functions.times import to_zoned
 from visitloom.schemas import VISITOR_LOGS
 from visitloom.sources.scratch import scratch_folder, scratch_scope
 from visitloom.sources.stored_table import Partitioning, StoredTable
@@ -55,20 +55,6 @@ def first_met_in_batch(condition: Column) -> Column:
     return F.min(F.when(condition, F.col("batch_time"))) == F.max("batch_time")
 
 
-def settled_before(batch: DataFrame) -> Column:
-    """The earliest time that an on-time visit arriving after this batch can have."""
-    last_arrival = batch.agg(F.max("received_at")).first()[0]
-    return instant(last_arrival - ALLOWED_DELAY if last_arrival else datetime.min)
-
-
-def by_state_or_day() -> Partitioning:
-    """Working rows go to a partition named by their ``state``; final rows, which have none, to their visit day.
-
-    Keeping both in one table lets a single commit move rows from the one to the other.
-    """
-    return Partitioning("part", F.coalesce("state", F.col("visit_ts").cast("date").cast("string")))
-
-
 def has_batch(table: StoredTable, batch_id: int) -> bool:
     return table.marks.get("batch", -1) >= batch_id
 

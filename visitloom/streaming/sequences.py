@@ -1,7 +1,7 @@
 """Live jobs that depend on the order of a client's or user's hits, although rows arrive out of order.
 
 Their working rows are kept in the output table rather than in Spark's per-key state, where a gateway client's
-whole day would be one entry in one task. Each batch is then an ordinary, skew-safe batch job over recent rows.
+whole day would be one entry in one task. Each batch is then an ordinary, skew-safe batch job over a few recent rows.
 """
 
 from __future__ import annotations
@@ -17,13 +17,12 @@ from visitloom.functions.times import since_epoch
 from visitloom.operators.joins import lookup
 from visitloom.operators.normalize import normalize_visits
 from visitloom.operators.ordered import last_known, look_back
-from visitloom.operators.repair import SOURCE_COLUMNS, fill_from_previous, without_fills
+from visitloom.operators.repair import fill_from_previous
 from visitloom.operators.sessions import SESSION_GAP, number_sessions, session_bounds, spans_of
-from visitloom.sources.scratch import materialize
 from visitloom.sources.stored_table import by_day
-from visitloom.streaming.base import TableJob, by_state_or_day, is_on_time, settled_before
+from visitloom.streaming.base import TableJob, is_on_time
+from visitloom.streaming.settling import SettlingJob
 
-OPEN = "open"
 ANCHOR = "anchor"
 
 
@@ -50,84 +49,67 @@ class UserSessions(TableJob):
         self.table.append(sessions.drop("session_no"), replacing=days, marks={"batch": batch_id})
 
 
-class PreviousVisitFill(TableJob):
+class PreviousVisitFill(SettlingJob):
     """On-time visits of known clients, with gaps filled from the visit that precedes them in time.
 
-    A visit stays open, and is filled anew by every batch, until no earlier one can arrive; then it is appended to
-    its day for good. Each client's last settled visit is also kept as an anchor for the visits after it. Anchors
-    are appended, and superseded ones are dropped every ``compact_every`` batches.
+    Each client's last settled visit is also kept, as reported, as an anchor for the visits after it. Anchors are
+    appended, and superseded ones are dropped with every ``compact_every``-th version of the table.
     """
 
-    COLUMNS = ("log_id", "web_client_id", "visit_ts", *SOURCE_COLUMNS)
+    COLUMNS = ("log_id", "web_client_id", "visit_ts", "activity", "product_id")
 
     def __init__(self, spark: SparkSession, folder: str, compact_every: int = 20) -> None:
-        super().__init__(spark, folder, by_state_or_day())
+        super().__init__(spark, folder)
         self.compact_every = compact_every
 
     def prepare(self, logs: DataFrame) -> DataFrame:
         return normalize_visits(logs).where(known("web_client_id") & is_on_time()).select(*self.COLUMNS, "received_at")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*self.COLUMNS, F.lit(OPEN).alias("state"))
-        if self.table.exists:
-            rows = self._reported(OPEN).union(rows)
-            clients = rows.select("web_client_id").distinct()
-            rows = rows.union(lookup(self._reported(ANCHOR), clients, ["web_client_id"], "left_semi"))
-        state = F.when(F.col("visit_ts") >= settled_before(batch), OPEN)
-        filled = fill_from_previous(rows).where(F.col("state") == OPEN)
-        filled = materialize(filled.withColumn("state", state), "filled")
-
-        settled, replacing = filled.where(~known("state")), [OPEN]
-        if self.table.exists and batch_id % self.compact_every == 0:
-            settled, replacing = settled.unionByName(self.table.read([ANCHOR])), [OPEN, ANCHOR]
-        last = F.max_by(F.struct(filled.columns), F.struct("visit_ts", "log_id")).alias("last")
-        anchors = settled.groupBy("web_client_id").agg(last).select("last.*").withColumn("state", F.lit(ANCHOR))
-        self.table.append(filled.unionByName(anchors), replacing, marks={"batch": batch_id})
+    def settle(self, ripe: DataFrame) -> tuple[DataFrame, list[str]]:
+        compacted = [ANCHOR] if self.table.version % self.compact_every == 0 else []
+        last = F.max_by(F.struct(*self.COLUMNS), F.struct("visit_ts", "log_id")).alias("last")
+        anchors = self.with_stored(ripe, compacted).groupBy("web_client_id").agg(last)
+        anchors = anchors.select("last.*", F.lit(ANCHOR).alias("state"))
+        return self._filled(ripe).unionByName(anchors, allowMissingColumns=True), compacted
 
     def result(self) -> DataFrame:
-        return self.table.read(set(self.table.partitions) - {ANCHOR}).select(*self.COLUMNS)
-
-    def _reported(self, state: str) -> DataFrame:
-        return without_fills(self.table.read([state]), "previous").select(*self.COLUMNS, "state")
+        """The settled visits, and the waiting ones filled from what has arrived so far."""
+        settled = self.table.read(set(self.table.partitions) - {ANCHOR, *self.waiting}).select(*self.COLUMNS)
+        if not self.waiting:
+            return settled
+        return settled.union(self._filled(self.table.read(self.waiting).select(*self.COLUMNS)))
+
+    def _filled(self, visits: DataFrame) -> DataFrame:
+        rows = visits.withColumn("state", F.lit(None).cast("string"))
+        if self.table.exists:
+            clients = visits.select("web_client_id").distinct()
+            rows = rows.unionByName(lookup(self.table.read([ANCHOR]), clients, ["web_client_id"], "left_semi"))
+        return fill_from_previous(rows).where(~known("state")).select(*self.COLUMNS)
 
 
-class UnclickedPageloads(TableJob):
+class UnclickedPageloads(SettlingJob):
     """A trigger for each pageload that no click on the same client and product follows ``within`` a time.
 
-    A trigger is appended only when no on-time click can still arrive for it. Until then the pageload stays open,
-    as do the clicks that a pageload yet to arrive could need.
+    A trigger is appended only when no on-time click can still arrive for it.
     """
 
     COLUMNS = ("log_id", "web_client_id", "user_id", "product_id", "visit_ts")
 
     def __init__(self, spark: SparkSession, folder: str, within: timedelta = SESSION_GAP) -> None:
-        super().__init__(spark, folder, by_state_or_day())
-        self.within = within
+        super().__init__(spark, folder, look_ahead=within)
 
     def prepare(self, logs: DataFrame) -> DataFrame:
         counted = known("web_client_id", "product_id") & (is_pageload() | is_click()) & is_on_time()
         return normalize_visits(logs).where(counted).select(*self.COLUMNS, "activity", "received_at")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        visit_ts, horizon = F.col("visit_ts"), settled_before(batch)
-        deadline = visit_ts + F.lit(self.within)
+    def settle(self, ripe: DataFrame) -> tuple[DataFrame, list[str]]:
+        visit_ts = F.col("visit_ts")
         # Going back in time, with clicks ahead of the pageloads of their instant, the last click seen is the next one.
         backwards = [-since_epoch(visit_ts), is_pageload(), "log_id"]
-        paired = look_back(
-            self.with_stored(batch.drop("received_at"), [OPEN]),
-            ["web_client_id", "product_id"],
-            backwards,
-            next_click=last_known(F.when(is_click(), visit_ts)),
-        )
-        unclicked = is_pageload() & F.coalesce(F.col("next_click") > deadline, F.lit(True))
-        needed = paired.where(unclicked | (is_click() & (visit_ts >= horizon)))
-        rows = needed.select(*self.COLUMNS, "activity", F.when(deadline >= horizon, OPEN).alias("state"))
-        self.table.append(rows, replacing=[OPEN], marks={"batch": batch_id})
-
-    def close(self) -> None:
-        """Declare that the log has ended, which turns the pageloads that are still waiting into triggers."""
-        waiting = self.table.read([OPEN]).where(is_pageload())
-        self.table.append(waiting.withColumn("state", F.lit(None).cast("string")), replacing=[OPEN])
+        next_click = last_known(F.when(is_click(), visit_ts))
+        paired = look_back(ripe, ["web_client_id", "product_id"], backwards, next_click=next_click)
+        unclicked = F.coalesce(F.col("next_click") > visit_ts + F.lit(self.look_ahead), F.lit(True))
+        return paired.where(is_pageload() & unclicked).select(ripe.columns), []
 
     def result(self) -> DataFrame:
-        return self.table.read(set(self.table.partitions) - {OPEN}).select(*self.COLUMNS)
+        return self.table.read(set(self.table.partitions) - set(self.waiting)).select(*self.COLUMNS)
