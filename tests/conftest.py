@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.awkward_data import write_awkward_tables, write_tables
-from tests.support import assert_matches_sql
+from tests.support import CONCURRENT_QUERIES, assert_matches_sql
 from visitloom.operators.slices import SLICE_ROWS_SETTING
 from visitloom.session import session_builder
 from visitloom.sources.scratch import scratch_scope
@@ -14,8 +14,6 @@ from visitloom.sources.scratch import scratch_scope
 # With slices this small, even a few dozen rows make a hot key.
 TINY_SLICE_ROWS = "16"
 
-CONCURRENT_QUERIES = 6
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -66,10 +64,7 @@ def sliced_spark(spark):
 
 @pytest.fixture(scope="module")
 def sql_comparisons(request, spark, sliced_spark, shop_dir, awkward_dir, empty_dir):
-    """A future for each ``query``, ``sql`` and ``tables`` that the module's selected tests have as parameters.
-
-    One small query leaves most cores idle, so several are compared at a time.
-    """
+    """A future for each ``query``, ``sql`` and ``tables`` that the module's selected tests have as parameters."""
     inputs = {"shop": (spark, shop_dir), "awkward": (sliced_spark, awkward_dir), "empty": (spark, empty_dir)}
 
     def compare(query, sql, tables):

@@ -1,6 +1,7 @@
 """Builders for hand-written rows, and comparison of results with DuckDB."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import duckdb
@@ -13,6 +14,9 @@ from visitloom import schemas
 from visitloom.operators.normalize import normalize_visits
 from visitloom.sources.tables import TABLE_SCHEMAS
 
+# One small query leaves most cores idle, so tests run this many at a time where they can.
+CONCURRENT_QUERIES = 6
+
 SPARK_TYPES = {
     "VARCHAR": "string",
     "VARCHAR[]": "array<string>",
@@ -62,6 +66,13 @@ def users_of(spark, rows):
     return frame(spark, schemas.USER_ACCOUNTS, rows)
 
 
+def run_together(spark, queries, data_dirs):
+    """Run each query on each folder. Returns a function of the two that gives the result, or raises its error."""
+    with ThreadPoolExecutor(CONCURRENT_QUERIES) as pool:
+        runs = {(query, folder): pool.submit(query, spark, folder) for query in queries for folder in data_dirs}
+    return lambda query, data_dir: runs[query, data_dir].result()
+
+
 def keyed(rows, key, *names):
     """A result as a dict from its unique ``key`` to one column, or to a tuple of several."""
     collected = rows.select(key, *names).collect()

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.awkward_data import write_tables
-from tests.support import at, frame, hit, keyed, sql_rows
+from tests.support import at, frame, hit, keyed, run_together, sql_rows
 from visitloom.analytics.sql import PRODUCT_TRANSITIONS
 from visitloom.graph import queries
 from visitloom.graph.identities import connected_components
@@ -16,6 +16,12 @@ from visitloom.graph.pagerank import pagerank
 FAMILIES, FAMILY_SIZE = 6, 8
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, shop_dir, family_dir, awkward_dir, empty_dir):
+    jobs = [queries.product_pagerank, queries.product_communities, queries.product_embeddings]
+    return run_together(spark, jobs, [shop_dir, family_dir, awkward_dir, empty_dir])
+
+
 def solve_pagerank(transitions, damping=0.85):
     products = sorted({product for *ends, _ in transitions for product in ends})
     count = len(products)
@@ -27,10 +33,10 @@ def solve_pagerank(transitions, damping=0.85):
 
 
 @pytest.mark.parametrize("folder", ["shop_dir", "awkward_dir", "empty_dir"])
-def test_pagerank_solves_its_equations(spark, request, folder):
+def test_pagerank_solves_its_equations(result_of, request, folder):
     data_dir = request.getfixturevalue(folder)
     transitions = sql_rows(data_dir, f"SELECT from_product, to_product, probability FROM ({PRODUCT_TRANSITIONS})")
-    scores = keyed(queries.product_pagerank(spark, data_dir), "product_id", "score")
+    scores = keyed(result_of(queries.product_pagerank, data_dir), "product_id", "score")
     assert scores == pytest.approx(solve_pagerank(transitions), rel=1e-4)
 
 
@@ -69,15 +75,15 @@ def family_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("families"), visitor_logs=logs)
 
 
-def test_communities_recover_planted_families(spark, family_dir):
-    families = keyed(queries.product_communities(spark, family_dir), "product_id", "family_id", "family_size")
+def test_communities_recover_planted_families(result_of, family_dir):
+    families = keyed(result_of(queries.product_communities, family_dir), "product_id", "family_id", "family_size")
     assert families.pop("alone") == ("alone", 1)
     assert len(families) == FAMILIES * FAMILY_SIZE
     assert families == {product: (f"{product[:-1]}0", FAMILY_SIZE) for product in families}
 
 
-def test_nearest_embeddings_belong_to_the_same_family(spark, family_dir):
-    vectors = keyed(queries.product_embeddings(spark, family_dir), "product_id", "embedding")
+def test_nearest_embeddings_belong_to_the_same_family(result_of, family_dir):
+    vectors = keyed(result_of(queries.product_embeddings, family_dir), "product_id", "embedding")
     assert all(np.linalg.norm(vector) == pytest.approx(1, abs=1e-5) for vector in vectors.values())
     products = sorted(vectors.keys() - {"alone"})
     assert len(products) == FAMILIES * FAMILY_SIZE
@@ -87,10 +93,10 @@ def test_nearest_embeddings_belong_to_the_same_family(spark, family_dir):
 
 
 @pytest.mark.parametrize("query", [queries.product_communities, queries.product_embeddings])
-@pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
-def test_every_product_gets_one_row(spark, request, folder, query):
+@pytest.mark.parametrize("folder", ["shop_dir", "awkward_dir", "empty_dir"])
+def test_every_product_gets_one_row(result_of, request, folder, query):
     data_dir = request.getfixturevalue(folder)
     products = sql_rows(data_dir, "SELECT DISTINCT lower(product_id) FROM visitor_logs WHERE product_id IS NOT NULL")
-    rows = query(spark, data_dir).collect()
+    rows = result_of(query, data_dir).collect()
     assert sorted((row.product_id,) for row in rows) == sorted(products)
     assert all(row[1] is not None for row in rows)

@@ -3,16 +3,19 @@
 import json
 import math
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from tests.awkward_data import write_tables
-from tests.support import assert_same_rows, duck, frame, keyed, sql_rows
+from tests.support import assert_same_rows, duck, frame, keyed, run_together, sql_rows
+from visitloom.catalog import BATCH_JOBS
+from visitloom.config import DEFAULT_PERIOD
 from visitloom.models import queries
 from visitloom.models.clusters import cluster_users
+from visitloom.models.forecast import forecast_week
 from visitloom.models.response import run_response_model, score_contacts
 from visitloom.models.training import load_model
 from visitloom.operators.sql import ACCOUNTS, FEATURES, OWN_TIME, REPAIRED, VISITS
@@ -59,6 +62,12 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, large_shop_dir, awkward_dir, empty_dir):
+    models = [job for job in BATCH_JOBS.values() if job.__module__ == queries.__name__]
+    return run_together(spark, models, [large_shop_dir, awkward_dir, empty_dir])
+
+
 @pytest.fixture
 def has_signal(data_dir, large_shop_dir):
     """The made-up tables are random, so only the form of a result can be checked on them."""
@@ -87,27 +96,28 @@ def probabilities(result, key, score, expected_rows):
     return [scores[row[0]] for row in expected_rows]
 
 
-def test_response_propensity(spark, data_dir, has_signal):
+def test_response_propensity(result_of, data_dir, has_signal):
     contacts = sql_rows(data_dir, LATER_CONTACTS)
-    scores = probabilities(queries.response_propensity(spark, data_dir), "contact_id", "score", contacts)
+    scores = probabilities(result_of(queries.response_propensity, data_dir), "contact_id", "score", contacts)
     if has_signal:
         labels, days, scores = zip(*((*row[1:], score) for row, score in zip(contacts, scores) if row[1] is not None))
         assert roc_area(labels, scores) >= roc_area(labels, days) - 0.01
         assert log_loss(labels, scores) <= 0.96 * log_loss(labels, np.mean(labels))
 
 
-def test_churn_prediction(spark, data_dir, has_signal):
+def test_churn_prediction(result_of, data_dir, has_signal):
     accounts = sql_rows(data_dir, ACTIVE_ACCOUNTS)
-    scores = probabilities(queries.churn_prediction(spark, data_dir), "user_id", "churn_score", accounts)
+    scores = probabilities(result_of(queries.churn_prediction, data_dir), "user_id", "churn_score", accounts)
     if has_signal:
         _, churned, last_visits = zip(*accounts)
         assert roc_area(churned, scores) >= 1 - roc_area(churned, last_visits)
         assert log_loss(churned, scores) <= 0.97 * log_loss(churned, np.mean(churned))
 
 
-def test_next_week_pageloads(spark, data_dir, has_signal):
+def test_next_week_pageloads(result_of, data_dir, has_signal):
     accounts = sql_rows(data_dir, WEEKLY_PAGELOADS)
-    rows = keyed(queries.next_week_pageloads(spark, data_dir), "user_id", "last_week_pageloads", "predicted_pageloads")
+    result = result_of(queries.next_week_pageloads, data_dir)
+    rows = keyed(result, "user_id", "last_week_pageloads", "predicted_pageloads")
     assert {user: row[0] for user, row in rows.items()} == {user: last_week for user, last_week, _ in accounts}
     assert all(0 <= predicted < math.inf for _, predicted in rows.values())
     if has_signal:
@@ -115,8 +125,8 @@ def test_next_week_pageloads(spark, data_dir, has_signal):
         assert rms_error(actual, predicted) <= 0.9 * rms_error(actual, last_week)
 
 
-def test_learned_activity_fill(spark, data_dir, has_signal):
-    hits, result = sql_rows(data_dir, WANTED_HITS), queries.learned_activity_fill(spark, data_dir)
+def test_learned_activity_fill(result_of, data_dir, has_signal):
+    hits, result = sql_rows(data_dir, WANTED_HITS), result_of(queries.learned_activity_fill, data_dir)
     scores = probabilities(result, "log_id", "click_probability", hits)
     assert keyed(result, "log_id", "held_out") == {log_id: is_click is not None for log_id, is_click in hits}
     if has_signal:
@@ -124,9 +134,9 @@ def test_learned_activity_fill(spark, data_dir, has_signal):
         assert log_loss(labels, scores) <= 0.9 * log_loss(labels, np.mean(labels))
 
 
-def test_product_traffic_forecast(spark, data_dir, has_signal):
+def test_product_traffic_forecast(result_of, data_dir, has_signal):
     days = sorted(sql_rows(data_dir, DAILY_PAGELOADS))
-    rows = sorted(queries.product_traffic_forecast(spark, data_dir).collect())
+    rows = sorted(result_of(queries.product_traffic_forecast, data_dir).collect())
     assert [row[:2] for row in rows] == [day[:2] for day in days]
     assert all(0 <= row.predicted_pageloads < math.inf for row in rows)
     if has_signal:
@@ -134,12 +144,20 @@ def test_product_traffic_forecast(spark, data_dir, has_signal):
         assert rms_error(actual, [row.predicted_pageloads for row in rows]) <= 0.85 * rms_error(actual, week_before)
 
 
-def test_product_recommendations(spark, data_dir, has_signal):
+def test_a_stray_row_does_not_make_the_days_before_the_log_count_as_quiet(spark):
+    days = [DEFAULT_PERIOD.end - timedelta(age) for age in range(1, 15)]
+    steady = [(f"p{product}", day, 10) for product in range(30) for day in days]
+    counts = frame(spark, "product_id string, day date, pageloads long", [*steady, ("p0", date(2018, 5, 1), 1)])
+    predicted = [row.predicted_pageloads for row in forecast_week(counts, DEFAULT_PERIOD).collect()]
+    assert predicted == pytest.approx([10] * 30 * 7)
+
+
+def test_product_recommendations(result_of, data_dir, has_signal):
     pairs = "SELECT DISTINCT user_id, product_id FROM {} AND user_id IS NOT NULL AND product_id IS NOT NULL"
     seen = set(sql_rows(data_dir, f"WITH {REPAIRED} {pairs.format('repaired WHERE true')}"))
     visited, viewers = Counter(user for user, _ in seen), Counter(product for _, product in seen)
     lists = defaultdict(list)
-    for row in sorted(queries.product_recommendations(spark, data_dir).collect()):
+    for row in sorted(result_of(queries.product_recommendations, data_dir).collect()):
         lists[row.user_id].append(row)
     assert lists.keys() <= visited.keys()
     for user in visited:
@@ -160,9 +178,9 @@ def test_product_recommendations(spark, data_dir, has_signal):
         assert len(recommended & later) >= 1.1 * len(popular & later)
 
 
-def test_user_clusters(spark, data_dir, has_signal):
+def test_user_clusters(result_of, data_dir, has_signal):
     accounts = sql_rows(data_dir, f"WITH {FEATURES} SELECT user_id, {', '.join(COUNT_FEATURES)} FROM features")
-    clusters = keyed(queries.user_clusters(spark, data_dir), "user_id", "cluster_id")
+    clusters = keyed(result_of(queries.user_clusters, data_dir), "user_id", "cluster_id")
     assert clusters.keys() == {user for user, *_ in accounts}
     if not accounts:
         return
@@ -218,9 +236,9 @@ HELD_OUT_LABELS_SWAPPED = {
         (queries.learned_activity_fill, HELD_OUT_LABELS_SWAPPED),
     ],
 )
-def test_predictions_ignore_what_they_predict(spark, awkward_dir, tmp_path, query, alteration):
+def test_predictions_ignore_what_they_predict(spark, result_of, awkward_dir, tmp_path, query, alteration):
     altered_dir = altered_copy(awkward_dir, tmp_path, **alteration)
-    assert_same_rows(query(spark, altered_dir).collect(), query(spark, awkward_dir).collect())
+    assert_same_rows(query(spark, altered_dir).collect(), result_of(query, awkward_dir).collect())
 
 
 def test_a_saved_model_scores_as_the_run_did_and_has_a_report(spark, awkward_dir, tmp_path):

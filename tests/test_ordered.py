@@ -57,6 +57,14 @@ def test_predecessors_are_exact_with_invalid_text_and_extreme_years(spark, tiny_
     assert_same_rows(paired.collect(), zip(range(300), [None, *range(299)]))
 
 
+@pytest.mark.parametrize(
+    "rank",
+    ["-make_dt_interval(17000, 0, 0, id / 1000000)", "id > 100", "date_add(DATE '2018-05-07', int(id))", "string(id)"],
+)
+def test_every_type_that_rows_are_ordered_by_can_be_cut(spark, tiny_slices, rank):
+    assert len(slices.find_slices(spark.range(300), [], [F.expr(rank), "id"]).points) > 10
+
+
 def test_identical_rows_at_a_cut_still_precede_the_next_row(spark, tiny_slices):
     rows = spark.range(400).selectExpr("id div 40 AS rank")
     paired = with_previous(rows, [], ["rank"], ["rank"], "before").select("rank", "before.rank")

@@ -46,14 +46,19 @@ def top_coviews(items: DataFrame, count: int = 10, block_items: int = BLOCK_ITEM
 
     ordinary = lookup(items.where(~known("bit")), products, ["product_id"], "inner")
     shared = F.col("shared_users")
-    candidates = (
+    best_first = [shared.desc(), "other_product_id"]
+    offers = (
         _shared_by_ordinary(ordinary.select("user_id", "product_id", "mask"), block_items)
         .unionByName(_best_by_mask(products, count + 1, block_items))
         .where(F.col("product_id") != F.col("other_product_id"))
+    )
+    # A partner is offered at most twice, and its greater count is the full one.
+    candidates = (
+        top_per_group(offers, ["product_id"], best_first, 2 * count, "place")
         .groupBy("product_id", "other_product_id")
         .agg(F.max(shared).alias("shared_users"))
     )
-    ranked = top_per_group(candidates, ["product_id"], [shared.desc(), "other_product_id"], count, "neighbour_rank")
+    ranked = top_per_group(candidates, ["product_id"], best_first, count, "neighbour_rank")
     described = lookup(ranked.join(products, "product_id"), _as_other(products), ["other_product_id"], "inner")
     jaccard = shared / (F.col("viewers") + F.col("other_viewers") - shared)
     return described.select("product_id", "neighbour_rank", "other_product_id", shared, jaccard.alias("jaccard"))

@@ -115,20 +115,29 @@ def _responder_index(responder_sets: DataFrame, min_similarity: float, block_res
     return (
         with_place(entries, ["product"], ["size", "set_id"], "nth")
         .groupBy("product", F.floor(F.col("nth") / block_responders).alias("block"))
-        .agg(F.collect_list(F.struct("set_id", "size", "remaining")).alias("entries"))
+        .agg(F.collect_list(F.struct("set_id", "size", "remaining")).alias("entries"), F.min("size").alias("smallest"))
     )
 
 
 def _match(seekers: DataFrame, blocks: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
     """The most similar responder within ``blocks`` for every seeker that has one similar enough."""
-    extents = blocks.groupBy("product").agg(F.min("block").alias("first"), F.max("block").alias("last"))
-    probes = lookup(_leading_products(seekers, min_similarity), extents, ["product"], "inner")
-    probes = probes.withColumn("block", F.explode(F.sequence("first", "last")))
-    needed = min_similarity / (1 + min_similarity) * (F.col("size") + F.col("entry.size")) - _SLACK
+
+    def overlap_needed(other_size: str) -> Column:
+        return min_similarity / (1 + min_similarity) * (F.col("size") + F.col(other_size)) - _SLACK
+
+    extents = blocks.groupBy("product").agg(
+        F.min("block").alias("first"), F.max("block").alias("last"), F.min("smallest").alias("smallest")
+    )
+    # This keeps seekers away from a best-seller's many blocks when that product alone couldn't be enough.
+    probes = (
+        lookup(_leading_products(seekers, min_similarity), extents, ["product"], "inner")
+        .where(F.col("remaining") >= overlap_needed("smallest"))
+        .withColumn("block", F.explode(F.sequence("first", "last")))
+    )
     candidates = (
         lookup(probes, blocks, ["product", "block"], "inner")
         .withColumn("entry", F.explode("entries"))
-        .where(F.least("remaining", "entry.remaining") >= needed)
+        .where(F.least("remaining", "entry.remaining") >= overlap_needed("entry.size"))
         .select("set_id", F.col("entry.set_id").alias("responder_id"))
         .distinct()
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitloom.analytics.journeys import CLIENT, IN_TIME, client_hits
@@ -24,29 +24,33 @@ QUANTILE_ACCURACY = 10_000
 MERGE_GROUPS = 256
 
 
-def distinct_sketch(name: str) -> Column:
-    """Aggregate: a sketch of a column's distinct non-null values."""
-    # The sketch would skip empty text, which is a value here; its hash is not skipped.
-    return F.hll_sketch_agg(F.when(known(name), F.xxhash64(name)), REGISTER_BITS)
+def distinct_sketches(rows: DataFrame, key: str, **columns: str) -> DataFrame:
+    """Per ``key``: its ``hits``, and under each given name a sketch of that column's distinct non-null values."""
+    # A sketch would skip empty text, which is a value here; its hash is not skipped.
+    sketches = [
+        F.hll_sketch_agg(F.when(known(column), F.xxhash64(column)), REGISTER_BITS).alias(name)
+        for name, column in columns.items()
+    ]
+    return (
+        _with_merge_group(rows)
+        .groupBy(key, "merge_group")
+        .agg(F.count("*").alias("hits"), *sketches)
+        .groupBy(key)
+        .agg(*sums("hits"), *(F.hll_union_agg(name).alias(name) for name in columns))
+    )
 
 
 def product_reach(visits: DataFrame) -> DataFrame:
     """Each product's exact hits and estimated distinct clients and users."""
-    return (
-        visits.where(known("product_id"))
-        .groupBy("product_id")
-        .agg(
-            F.count("*").alias("hits"),
-            F.hll_sketch_estimate(distinct_sketch("web_client_id")).alias("approx_clients"),
-            F.hll_sketch_estimate(distinct_sketch("user_id")).alias("approx_users"),
-        )
-    )
+    columns = {"approx_clients": "web_client_id", "approx_users": "user_id"}
+    sketches = distinct_sketches(visits.where(known("product_id")), "product_id", **columns)
+    return sketches.withColumns({name: F.hll_sketch_estimate(name) for name in columns})
 
 
 def daily_client_sketches(visits: DataFrame) -> DataFrame:
     """One sketch of ``clients`` per ``visit_day``. Sketches of later deliveries can simply be appended."""
-    day = F.col("visit_ts").cast("date").alias("visit_day")
-    return client_hits(visits).groupBy(day).agg(distinct_sketch("web_client_id").alias("clients"))
+    hits = client_hits(visits).withColumn("visit_day", F.col("visit_ts").cast("date"))
+    return distinct_sketches(hits, "visit_day", clients="web_client_id")
 
 
 def rolling_reach(sketches: DataFrame) -> DataFrame:
@@ -86,9 +90,7 @@ def heavy_keys(rows: DataFrame, columns: list[str], share: float = 0.005, error:
     # A frequent-items sketch that tracks m values is off by less than 3 / m; half the error is kept as a margin.
     tracked, threshold = int(6 / error), share - error / 2
     sketches = (
-        rows.unpivot([], columns, "column_name", "value")
-        .where(known("value"))
-        .withColumn("merge_group", F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)))
+        _with_merge_group(rows.unpivot([], columns, "column_name", "value").where(known("value")))
         .groupBy("column_name", "merge_group")
         .agg(F.count("*").alias("total"), F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"))
         .groupBy("column_name")
@@ -104,7 +106,7 @@ def heavy_keys(rows: DataFrame, columns: list[str], share: float = 0.005, error:
 
 def audience_overlap(visits: DataFrame) -> DataFrame:
     """For every two operating systems, the estimated users of either and of both. Only sketches are paired."""
-    audiences = visits.where(known("user_id", "os")).groupBy("os").agg(distinct_sketch("user_id").alias("users"))
+    audiences = distinct_sketches(visits.where(known("user_id", "os")), "os", users="user_id")
     numbered = with_place(materialize(audiences, "audiences"), [], ["os"], "place")
     earlier = numbered.select("place", F.col("os").alias("os_a"), F.col("users").alias("users_a"))
     later = numbered.where(F.col("place") > 0).select(
@@ -117,3 +119,7 @@ def audience_overlap(visits: DataFrame) -> DataFrame:
     return earlier.join(later, "place").select(
         "os_a", "os_b", either.alias("approx_either"), F.least(F.greatest(both, F.lit(0)), either).alias("approx_both")
     )
+
+
+def _with_merge_group(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("merge_group", F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)))

@@ -50,7 +50,7 @@ def run_traffic_forecast(visits: DataFrame, period: Period, folder: str) -> Data
 def forecast_week(counts: DataFrame, period: Period) -> DataFrame:
     """From a few weeks of ``pageloads`` per ``product_id`` and ``day``, the seven days after ``period``."""
     totals = dict(counts.groupBy("day").agg(F.sum("pageloads")).collect())
-    first_day = min(totals, default=period.start)
+    first_day = training.first_logged_day(counts, "day") or period.start
     days = [first_day + timedelta(offset) for offset in range((period.end - first_day).days)]
     factors = _weekday_factors({day: totals.get(day, 0) for day in days})
     level = _level(days, factors, _best_half_life(counts, days, factors))

@@ -107,7 +107,7 @@ def _examples(accounts: DataFrame, daily: DataFrame, cutoff: date, label: Column
     cutoffs = [cutoff - timedelta(lag) for lag in (0, *TRAINING_LAGS)]
     day = F.col("visit_day")
     daily = materialize(daily.where(day >= F.lit(min(cutoffs) - timedelta(HISTORY_DAYS))), "daily-counts")
-    log_start = daily.where(day < F.lit(cutoff)).agg(F.min(day)).first()[0] or cutoff
+    log_start = training.first_logged_day(daily.where(day < F.lit(cutoff)), "visit_day") or cutoff
     examples = weekly_examples(accounts, daily, cutoffs, log_start).withColumns({"label": label, "weight": F.lit(1.0)})
     examples = materialize(examples, "weekly-examples")
     return examples.where(F.col("cutoff") < F.lit(cutoff)), examples.where(F.col("cutoff") == F.lit(cutoff))

@@ -12,7 +12,6 @@ from visitloom.functions.times import midnight
 from visitloom.models import training
 from visitloom.operators.joins import lookup
 from visitloom.sources.exports import export_parquet
-from visitloom.sources.scratch import materialize
 
 NUMBERS = [
     "days_visited_7d",
@@ -46,9 +45,11 @@ def score_contacts(model: PipelineModel, features: DataFrame, contacts: DataFram
 
 
 def run_response_model(features: DataFrame, contacts: DataFrame, score_from: date, folder: str) -> DataFrame:
-    """Train on contacts sent before ``score_from``, save the model, score the later ones with it, and report."""
+    """Train on contacts sent before ``score_from``, save the model, score the later ones with it, and report.
+
+    ``features`` is read twice, so it is best a stored table.
+    """
     spark, is_later = features.sparkSession, F.col("sent_at") >= midnight(score_from)
-    features = materialize(features, "features")
     training.save_model(spark, train_response_model(features, contacts.where(~is_later)), folder)
     scored = score_contacts(training.load_model(spark, folder), features, contacts.where(is_later))
     scored = export_parquet(scored, f"{folder}/scores")

@@ -1,4 +1,4 @@
-"""Streaming jobs that can judge a visit only once all visits up to its time, or somewhat beyond, have arrived.
+"""Streaming jobs that can finish a visit only once all visits up to its time, or somewhat beyond, have arrived.
 
 Until then it waits in the job's table, in a partition per hour. A batch reads only the hours that have become
 complete, so its cost doesn't depend on how long visits wait. Waiting and final rows share the table so that a single
