@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from visitloom.analytics.queries import click_attribution
 from visitloom.config import DEFAULT_RUN
 from visitloom.operators.features import features_from_timed
-from visitloom.operators.joins import lookup
+from visitloom.operators.joins import lookup, salted_lookup
 from visitloom.operators.queries import feature_user_vintage
 from visitloom.shop import Shop
 from visitloom.sources.csv_delivery import USER_FEED, read_csv_files
@@ -68,3 +68,13 @@ def test_a_lookup_in_an_aggregate_splits_its_hot_key(spark, settings):
     tasks = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("id") <= F.col("last"))).collect()
     sizes = [size for _, size in tasks]
     assert sum(sizes) == 90_000 and max(sizes) < 90_000 / 6
+
+
+@pytest.mark.parametrize(("how", "expected"), [("left", 300_000), ("left_semi", 200_001), ("left_anti", 99_999)])
+def test_a_salted_lookup_spreads_hot_keys_without_adaptive_execution(spark, settings, how, expected):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    key = "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id) END AS key"
+    hits = spark.range(300_000).selectExpr("id AS log_id", key)
+    joined = salted_lookup(hits, spark.range(3).selectExpr(key), ["key"], how)
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert joined.columns == hits.columns and sum(sizes) == expected and max(sizes) < expected / 5

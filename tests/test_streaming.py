@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support import at, hit, keyed, logs_of, users_of
 from visitloom.operators.normalize import normalize_accounts
@@ -92,6 +93,18 @@ def test_hourly_counts_take_in_delayed_rows_and_set_late_and_early_ones_aside(re
     assert rows(job.uncounted().select("log_id")) == [(2,), (5,)]
 
 
+def test_a_running_job_stops_all_its_writes_when_one_fails(spark, replay, monkeypatch):
+    def fail(*_):
+        raise OSError("the disk is full")
+
+    monkeypatch.setattr(HourlyActivity, "apply", fail)
+    stream = replay(HourlyActivity)
+    logs_of(spark, [arrival(1, "10 12:00")]).write.parquet(str(stream.inbox))
+    with pytest.raises(StreamingQueryException, match="the disk is full"):
+        stream.open().follow(read_log_stream(spark, str(stream.inbox)), every="1 second")
+    assert not spark.streams.active
+
+
 def test_a_product_that_was_not_ranked_can_take_the_lead(replay):
     stream = replay(TrendingProducts, count=1)
     job = stream.deliver(arrival(1, "10 12:00", product="a"), arrival(2, "10 12:00", product="b"))

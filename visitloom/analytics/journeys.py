@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from visitloom.functions.activities import activity_counts, is_click, is_pageload
 from visitloom.functions.columns import bit_at, known, sum_if, sums
 from visitloom.functions.times import micros_between
-from visitloom.operators.joins import lookup
+from visitloom.operators.joins import has_hot_key, lookup, salted_lookup
 from visitloom.operators.ordered import last_known, look_back, sum_before, with_previous
 from visitloom.operators.sessions import SESSION_GAP, number_sessions, session_bounds, span_number, spans_of
 from visitloom.sources.scratch import materialize
@@ -86,7 +86,7 @@ def stitch_anonymous_visits(visits: DataFrame) -> DataFrame:
         .agg(F.min_by("user_id", "first_seen").alias("first_user"), F.count("*").alias("client_users"))
     )
     anonymous = look_back(hits, CLIENT, IN_TIME, earlier=last_known(F.col("user_id"))).where(~known("user_id"))
-    return lookup(anonymous, sign_ins, CLIENT).select(
+    return salted_lookup(anonymous, sign_ins, CLIENT, is_hot=has_hot_key(hits, CLIENT)).select(
         "log_id",
         "web_client_id",
         "visit_ts",

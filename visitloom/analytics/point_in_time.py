@@ -16,7 +16,7 @@ from visitloom.config import DEFAULT_RUN, RunConfig
 from visitloom.functions.activities import is_click, is_pageload
 from visitloom.functions.columns import known, sum_if
 from visitloom.functions.times import since_epoch
-from visitloom.operators.joins import lookup
+from visitloom.operators.joins import salted_lookup
 from visitloom.operators.ordered import look_back, max_before, min_before, sum_before
 from visitloom.schemas import COUNT_FEATURES
 from visitloom.sources.scratch import materialize
@@ -57,7 +57,7 @@ def _visible_visits(contacts: DataFrame, visits: DataFrame, memory: Column) -> D
         "log_id", "user_id", "visit_ts", "product_id", "activity", F.greatest("visit_ts", "received_at").alias("since")
     )
     visible = (F.col("since") < F.col("last_sent")) & (F.col("visit_ts") >= F.col("first_sent") - memory)
-    return materialize(lookup(reported, contacted, ["user_id"], "inner").where(visible), "visible-visits")
+    return materialize(salted_lookup(reported, contacted, ["user_id"], "inner").where(visible), "visible-visits")
 
 
 def _changes(visits: DataFrame, config: RunConfig) -> DataFrame:

@@ -15,7 +15,7 @@ from visitloom.config import RunConfig
 from visitloom.functions.activities import activity_counts
 from visitloom.functions.columns import bit_at, known, sum_if
 from visitloom.functions.times import micros, micros_between, midnight
-from visitloom.operators.joins import lookup
+from visitloom.operators.joins import lookup, salted_lookup
 from visitloom.operators.quantiles import value_positions
 from visitloom.sources.scratch import materialize
 
@@ -27,7 +27,7 @@ def accounts_with_visits(accounts: DataFrame, visits: DataFrame) -> DataFrame:
     """
     signed_in = visits.where(known("user_id"))
     idle = accounts.join(signed_in.select("user_id").distinct(), "user_id", "left_anti")
-    return idle.unionByName(lookup(signed_in, accounts, ["user_id"], "inner"), allowMissingColumns=True)
+    return idle.unionByName(salted_lookup(signed_in, accounts, ["user_id"], "inner"), allowMissingColumns=True)
 
 
 def product_views(tallies: DataFrame) -> DataFrame:

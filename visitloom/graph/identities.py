@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from visitloom.config import RunConfig
 from visitloom.functions.columns import known
 from visitloom.operators.features import account_features
-from visitloom.operators.joins import lookup
+from visitloom.operators.joins import lookup, salted_lookup
 from visitloom.sources.scratch import materialize
 
 
@@ -48,7 +48,8 @@ def features_per_identity(accounts: DataFrame, visits: DataFrame, members: DataF
         "member_kind": F.when(known("user_id"), "user").otherwise("client"),
         "member_id": F.coalesce("user_id", "web_client_id"),
     }
-    credited = lookup(visits.withColumns(visitor), clusters, member, "inner").withColumn("user_id", F.col("cluster_id"))
+    credited = salted_lookup(visits.withColumns(visitor), clusters, member, "inner")
+    credited = credited.withColumn("user_id", F.col("cluster_id"))
     return account_features(identities, credited, config).withColumnRenamed("user_id", "cluster_id")
 
 

@@ -1,10 +1,14 @@
-"""A many-to-one join whose hot keys adaptive execution can always split."""
+"""Many-to-one joins in which one key may hold much of the large side."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitloom.operators.slices import find_slices
+
+HOT_KEY_SALTS = 256
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which one key may be very frequent, to a ``table`` with few rows per key.
@@ -22,6 +26,26 @@ def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left"
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def has_hot_key(hits: DataFrame, keys: list[str]) -> Column:
+    """A test on ``keys`` that holds for those with too many ``hits`` for one task. Reads ``hits`` once."""
+    slices = find_slices(hits, keys, ["log_id"])
+    return F.lit(False) if slices is None else slices.is_hot
+
+
+def salted_lookup(
+    hits: DataFrame, table: DataFrame, keys: list[str], how: str = "left", is_hot: Column | None = None
+) -> DataFrame:
+    """``lookup`` for the whole log, with the rows of hot keys spread by their ``log_id``.
+
+    Adaptive execution goes by compressed size, and a hot key's rows compress so well that millions of them can stay
+    in one task. Only the hot keys' rows of ``table`` are copied. Pass ``is_hot`` to share it between several joins.
+    """
+    salts = F.when(has_hot_key(hits, keys) if is_hot is None else is_hot, HOT_KEY_SALTS).otherwise(1)
+    salted = hits.withColumn("_salt", F.pmod(F.hash("log_id"), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(salted, copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def with_all_values(report: DataFrame, key: str, values: Column, counts: list[str]) -> DataFrame:
     """Give a report one row for each element of the array ``values``, with ``counts`` of 0 where it had none."""
     expected = report.sparkSession.range(1, numPartitions=1).select(F.explode(values).alias(key))

@@ -115,10 +115,9 @@ def fill_from_user_mode(visits: DataFrame) -> DataFrame:
     """
     visits = materialize(visits, "previous-filled")
     fillable = known("user_id") & ~known(*SOURCE_COLUMNS)
-    modes = modal_values(visits).select(
-        "user_id",
-        F.struct(F.col("modal_activity").alias("activity"), F.col("modal_product").alias("product_id")).alias("_mode"),
-    )
+    mode = F.struct(F.col("modal_activity").alias("activity"), F.col("modal_product").alias("product_id"))
+    has_gaps = F.col("missing_activity_rows") + F.col("missing_product_rows") > 0
+    modes = modal_values(visits).where(has_gaps).select("user_id", mode.alias("_mode"))
     filled = _fill_labels(lookup(visits.where(fillable), modes, ["user_id"]), F.col("_mode"), "user_mode")
     return visits.where(~fillable).unionByName(filled.drop("_mode"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from visitloom.config import Period
 from visitloom.functions.columns import known
 from visitloom.operators.changes import compare_versions
-from visitloom.operators.joins import lookup
+from visitloom.operators.joins import has_hot_key, lookup, salted_lookup
 from visitloom.operators.repair import fill_from_previous, fill_from_user_mode, fill_times, in_period, without_fills
 from visitloom.sources.scratch import materialize
 
@@ -30,9 +30,10 @@ def revise_repair(
     """
     kept = in_period(fill_times(visits, match_null_keys=match_null_keys), period)
     clients = materialize(_disturbed_clients(repaired, kept, changed_ids), "disturbed-clients")
+    is_hot = has_hot_key(kept, ["web_client_id"])
 
     def by_client(rows: DataFrame, how: str) -> DataFrame:
-        return lookup(rows, clients, ["web_client_id"], how)
+        return salted_lookup(rows, clients, ["web_client_id"], how, is_hot)
 
     refilled = fill_from_previous(by_client(kept, "left_semi"), match_null_keys=match_null_keys)
     superseded = by_client(repaired, "left_semi")
@@ -40,8 +41,9 @@ def revise_repair(
     # The same users' visits on undisturbed clients count towards their commonest values, and may hold one.
     sign_in = ["web_client_id", "user_id"]
     sign_ins = kept.select(sign_in).union(repaired.select(sign_in)).where(known("user_id")).distinct()
-    users = by_client(sign_ins, "left_semi").select("user_id").distinct()
-    elsewhere = materialize(lookup(by_client(repaired, "left_anti"), users, ["user_id"], "left_semi"), "same-users")
+    users = lookup(sign_ins, clients, ["web_client_id"], "left_semi").select("user_id").distinct()
+    undisturbed = by_client(repaired.where(known("user_id")), "left_anti")
+    elsewhere = materialize(lookup(undisturbed, users, ["user_id"], "left_semi"), "same-users")
 
     revised = fill_from_user_mode(refilled.unionByName(without_fills(elsewhere, "user_mode")))
     comparison = compare_versions(superseded.unionByName(elsewhere), revised, "log_id")

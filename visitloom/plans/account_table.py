@@ -43,10 +43,10 @@ class AccountTable:
             invalid = invalid.join(self.quarantine.read(), "update_id", "left_anti")
         self.quarantine.merge(invalid, ["update_id"])
 
-        age = F.struct("updated_at", "update_id")
+        latest, age = latest_states(update_states(updates)), F.struct("updated_at", "update_id")
+        stored = self.table.read().join(latest, "user_id", "left_semi").select("user_id", age.alias("stored"))
         newer = (
-            latest_states(update_states(updates))
-            .join(self.table.read().select("user_id", age.alias("stored")), "user_id", "left")
+            latest.join(stored, "user_id", "left")
             .where(F.coalesce(age > F.col("stored"), F.lit(True)))
             .drop("stored")
             .withColumns({name: F.when(~F.col("closed"), F.col(name)) for name in ("signup_day", "segment")})

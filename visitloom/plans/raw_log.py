@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from visitloom.functions.columns import known
 from visitloom.operators.account_changes import closed_users
-from visitloom.operators.joins import lookup
+from visitloom.operators.joins import lookup, salted_lookup
 from visitloom.schemas import VISITOR_LOGS
 from visitloom.sources.scratch import materialize
 from visitloom.sources.stored_table import StoredTable, by_day
@@ -34,9 +34,12 @@ class RawLog:
 
         A resend is applied only if it is newer than the stored row's, so deliveries may come twice or out of order.
         """
-        stored = self.read().select("log_id", F.struct("resend_id", "received_at").alias("stored"))
+        newest = newest_resends(resends)
+        # Unlike the left join below, a semi join lets a small delivery find its rows without shuffling the log.
+        resent = self.read().join(newest, "log_id", "left_semi")
+        stored = resent.select("log_id", F.struct("resend_id", "received_at").alias("stored"))
         is_newer = F.coalesce(F.col("resend_id") > F.col("stored.resend_id"), F.lit(True))
-        winners = materialize(newest_resends(resends).join(stored, "log_id", "left").where(is_newer), "resends")
+        winners = materialize(newest.join(stored, "log_id", "left").where(is_newer), "resends")
         replaced = winners.where(known("stored")).select("log_id", "stored.received_at")
         self.table.merge(winners.select(COLUMNS), ["log_id"], outdated=replaced)
 
@@ -85,5 +88,5 @@ def rows_to_erase(logs: DataFrame, closed: DataFrame) -> DataFrame:
         .agg(F.bool_and(known("closed")).alias("all_closed"))
         .where("all_closed")
     )
-    own = lookup(rows.where(known("user_id")), closed, ["user_id"], "left_semi")
-    return own.union(lookup(rows.where(~known("user_id")), abandoned, ["web_client_id"], "left_semi"))
+    own = salted_lookup(rows.where(known("user_id")), closed, ["user_id"], "left_semi")
+    return own.union(salted_lookup(rows.where(~known("user_id")), abandoned, ["web_client_id"], "left_semi"))

@@ -11,7 +11,7 @@ from visitloom.analytics.journeys import client_rhythms
 from visitloom.functions.activities import CLICK, PAGELOAD
 from visitloom.functions.columns import known
 from visitloom.functions.times import parse_signup_day
-from visitloom.operators.joins import lookup
+from visitloom.operators.joins import salted_lookup
 from visitloom.operators.normalize import with_visit_time
 from visitloom.schemas import HIT_COLUMNS, VISIT_COLUMNS
 from visitloom.sources.exports import export_parquet
@@ -31,7 +31,7 @@ def with_fault_reasons(logs: DataFrame, accounts: DataFrame, stale_after: timede
     }
     reasons = F.concat_ws(",", *(F.when(found, reason) for reason, found in faults.items()))
     signups = accounts.select("user_id", F.struct("signup_day").alias("account"))
-    return with_visit_time(lookup(logs, signups, ["user_id"])).select(*logs.columns, reasons.alias("reasons"))
+    return with_visit_time(salted_lookup(logs, signups, ["user_id"])).select(*logs.columns, reasons.alias("reasons"))
 
 
 def quarantine_logs(logs: DataFrame, accounts: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -92,4 +92,4 @@ def human_hits(visits: DataFrame) -> DataFrame:
     """Every hit once, except those of clients whose rhythm looks automated."""
     visits = materialize(visits.select(*VISIT_COLUMNS, "received_at"), "visits")
     automated = client_rhythms(visits).where("automated").select("web_client_id")
-    return deduplicate_visits(lookup(visits, automated, ["web_client_id"], "left_anti"))
+    return deduplicate_visits(salted_lookup(visits, automated, ["web_client_id"], "left_anti"))

@@ -44,7 +44,7 @@ class HourlyActivity(TableJob):
 
 
 class TrendingProducts(TableJob):
-    """The ``count`` most loaded products of every sliding window."""
+    """The most loaded products of every sliding window, ranked from 1."""
 
     def __init__(
         self, spark: SparkSession, folder: str, count: int = 5, length: str = "24 hours", slide: str = "6 hours"

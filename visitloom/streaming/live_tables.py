@@ -19,7 +19,7 @@ from visitloom.streaming.base import TableJob, first_met_in_batch, has_batch, wi
 
 
 class LiveRepairedVisits(TableJob):
-    """After every batch, the table equals a full repair of all rows read so far.
+    """The repaired visits, which after every batch equal a full repair of all rows read so far.
 
     All arrivals are kept beside it, because rows outside the period still lend times and may be moved into it.
     """

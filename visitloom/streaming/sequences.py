@@ -88,7 +88,7 @@ class PreviousVisitFill(SettlingJob):
 
 
 class UnclickedPageloads(SettlingJob):
-    """A trigger for each pageload that no click on the same client and product follows ``within`` a time.
+    """A trigger for each pageload that no click on the same client and product follows in time.
 
     A trigger is appended only when no on-time click can still arrive for it.
     """
