@@ -29,6 +29,8 @@ def pagerank(transitions: DataFrame, damping: float = 0.85, tolerance: float = 1
     # A loop of no weight keeps every product in the result, and carries its own values into the next step.
     loops = products.select(F.col("product_id").alias("from_product"), "product_id", F.lit(0.0), "is_sink")
     edges = edges.withColumn("is_sink", F.lit(None).cast("boolean")).union(loops)
+    # All steps between two checks share this one shuffle of the edges; only scores move in between.
+    edges = edges.repartition(int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")), "from_product")
 
     scores, base = products.withColumn("score", F.lit(1.0)), 1 - damping
     while True:
@@ -47,8 +49,10 @@ def pagerank(transitions: DataFrame, damping: float = 0.85, tolerance: float = 1
 def _step(edges: DataFrame, scores: DataFrame, damping: float, base: float) -> DataFrame:
     score = base + damping * F.sum(F.col("score") * F.col("probability"))
     before = F.max(F.when(F.col("is_sink").isNotNull(), F.col("score")))
+    # Hashing a partition's few scores spares sorting its many edges.
+    sources = scores.select(F.col("product_id").alias("from_product"), "score").hint("shuffle_hash")
     return (
-        edges.join(scores.select(F.col("product_id").alias("from_product"), "score"), "from_product")
+        edges.join(sources, "from_product")
         .groupBy(F.col("to_product").alias("product_id"))
         .agg(score.alias("score"), (score - before).alias("move"), F.bool_or("is_sink").alias("is_sink"))
     )
