@@ -26,22 +26,27 @@ def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left"
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def has_hot_key(hits: DataFrame, keys: list[str]) -> Column:
-    """A test on ``keys`` that holds for those with too many ``hits`` for one task. Reads ``hits`` once."""
-    slices = find_slices(hits, keys, ["log_id"])
+def has_hot_key(rows: DataFrame, keys: list[str], spread_by: str = "log_id") -> Column:
+    """A test on ``keys`` that holds for those with too many ``rows`` for one task. Reads ``rows`` once."""
+    slices = find_slices(rows, keys, [spread_by])
     return F.lit(False) if slices is None else slices.is_hot
 
 
 def salted_lookup(
-    hits: DataFrame, table: DataFrame, keys: list[str], how: str = "left", is_hot: Column | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    how: str = "left",
+    is_hot: Column | None = None,
+    spread_by: str = "log_id",
 ) -> DataFrame:
-    """``lookup`` for the whole log, with the rows of hot keys spread by their ``log_id``.
+    """``lookup`` with the rows of hot keys spread over tasks by the column ``spread_by``, which varies within a key.
 
     Adaptive execution goes by compressed size, and a hot key's rows compress so well that millions of them can stay
     in one task. Only the hot keys' rows of ``table`` are copied. Pass ``is_hot`` to share it between several joins.
     """
-    salts = F.when(has_hot_key(hits, keys) if is_hot is None else is_hot, HOT_KEY_SALTS).otherwise(1)
-    salted = hits.withColumn("_salt", F.pmod(F.hash("log_id"), salts))
+    salts = F.when(has_hot_key(rows, keys, spread_by) if is_hot is None else is_hot, HOT_KEY_SALTS).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return lookup(salted, copied, [*keys, "_salt"], how).drop("_salt")
 

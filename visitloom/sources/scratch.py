@@ -29,6 +29,11 @@ def _new_folder(spark: SparkSession, name: str) -> TemporaryFolder:
     return TemporaryFolder(spark, _shared_folder(spark), f"visitloom-{name}")
 
 
+def application_folder(spark: SparkSession, name: str) -> str:
+    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application, whatever the scope."""
+    return _new_folder(spark, name).path
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the ``scratch_scope`` or the application."""
     folder = _new_folder(spark, name)
@@ -64,7 +69,7 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     This cuts the lineage like ``checkpoint()``, and in addition later readers prune columns and the
     optimizer sees the true size.
     """
-    return _write_and_reopen(rows, scratch_folder(rows.sparkSession, name))
+    return write_and_reopen(rows, scratch_folder(rows.sparkSession, name))
 
 
 @contextmanager
@@ -72,11 +77,12 @@ def staged(rows: DataFrame, name: str) -> Iterator[DataFrame]:
     """``materialize`` for a large table that is needed only inside the block, and is removed when that ends."""
     folder = _new_folder(rows.sparkSession, name)
     try:
-        yield _write_and_reopen(rows, folder.path)
+        yield write_and_reopen(rows, folder.path)
     finally:
         folder.remove()
 
 
-def _write_and_reopen(rows: DataFrame, folder: str) -> DataFrame:
+def write_and_reopen(rows: DataFrame, folder: str) -> DataFrame:
+    """``materialize`` into a given scratch folder, such as one that outlives the current scope."""
     rows.write.parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
