@@ -43,6 +43,7 @@ class ModelShape:
     Attributes:
         n_classes: the classes, of which the end of a text has one to itself.
         clustered_words: how many of the commonest words choose their class on their own.
+        min_count: how often a word must occur for that. Rarer ones would only memorise their few neighbours.
         ending_groups: the groups in which all other words choose theirs.
         sweeps: how often each word and group may change its class.
         broadcast_words: the most words whose counts every task holds. It doesn't affect the result.
@@ -51,6 +52,7 @@ class ModelShape:
 
     n_classes: int = 48
     clustered_words: int = 20_000
+    min_count: int = 10
     ending_groups: int = 2_039
     sweeps: int = 3
     broadcast_words: int = 500_000
@@ -65,10 +67,14 @@ class Lexicon:
     counts: np.ndarray
     shape: ModelShape
 
+    @property
+    def n_clustered(self) -> int:
+        return int(np.count_nonzero(self.counts[: self.shape.clustered_words] >= self.shape.min_count))
+
     @property
     def n_units(self) -> int:
         """What is clustered: the end as 0, then the ending groups, then the commonest words."""
-        return 1 + self.shape.ending_groups + min(len(self.words), self.shape.clustered_words)
+        return 1 + self.shape.ending_groups + self.n_clustered
 
     def look_up(self, spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's unit, and its count, which is 0 if the word isn't held here."""
@@ -78,7 +84,7 @@ class Lexicon:
         for back in range(1, ENDING_BYTES + 1):
             is_long_enough = np.diff(offsets) >= back
             endings[is_long_enough] = endings[is_long_enough] * 256 + data[offsets[1:][is_long_enough] - back]
-        groups, is_clustered = self.shape.ending_groups, (ranks >= 0) & (ranks < self.shape.clustered_words)
+        groups, is_clustered = self.shape.ending_groups, (ranks >= 0) & (ranks < self.n_clustered)
         return 1 + np.where(is_clustered, groups + ranks, endings % groups), np.append(self.counts, 0)[ranks]
 
 
@@ -197,9 +203,10 @@ def _score_in_tasks(rows: DataFrame, model: ClassModel) -> DataFrame:
         token_counts = np.insert(counts[words.codes], words.offsets[1:], n_ends)
         first_tokens = words.offsets[:-1] + np.arange(len(texts))
         rare = words.where((counts == 0)[words.codes])
-        per_token = token_counts > 0, np.log10(token_counts + 1), log_factors[_with_ends(classes[units][words.codes], words)]
-        sums = [pa.array(np.add.reduceat(values, first_tokens)) for values in per_token]
-        return [pa.array(words.lengths + 1), *sums, pa.ListArray.from_arrays(rare.offsets, rare.spellings.take(rare.codes))]
+        factors = log_factors[_with_ends(classes[units][words.codes], words)]
+        sums = [np.add.reduceat(terms, first_tokens) for terms in (token_counts > 0, np.log10(token_counts + 1), factors)]
+        rare_words = pa.ListArray.from_arrays(rare.offsets, rare.spellings.take(rare.codes))
+        return [*map(pa.array, [words.lengths + 1, *sums]), rare_words]
 
     schema = "n_tokens long, n_known long, log_counts double, log_class_factors double, rare_words array<string>"
     return map_rows(rows, [F.col("text")], partial_scores, schema, ["kept"], BATCH_BYTES)

@@ -174,7 +174,7 @@ def _exchange_shard(keys: np.ndarray, counts: np.ndarray, classes: np.ndarray, t
         contexts = np.bincount(sides[run] * n_classes + classes[others[run]], other_counts[run], 2 * n_classes)
         (after, before), n_own = contexts.reshape(2, n_classes), own_counts[run].sum() / 2
         _add_word(transitions, classes[word], -after, -before, -n_own)
-        classes[word] = 1 + np.argmax(_gains(transitions, after, before, n_own)[1:])
+        classes[word] = 1 + np.argmax(class_gains(transitions, after, before, n_own)[1:])
         _add_word(transitions, classes[word], after, before, n_own)
     return classes
 
@@ -185,8 +185,12 @@ def _add_word(transitions: np.ndarray, target: int, after: np.ndarray, before: n
     transitions[target, target] += n_own
 
 
-def _gains(transitions: np.ndarray, after: np.ndarray, before: np.ndarray, n_own: float) -> np.ndarray:
-    """For each class, how much ``log_likelihood`` rises if it takes in a word with these neighbouring classes."""
+def class_gains(transitions: np.ndarray, after: np.ndarray, before: np.ndarray, n_own: float) -> np.ndarray:
+    """For each class, how much ``log_likelihood`` rises if it takes in a word that is now in none.
+
+    ``transitions`` holds none of the word's pairs. The classes ``after`` and ``before`` it, and the ``n_own`` times
+    that it follows itself, count them.
+    """
 
     def rise(counts: np.ndarray, added: np.ndarray | float) -> np.ndarray:
         return _n_log_n(counts + added) - _n_log_n(counts)
@@ -196,4 +200,5 @@ def _gains(transitions: np.ndarray, after: np.ndarray, before: np.ndarray, n_own
     in_column = rise(transitions[precedes], before[precedes, None]).sum(axis=0)
     # Row and column cross on the diagonal, where all three counts arrive together.
     crossing = rise(diagonal, after + before + n_own) - rise(diagonal, after) - rise(diagonal, before)
-    return in_row + in_column + crossing - 2 * rise(transitions.sum(axis=1), after.sum() + n_own)
+    class_tokens = transitions.sum(axis=1) + before
+    return in_row + in_column + crossing - 2 * rise(class_tokens, after.sum() + n_own)
