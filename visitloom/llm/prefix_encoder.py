@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import math
+import re
 from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Hashable, Sequence
@@ -19,6 +20,16 @@ import regex
 # The split pattern of GPT-2 style vocabularies. No token spans two of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that Unicode added after version 16, which the pattern is defined on. To it they are symbols.
+LATER_CHARACTERS = """
+    0558-0558 058B-058C 088F-088F 0C5C-0C5C 0CDC-0CDC 208F-208F 209D-209F A7CE-A7CF A7D2-A7D2 A7D4-A7D4 A7DD-A7DD
+    A7E2-A7E2 A7F1-A7F1 AB6C-AB6D 107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A-11B0A 11DB0-11DDB
+    11DE0-11DE9 11DF1-11DF1 1246F-1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF
+    18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168-1B168 1D6A6-1D6A6 1DF1F-1DF24
+    1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF
+    2B73A-2B73F 2B81E-2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+
 MEMO_ENTRIES = 400_000
 MEMO_BYTES = 16 << 20
 
@@ -28,6 +39,16 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.strip().splitlines())}
 
 
+def piece_splitter() -> Callable[[str], list[str]]:
+    """The matches of SPLIT_PATTERN under Unicode 16. Most texts can take it as it is, which is much faster."""
+    ranges = ["-".join(chr(int(end, 16)) for end in span.split("-")) for span in LATER_CHARACTERS.split()]
+    basic_plane = "".join(span for span in ranges if span < "\U00010000")
+    may_hold_later = re.compile(f"[{basic_plane}\U00010000-\U0010ffff]").search
+    narrowed = re.sub(r"\\p\{[LN]\}", lambda category: f"[{category[0]}--[{''.join(ranges)}]]", SPLIT_PATTERN)
+    plain, careful = regex.compile(SPLIT_PATTERN).findall, regex.compile(narrowed, regex.VERSION1).findall
+    return lambda text: careful(text) if not text.isascii() and may_hold_later(text) else plain(text)
+
+
 class _Memo(dict):
     """The results of a function, all forgotten when there are too many or their keys too long."""
 
@@ -50,7 +71,7 @@ class PrefixEncoder:
         self._ranks = ranks
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._endings = {token[start:] for token in ranks for start in range(len(token))}
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._split = piece_splitter()
         self._histories = _Memo(self._merge_history)
         self._fits = _Memo(self._stay_apart)
         self._pieces = _Memo(self._encode_piece)
