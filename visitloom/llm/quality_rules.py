@@ -42,7 +42,7 @@ class QualityRules:
     """The thresholds of the rules.
 
     Attributes:
-        min_words: a document needs this many words, before and after cleaning.
+        min_words: a document needs this many words.
         max_repeat_percent: the most words, in percent, that may lie in five-word windows that the text repeats.
         max_lost_percent: the most words, in percent, that a document may lose with its failed lines.
         max_marks_percent: the most menu separators, or runs of symbols, per hundred words of a line.
@@ -76,7 +76,7 @@ def assess(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
 
     n_words, n_lost = F.col("n_words"), F.col("n_lost_words")
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
-    survives = (n_words - n_lost >= rules.min_words) & (100 * n_lost <= rules.max_lost_percent * n_words)
+    survives = 100 * n_lost <= rules.max_lost_percent * n_words
     return measured.withColumns({"base_failed": base_failed, "kept": ~base_failed & survives})
 
 

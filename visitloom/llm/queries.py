@@ -47,7 +47,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier passages of 20 words or more, and a digest of the rest."""
     digest = F.sha2(F.concat_ws(" ", words_of(F.col("clean_text"))), 256).alias("kept_sha256")
-    return remove_repeats(_texts(spark, data_dir)).select("doc_id", "n_words", "n_removed", digest, "removed_spans")
+    return remove_repeats(_texts(spark, data_dir)).select("doc_id", "n_words", "n_removed", digest)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
