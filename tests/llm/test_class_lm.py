@@ -55,6 +55,13 @@ def test_no_class_mixes_parts_of_speech(model):
     assert sum(map(len, classes)) == len(set.union(*classes))
 
 
+def test_words_that_differ_only_in_what_precedes_them_get_different_classes(spark):
+    sentences = [(0, f"{opener} {opener}{number}") for opener in ("left", "right") for number in range(6)] * 10
+    model = train(docs_of(spark, sentences), ModelShape(n_classes=6, ending_groups=1, sweeps=2))
+    left, right = ({class_of(model, f"{opener}{number}") for number in range(6)} for opener in ("left", "right"))
+    assert left.isdisjoint(right)
+
+
 def test_scores_follow_the_formulas(spark, rows, model):
     scored = [*rows, (500, "noun1 UNSEEN Noun1 word"), (501, prose(1, 60_000, 300))]
     classes = {token: class_of(model, token) for token in {token for _, text in scored for token in tokens(text)}}

@@ -92,6 +92,7 @@ def _neighbour_table(rows: DataFrame, pairs_of: Callable, n_words: int) -> DataF
 
 def _keys(words: np.ndarray, side: int, others: np.ndarray, n_words: int) -> np.ndarray:
     """Numbers that sort by shard, word, side and neighbour. The shard is in the upper 32 bits."""
+    words = words.astype(np.int64)
     return (words % SHARDS << 32) + (words // SHARDS * 2 + side) * n_words + others
 
 
