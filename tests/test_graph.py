@@ -10,6 +10,7 @@ from tests.awkward_data import write_tables
 from tests.support import at, frame, hit, keyed, run_together, sql_rows
 from visitloom.analytics.sql import PRODUCT_TRANSITIONS
 from visitloom.graph import queries
+from visitloom.graph.communities import find_communities
 from visitloom.graph.identities import connected_components
 from visitloom.graph.pagerank import pagerank
 
@@ -82,6 +83,12 @@ def test_communities_recover_planted_families(result_of, family_dir):
     assert families == {product: (f"{product[:-1]}0", FAMILY_SIZE) for product in families}
 
 
+def test_communities_that_have_not_settled_are_an_error(spark):
+    links = frame(spark, "node string, neighbour string, weight double", [("a", "b", 1.0), ("b", "a", 1.0)])
+    with pytest.raises(RuntimeError, match="not settled"):
+        find_communities(links, max_passes=1)
+
+
 def test_nearest_embeddings_belong_to_the_same_family(result_of, family_dir):
     vectors = keyed(result_of(queries.product_embeddings, family_dir), "product_id", "embedding")
     assert all(np.linalg.norm(vector) == pytest.approx(1, abs=1e-5) for vector in vectors.values())

@@ -16,6 +16,7 @@ from visitloom.config import DEFAULT_PERIOD
 from visitloom.models import queries
 from visitloom.models.clusters import cluster_users
 from visitloom.models.forecast import forecast_week
+from visitloom.models.next_week import weekly_examples
 from visitloom.models.response import run_response_model, score_contacts
 from visitloom.models.training import load_model
 from visitloom.operators.sql import ACCOUNTS, FEATURES, OWN_TIME, REPAIRED, VISITS
@@ -149,7 +150,28 @@ def test_a_stray_row_does_not_make_the_days_before_the_log_count_as_quiet(spark)
     steady = [(f"p{product}", day, 10) for product in range(30) for day in days]
     counts = frame(spark, "product_id string, day date, pageloads long", [*steady, ("p0", date(2018, 5, 1), 1)])
     predicted = [row.predicted_pageloads for row in forecast_week(counts, DEFAULT_PERIOD).collect()]
-    assert predicted == pytest.approx([10] * 30 * 7)
+    # The stray row counts too, as one among its product's 141 pageloads.
+    assert predicted == pytest.approx([10] * 30 * 7, rel=1 / 140)
+
+
+def test_early_pageloads_shape_the_forecast_however_many_products_follow(spark):
+    def forecast(busy_ages):
+        busy = [("busy", DEFAULT_PERIOD.end - timedelta(age), 5_000) for age in busy_ages]
+        small = [(f"p{n}", DEFAULT_PERIOD.end - timedelta(age), 1) for n in range(1_000) for age in range(1, 8)]
+        counts = frame(spark, "product_id string, day date, pageloads long", busy + small)
+        return dict(forecast_week(counts, DEFAULT_PERIOD).groupBy("product_id").sum("predicted_pageloads").collect())
+
+    two_weeks, with_older_days = forecast(range(8, 22)), forecast([*range(8, 22), *range(50, 57)])
+    assert with_older_days["busy"] > two_weeks["busy"] > 1_000 * two_weeks["p0"] > 0
+
+
+def test_old_visits_count_towards_an_accounts_rates_and_stray_dates_dilute_none(spark):
+    cutoff = DEFAULT_PERIOD.end
+    visits = [(f"U{user}", age) for user in range(200) for age in range(1, 61)] + [("once", 55), ("stray", 9_000)]
+    daily = frame(spark, "user_id string, visit_day date", [(user, cutoff - timedelta(age)) for user, age in visits])
+    daily = daily.selectExpr("*", "1 AS visits", "1 AS pageloads", "cast(visit_day AS timestamp_ntz) AS last_ts")
+    rates = keyed(weekly_examples(daily.select("user_id").distinct(), daily, [cutoff]), "user_id", "day_rate")
+    assert rates["U0"] == pytest.approx(1, abs=0.001) and rates["once"] > 0.005 > rates["stray"]
 
 
 def test_product_recommendations(result_of, data_dir, has_signal):

@@ -17,15 +17,18 @@ from visitloom.sources.scratch import materialize
 # Moving ends when no more than this share of the products would rather be elsewhere.
 SETTLED_SHARE = 0.02
 
+# About ten passes are usual. This only keeps a graph that never settles from running for ever.
+MAX_PASSES = 200
 
-def find_families(products: DataFrame, links: DataFrame, resolution: float = 1.0, max_passes: int = 12) -> DataFrame:
+
+def find_families(products: DataFrame, links: DataFrame, resolution: float = 1.0) -> DataFrame:
     """Each product's ``family_id`` (the family's smallest product), ``family_size`` and ``inside_share``.
 
     ``inside_share`` is the part of the product's link weight that stays in its family; a product without links is
     a family of its own and has none. A higher ``resolution`` gives smaller families.
     """
     links = materialize(links, "product-links")
-    communities = _move_nodes(links, resolution, max_passes)
+    communities = find_communities(links, resolution)
     ends = lookup(links, communities, ["node"], "inner")
     ends = lookup(ends, communities.toDF("neighbour", "other"), ["neighbour"], "inner")
     inside = sum_if(F.col("community") == F.col("other"), F.col("weight")) / F.sum("weight")
@@ -40,8 +43,8 @@ def find_families(products: DataFrame, links: DataFrame, resolution: float = 1.0
     )
 
 
-def _move_nodes(links: DataFrame, resolution: float, max_passes: int) -> DataFrame:
-    """``node`` and ``community`` after moving nodes, starting with each on its own."""
+def find_communities(links: DataFrame, resolution: float = 1.0, max_passes: int = MAX_PASSES) -> DataFrame:
+    """``node`` and ``community`` once the nodes have settled. Raises an error rather than return an unsettled state."""
     total_weight = links.agg(F.sum("weight")).first()[0] or 1.0
     state = links.groupBy("node").agg(F.col("node").alias("community"), F.sum("weight").alias("degree"))
     for number in range(max_passes):
@@ -56,8 +59,8 @@ def _move_nodes(links: DataFrame, resolution: float, max_passes: int) -> DataFra
         )
         state = materialize(state, "communities")
         if (state.agg(F.avg("restless")).first()[0] or 0) <= SETTLED_SHARE:
-            break
-    return state.select("node", "community")
+            return state.select("node", "community")
+    raise RuntimeError(f"the communities have not settled after {max_passes} passes")
 
 
 def _preferred_communities(links: DataFrame, state: DataFrame, penalty: float) -> DataFrame:

@@ -1,36 +1,34 @@
-"""Each product's daily pageloads in the coming week: its smoothed level times the shop's weekday pattern.
+"""Each product's daily pageloads in the coming week: its share of the shop's traffic times the traffic expected.
 
-Most products have too few hits for a pattern of their own, so all share one. How quickly the level forgets old
-days is chosen by forecasting the last known week from the weeks before it.
+Most products have too few hits for a weekday pattern of their own, so all share the shop's. Every earlier day counts,
+the less the older it is, and in proportion to the shop's traffic on it. So days that the log doesn't cover, or reaches
+only through wrong clocks, aren't mistaken for quiet ones. How quickly old days fade is chosen by forecasting the last
+known week from the weeks before it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date, timedelta
-from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitloom.config import Period
 from visitloom.functions.activities import is_pageload
-from visitloom.functions.columns import known, sum_if
+from visitloom.functions.columns import known, sum_if, sums
+from visitloom.functions.times import midnight
 from visitloom.models import training
-from visitloom.operators.repair import in_period
 from visitloom.sources.exports import export_parquet
 from visitloom.sources.scratch import materialize
 
 WEEK = 7
-HISTORY_DAYS = 28
 HALF_LIVES = (3.5, 7.0, 14.0, 28.0, 56.0)
 
 
 def run_traffic_forecast(visits: DataFrame, period: Period, folder: str) -> DataFrame:
     """Forecast the seven days after ``period`` for every product loaded in it, and report the error if known."""
-    history = Period.ending(period.end, max(HISTORY_DAYS, period.days))
     counts = (
-        in_period(visits, Period(history.start, period.end + timedelta(WEEK)))
+        visits.where(F.col("visit_ts") < midnight(period.end + timedelta(WEEK)))
         .where(is_pageload() & known("product_id"))
         .groupBy("product_id", F.col("visit_ts").cast("date").alias("day"))
         .agg(F.count("*").alias("pageloads"))
@@ -48,43 +46,54 @@ def run_traffic_forecast(visits: DataFrame, period: Period, folder: str) -> Data
 
 
 def forecast_week(counts: DataFrame, period: Period) -> DataFrame:
-    """From a few weeks of ``pageloads`` per ``product_id`` and ``day``, the seven days after ``period``."""
-    totals = dict(counts.groupBy("day").agg(F.sum("pageloads")).collect())
-    first_day = training.first_logged_day(counts, "day") or period.start
-    days = [first_day + timedelta(offset) for offset in range((period.end - first_day).days)]
-    factors = _weekday_factors({day: totals.get(day, 0) for day in days})
-    level = _level(days, factors, _best_half_life(counts, days, factors))
+    """From all earlier ``pageloads`` per ``product_id`` and ``day``, the seven days after ``period``."""
+    weight = training.recency_weight("day", F.lit(period.end), _best_half_life(counts, period.end - timedelta(WEEK)))
+    counts = counts.withColumn("weighted", F.col("pageloads") * weight)
     week = F.sequence(F.lit(period.end), F.lit(period.end + timedelta(WEEK - 1)))
-    predicted = F.col("level") * F.lit(factors)[F.weekday("forecast_day")]
+    predicted = F.col("weighted") * F.lit(_loads_per_weight(counts))[F.weekday("forecast_day")]
     return (
         counts.groupBy("product_id")
-        .agg(level.alias("level"), F.max("day").alias("last_day"))
+        .agg(*sums("weighted"), F.max("day").alias("last_day"))
         .where(F.col("last_day") >= F.lit(period.start))
         .withColumn("forecast_day", F.explode(week))
         .select("product_id", "forecast_day", predicted.alias("predicted_pageloads"))
     )
 
 
-def _weekday_factors(totals: dict[date, int]) -> list[float]:
-    """Traffic on each weekday, Monday first, relative to the mean. One added hit keeps every factor positive."""
-    mean = fmean(totals.values())
-    weekdays = [[total for day, total in totals.items() if day.weekday() == weekday] for weekday in range(WEEK)]
-    return [(fmean(seen or [mean]) + 1) / (mean + 1) for seen in weekdays]
+def _loads_per_weight(counts: DataFrame) -> list[float]:
+    """The shop's expected pageloads on each weekday, Monday first, divided by all its ``weighted`` ones.
 
+    Means of the daily totals are taken over pageloads rather than over days, so a nearly empty day hardly moves them.
+    """
+    total, weighted = F.col("pageloads").cast("double"), F.col("weighted")
+    moments = {"loads": total, "squares": total * total, "weight": weighted, "recent": weighted * total}
+    weekdays = (
+        counts.groupBy("day")
+        .agg(*sums("pageloads", "weighted"))
+        .groupBy(F.weekday("day").alias("weekday"))
+        .agg(*(F.sum(value).alias(name) for name, value in moments.items()))
+        .collect()
+    )
+    weight = sum(row.weight for row in weekdays)
+    if not weight:
+        return [0.0] * WEEK
+    usual = sum(row.squares for row in weekdays) / sum(row.loads for row in weekdays)
+    factors = {row.weekday: row.squares / row.loads / usual for row in weekdays}
+    level = sum(row.recent for row in weekdays) / sum(row.weight * factors[row.weekday] for row in weekdays)
+    return [level * factors.get(weekday, 1.0) / weight for weekday in range(WEEK)]
+
+
+def _best_half_life(counts: DataFrame, cutoff: date) -> float:
+    """The one under which the products' shares before ``cutoff`` are closest to their shares since."""
+    loads = F.col("pageloads")
+    trials = counts.withColumn("half_life", F.explode(F.lit(list(HALF_LIVES)))).groupBy("half_life", "product_id").agg(
+        F.sum(loads * training.recency_weight("day", F.lit(cutoff), F.col("half_life"))).alias("before"),
+        sum_if(F.col("day") >= F.lit(cutoff), loads).cast("double").alias("since"),
+    )
 
-def _level(days: Sequence[date], factors: Sequence[float], half_life: float) -> Column:
-    """Aggregate: a product's pageloads per average day over consecutive ``days``, the later ones weighing more."""
-    age = F.datediff(F.lit(days[-1]), "day")
-    exposure = sum(0.5 ** ((days[-1] - day).days / half_life) * factors[day.weekday()] for day in days)
-    return sum_if(age.between(0, len(days) - 1), F.col("pageloads") * F.pow(0.5, age / half_life)) / exposure
-
+    def overlap(one: str, other: str) -> Column:
+        return F.try_divide(F.sum(F.col(one) * F.col(other)), F.sum(one) * F.sum(other))
 
-def _best_half_life(counts: DataFrame, days: Sequence[date], factors: Sequence[float]) -> float:
-    earlier, last_week = days[:-WEEK], days[-WEEK:]
-    if not earlier:
-        return max(HALF_LIVES)
-    actual = _level(last_week, factors, float("inf"))
-    misses = [(_level(earlier, factors, half_life) - actual) ** 2 for half_life in HALF_LIVES]
-    per_product = counts.groupBy("product_id").agg(F.array(*misses).alias("misses"))
-    errors = per_product.agg(*(F.sum(F.col("misses")[index]) for index in range(len(misses)))).first()
-    return min(zip(HALF_LIVES, errors), key=lambda trial: trial[1] or 0)[0]
+    # The squared distance of the shares, without the term that is the same for all trials.
+    error = (overlap("before", "before") - 2 * overlap("before", "since")).cast("float").alias("error")
+    return trials.groupBy("half_life").agg(error).orderBy(F.asc_nulls_last("error"), F.desc("half_life")).first()[0]

@@ -20,7 +20,9 @@ from visitloom.sources.scratch import materialize
 
 WEEK = 7
 ACTIVE_DAYS = 14
-HISTORY_DAYS = 28
+
+# All earlier days count towards an account's rates, with a weight that halves every so many days.
+HALF_LIFE_DAYS = 28
 
 # The training cutoffs, in days before the real one.
 TRAINING_LAGS = (7, 9, 11, 14)
@@ -41,30 +43,31 @@ HISTORY_TERMS = [
 ]
 
 
-def weekly_examples(accounts: DataFrame, daily: DataFrame, cutoffs: Sequence[date], log_start: date) -> DataFrame:
+def weekly_examples(accounts: DataFrame, daily: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     """One row per account and cutoff, with its history before and its visits and pageloads in the week after.
 
-    ``daily`` holds the counts per user and day. Rates are per day of the history that the log covers, which makes
-    them comparable between cutoffs.
+    ``daily`` holds the counts per user and day. Rates are per day that the log covers, which makes them comparable
+    between cutoffs.
     """
     cutoff = F.explode(F.lit(list(cutoffs))).alias("cutoff")
     age = F.datediff("cutoff", "visit_day")
     this_week, week_before = age.between(1, WEEK), age.between(WEEK + 1, ACTIVE_DAYS)
     past, next_week = age >= 1, age < 1
-    covered_days = F.greatest(F.least(F.datediff("cutoff", F.lit(log_start)), F.lit(HISTORY_DAYS)), F.lit(1))
+    weight = training.recency_weight("visit_day", F.col("cutoff"), HALF_LIFE_DAYS)
+    covered_days = F.map_from_arrays(F.lit(list(cutoffs)), F.lit(_covered_days(daily, cutoffs)))[F.col("cutoff")]
     idle = micros_between(F.max(F.when(past, F.col("last_ts"))), F.col("cutoff").cast("timestamp_ntz"))
     counts = {
         "days_this_week": F.count_if(this_week),
         "days_week_before": F.count_if(week_before),
-        "day_rate": F.count_if(past) / covered_days,
+        "day_rate": F.sum(weight) / covered_days,
         "last_week_pageloads": sum_if(this_week, F.col("pageloads")),
-        "pageload_rate": sum_if(past, F.col("pageloads")) / covered_days,
+        "pageload_rate": F.sum(weight * F.col("pageloads")) / covered_days,
         "next_visits": sum_if(next_week, F.col("visits")),
         "next_pageloads": sum_if(next_week, F.col("pageloads")),
     }
     history = (
         daily.select("*", cutoff)
-        .where(age.between(1 - WEEK, HISTORY_DAYS))
+        .where(age > -WEEK)
         .groupBy("user_id", "cutoff")
         .agg((idle / micros(timedelta(1))).alias("idle_days"), *(count.alias(name) for name, count in counts.items()))
     )
@@ -102,12 +105,26 @@ def run_pageload_model(accounts: DataFrame, daily: DataFrame, cutoff: date, fold
     return scored.drop("label")
 
 
+def _covered_days(daily: DataFrame, cutoffs: Sequence[date]) -> list[float]:
+    """The weighted days of log before each cutoff, at least 1.
+
+    A day counts by its users relative to those of a usual day, so the days that only wrong clocks report add next to
+    nothing. The usual day is the mean over users' days rather than over dates, for the same reason.
+    """
+    users = F.col("count").cast("double")
+
+    def covered(cutoff: date) -> Column:
+        earlier = F.when(F.col("visit_day") < F.lit(cutoff), users)
+        weighted = F.sum(users * training.recency_weight("visit_day", F.lit(cutoff), HALF_LIFE_DAYS))
+        return F.greatest(weighted * F.sum(earlier) / F.sum(earlier * earlier), F.lit(1.0))
+
+    return list(daily.groupBy("visit_day").count().agg(*map(covered, cutoffs)).first())
+
+
 def _examples(accounts: DataFrame, daily: DataFrame, cutoff: date, label: Column) -> tuple[DataFrame, DataFrame]:
     """The labelled examples of the training cutoffs, and those of the real one."""
     cutoffs = [cutoff - timedelta(lag) for lag in (0, *TRAINING_LAGS)]
-    day = F.col("visit_day")
-    daily = materialize(daily.where(day >= F.lit(min(cutoffs) - timedelta(HISTORY_DAYS))), "daily-counts")
-    log_start = training.first_logged_day(daily.where(day < F.lit(cutoff)), "visit_day") or cutoff
-    examples = weekly_examples(accounts, daily, cutoffs, log_start).withColumns({"label": label, "weight": F.lit(1.0)})
+    daily = materialize(daily, "daily-counts")
+    examples = weekly_examples(accounts, daily, cutoffs).withColumns({"label": label, "weight": F.lit(1.0)})
     examples = materialize(examples, "weekly-examples")
     return examples.where(F.col("cutoff") < F.lit(cutoff)), examples.where(F.col("cutoff") == F.lit(cutoff))

@@ -1,64 +1,66 @@
 """Products to recommend to each user, among those the user hasn't visited.
 
-An item-to-item model: products are related if users discover one right after the other, and a user's candidates
-are the closest relatives of what they have visited. No user is ever scored against the whole catalogue.
+A class model: products that users discover one right after the other form families, and a product's score for a user
+is the user's interest in its family times its share of the family's visitors. Every link and every visit feeds the
+model. As all users rank a family's products alike, a user's best ones are found by reading just far enough down the
+charts of their families, so nobody is scored against the whole catalogue.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitloom.functions.columns import known
+from visitloom.graph.communities import find_communities
 from visitloom.graph.product_links import link_products
-from visitloom.operators.joins import lookup
+from visitloom.operators.joins import salted_lookup
 from visitloom.operators.ordered import with_place, with_previous
 from visitloom.operators.ranking import top_per_group
 from visitloom.sources.scratch import materialize
 
 PAIR = ["user_id", "product_id"]
 
-# The score of the most popular product on its popularity alone; the n-th gets an n-th of it.
-POPULARITY_SCORE = 0.02
+# The whole catalogue is one more family, with a null name, in which every user has this much interest.
+CATALOGUE_INTEREST = 0.2
 
 
-def recommend_products(visits: DataFrame, count: int = 10, neighbours: int = 20) -> DataFrame:
-    """``count`` unvisited products per user, ranked by ``score``; fewer only if fewer are left in the catalogue.
-
-    ``neighbours`` is the size of the model: how many relatives of each product it keeps.
-    """
+def recommend_products(visits: DataFrame, count: int = 10) -> DataFrame:
+    """``count`` unvisited products per user, ranked by ``score``; fewer only if fewer are left in the catalogue."""
     history = F.count("*").alias("visits"), F.min("visit_ts").alias("first_ts")
     seen = materialize(visits.where(known(*PAIR)).groupBy(PAIR).agg(*history), "visited-products")
-    related = lookup(seen, related_products(seen, neighbours), ["product_id"], "inner").select(
-        "user_id", F.col("neighbour").alias("product_id"), (F.log1p("visits") * F.col("closeness")).alias("score")
-    )
+    in_family = salted_lookup(seen.drop("first_ts"), _families(seen), ["product_id"], "inner", spread_by="user_id")
+    in_catalogue = seen.select(*PAIR, "visits", F.lit(None).cast("string").alias("family"))
+    memberships = materialize(in_family, "visited-families").unionByName(in_catalogue)
+
+    # Enough places of each chart that ``count`` remain once the visited products are removed.
+    interest = F.when(known("family"), F.sum(F.log1p("visits"))).otherwise(CATALOGUE_INTEREST).alias("interest")
+    interests = memberships.groupBy("user_id", "family").agg(interest, (F.count("*") + count).alias("depth"))
+    places = materialize(interests, "interests").withColumn("place", F.explode(F.sequence(F.lit(0), F.col("depth") - 1)))
     # Single precision hides the last digits of the sum, which depend on the order of its terms.
+    score = F.max(F.col("interest") * F.col("share")).cast("float").cast("double").alias("score")
     candidates = (
-        related.union(_popular_candidates(seen, count))
+        salted_lookup(places, _charts(memberships), ["family", "place"], "inner", spread_by="user_id")
         .groupBy(PAIR)
-        .agg(F.sum("score").cast("float").cast("double").alias("score"))
+        .agg(score)
         .join(seen, PAIR, "left_anti")
     )
     ranked = top_per_group(candidates, ["user_id"], [F.desc("score"), "product_id"], count, "product_rank")
     return ranked.select("user_id", "product_rank", "product_id", "score")
 
 
-def related_products(seen: DataFrame, neighbours: int) -> DataFrame:
-    """Each product's closest relatives, with a ``closeness`` that adds up to 1 over them."""
+def _families(seen: DataFrame) -> DataFrame:
     steps = with_previous(seen, ["user_id"], ["first_ts", "product_id"], ["product_id"], "before")
     moves = steps.where(known("before")).select(
         "user_id", F.col("before.product_id").alias("from_product"), F.col("product_id").alias("to_product")
     )
-    links, weight = link_products(moves, "user_id"), F.col("weight").cast("float")
-    closest = top_per_group(links, ["node"], [weight.desc(), "neighbour"], neighbours, "place")
-    closeness = weight / F.sum(weight).over(Window.partitionBy("node"))
-    return closest.select(F.col("node").alias("product_id"), "neighbour", closeness.alias("closeness"))
+    return find_communities(materialize(link_products(moves, "user_id"), "product-links")).toDF("product_id", "family")
 
 
-def _popular_candidates(seen: DataFrame, count: int) -> DataFrame:
-    """For each user, enough of the most popular products that ``count`` remain once the visited ones are removed."""
-    catalogue = materialize(seen.groupBy("product_id").agg(F.count("*").alias("users")), "catalogue")
-    charts = with_place(catalogue, [], [-F.col("users"), "product_id"], "place")
-    depths = seen.groupBy("user_id").agg((F.count("*") + count).alias("depth"))
-    places = depths.select("user_id", F.explode(F.sequence(F.lit(0), F.col("depth") - 1)).alias("place"))
-    return lookup(places, charts, ["place"], "inner").select(*PAIR, POPULARITY_SCORE / (F.col("place") + 1))
+def _charts(memberships: DataFrame) -> DataFrame:
+    """Each family's products by ``place`` from 0, the most visited first, with their ``share`` of its visitors."""
+    visitors = materialize(memberships.groupBy("family", "product_id").agg(F.count("*").alias("users")), "catalogue")
+    totals = visitors.groupBy("family").agg(F.sum("users").alias("total"))
+    charts = with_place(visitors, ["family"], [-F.col("users"), "product_id"], "place")
+    charts = salted_lookup(charts, totals, ["family"], "inner", is_hot=~known("family"), spread_by="product_id")
+    return charts.select("family", "place", "product_id", (F.col("users") / F.col("total")).alias("share"))

@@ -6,7 +6,6 @@ import json
 import logging
 import math
 from collections.abc import Mapping, Sequence
-from datetime import date
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -26,13 +25,11 @@ CERTAINTY_MARGIN = 1e-6
 
 CATEGORY_SLOTS = 1024
 
-# Up to this share of the rows may lie before the start of the log, because some clocks are wrong.
-STRAY_SHARE = 0.005
 
-
-def first_logged_day(rows: DataFrame, day: str) -> date | None:
-    """The ``day`` on which the log starts, stray rows aside. Days before it are unknown rather than quiet."""
-    return rows.agg(F.percentile_approx(day, STRAY_SHARE)).first()[0]
+def recency_weight(day: str, cutoff: Column, half_life: float | Column) -> Column:
+    """The weight of a day before ``cutoff``, which halves every ``half_life`` days; 0 from the cutoff on."""
+    age = F.datediff(cutoff, day)
+    return F.when(age >= 1, F.pow(0.5, age / half_life)).otherwise(0.0)
 
 
 def fit_linear_model(
