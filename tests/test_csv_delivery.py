@@ -2,28 +2,52 @@
 
 import csv
 import gzip
+from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows
-from visitloom.sources.csv_delivery import USER_FEED, read_csv_files
+from tests.support import assert_same_rows, frame, keyed
+from visitloom.schemas import CSV_LINES
+from visitloom.sources.csv_delivery import USER_FEED, read_csv_files, read_csv_lines
+from visitloom.sources.exports import current_run
 
 
-def users_in(spark, folder, **options):
-    return read_csv_files(spark, str(folder), USER_FEED, **options).all_rows().drop("file_name").collect()
+def users_in(spark, folder):
+    return read_csv_files(spark, str(folder), USER_FEED).all_rows().drop("file_name").collect()
 
 
-@pytest.mark.parametrize("multiline", [False, True])
-def test_byte_order_marks_windows_line_ends_quoted_headers_and_gzip(spark, tmp_path, multiline):
-    (tmp_path / "excel.csv").write_bytes("\N{BYTE ORDER MARK}UserID,Signup Date\r\n U1 ,2018-05-01\r\n".encode())
-    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b'"Segment","UserID","Signup Date"\n"a ""b"", c",null,""\n'))
-    expected = [(" U1 ", "2018-05-01", None), ("null", None, 'a "b", c')]
-    assert_same_rows(users_in(spark, tmp_path, multiline=multiline), expected)
+def current_report(spark, output_dir):
+    parts = Path(current_run(spark, f"{output_dir}/rejected_files/users")).glob("*.csv")
+    rows = (row for part in parts for row in csv.DictReader(part.read_text().splitlines()))
+    return {row["file_name"].rpartition("/")[2]: row["missing_columns"] for row in rows}
 
 
-def test_line_breaks_inside_quotes_on_request(spark, tmp_path):
+@pytest.mark.parametrize("gap", [" ", "\n"])
+def test_byte_order_marks_windows_line_ends_quoted_headers_and_gzip(spark, tmp_path, gap):
+    excel = f'\N{BYTE ORDER MARK}UserID,Signup Date\r\n U1 ,2018-05-01\r\n"U{gap}2",\r\n'
+    packed = f'"Segment","UserID","Signup Date"\n"a ""b"",{gap}c",null,""\n'
+    (tmp_path / "from excel.csv").write_bytes(excel.encode())
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(packed.encode()))
+    expected = [(" U1 ", "2018-05-01", None), (f"U{gap}2", None, None), ("null", None, f'a "b",{gap}c')]
+    assert_same_rows(users_in(spark, tmp_path), expected)
+
+
+def test_a_quoted_line_break_makes_no_row_and_a_stray_quote_swallows_none(spark, tmp_path):
     (tmp_path / "users.csv").write_text('UserID,Signup Date,Segment\nU1,,"two\nlines"\n')
-    assert users_in(spark, tmp_path, multiline=True) == [("U1", None, "two\nlines")]
+    (tmp_path / "stray.csv").write_text('UserID,Signup Date,Segment\nU2,,"open\nU3,,A\n')
+    assert_same_rows(users_in(spark, tmp_path), [("U1", None, "two\nlines"), ("U2", None, "open"), ("U3", None, "A")])
+
+
+def test_a_very_wide_file_is_read_beside_others(spark, tmp_path):
+    extras = [f"extra{number}" for number in range(1_001)]
+    header = "UserID,Signup Date"
+    files = {"wide": [",".join([*extras, header]), "x," * 1_001 + "U1,"], "plain": [header, "U2,"]}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines))
+    rows = read_csv_files(spark, str(tmp_path), USER_FEED).all_rows()
+    assert keyed(rows, "user_id", "extra1000") == {"U1": "x", "U2": None}
+    table = frame(spark, CSV_LINES, [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)])
+    assert keyed(read_csv_lines(table, USER_FEED).all_rows(), "user_id", "file_name") == {"U1": "wide", "U2": "plain"}
 
 
 def test_files_that_are_split_over_tasks_keep_their_own_column_order(spark, settings, tmp_path):
@@ -37,8 +61,10 @@ def test_files_that_are_split_over_tasks_keep_their_own_column_order(spark, sett
 def test_rejected_files_are_left_out_and_reported(spark, tmp_path):
     (tmp_path / "good.csv").write_text("UserID,Signup Date\nU1,\n")
     (tmp_path / "bad.csv").write_text("userid,Segment\nU2,A\n")
+    (tmp_path / "empty.csv").touch()
     rows = read_csv_files(spark, f"{tmp_path}/*.csv", USER_FEED).accepted_rows(f"{tmp_path}/out")
     assert [row.user_id for row in rows.collect()] == ["U1"]
-    parts = tmp_path.glob("out/rejected_files/users/run-*/*.csv")
-    (rejected,) = (row for part in parts for row in csv.DictReader(part.read_text().splitlines()))
-    assert rejected["file_name"].endswith("bad.csv") and rejected["missing_columns"] == "Signup Date,UserID"
+    assert current_report(spark, tmp_path / "out") == dict.fromkeys(["bad.csv", "empty.csv"], "Signup Date,UserID")
+
+    read_csv_files(spark, f"{tmp_path}/good.csv", USER_FEED).accepted_rows(f"{tmp_path}/out")
+    assert current_report(spark, tmp_path / "out") == {}

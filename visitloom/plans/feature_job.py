@@ -24,23 +24,17 @@ from visitloom.sources.fingerprints import fingerprint_files, fingerprint_rows
 
 
 def run_on_csv(
-    spark: SparkSession,
-    users_path: str,
-    visits_path: str,
-    output_dir: str,
-    config: RunConfig = DEFAULT_RUN,
-    *,
-    multiline: bool = False,
+    spark: SparkSession, users_path: str, visits_path: str, output_dir: str, config: RunConfig = DEFAULT_RUN
 ) -> DataFrame:
     """Run the job on two CSV inputs, each a file, folder or glob, and return the features as written.
 
     Raises ``MissingColumnsError`` if any file lacks a needed column. The snapshot is reused for as long as the
     names, sizes and modification times of the visit files stay the same.
     """
-    users = read_csv_files(spark, users_path, USER_FEED, multiline=multiline).all_rows()
+    users = read_csv_files(spark, users_path, USER_FEED).all_rows()
     source = LogSource(
-        f"files {fingerprint_files(spark, visits_path)} multiline={multiline}",
-        lambda: _numbered(read_csv_files(spark, visits_path, VISIT_FEED, multiline=multiline).all_rows()),
+        f"files {fingerprint_files(spark, visits_path)}",
+        lambda: _numbered(read_csv_files(spark, visits_path, VISIT_FEED).all_rows()),
     )
     return run_on_tables(users, source, output_dir, config)
 

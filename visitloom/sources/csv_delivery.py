@@ -22,11 +22,14 @@ from visitloom.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-MAX_HEADER_NAMES = 1000
 REJECTED_FILES_NAMED = 20
 
+_FILE_PATH = "_metadata.file_path"
+
 # One field with the comma after it: in quotes, with inner quotes doubled, or bare.
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+# A line whose last field opens a quote and doesn't close it.
+_OPEN_QUOTE = r'^(?:(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+),)*+"[^"]*+(?:""[^"]*+)*+\z'
 
 
 @dataclass(frozen=True)
@@ -56,23 +59,25 @@ class Delivery:
 
     Attributes:
         rows: ``file_name`` and the feed's columns as text, for every data line of the accepted files.
-        rejected: ``file_name`` and ``missing_columns`` of every other file; None if all were accepted.
+        rejected: ``file_name`` and ``missing_columns`` of every other file.
+        any_rejected: whether there is such a file.
     """
 
     feed: Feed
     rows: DataFrame
-    rejected: DataFrame | None
+    rejected: DataFrame
+    any_rejected: bool
 
     def all_rows(self) -> DataFrame:
         """The rows, provided that no file was rejected."""
-        if self.rejected is not None:
+        if self.any_rejected:
             raise MissingColumnsError(f"unusable {self.feed.name} input: {_describe(self.rejected)}")
         return self.rows
 
     def accepted_rows(self, output_dir: str) -> DataFrame:
-        """The rows. Any rejected files are logged, and listed as CSV under ``<output_dir>/rejected_files``."""
-        if self.rejected is not None:
-            report = export_csv(self.rejected, f"{output_dir}/rejected_files/{self.feed.name}")
+        """The rows. The rejected files, even if none, become the current CSV under ``<output_dir>/rejected_files``."""
+        report = export_csv(self.rejected, f"{output_dir}/rejected_files/{self.feed.name}")
+        if self.any_rejected:
             log.warning("rejected %s files, listed in %s: %s", self.feed.name, report, _describe(self.rejected))
         return self.rows
 
@@ -83,23 +88,28 @@ class _Headers:
 
     Attributes:
         files: the result of ``check_headers``, one row per file.
-        names: the column names that occur in any accepted file.
-        width: the number of fields in the widest accepted header.
         shared: the header of all files, if they have the same and it is accepted.
         any_rejected: whether some file lacks a needed column.
+        any_header: whether some file has a header at all.
+        width: the number of fields in the widest accepted header.
     """
 
     files: DataFrame
-    names: list[str]
-    width: int
     shared: list[str] | None
     any_rejected: bool
+    any_header: bool
+    width: int
 
     @property
     def schema(self) -> StructType:
         """Text fields named by position."""
         return text_schema([f"field_{place}" for place in range(self.width)])
 
+    def all_names(self) -> list[str]:
+        """The column names that occur in any accepted file."""
+        names = self.files.where("accepted").select(F.explode("names")).distinct()
+        return sorted(self.shared or (name for (name,) in names.collect()))
+
 
 def read_csv_lines(lines: DataFrame, feed: Feed) -> Delivery:
     """Read files that were loaded as a table of ``file_name``, ``line_no`` and ``line_text``."""
@@ -110,27 +120,25 @@ def read_csv_lines(lines: DataFrame, feed: Feed) -> Delivery:
     return _assign_columns(records, headers, feed, feed.headers)
 
 
-def read_csv_files(spark: SparkSession, path: str, feed: Feed, *, multiline: bool = False) -> Delivery:
+def read_csv_files(spark: SparkSession, path: str, feed: Feed) -> Delivery:
     """Read the CSV file, folder or glob at ``path``. Columns beyond the feed's pass through under their own names.
 
-    ``multiline`` allows line breaks inside quoted fields, at the price that one file is read by one task.
+    A file with a line break inside a quoted field is recognised, and read by one task. All others can be split.
     """
-    file_name = F.col("_metadata.file_path").alias("file_name")
-    # Within one block of a file, generated ids rise in line order, so the smallest marks the header.
-    opening = (
-        spark.read.text(path)
-        .where(F.col("_metadata.file_block_start") == 0)
-        .select(file_name, "value", F.monotonically_increasing_id().alias("place"))
-        .groupBy("file_name")
-        .agg(F.min_by("value", "place").alias("header"))
-    )
-    headers = _summarize_headers(opening, feed)
-    if not headers.names and not headers.any_rejected:
+    headers = _summarize_headers(_survey_files(spark, path), feed)
+    if not headers.any_header:
         raise MissingColumnsError(f"unusable {feed.name} input: no file in {path} has a header")
+
+    def records_of(multiline: bool) -> DataFrame:
+        reader = spark.read.schema(headers.schema).options(**CSV_OPTIONS, multiLine=multiline)
+        return reader.csv(path).select(F.col(_FILE_PATH).alias("file_name"), "*")
+
+    records = records_of(multiline=False)
+    if multiline_files := [row.file_name for row in headers.files.where("is_multiline").select("file_name").collect()]:
+        is_multiline = F.col("file_name").isin(multiline_files)
+        records = records.where(~is_multiline).union(records_of(multiline=True).where(is_multiline))
     taken = {"", "file_name", *(name.lower() for name in [*feed.headers, *feed.headers.values()])}
-    extras = {name.lower(): name for name in headers.names if name.lower() not in taken}
-    reader = spark.read.schema(headers.schema).options(**CSV_OPTIONS, multiLine=multiline)
-    records = reader.csv(path).select(file_name, "*")
+    extras = {name.lower(): name for name in headers.all_names() if name.lower() not in taken}
     return _assign_columns(records, headers, feed, {**feed.headers, **{name: name for name in extras.values()}})
 
 
@@ -159,26 +167,43 @@ def check_headers(headers: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def _survey_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each file's ``header``, null if it has no line, and whether a quoted field runs on over a line's end.
+
+    A quote that nothing in the file closes is a stray one, and doesn't swallow the lines after it.
+    """
+    text, line = spark.read.text(path), F.col("value")
+    # Within the first block of a file, generated ids rise in line order, so the smallest marks the header.
+    place = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    runs_on = F.bool_or((F.col("quotes") > 0) & line.rlike(_OPEN_QUOTE)) & (F.sum("quotes") % 2 == 0)
+    surveyed = (
+        text.select(F.col(_FILE_PATH).alias("file_name"), line, place.alias("place"), quotes.alias("quotes"))
+        .groupBy("file_name")
+        .agg(F.min_by(line, "place").alias("header"), runs_on.alias("is_multiline"))
+    )
+    # Files without a line show only in the listing, which spells local paths with more slashes.
+    names = F.explode(F.array_remove(F.split(F.lit("\n".join(text.inputFiles())), "\n"), ""))
+    listed = spark.range(1, numPartitions=1).select(names.alias("listed_name"))
+    return (
+        surveyed.unionByName(listed, allowMissingColumns=True)
+        .groupBy(F.replace(F.coalesce("file_name", "listed_name"), F.lit(":///"), F.lit(":/")).alias("path"))
+        .agg(*(F.max(name).alias(name) for name in surveyed.columns))
+        .select(F.coalesce("file_name", "path").alias("file_name"), "header", "is_multiline")
+    )
+
+
 def _summarize_headers(headers: DataFrame, feed: Feed) -> _Headers:
     files = materialize(check_headers(headers, feed), "headers")
-    # Rejected headers sort first, so two different headers tell whether any is rejected and whether all are alike.
-    kinds = files.select("accepted", "names").distinct().orderBy("accepted").take(2)
-    any_rejected = not all(kind.accepted for kind in kinds)
-    if len(kinds) == 1 and not any_rejected:
-        names = kinds[0].names
-        return _Headers(files, sorted(names), len(names), shared=names, any_rejected=False)
-
-    places = (
-        files.where("accepted")
-        .select(F.posexplode("names").alias("place", "name"))
-        .groupBy("name")
-        .agg(F.max("place").alias("place"))
-        .take(MAX_HEADER_NAMES + 1)
-    )
-    if len(places) > MAX_HEADER_NAMES:
-        raise ValueError(f"the delivery has more than {MAX_HEADER_NAMES} different column names")
-    width = max((row.place for row in places), default=0) + 1
-    return _Headers(files, sorted(row.name for row in places), width, shared=None, any_rejected=any_rejected)
+    first, last, n_rejected, n_headers, width = files.agg(
+        F.min("names"),
+        F.max("names"),
+        F.count_if(~F.col("accepted")),
+        F.count("header"),
+        F.max(F.when(F.col("accepted"), F.size("names"))),
+    ).first()
+    shared = first if first == last and not n_rejected else None
+    return _Headers(files, shared, any_rejected=n_rejected > 0, any_header=n_headers > 0, width=width or 1)
 
 
 def _assign_columns(records: DataFrame, headers: _Headers, feed: Feed, wanted: Mapping[str, str]) -> Delivery:
@@ -187,12 +212,12 @@ def _assign_columns(records: DataFrame, headers: _Headers, feed: Feed, wanted: M
     if headers.shared is not None:
         places = [headers.shared.index(header) if header in headers.shared else -1 for header in wanted.values()]
     else:
-        layout = F.array(*(F.array_position("names", header).cast("int") - 1 for header in wanted.values()))
+        layout = F.transform(F.lit(list(wanted.values())), lambda name: F.array_position("names", name).cast("int") - 1)
         layouts = headers.files.where("accepted").select("file_name", layout.alias("places"))
         rows, places = lookup(rows, layouts, ["file_name"], "inner"), [F.col("places")[at] for at in range(len(wanted))]
     columns = [F.nullif(F.get("fields", place), F.lit("")).alias(name) for name, place in zip(wanted, places)]
     rejected = headers.files.where(~F.col("accepted")).select("file_name", "missing_columns")
-    return Delivery(feed, rows.select("file_name", *columns), rejected if headers.any_rejected else None)
+    return Delivery(feed, rows.select("file_name", *columns), rejected, headers.any_rejected)
 
 
 def _describe(rejected: DataFrame) -> str:
