@@ -1,15 +1,15 @@
 """Co-views, frequent sets and lookalikes against brute force, on baskets that include crawlers and copies."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, permutations
 
 import pytest
 
 from tests.support import assert_same_rows, frame, keyed, sql_rows
-from visitloom.analytics.baskets import MASKED_BASKETS, frequent_sets, top_coviews
-from visitloom.analytics.lookalikes import MAX_LISTED, find_lookalikes
+from visitloom.analytics.baskets import MASKED_BASKETS, frequent_sets, pairs_within, top_coviews
+from visitloom.analytics.lookalikes import MAX_LISTED, find_lookalikes, signatures
 from visitloom.analytics.queries import lookalike_audience
 from visitloom.operators.sql import REPAIRED
 
@@ -29,9 +29,20 @@ def items_of(spark, baskets):
     return frame(spark, "user_id string, product_id string", pairs)
 
 
-@pytest.mark.parametrize(("users", "crawlers"), [(10, 4), (100, MASKED_BASKETS + 10)])
-def test_coviews_stay_exact_when_large_baskets_are_masked(spark, users, crawlers):
-    baskets = made_up_baskets(users, crawlers)
+def chained_crawlers(count):
+    """Large baskets that each overlap only their neighbours."""
+    return {f"crawler{number}": {f"q{number * 4 + step}" for step in range(9)} for number in range(count)}
+
+
+@pytest.mark.parametrize(
+    ("baskets", "max_masked"),
+    [
+        (made_up_baskets(10, 4), MASKED_BASKETS),
+        (made_up_baskets(100, 73), 63),
+        (made_up_baskets(100, 150) | chained_crawlers(70), MASKED_BASKETS),
+    ],
+)
+def test_coviews_stay_exact_when_large_baskets_are_masked(spark, baskets, max_masked):
     viewers = Counter(product for basket in baskets.values() for product in basket)
     shared = Counter(pair for basket in baskets.values() for pair in permutations(basket, 2))
     expected = []
@@ -40,7 +51,12 @@ def test_coviews_stay_exact_when_large_baskets_are_masked(spark, users, crawlers
         for rank, (_, other) in enumerate(partners[:10], 1):
             both = shared[product, other]
             expected.append((product, rank, other, both, both / (viewers[product] + viewers[other] - both)))
-    assert_same_rows(top_coviews(items_of(spark, baskets), block_items=8).collect(), expected)
+    assert_same_rows(top_coviews(items_of(spark, baskets), block_items=8, max_masked=max_masked).collect(), expected)
+
+
+def test_each_pair_of_a_large_basket_is_built_in_one_order_only(spark):
+    pairs = pairs_within(items_of(spark, {"U1": CATALOGUE}), "user_id", "product_id", 8).collect()
+    assert len(pairs) == len({frozenset((pair.product_id, pair.other_product_id)) for pair in pairs}) == 40 * 41 / 2
 
 
 def test_frequent_sets(spark):
@@ -76,6 +92,20 @@ def test_lookalikes_over_several_waves_and_with_unlisted_sets(spark, min_similar
     assert_finds_all_lookalikes(found, baskets, responders, min_similarity)
 
 
+@pytest.mark.parametrize(("min_similarity", "min_products"), [(0.25, 3), (0.3, 1)])
+def test_similar_sets_share_a_signature_and_one_best_seller_is_not_enough(spark, min_similarity, min_products):
+    rng = random.Random(1)
+    sets = [set(rng.sample(range(2 * size), size)) for size in range(min_products, 90) for _ in range(3)]
+    strangers = [{1000 + 9 * number + step for step in range(5)} | {999} for number in range(20)]
+    rows = [(number, False, sorted(products)) for number, products in enumerate(sets + strangers)]
+    table, of_set = frame(spark, "set_id long, responded boolean, products array<long>", rows), defaultdict(set)
+    for number, signature in signatures(table, min_similarity, min_products).select("set_id", "signature").collect():
+        of_set[number].add(signature)
+    for (one, a), (other, b) in combinations(enumerate(sets + strangers), 2):
+        if len(a & b) / len(a | b) >= min_similarity or b in strangers:
+            assert of_set[one].isdisjoint(of_set[other]) == (b in strangers)
+
+
 @pytest.mark.parametrize("folder", ["shop_dir", "awkward_dir", "empty_dir"])
 def test_lookalike_audience(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

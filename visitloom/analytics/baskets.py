@@ -18,8 +18,9 @@ from visitloom.sources.scratch import materialize
 # Items of a larger group are matched block by block, in different tasks.
 BLOCK_ITEMS = 200
 
-# The largest baskets get one bit each in a 64-bit mask per product.
-MASKED_BASKETS = 63
+# Large baskets get one bit each in a mask per product, which has as many words as they need, up to 512 bytes.
+MASKED_BASKETS = 4096
+WORD_BITS = 64
 
 MIN_SHARED_USERS = 2
 
@@ -29,7 +30,9 @@ def basket_items(visits: DataFrame) -> DataFrame:
     return visits.where(is_pageload() & known("user_id", "product_id")).select("user_id", "product_id").distinct()
 
 
-def top_coviews(items: DataFrame, count: int = 10, block_items: int = BLOCK_ITEMS) -> DataFrame:
+def top_coviews(
+    items: DataFrame, count: int = 10, block_items: int = BLOCK_ITEMS, max_masked: int = MASKED_BASKETS
+) -> DataFrame:
     """For each product, the ``count`` others that share the most viewers with it, and at least two. Exact.
 
     A crawler that has seen the whole catalogue would add the catalogue squared in pairs. The largest baskets are
@@ -37,19 +40,21 @@ def top_coviews(items: DataFrame, count: int = 10, block_items: int = BLOCK_ITEM
     in common are added to the count from ordinary baskets.
     """
     items = materialize(items, "basket-items")
-    # At most MASKED_BASKETS rows are broadcast.
-    items = items.join(F.broadcast(_bits_of_largest(items, block_items)), "user_id", "left")
-    products = items.groupBy("product_id").agg(
-        F.count("*").alias("viewers"), F.coalesce(F.bit_or(bit_at(F.col("bit"))), F.lit(0)).alias("mask")
-    )
+    bits = _bits_of_largest(items, block_items, max_masked)
+    words = range(math.ceil(bits.count() / WORD_BITS))
+    # At most max_masked rows are broadcast.
+    items = items.join(F.broadcast(bits), "user_id", "left")
+    mask = [F.bit_or(F.when(F.col("word") == word, bit_at(F.col("bit"))).otherwise(0)) for word in words]
+    mask = F.array(*mask).cast("array<long>").alias("mask")
+    products = items.groupBy("product_id").agg(F.count("*").alias("viewers"), mask)
     products = materialize(products.where(F.col("viewers") >= MIN_SHARED_USERS), "product-viewers")
 
     ordinary = lookup(items.where(~known("bit")), products, ["product_id"], "inner")
     shared = F.col("shared_users")
     best_first = [shared.desc(), "other_product_id"]
     offers = (
-        _shared_by_ordinary(ordinary.select("user_id", "product_id", "mask"), block_items)
-        .unionByName(_best_by_mask(products, count + 1, block_items))
+        _shared_by_ordinary(ordinary.select("user_id", "product_id", "mask"), words, block_items)
+        .unionByName(_best_by_mask(products, words, count + 1, block_items))
         .where(F.col("product_id") != F.col("other_product_id"))
     )
     # A partner is offered at most twice, and its greater count is the full one.
@@ -64,71 +69,102 @@ def top_coviews(items: DataFrame, count: int = 10, block_items: int = BLOCK_ITEM
     return described.select("product_id", "neighbour_rank", "other_product_id", shared, jaccard.alias("jaccard"))
 
 
-def _bits_of_largest(items: DataFrame, block_items: int) -> DataFrame:
-    """A ``bit`` for each ``user_id`` whose basket is among the largest, and larger than a block."""
+def _bits_of_largest(items: DataFrame, block_items: int, max_masked: int) -> DataFrame:
+    """A ``word`` and a ``bit`` for each ``user_id`` whose basket is among the largest, and larger than a block."""
     large = items.groupBy("user_id").count().where(F.col("count") > block_items)
-    largest = large.orderBy(F.desc("count"), "user_id").limit(MASKED_BASKETS)
-    users = largest.agg(F.sort_array(F.collect_list("user_id")).alias("users"))
-    return materialize(users.select(F.posexplode("users").alias("bit", "user_id")), "basket-bits")
+    largest = large.orderBy(F.desc("count"), "user_id").limit(max_masked)
+    users = largest.agg(F.sort_array(F.collect_list(F.struct("count", "user_id"))).user_id.alias("users"))
+    place = {"word": F.floor(F.col("bit") / WORD_BITS), "bit": F.col("bit") % WORD_BITS}
+    return materialize(users.select(F.posexplode("users").alias("bit", "user_id")).withColumns(place), "basket-bits")
 
 
-def _shared_by_ordinary(items: DataFrame, block_items: int) -> DataFrame:
+def _shared_by_ordinary(items: DataFrame, words: range, block_items: int) -> DataFrame:
     """The full ``shared_users`` of products that meet in an ordinary basket. Each pair is counted once and mirrored."""
     ends = ["product_id", "other_product_id"]
     return (
-        _together(items, "user_id", "product_id", block_items)
-        .where(F.col("product_id") < F.col("other_product_id"))
-        .groupBy(ends)
-        .agg((F.count("*") + F.max(F.bit_count(_common_mask()))).alias("shared_users"))
+        pairs_within(items, "user_id", "product_id", block_items)
+        .groupBy(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+        .agg((F.count("*") + F.max(_common_bits(words))).alias("shared_users"))
         .where(F.col("shared_users") >= MIN_SHARED_USERS)
-        .select(F.stack(F.lit(2), *ends, *reversed(ends)).alias(*ends), "shared_users")
+        .select(F.stack(F.lit(2), "low", "high", "high", "low").alias(*ends), "shared_users")
     )
 
 
-def _best_by_mask(products: DataFrame, count: int, block_items: int) -> DataFrame:
+def _best_by_mask(products: DataFrame, words: range, count: int, block_items: int) -> DataFrame:
     """Each product's best partners, itself included, and their ``shared_users`` by masked baskets alone.
 
     Ordinary viewers only add to a count, so a partner that has none and isn't among these can't make the list.
     Products with equal masks have the same partners, so masks are matched rather than products.
     """
-    held = products.where(F.bit_count("mask") >= MIN_SHARED_USERS).select("product_id", "mask")
-    memberships = (
-        top_per_group(held, ["mask"], ["product_id"], count, "place")
-        .groupBy("mask")
-        .agg(F.collect_list("product_id").alias("leaders"))
-        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(MASKED_BASKETS - 1))))
-        .where(F.getbit("mask", "bit") == 1)
+    held = products.where(_common_bits(words, "mask") >= MIN_SHARED_USERS).select("product_id", "mask")
+    leaders = top_per_group(held, ["mask"], ["product_id"], count, "place")
+    masks = leaders.groupBy("mask").agg(F.collect_list("product_id").alias("leaders"))
+
+    # Two masks may meet in several places; only the meeting at their lowest common bit is kept.
+    common = F.zip_with("mask", "other_mask", lambda one, other: one.bitwiseAND(other))
+    word, shared = F.col("venue.word"), F.col("shared_users")
+    holds_lowest = common[word].bitwiseAND(F.col("venue.bits")) != 0
+    none_below = common[word].bitwiseAND(F.col("venue.lower_bits")) == 0
+    none_before = F.forall(F.slice(common, F.lit(1), word), lambda bits: bits == 0)
+    both_ways = F.array(
+        F.struct("mask", F.col("other_leaders").alias("partners")),
+        F.struct(F.col("other_mask").alias("mask"), F.col("leaders").alias("partners")),
     )
-    common, shared = _common_mask(), F.col("shared_users")
-    # Two masks meet once for each bit they share; only the meeting at the lowest is kept.
     offers = (
-        _together(memberships, "bit", "mask", block_items)
-        .withColumn("shared_users", F.bit_count(common))
-        .where((common.bitwiseAND(-common) == bit_at(F.col("bit"))) & (shared >= MIN_SHARED_USERS))
-        .select("mask", F.explode("other_leaders").alias("other_product_id"), shared)
+        pairs_within(_venues(masks), "venue", "mask", block_items)
+        .withColumn("shared_users", _common_bits(words))
+        .where((shared >= MIN_SHARED_USERS) & holds_lowest & none_below & none_before)
+        .select(F.inline(F.array_distinct(both_ways)), shared)
+        .select("mask", F.explode("partners").alias("other_product_id"), shared)
     )
     partners = top_per_group(offers, ["mask"], [shared.desc(), "other_product_id"], count, "place")
     return lookup(held, partners, ["mask"], "inner").select("product_id", "other_product_id", shared)
 
 
-def _together(members: DataFrame, group: str, item: str, block_items: int) -> DataFrame:
-    """Each member of a group beside each ``other_`` member. No task gets more than a block on the first side."""
+def _venues(masks: DataFrame) -> DataFrame:
+    """Each mask with every ``venue`` at which it meets others: a single bit, or a whole word if that takes fewer pairs.
+
+    So crawlers that cover much the same products cost one round of pairs for all 64 of a word.
+    """
+    in_words = masks.select("*", F.posexplode("mask").alias("word", "bits")).where(F.col("bits") != 0)
+    in_words = materialize(in_words, "mask-words")
+    per_bit = in_words.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
+    crowds = per_bit.groupBy("word", "bit").agg(F.count("*").alias("all"), F.sum(F.getbit("bits", "bit")).alias("set"))
+    dense = crowds.groupBy("word").agg((F.max("all") ** 2 < F.sum(F.col("set") ** 2)).alias("is_dense"))
+
+    bit, is_dense = F.col("bit"), F.col("is_dense")
+    lower_bits = F.bitwise_not(F.call_function("shiftleft", F.lit(-1).cast("long"), bit)).alias("lower_bits")
+    venue = F.struct("word", F.when(is_dense, -1).otherwise(bit_at(bit)).alias("bits"), lower_bits)
+    # One row per word is broadcast.
+    return (
+        per_bit.join(F.broadcast(dense), "word")
+        .where(F.when(is_dense, bit == 0).otherwise(F.getbit("bits", bit) == 1))
+        .select(*masks.columns, venue.alias("venue"))
+    )
+
+
+def pairs_within(members: DataFrame, group: str, item: str, block_items: int) -> DataFrame:
+    """Each member of a group beside itself and, in one of the two orders, beside each ``other_`` member.
+
+    A large group is dealt into blocks, and a task gets one block with the members of that and the later blocks.
+    """
     blocks = members.groupBy(group).agg(F.ceil(F.count("*") / block_items).alias("blocks"))
-    sized = materialize(lookup(members, blocks, [group], "inner"), "blocked-items")
-    in_block = sized.select(*members.columns, F.pmod(F.xxhash64(item), "blocks").alias("block"))
-    others = [F.col(name).alias(f"other_{name}") for name in members.columns if name != group]
-    to_every_block = sized.select(group, *others, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    placed = lookup(members, blocks, [group], "inner").withColumn("block", F.pmod(F.xxhash64(item), "blocks"))
+    placed = materialize(placed.drop("blocks"), "blocked-items")
+    others = _as_other(placed).withColumnRenamed(f"other_{group}", group)
+    others = others.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("other_block"))))
     # The join's input is small against its output, so adaptive execution must not merge these partitions.
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return in_block.repartition(tasks, group, "block").join(to_every_block, [group, "block"])
+    pairs = placed.repartition(tasks, group, "block").join(others, [group, "block"])
+    return pairs.where((F.col("block") < F.col("other_block")) | (F.col(item) <= F.col(f"other_{item}")))
 
 
 def _as_other(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(f"other_{name}" for name in rows.columns))
 
 
-def _common_mask() -> Column:
-    return F.col("mask").bitwiseAND(F.col("other_mask"))
+def _common_bits(words: range, other: str = "other_mask") -> Column:
+    return sum((F.bit_count(F.col("mask")[word].bitwiseAND(F.col(other)[word])) for word in words), F.lit(0))
 
 
 def frequent_sets(

@@ -3,9 +3,10 @@
 The search is exact, and avoids comparing everyone with everyone in three ways:
 
 * Users with the same products are handled once.
-* Products are ordered from rare to popular. Two sets can only be similar enough if they share a product early
-  in that order (prefix filtering; Bayardo, Ma and Srikant, 2007), so best-sellers rarely bring two sets together.
-* One responder is enough. Each product's responders are tried in waves of growing size, and a user who has
+* Sets meet only under a signature of two products that both hold, so a best-seller alone brings no two sets
+  together. Products are coloured by hash, with so few colours that similar sets must share two of one colour early
+  in the order from rare to popular. That takes a number of signatures proportional to a set's size.
+* One responder is enough. Each signature's responders are tried in waves of growing size, and a user who has
   found one takes no part in the later waves.
 
 Sets are compared as arrays. The few that are too large for that, such as a crawler's, stay rows of a table, and
@@ -24,7 +25,7 @@ from visitloom.operators.joins import lookup
 from visitloom.operators.ordered import with_place
 from visitloom.sources.scratch import materialize
 
-# A product's responders are listed in blocks of this size, which spreads a popular product over many tasks.
+# A signature's responders are listed in blocks of this size, which spreads a popular one over many tasks.
 BLOCK_RESPONDERS = 16
 WAVE_GROWTH = 8
 
@@ -48,7 +49,7 @@ def find_lookalikes(
     Returns ``user_id``, one such ``responder_id`` and the pair's ``similarity``.
     """
     items = materialize(_numbered_items(visits, responders).where(F.col("size") >= min_products), "numbered-items")
-    listed = _match_listed(items.where(F.col("size") <= max_listed), min_similarity, block_responders)
+    listed = _match_listed(items.where(F.col("size") <= max_listed), min_similarity, min_products, block_responders)
     return _most_similar(listed.union(_match_unlisted(items, min_similarity, max_listed)), "user_id", min_similarity)
 
 
@@ -65,16 +66,17 @@ def _match_unlisted(items: DataFrame, min_similarity: float, max_listed: int) ->
     )
 
 
-def _match_listed(items: DataFrame, min_similarity: float, block_responders: int) -> DataFrame:
+def _match_listed(items: DataFrame, min_similarity: float, min_products: int, block_responders: int) -> DataFrame:
     """One similar responder for every user of ``items`` who has one there, found wave by wave."""
     users = items.groupBy("user_id", "responded").agg(F.sort_array(F.collect_list("number")).alias("products"))
     users = materialize(users, "product-sets")
     sets = users.groupBy("products", "responded").agg(F.min("user_id").alias("set_id"))
     sets = materialize(sets, "distinct-sets")
-    index = materialize(_responder_index(sets.where("responded"), min_similarity, block_responders), "responder-index")
+    signed = materialize(signatures(sets, min_similarity, min_products), "signatures")
+    index = materialize(_responder_index(signed.where("responded"), block_responders), "responder-index")
     block_count = index.agg(F.max("block") + 1).first()[0] or 1
 
-    seekers, found = sets.where(~F.col("responded")), []
+    seekers, found = signed.where(~F.col("responded")), []
     first, end = 0, 1
     while first < block_count:
         blocks = index.where(F.col("block").between(first, end - 1))
@@ -97,24 +99,45 @@ def _numbered_items(visits: DataFrame, responders: DataFrame) -> DataFrame:
     return numbered.select("user_id", "size", known("responded").alias("responded"), "number")
 
 
-def _leading_products(sets: DataFrame, min_similarity: float) -> DataFrame:
-    """The products of each set that can be its rarest one in common with a similar set.
+def signatures(sets: DataFrame, min_similarity: float, min_products: int) -> DataFrame:
+    """Rows of ``signature`` for each set of ascending ``products``, such that similar sets have one in common.
 
-    ``remaining`` counts the set's products from that one on, which bounds the overlap.
+    The larger of two similar sets shares k >= min_similarity * size products with the other. Under c <= k / 2 colours,
+    two of their first c + 1 common products have the same. A set signs for every power of two c that it or a larger
+    partner calls for. ``remaining`` bounds the overlap of a pair that the signature is meant to find.
     """
+    size, colours = F.col("size"), F.col("colours")
+
+    def overlap_needed(larger_size: Column) -> Column:
+        return F.ceil(min_similarity * larger_size - _SLACK)
+
+    def doublings(larger_size: Column) -> Column:
+        return F.floor(F.log2(F.greatest(overlap_needed(larger_size) / 2, F.lit(1))) + _SLACK)
+
+    same_colour = (
+        sets.withColumn("size", F.size("products"))
+        .withColumn("doublings", F.explode(F.sequence(doublings(size), doublings(size / min_similarity))))
+        .withColumn("colours", F.pow(2, "doublings").cast("int"))
+        .select("*", F.posexplode("products").alias("place", "product"))
+        .where(size - F.col("place") >= F.greatest(overlap_needed(size) - colours, colours))
+        .groupBy("set_id", "responded", size, colours, F.pmod(F.xxhash64("product"), colours))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "product"))).alias("members"))
+    )
+    # Sets so small that one shared product is enough also pair each product with itself.
+    pairs_with_itself = (min_similarity * (size + min_products - 1) <= 1 + _SLACK).cast("int")
     return (
-        sets.select("set_id", F.size("products").alias("size"), F.posexplode("products").alias("place", "product"))
-        .withColumn("remaining", F.col("size") - F.col("place"))
-        .where(F.col("remaining") >= min_similarity * F.col("size") - _SLACK)
+        same_colour.select("*", F.posexplode("members").alias("nth", "second"))
+        .withColumn("first", F.explode(F.slice("members", F.lit(1), F.col("nth") + pairs_with_itself)))
+        .withColumn("signature", F.xxhash64(colours, "first.product", "second.product"))
+        .select("set_id", "responded", size, "signature", (size - F.col("second.place") + colours).alias("remaining"))
     )
 
 
-def _responder_index(responder_sets: DataFrame, min_similarity: float, block_responders: int) -> DataFrame:
-    """Per product and ``block``, up to ``block_responders`` of the sets that lead with it; small sets come first."""
-    entries = _leading_products(responder_sets, min_similarity)
+def _responder_index(entries: DataFrame, block_responders: int) -> DataFrame:
+    """Per signature and ``block``, up to ``block_responders`` of the sets that have it; small sets come first."""
     return (
-        with_place(entries, ["product"], ["size", "set_id"], "nth")
-        .groupBy("product", F.floor(F.col("nth") / block_responders).alias("block"))
+        with_place(entries, ["signature"], ["size", "set_id"], "nth")
+        .groupBy("signature", F.floor(F.col("nth") / block_responders).alias("block"))
         .agg(F.collect_list(F.struct("set_id", "size", "remaining")).alias("entries"), F.min("size").alias("smallest"))
     )
 
@@ -125,24 +148,24 @@ def _match(seekers: DataFrame, blocks: DataFrame, sets: DataFrame, min_similarit
     def overlap_needed(other_size: str) -> Column:
         return min_similarity / (1 + min_similarity) * (F.col("size") + F.col(other_size)) - _SLACK
 
-    extents = blocks.groupBy("product").agg(
+    extents = blocks.groupBy("signature").agg(
         F.min("block").alias("first"), F.max("block").alias("last"), F.min("smallest").alias("smallest")
     )
-    # This keeps seekers away from a best-seller's many blocks when that product alone couldn't be enough.
+    # This keeps seekers away from the many blocks of two best-sellers when those couldn't be enough.
     probes = (
-        lookup(_leading_products(seekers, min_similarity), extents, ["product"], "inner")
+        lookup(seekers, extents, ["signature"], "inner")
         .where(F.col("remaining") >= overlap_needed("smallest"))
         .withColumn("block", F.explode(F.sequence("first", "last")))
     )
     candidates = (
-        lookup(probes, blocks, ["product", "block"], "inner")
+        lookup(probes, blocks, ["signature", "block"], "inner")
         .withColumn("entry", F.explode("entries"))
         .where(F.least("remaining", "entry.remaining") >= overlap_needed("entry.size"))
         .select("set_id", F.col("entry.set_id").alias("responder_id"))
         .distinct()
     )
     theirs = sets.where("responded").select(F.col("set_id").alias("responder_id"), F.col("products").alias("theirs"))
-    pairs = lookup(lookup(candidates, theirs, ["responder_id"], "inner"), seekers, ["set_id"], "inner")
+    pairs = lookup(lookup(candidates, theirs, ["responder_id"], "inner"), sets, ["set_id"], "inner")
     similarity = _jaccard(F.size(F.array_intersect("products", "theirs")), F.size("products"), F.size("theirs"))
     return _most_similar(pairs.withColumn("similarity", similarity), "set_id", min_similarity)
 
