@@ -7,8 +7,9 @@ from itertools import combinations
 
 import pytest
 
-from tests.support import keyed, sql_rows
+from tests.support import hit, keyed, sql_rows, visits_of
 from visitloom.analytics import queries
+from visitloom.analytics.sketches import gap_quantiles
 from visitloom.operators.sql import VISITS
 
 
@@ -95,3 +96,8 @@ def test_heavy_keys(spark, data_dir):
         assert {value for value, count in exact.items() if count >= 0.005 * total} <= found.keys()
         for value, estimate in found.items():
             assert exact[value] >= 0.004 * total and abs(estimate - exact[value]) <= 0.001 * total
+
+
+def test_a_gap_of_millennia_is_not_rounded(spark):
+    hits = [hit(1, "2018-05-10 10:00:00.000002"), hit(2, "9999-12-31 23:59:59.999999", os=None)]
+    assert {row.gap_us for row in gap_quantiles(visits_of(spark, hits)).collect()} == {251_876_354_399_999_997}

@@ -11,6 +11,7 @@ from visitloom.analytics.journeys import CLIENT, IN_TIME, client_hits
 from visitloom.analytics.traffic import WINDOW_DAYS
 from visitloom.functions.columns import known, sums
 from visitloom.functions.times import micros_between
+from visitloom.operators.joins import lookup
 from visitloom.operators.ordered import with_place, with_previous
 from visitloom.sources.scratch import materialize
 
@@ -71,15 +72,20 @@ def rolling_reach(sketches: DataFrame) -> DataFrame:
 
 def gap_quantiles(visits: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
     """Estimated percentiles of the time since the client's previous hit, per operating system of the later hit."""
-    gaps = with_previous(client_hits(visits), CLIENT, IN_TIME, ["visit_ts"], "before").where(known("before"))
-    gap = micros_between(F.col("before.visit_ts"), F.col("visit_ts"))
-    estimates = F.percentile_approx(gap, [percent / 100 for percent in percentiles], QUANTILE_ACCURACY)
-    return (
+    hits = with_previous(client_hits(visits), CLIENT, IN_TIME, ["visit_ts"], "before").where(known("before"))
+    gaps = hits.select("os", micros_between(F.col("before.visit_ts"), F.col("visit_ts")).alias("gap_us"))
+    rounded = F.col("gap_us").cast("double")
+    estimates = F.percentile_approx(rounded, [percent / 100 for percent in percentiles], QUANTILE_ACCURACY)
+    estimated = (
         gaps.groupBy("os")
         .agg(F.count("*").alias("gaps"), estimates.alias("estimates"))
-        .select("os", "gaps", F.posexplode("estimates").alias("place", "gap_us"))
-        .select("os", F.lit(list(percentiles))[F.col("place")].alias("percentile"), "gaps", "gap_us")
+        .select("os", "gaps", F.posexplode("estimates").alias("place", "rounded"))
     )
+    # The sketch holds doubles, which round gaps of centuries. Those are mapped back to a gap that really occurred.
+    real = gaps.where(F.col("gap_us") >= 2**53).groupBy("os", rounded.alias("rounded")).agg(F.min("gap_us").alias("real"))
+    gap = F.coalesce("real", F.col("rounded").cast("long")).alias("gap_us")
+    percentile = F.lit(list(percentiles))[F.col("place")].alias("percentile")
+    return lookup(estimated, real, ["os", "rounded"]).select("os", percentile, "gaps", gap)
 
 
 def heavy_keys(rows: DataFrame, columns: list[str], share: float = 0.005, error: float = 0.001) -> DataFrame:
