@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_matches_sql, keyed, sql_rows
+from tests.support import assert_matches_sql, hit, keyed, logs_of, sql_rows
 from visitloom.catalog import BATCH_JOBS, STREAM_JOBS, summary
 from visitloom.cli import argument_parser, main
 from visitloom.operators.sql import ACCOUNTS, REPORTED_FEATURES, VISITS, features_of, repair_of
@@ -13,6 +13,7 @@ from visitloom.plans.raw_log import RawLog
 from visitloom.plans.sql import MERGE_RESENT_LOGS
 from visitloom.shop import Shop
 from visitloom.streaming.live_tables import LiveUserFeatures
+from visitloom.streaming.sequences import UnclickedPageloads
 
 
 @pytest.fixture
@@ -69,6 +70,13 @@ def test_a_stream_catches_up_and_then_has_nothing_to_do(spark, command, awkward_
     assert_matches_sql(job.result(), f"WITH {REPORTED_FEATURES} SELECT * FROM features", awkward_dir)
 
 
+def test_closing_a_stream_releases_its_last_triggers(spark, command, tmp_path):
+    logs_of(spark, [hit(1, "2018-05-10", received="2018-05-10")]).write.parquet(f"{tmp_path}/inbox")
+    for ending, n_triggers in [((), 0), (("--close",), 1)]:
+        (folder,) = command("stream", "unclicked_pageloads", "--inbox", tmp_path / "inbox", "--output", tmp_path, *ending)
+        assert UnclickedPageloads(spark, folder).result().count() == n_triggers
+
+
 def test_a_delivery_and_a_past_date_are_processed_once(command, awkward_dir, tmp_path):
     rollup = "rollup", "--delivery", f"{awkward_dir}/visitor_logs.parquet", "--name", "first", "--output", tmp_path
     assert [command(*rollup), command(*rollup)] == [["added"], ["already added"]]

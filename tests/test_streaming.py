@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import at, hit, keyed, logs_of, users_of
 from visitloom.operators.normalize import normalize_accounts
+from visitloom.sources.upserts import CHANGES
 from visitloom.streaming.base import read_log_stream
 from visitloom.streaming.counts import HourlyActivity, TrendingProducts
 from visitloom.streaming.ingest import LogIngest, UniqueHits
@@ -34,8 +35,8 @@ class Replay:
         logs_of(self.spark, hits).write.mode("append").parquet(str(self.inbox))
         return self.restart()
 
-    def restart(self):
-        self.open().catch_up(read_log_stream(self.spark, str(self.inbox)))
+    def restart(self, max_files=None):
+        self.open().catch_up(read_log_stream(self.spark, str(self.inbox), max_files))
         return self.open()
 
     def forget_last_commit(self):
@@ -181,8 +182,9 @@ def test_later_rows_insert_update_and_delete_repaired_visits(replay):
     }
 
 
-def test_live_features_cover_idle_accounts_and_count_a_replayed_batch_once(replay, accounts):
-    stream = replay(LiveUserFeatures, accounts=accounts)
+@pytest.mark.parametrize("compact_every", [2, 20])
+def test_live_features_cover_idle_accounts_and_count_a_replayed_batch_once(replay, accounts, compact_every):
+    stream = replay(LiveUserFeatures, accounts=accounts, compact_every=compact_every)
     stream.deliver(arrival(1, "22 10:00", product="a"), arrival(2, "23 10:00", user="stranger"))
     stream.deliver(arrival(5, "08 10:00", "24 10:00", product="b"), arrival(6, "08 10:00", "24 10:00", product="a"))
     stream.deliver(arrival(3, "14 10:00", "30 10:00", product="b"), arrival(4, "21 10:00", product="b"))
@@ -190,3 +192,35 @@ def test_live_features_cover_idle_accounts_and_count_a_replayed_batch_once(repla
         ("U1", 2, 2, 27, "b", "linux", "a", 2, 0),
         ("U2", 0, 0, None, "Product101", None, "Product101", 0, 0),
     ]
+
+
+@pytest.mark.parametrize(
+    "job_class", [HourlyActivity, TrendingProducts, UniqueHits, PreviousVisitFill, UnclickedPageloads, UserSessions]
+)
+def test_files_that_overlap_in_time_give_the_same_result_in_batches_of_any_size(spark, tmp_path, job_class):
+    labels = [{"product": "a"}, {"product": None}, {"product": "a", "activity": "click"}, {"product": "b"}, {}, {}, {}]
+    hits = [arrival(number, f"{10 + number // 7} 10:{number % 7 // 2}0", **labels[number % 7]) for number in range(56)]
+    results = []
+    for max_files in (None, 1):
+        stream = Replay(spark, tmp_path / str(max_files), job_class)
+        for file in range(4):
+            logs_of(spark, hits[file::4]).coalesce(1).write.mode("append").parquet(str(stream.inbox))
+        results.append(rows(stream.restart(max_files).result()))
+    assert stream.open().table.marks["batch"] == 3 and results[0] and results[0] == results[1]
+
+
+def test_a_visit_that_is_delivered_after_its_time_was_settled_is_set_aside(replay):
+    stream = replay(UnclickedPageloads)
+    stream.deliver(arrival(1, "10 10:00"), arrival(2, "20 10:00"))
+    job = stream.deliver(arrival(3, "12 10:00"))
+    assert rows(job.result().select("log_id")) == [(1,)] and rows(job.behind().select("log_id")) == [(3,)]
+
+
+@pytest.mark.parametrize("job_class", [LiveUserFeatures, UserSessions])
+def test_a_batch_writes_only_the_users_it_touches(spark, replay, job_class):
+    accounts = normalize_accounts(users_of(spark, [(f"U{number}", None, None) for number in range(100)]))
+    stream = replay(job_class, **({"accounts": accounts} if job_class is LiveUserFeatures else {}))
+    first = stream.deliver(*(arrival(number, "22 10:00", user=f"U{number}") for number in range(100))).result()
+    job = stream.deliver(arrival(100, "22 10:10", user="U7"))
+    assert set(first.inputFiles()) < set(job.result().inputFiles()) and job.result().count() == 100
+    assert {row.user_id for row in job.table.stored.read([CHANGES]).collect()} == {"U7"}

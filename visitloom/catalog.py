@@ -47,5 +47,5 @@ def summary(job: Callable) -> str:
 
 
 def accepts(job: Callable, parameter: str) -> bool:
-    """Whether a job takes one of the common parameters: ``config``, ``output_dir`` or ``accounts``."""
+    """Whether a job takes one of the common parameters, such as ``config``, ``output_dir`` or ``accounts``."""
     return parameter in inspect.signature(job).parameters

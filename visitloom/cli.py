@@ -20,6 +20,7 @@ from visitloom.sources.csv_delivery import MissingColumnsError
 from visitloom.sources.exports import next_run
 from visitloom.sources.stored_table import unused_folders
 from visitloom.streaming.base import read_log_stream
+from visitloom.streaming.settling import SettlingJob
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -44,7 +45,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def build_features(spark: SparkSession, options: Namespace) -> None:
     """Build the feature CSV from a user list and a raw visit log, both CSV, and print its folder."""
-    run_on_csv(spark, options.users, options.visits, options.output, options.config, multiline=options.multiline)
+    run_on_csv(spark, options.users, options.visits, options.output, options.config)
     print(features_path(spark, options.output))
 
 
@@ -69,12 +70,16 @@ def run_stream(spark: SparkSession, options: Namespace) -> None:
         arguments["config"] = options.config
     if accepts(job_class, "accounts"):
         arguments["accounts"] = Shop(spark, options.tables).accounts()
+    if accepts(job_class, "known_traffic"):
+        arguments["known_traffic"] = spark.read.schema(VISITOR_LOGS).parquet(options.inbox)
     job = job_class(spark, f"{options.output}/streams/{options.job}", **arguments)
     logs = read_log_stream(spark, options.inbox, options.max_files)
     if options.every:
         job.follow(logs, options.every)
     else:
         job.catch_up(logs)
+    if options.close:
+        job.close()
     print(job.folder)
 
 
@@ -110,7 +115,6 @@ def argument_parser() -> ArgumentParser:
     features = command("features", build_features)
     features.add_argument("--users", required=True, help="CSV file, folder or glob of the user list")
     features.add_argument("--visits", required=True, help="CSV file, folder or glob of the visit log")
-    features.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
     _add_output(features)
     _add_config(features)
 
@@ -146,11 +150,15 @@ def _add_batch_jobs(parent: ArgumentParser) -> None:
 
 
 def _add_stream_jobs(parent: ArgumentParser) -> None:
+    parent.set_defaults(close=False)
     jobs = parent.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job_class in STREAM_JOBS.items():
         parser = jobs.add_parser(name, help=summary(job_class), description=summary(job_class))
         parser.add_argument("--inbox", required=True, help="folder in which the log's Parquet files appear")
-        parser.add_argument("--every", help="keep running, with a batch every '1 minute' or so (default: catch up)")
+        ending = parser.add_mutually_exclusive_group()
+        ending.add_argument("--every", help="keep running, with a batch every '1 minute' or so (default: catch up)")
+        if issubclass(job_class, SettlingJob):
+            ending.add_argument("--close", action="store_true", help="the log has ended: finish all waiting visits")
         parser.add_argument("--max-files", type=int, help="most files to read in one batch")
         _add_output(parser)
         if accepts(job_class, "accounts"):

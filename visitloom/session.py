@@ -10,8 +10,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # No stream here waits for a watermark to emit rows, so batches without data would only cost time.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # One job generates more classes than the default cache holds, and streams run it for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression takes longer than planning the query.

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from visitloom.functions.times import to_zoned
 from visitloom.schemas import VISITOR_LOGS
 from visitloom.sources.scratch import scratch_folder, scratch_scope
-from visitloom.sources.stored_table import Partitioning, StoredTable
+from visitloom.sources.stored_table import StoredTable
+from visitloom.sources.upserts import UpsertTable
 
 ALLOWED_DELAY = timedelta(hours=24)
 
@@ -21,7 +21,7 @@ ALLOWED_DELAY = timedelta(hours=24)
 def read_log_stream(spark: SparkSession, inbox: str, max_files_per_batch: int | None = None) -> DataFrame:
     """The raw log rows of the Parquet files that appear in ``inbox``.
 
-    Jobs that set late rows aside expect files to appear in order of ``received_at``.
+    The files of a delivery may overlap in time and be read in any order. No result depends on the size of batches.
     """
     limit = {} if max_files_per_batch is None else {"maxFilesPerTrigger": max_files_per_batch}
     return spark.readStream.schema(VISITOR_LOGS).options(**limit).parquet(inbox)
@@ -30,32 +30,14 @@ def read_log_stream(spark: SparkSession, inbox: str, max_files_per_batch: int |
 def is_on_time() -> Column:
     """Whether a row reports a time, and arrived no earlier than that and at most ``ALLOWED_DELAY`` later.
 
-    Judging each row by its own arrival keeps results independent of batch sizes, and keeps wrong clocks from
-    pushing the watermark ahead.
+    Judging each row by its own arrival keeps results independent of batch sizes. A watermark would instead drop
+    on-time rows without a word whenever one file runs further in time than the next.
     """
     received_at = F.col("received_at")
     return F.coalesce(F.col("visit_ts").between(received_at - F.lit(ALLOWED_DELAY), received_at), F.lit(False))
 
 
-def watermarked(visits: DataFrame) -> DataFrame:
-    """The on-time visits with an ``event_time`` whose watermark drops none of them."""
-    # Spark treats a row exactly at the watermark as late, hence the extra second.
-    delay = f"{ALLOWED_DELAY // timedelta(seconds=1) + 1} seconds"
-    timely = visits.where(is_on_time()).withColumn("event_time", to_zoned(F.col("visit_ts")))
-    return timely.withWatermark("event_time", delay)
-
-
-def with_batch_time(rows: DataFrame) -> DataFrame:
-    """Add ``batch_time``. A stream's current time is the batch's start as checkpointed, so a replay repeats it."""
-    return rows.withColumn("batch_time", F.current_timestamp())
-
-
-def first_met_in_batch(condition: Column) -> Column:
-    """Aggregate after ``with_batch_time``: whether a group's first row to meet ``condition`` is in its last batch."""
-    return F.min(F.when(condition, F.col("batch_time"))) == F.max("batch_time")
-
-
-def has_batch(table: StoredTable, batch_id: int) -> bool:
+def has_batch(table: StoredTable | UpsertTable, batch_id: int) -> bool:
     return table.marks.get("batch", -1) >= batch_id
 
 
@@ -113,13 +95,17 @@ class TableJob(StreamJob):
     The batch's number is committed with its changes, so a batch that Spark replays after a stop is skipped.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, partitioning: Partitioning) -> None:
+    def __init__(self, spark: SparkSession, folder: str, table: StoredTable | UpsertTable) -> None:
         super().__init__(spark, folder)
-        self.table = StoredTable(spark, f"{folder}/table", partitioning)
+        self.table = table
 
     @abstractmethod
     def prepare(self, logs: DataFrame) -> DataFrame:
-        """The streaming part of the job, up to the rows that ``apply`` receives."""
+        """The job's row-by-row work on the stream."""
+
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        """What ``apply`` needs of a batch of those rows. It is computed once."""
+        return batch
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -129,16 +115,17 @@ class TableJob(StreamJob):
         return self.table.read()
 
     def writers(self, logs: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"table": self.prepare(logs).writeStream.outputMode("update").foreachBatch(self.process)}
+        return {"table": self.prepare(logs).writeStream.foreachBatch(self.process)}
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        if has_batch(self.table, batch_id):
+            return
         with scratch_scope():
-            # Also for a replayed batch: Spark saves the state of an aggregate only when its output is consumed.
-            path = f"{scratch_folder(self.spark, 'batch')}/rows"
+            path, batch = f"{scratch_folder(self.spark, 'batch')}/rows", self.reduce(batch)
             batch.write.parquet(path)
-            # Hot keys are split by adaptive execution, which the stream's own session may have switched off.
+            # Reread in the job's session: the stream's own may have adaptive execution switched off.
             batch = self.spark.read.schema(batch.schema).parquet(path)
-            if not has_batch(self.table, batch_id) and not (self.table.exists and batch.isEmpty()):
+            if not (self.table.exists and batch.isEmpty()):
                 self.apply(batch, batch_id)
 
     def with_stored(self, rows: DataFrame, partitions: list[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Live counts per time window. Spark keeps the open windows' state, and changed counts go to the table at once."""
+"""Live counts per time window. Each batch's counts are added to the stored ones, so its order doesn't matter."""
 
 from __future__ import annotations
 
@@ -7,32 +7,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from visitloom.functions.activities import activity_counts, is_pageload
-from visitloom.functions.columns import known
-from visitloom.functions.times import from_zoned
+from visitloom.functions.columns import known, sums
+from visitloom.functions.times import from_zoned, to_zoned
 from visitloom.operators.normalize import normalize_visits, with_visit_time
 from visitloom.operators.ranking import top_per_group
 from visitloom.schemas import VISITOR_LOGS
-from visitloom.sources.stored_table import by_day
-from visitloom.streaming.base import TableJob, is_on_time, watermarked
+from visitloom.sources.stored_table import StoredTable, by_day
+from visitloom.sources.upserts import UpsertTable
+from visitloom.streaming.base import TableJob, has_batch, is_on_time
+
+
+def _in_windows(visits: DataFrame, length: str, slide: str | None = None) -> DataFrame:
+    """The on-time visits, once for each window that holds them, with its ``window_start``."""
+    windowed = visits.where(is_on_time()).select("*", F.window(to_zoned(F.col("visit_ts")), length, slide))
+    return windowed.withColumn("window_start", from_zoned(F.col("window.start")))
 
 
 class HourlyActivity(TableJob):
     """Visits, anonymous visits, pageloads and clicks per hour and operating system. Other rows are set aside."""
 
+    KEYS, COUNTS = ("hour_start", "os"), ("visits", "anonymous_visits", "pageloads", "clicks")
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, by_day("day", "hour_start"))
+        super().__init__(spark, folder, StoredTable(spark, f"{folder}/table", by_day("day", "hour_start")))
 
     def prepare(self, logs: DataFrame) -> DataFrame:
-        hour_start = from_zoned(F.col("window.start")).alias("hour_start")
-        return (
-            watermarked(normalize_visits(logs))
-            .groupBy(F.window("event_time", "1 hour"), "os")
-            .agg(*activity_counts(), F.count_if(~known("user_id")).alias("anonymous_visits"))
-            .select(hour_start, "os", "visits", "anonymous_visits", "pageloads", "clicks")
-        )
+        hours = _in_windows(normalize_visits(logs), "1 hour")
+        return hours.select(F.col("window_start").alias("hour_start"), "os", "user_id", "activity")
+
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        anonymous = F.count_if(~known("user_id")).alias("anonymous_visits")
+        return batch.groupBy(*self.KEYS).agg(*activity_counts(), anonymous)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.merge(batch, ["hour_start", "os"], marks={"batch": batch_id})
+        days = self.table.partitions_of(batch) if self.table.exists else []
+        totals = self.with_stored(batch, days).groupBy(*self.KEYS).agg(*sums(*self.COUNTS))
+        self.table.append(totals, replacing=days, marks={"batch": batch_id})
 
     def writers(self, logs: DataFrame) -> dict[str, DataStreamWriter]:
         uncounted = with_visit_time(logs).where(~is_on_time()).select(logs.columns)
@@ -49,21 +59,29 @@ class TrendingProducts(TableJob):
     def __init__(
         self, spark: SparkSession, folder: str, count: int = 5, length: str = "24 hours", slide: str = "6 hours"
     ) -> None:
-        super().__init__(spark, folder, by_day("day", "window_start"))
+        layout = by_day("day", "window_start")
+        super().__init__(spark, folder, StoredTable(spark, f"{folder}/table", layout))
+        self.totals = UpsertTable(spark, f"{folder}/totals", layout, ["window_start", "product_id"])
         self.count, self.length, self.slide = count, length, slide
 
     def prepare(self, logs: DataFrame) -> DataFrame:
-        return (
-            watermarked(normalize_visits(logs).where(is_pageload() & known("product_id")))
-            .groupBy(F.window("event_time", self.length, self.slide), "product_id")
-            .agg(F.count("*").alias("pageloads"))
-            .select(from_zoned(F.col("window.start")).alias("window_start"), "product_id", "pageloads")
-        )
+        pageloads = normalize_visits(logs).where(is_pageload() & known("product_id"))
+        return _in_windows(pageloads, self.length, self.slide).select(self.totals.keys)
+
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        return batch.groupBy(self.totals.keys).agg(F.count("*").alias("pageloads"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Counts only grow, so the new leaders are among the old leaders and the products that changed."""
-        days = self.table.partitions_of(batch)
-        contenders = self.with_stored(batch, days).groupBy("window_start", "product_id")
+        days, keys = self.table.partitions_of(batch), self.totals.keys
+
+        def touched_totals() -> DataFrame:
+            return self.totals.read(lambda day: day in days).join(batch, keys, "left_semi")
+
+        if not has_batch(self.totals, batch_id):
+            added = touched_totals().union(batch).groupBy(keys).agg(*sums("pageloads")) if self.totals.exists else batch
+            self.totals.merge(added, marks={"batch": batch_id})
+        contenders = self.with_stored(touched_totals(), days).groupBy(keys)
         counts = contenders.agg(F.max("pageloads").alias("pageloads"))
         order = [F.desc("pageloads"), "product_id"]
         ranked = top_per_group(counts, ["window_start"], order, self.count, "product_rank")

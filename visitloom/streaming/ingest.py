@@ -7,27 +7,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from visitloom.functions.columns import known
-from visitloom.operators.joins import lookup
+from visitloom.operators.joins import has_hot_key, lookup, salted_lookup
 from visitloom.operators.normalize import normalize_visits, with_visit_time
 from visitloom.schemas import HIT_COLUMNS, INGESTED_VISITS, VISITOR_LOGS
-from visitloom.sources.stored_table import by_day
-from visitloom.streaming.base import StreamJob, TableJob, first_met_in_batch, watermarked, with_batch_time
+from visitloom.sources.scratch import materialize
+from visitloom.sources.stored_table import StoredTable, by_day
+from visitloom.streaming.base import StreamJob, TableJob, is_on_time
 
 
 class LogIngest(StreamJob):
     """Normalised visits with their account's segment, in one Parquet folder per visit day.
 
     Rows without a readable time go to quarantine, whole. Rows may arrive in any order and however late.
+
+    The accounts are stored once per start. Anonymous rows are spread evenly over the join with them, and so are the
+    users that dominate ``known_traffic``, a table of log rows such as the inbox as it stands.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, accounts: DataFrame) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, accounts: DataFrame, known_traffic: DataFrame | None = None
+    ) -> None:
         super().__init__(spark, folder)
-        self.accounts = accounts
+        self.accounts, self.known_traffic = accounts, known_traffic
+
+    def with_segments(self, visits: DataFrame) -> DataFrame:
+        segments = materialize(self.accounts.select("user_id", "segment", F.lit(True).alias("has_account")), "segments")
+        is_hot = ~known("user_id")
+        if self.known_traffic is not None:
+            is_hot |= has_hot_key(self.known_traffic, ["user_id"])
+        return salted_lookup(visits, segments, ["user_id"], is_hot=is_hot)
 
     def writers(self, logs: DataFrame) -> dict[str, DataStreamWriter]:
-        segments = self.accounts.select("user_id", "segment", F.lit(True).alias("has_account"))
         visits = (
-            lookup(normalize_visits(logs).where(known("visit_ts")), segments, ["user_id"])
+            self.with_segments(normalize_visits(logs).where(known("visit_ts")))
             .withColumn("visit_day", F.col("visit_ts").cast("date"))
             .fillna(False, ["has_account"])
             .select(INGESTED_VISITS.names)
@@ -49,21 +61,22 @@ class LogIngest(StreamJob):
 class UniqueHits(TableJob):
     """Each on-time hit of a known client, appended when its first copy arrives.
 
-    An aggregate stands in for ``dropDuplicates`` because it combines copies before the shuffle, so a storm of
-    repeats doesn't land on one task. The watermark forgets hits whose copies can no longer be on time.
+    Copies share their time, so a batch is compared only with the stored days that its own hits fall into. Older days
+    are never looked at again, as their copies can no longer be on time.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, by_day("visit_day", "visit_ts"))
+        super().__init__(spark, folder, StoredTable(spark, f"{folder}/table", by_day("visit_day", "visit_ts")))
 
     def prepare(self, logs: DataFrame) -> DataFrame:
-        return (
-            with_batch_time(watermarked(normalize_visits(logs).where(known("web_client_id"))))
-            .groupBy("event_time", *HIT_COLUMNS)
-            .agg(first_met_in_batch(F.lit(True)).alias("is_new"))
-            .where("is_new")
-            .select(HIT_COLUMNS)
-        )
+        return normalize_visits(logs).where(known("web_client_id") & is_on_time()).select(HIT_COLUMNS)
+
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        return batch.distinct()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if self.table.exists:
+            # The semi join lets a small batch find its copies without shuffling the stored days.
+            seen = lookup(self.table.read(self.table.partitions_of(batch)), batch, HIT_COLUMNS, "left_semi")
+            batch = lookup(batch, seen, HIT_COLUMNS, "left_anti")
         self.table.append(batch, marks={"batch": batch_id})

@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from visitloom.config import DEFAULT_RUN, RunConfig
-from visitloom.functions.columns import sums
 from visitloom.operators.changes import rows_after, rows_before
-from visitloom.operators.features import TALLY_KEYS, facts_per_label, tally_aggregates, user_standings, with_features
-from visitloom.operators.normalize import normalize_visits
+from visitloom.operators.features import add_tallies, features_from_tallies, tally_visits
+from visitloom.operators.normalize import LABELS, normalize_visits
 from visitloom.operators.repair import repair_visits
 from visitloom.operators.revise import revise_repair
 from visitloom.schemas import FEATURES, VISIT_COLUMNS
-from visitloom.sources.scratch import materialize
 from visitloom.sources.stored_table import StoredTable, by_day, by_hash
-from visitloom.streaming.base import TableJob, first_met_in_batch, has_batch, with_batch_time
+from visitloom.sources.upserts import COMPACT_EVERY, UpsertTable
+from visitloom.streaming.base import TableJob, has_batch
 
 
 class LiveRepairedVisits(TableJob):
@@ -25,7 +23,8 @@ class LiveRepairedVisits(TableJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, config: RunConfig = DEFAULT_RUN) -> None:
-        super().__init__(spark, folder, by_day("visit_day", "visit_ts"))
+        layout = by_day("visit_day", "visit_ts")
+        super().__init__(spark, folder, UpsertTable(spark, f"{folder}/table", layout, ["log_id"]))
         self.period, self.match_null_keys = config.period, config.match_null_keys
         self.arrivals = StoredTable(spark, f"{folder}/arrivals", by_day("received_day", "received_at"))
 
@@ -40,48 +39,49 @@ class LiveRepairedVisits(TableJob):
         if self.table.exists:
             stored = self.table.read()
             revision = revise_repair(stored, visits, batch, self.period, match_null_keys=self.match_null_keys)
-            self.table.merge(rows_after(revision), ["log_id"], outdated=rows_before(revision), marks=marks)
+            self.table.merge(rows_after(revision), outdated=rows_before(revision), marks=marks)
         else:
-            self.table.write(repair_visits(visits, self.period, match_null_keys=self.match_null_keys), marks)
+            self.table.merge(repair_visits(visits, self.period, match_null_keys=self.match_null_keys), marks=marks)
 
 
 class LiveUserFeatures(TableJob):
     """The eight features of every account, from reported values only.
 
-    Spark keeps the tallies in its state and passes on those that a batch changes. Tallies only grow, so a user's new
-    leaders are among the old leaders, which are stored beside the features, and the changed tallies. The accounts are
-    those given at the first start.
+    A batch appends its tallies to a second table, and the features of its users are read off all their tallies and
+    upserted. Now and then the tallies are added up, which leaves one per user and value of the period. The accounts
+    are those given at the first start.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, accounts: DataFrame, config: RunConfig = DEFAULT_RUN) -> None:
-        super().__init__(spark, folder, by_hash(spark, "user_id"))
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        accounts: DataFrame,
+        config: RunConfig = DEFAULT_RUN,
+        compact_every: int = COMPACT_EVERY,
+    ) -> None:
+        layout = by_hash(spark, "user_id")
+        super().__init__(spark, folder, UpsertTable(spark, f"{folder}/table", layout, ["user_id"], compact_every))
+        self.tallies = StoredTable(spark, f"{folder}/tallies", layout)
         self.accounts, self.config = accounts, config
 
     def prepare(self, logs: DataFrame) -> DataFrame:
-        facts = with_batch_time(facts_per_label(normalize_visits(logs), self.config))
-        newly_viewed = first_met_in_batch(F.col("in_long")).alias("newly_viewed")
-        tallies = facts.groupBy(TALLY_KEYS).agg(*tally_aggregates(), newly_viewed)
-        # Products that an earlier batch has counted as viewed must not count again.
-        return tallies.withColumn("long_visits", F.when(F.col("newly_viewed"), F.col("long_visits")))
+        return normalize_visits(logs).select("user_id", "visit_ts", *LABELS)
+
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        return add_tallies(tally_visits(batch, self.config))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        accounts, standings = self.accounts.select("user_id", "signup_day"), user_standings(batch)
-        if self.table.exists:
-            stored = self.table.read().join(standings, "user_id", "left_semi")
-            accounts = stored.select(accounts.columns)
-            standings = _combine_standings(standings.union(stored.select(standings.columns)))
-        touched = materialize(with_features(accounts, standings, self.config), "touched-features")
-        self.table.merge(touched, ["user_id"], marks={"batch": batch_id})
+        marks, users = {"batch": batch_id}, batch.select("user_id").distinct()
+        if not has_batch(self.tallies, batch_id):
+            if self.tallies.exists and self.tallies.version % self.table.compact_every == 0:
+                self.tallies.write(add_tallies(self.tallies.read().union(batch)), marks)
+            else:
+                self.tallies.append(batch, marks=marks)
+        accounts = self.table.read().join(users, "user_id", "left_semi") if self.table.exists else self.accounts
+        tallies = self.tallies.read().join(users, "user_id", "left_semi")
+        features = features_from_tallies(accounts.select("user_id", "signup_day"), tallies, self.config, "signup_day")
+        self.table.merge(features, marks=marks)
 
     def result(self) -> DataFrame:
         return self.table.read().select(FEATURES.names)
-
-
-def _combine_standings(standings: DataFrame) -> DataFrame:
-    """Join each user's stored standing with a batch's, which holds new products and running totals."""
-    return standings.groupBy("user_id").agg(
-        F.bit_or("short_days").alias("short_days"),
-        *sums("products_viewed_15d"),
-        *(F.max(total).alias(total) for total in ("pageloads_7d", "clicks_7d")),
-        *(F.min(leader).alias(leader) for leader in ("most_viewed", "last_viewed", "main_os")),
-    )

@@ -19,7 +19,9 @@ from visitloom.operators.normalize import normalize_visits
 from visitloom.operators.ordered import last_known, look_back
 from visitloom.operators.repair import fill_from_previous
 from visitloom.operators.sessions import SESSION_GAP, number_sessions, session_bounds, spans_of
+from visitloom.sources.scratch import materialize
 from visitloom.sources.stored_table import by_day
+from visitloom.sources.upserts import UpsertTable
 from visitloom.streaming.base import TableJob, is_on_time
 from visitloom.streaming.settling import SettlingJob
 
@@ -30,30 +32,37 @@ class UserSessions(TableJob):
     """Each signed-in user's sessions across devices, open ones included. A late hit can join two into one."""
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = SESSION_GAP) -> None:
-        super().__init__(spark, folder, by_day("end_day", "end_ts"))
+        table = UpsertTable(spark, f"{folder}/table", by_day("end_day", "end_ts"), ["user_id", "start_ts"])
+        super().__init__(spark, folder, table)
         self.gap = gap
 
     def prepare(self, logs: DataFrame) -> DataFrame:
         return normalize_visits(logs).where(known("user_id") & is_on_time()).select("user_id", "visit_ts", "activity")
 
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        return spans_of(batch, "user_id", *activity_counts("hits"), gap=self.gap).drop("span")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Chain the batch's spans with the stored sessions that end late enough to touch one of them."""
-        earliest = batch.agg(F.min("visit_ts")).first()[0]
-        days = [day for day in self.table.partitions if earliest and day >= str((earliest - self.gap).date())]
-        spans = spans_of(batch, "user_id", *activity_counts("hits"), gap=self.gap).drop("span")
+        """Chain the batch's spans with those sessions of its users that end late enough to touch one of them."""
+        reached = batch.limit(0)
+        if self.table.exists:
+            first_day = str((batch.agg(F.min("start_ts")).first()[0] - self.gap).date())
+            reach = batch.groupBy("user_id").agg((F.min("start_ts") - F.lit(self.gap)).alias("reach"))
+            recent = self.table.read(lambda day: day >= first_day).join(reach, "user_id")
+            reached = materialize(recent.where(F.col("end_ts") >= F.col("reach")).drop("reach"), "open-sessions")
         sessions = (
-            number_sessions(self.with_stored(spans, days), "user_id", self.gap)
+            number_sessions(batch.unionByName(reached), "user_id", self.gap)
             .groupBy("user_id", "session_no")
             .agg(*session_bounds(), *sums("hits", "pageloads", "clicks"))
         )
-        self.table.append(sessions.drop("session_no"), replacing=days, marks={"batch": batch_id})
+        self.table.merge(sessions.drop("session_no"), outdated=reached, marks={"batch": batch_id})
 
 
 class PreviousVisitFill(SettlingJob):
     """On-time visits of known clients, with gaps filled from the visit that precedes them in time.
 
     Each client's last settled visit is also kept, as reported, as an anchor for the visits after it. Anchors are
-    appended, and superseded ones are dropped with every ``compact_every``-th version of the table.
+    appended, and superseded ones are dropped at every ``compact_every``-th settling.
     """
 
     COLUMNS = ("log_id", "web_client_id", "visit_ts", "activity", "product_id")
@@ -66,7 +75,7 @@ class PreviousVisitFill(SettlingJob):
         return normalize_visits(logs).where(known("web_client_id") & is_on_time()).select(*self.COLUMNS, "received_at")
 
     def settle(self, ripe: DataFrame) -> tuple[DataFrame, list[str]]:
-        compacted = [ANCHOR] if self.table.version % self.compact_every == 0 else []
+        compacted = [ANCHOR] if self.table.marks.get("settlings", 0) % self.compact_every == 0 else []
         last = F.max_by(F.struct(*self.COLUMNS), F.struct("visit_ts", "log_id")).alias("last")
         anchors = self.with_stored(ripe, compacted).groupBy("web_client_id").agg(last)
         anchors = anchors.select("last.*", F.lit(ANCHOR).alias("state"))
@@ -74,16 +83,15 @@ class PreviousVisitFill(SettlingJob):
 
     def result(self) -> DataFrame:
         """The settled visits, and the waiting ones filled from what has arrived so far."""
-        settled = self.table.read(set(self.table.partitions) - {ANCHOR, *self.waiting}).select(*self.COLUMNS)
+        settled = self.settled().select(*self.COLUMNS)
         if not self.waiting:
             return settled
         return settled.union(self._filled(self.table.read(self.waiting).select(*self.COLUMNS)))
 
     def _filled(self, visits: DataFrame) -> DataFrame:
-        rows = visits.withColumn("state", F.lit(None).cast("string"))
-        if self.table.exists:
-            clients = visits.select("web_client_id").distinct()
-            rows = rows.unionByName(lookup(self.table.read([ANCHOR]), clients, ["web_client_id"], "left_semi"))
+        clients = visits.select("web_client_id").distinct()
+        anchors = lookup(self.table.read([ANCHOR]), clients, ["web_client_id"], "left_semi")
+        rows = visits.unionByName(anchors, allowMissingColumns=True)
         return fill_from_previous(rows).where(~known("state")).select(*self.COLUMNS)
 
 
@@ -112,4 +120,4 @@ class UnclickedPageloads(SettlingJob):
         return paired.where(is_pageload() & unclicked).select(ripe.columns), []
 
     def result(self) -> DataFrame:
-        return self.table.read(set(self.table.partitions) - set(self.waiting)).select(*self.COLUMNS)
+        return self.settled().select(*self.COLUMNS)

@@ -1,12 +1,15 @@
 """Streaming jobs that can finish a visit only once all visits up to its time, or somewhat beyond, have arrived.
 
-Until then it waits in the job's table, in a partition per hour. A batch reads only the hours that have become
-complete, so its cost doesn't depend on how long visits wait. Waiting and final rows share the table so that a single
-commit turns the one into the other.
+The files of one delivery may overlap in time, so a batch of some of them proves nothing complete. Batches only store
+their visits, and these are settled when all delivered files have been read. A visit that can't be finished yet waits
+in a partition per hour, and only the hours that have become complete are read again. Waiting and final rows share the
+table so that a single commit turns the one into the other.
 """
 
 from __future__ import annotations
 
+import logging
+import time
 from abc import abstractmethod
 from datetime import datetime, timedelta
 
@@ -14,18 +17,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitloom.functions.times import instant
-from visitloom.sources.stored_table import Partitioning
+from visitloom.sources.stored_table import Partitioning, StoredTable
 from visitloom.streaming.base import ALLOWED_DELAY, TableJob
 
+log = logging.getLogger(__name__)
+
+# Visits that have just been read wait under this bare name, which sorts before all hours.
 WAITING = "waiting-"
+BEHIND = "behind"
 
 
 class SettlingJob(TableJob):
     """Final rows are stored by visit day, and working rows in the partition that their ``state`` names."""
 
     def __init__(self, spark: SparkSession, folder: str, look_ahead: timedelta = timedelta(0)) -> None:
-        day = F.col("visit_ts").cast("date").cast("string")
-        super().__init__(spark, folder, Partitioning("part", F.coalesce("state", day)))
+        layout = Partitioning("part", F.coalesce("state", F.col("visit_ts").cast("date").cast("string")))
+        super().__init__(spark, folder, StoredTable(spark, f"{folder}/table", layout))
         self.look_ahead = look_ahead
 
     @abstractmethod
@@ -40,21 +47,50 @@ class SettlingJob(TableJob):
         """The partitions of the visits that are not settled."""
         return [name for name in self.table.partitions if name.startswith(WAITING)]
 
+    def settled(self) -> DataFrame:
+        return self.table.read(name for name in self.table.partitions if name[0].isdigit())
+
+    def behind(self) -> DataFrame:
+        """The on-time visits that were left out because they were delivered after their time had been settled."""
+        return self.table.read([BEHIND]).drop("state")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        last_arrival = batch.agg(F.max("received_at")).first()[0]
-        complete_before = last_arrival - ALLOWED_DELAY if last_arrival else datetime.min + self.look_ahead
-        self._advance(batch.drop("received_at"), complete_before, {"batch": batch_id})
+        is_behind = F.col("visit_ts") < instant(self._time("settled_before"))
+        last_arrival, n_behind = batch.agg(F.max("received_at"), F.count_if(is_behind)).first()
+        if n_behind:
+            log.warning("%d visits came after later deliveries, and are set aside in %s", n_behind, self.table.path)
+        marks = {"batch": batch_id}
+        if last_arrival:
+            marks["complete_before"] = max(last_arrival - ALLOWED_DELAY, self._time("complete_before")).isoformat()
+        arrived = batch.drop("received_at").withColumn("state", F.when(is_behind, BEHIND).otherwise(WAITING))
+        self.table.append(arrived, marks=marks)
+
+    def catch_up(self, logs: DataFrame) -> None:
+        super().catch_up(logs)
+        if WAITING in self.waiting:
+            self._advance(self._time("complete_before"))
+
+    def follow(self, logs: DataFrame, every: str) -> None:
+        pause = self.spark.range(1).select(F.expr(f"INTERVAL '{every}'")).first()[0]
+        while True:
+            self.catch_up(logs)
+            time.sleep(pause.total_seconds())
 
     def close(self) -> None:
         """Declare that the log has ended, which settles all visits that are still waiting."""
-        self._advance(self.table.read([]).drop("state"), datetime.max, {})
+        if self.waiting:
+            self._advance(datetime.max)
+
+    def _time(self, mark: str) -> datetime:
+        return datetime.fromisoformat(self.table.marks.get(mark, datetime.min.isoformat()))
 
-    def _advance(self, arrived: DataFrame, complete_before: datetime, marks: dict[str, int]) -> None:
+    def _advance(self, complete_before: datetime) -> None:
         visit_ts = F.col("visit_ts")
         due = [name for name in self.waiting if name <= WAITING + complete_before.isoformat(timespec="hours")]
-        visits, is_final = self.with_stored(arrived, due), visit_ts < instant(complete_before - self.look_ahead)
+        visits, is_final = self.table.read(due).drop("state"), visit_ts < instant(complete_before - self.look_ahead)
         settled, replaced = self.settle(visits.where(visit_ts < instant(complete_before)))
         hour = F.translate(F.substring(visit_ts.cast("string"), 1, len("YYYY-MM-DD HH")), " ", "T")
         waiting = visits.where(~is_final).withColumn("state", F.concat(F.lit(WAITING), hour))
         rows = waiting.unionByName(settled.where(is_final), allowMissingColumns=True)
+        marks = {"settled_before": complete_before.isoformat(), "settlings": self.table.marks.get("settlings", 0) + 1}
         self.table.append(rows, replacing=[*due, *replaced], marks=marks)
