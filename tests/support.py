@@ -2,7 +2,9 @@
 
 import math
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -73,6 +75,36 @@ def run_together(spark, queries, data_dirs):
     return lambda query, data_dir: runs[query, data_dir].result()
 
 
+@contextmanager
+def shuffle_reads(spark):
+    """Gives a list that, after the block, holds for each of its stages the rows that each task read from shuffles."""
+    context, group, stages = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        tasks = store.taskList(stage, 0, 1_000)
+        metrics = (tasks.apply(number).taskMetrics() for number in range(tasks.size()))
+        stages.append([task.get().shuffleReadMetrics().recordsRead() for task in metrics if task.isDefined()])
+
+
+def skewed_log(spark, n_rows, hot_user="'gateway'"):
+    """A raw log of four weeks in which a third of the rows are of one client and user, and many values are missing."""
+    return spark.range(n_rows, numPartitions=4).selectExpr(
+        "id AS log_id",
+        "if(id % 3 = 0, 'gateway', concat('W', id % 9001)) AS web_client_id",
+        f"if(id % 5 = 0, null, string((1525132800 + id * 2419200 div {n_rows}) * 1000000000)) AS visit_datetime",
+        "if(id % 7 = 0, null, concat('p', if(id % 10 = 0, id, id % 11))) AS product_id",
+        f"if(id % 3 = 0, {hot_user}, concat('U', id % 9001)) AS user_id",
+        "if(id % 16 < 8, null, 'pageload') AS activity",
+        "'linux' AS os",
+    )
+
+
 def keyed(rows, key, *names):
     """A result as a dict from its unique ``key`` to one column, or to a tuple of several."""
     collected = rows.select(key, *names).collect()

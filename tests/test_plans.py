@@ -1,18 +1,28 @@
 """What keeps the jobs fast on a large log: pruned scans, no Python in tasks, and hot join keys that get split."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import assert_same_rows, shuffle_reads, skewed_log
+from visitloom.analytics import queries as reports
 from visitloom.analytics.queries import click_attribution
-from visitloom.config import DEFAULT_RUN
+from visitloom.analytics.users import engagement_scores
+from visitloom.config import DEFAULT_PERIOD, DEFAULT_RUN
+from visitloom.operators.changes import rows_after
 from visitloom.operators.features import features_from_timed
 from visitloom.operators.joins import lookup, salted_lookup
-from visitloom.operators.queries import feature_user_vintage
+from visitloom.operators.normalize import normalize_visits
+from visitloom.operators.queries import feature_user_vintage, fill_from_previous_visit, fill_last_known, user_features
+from visitloom.operators.repair import repair_visits
+from visitloom.operators.revise import revise_repair
+from visitloom.operators.slices import SLICE_ROWS_SETTING
 from visitloom.shop import Shop
 from visitloom.sources.csv_delivery import USER_FEED, read_csv_files
 from visitloom.sources.scratch import materialize
+from visitloom.streaming.ingest import LogIngest
 
 
 @pytest.fixture
@@ -78,3 +88,70 @@ def test_a_salted_lookup_spreads_hot_keys_without_adaptive_execution(spark, sett
     joined = salted_lookup(hits, spark.range(3).selectExpr(key), ["key"], how)
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert joined.columns == hits.columns and sum(sizes) == expected and max(sizes) < expected / 5
+
+
+@pytest.fixture
+def assert_balanced(spark, settings):
+    """Compute a result with no help against skew, and check that no task of a large stage reads twice its share."""
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.enabled": "false",
+            SLICE_ROWS_SETTING: "500",
+        }
+    )
+
+    def check(compute):
+        with shuffle_reads(spark) as stages:
+            compute().write.format("noop").mode("overwrite").save()
+        large = [tasks for tasks in stages if sum(tasks) > 5_000]
+        assert large and all(max(tasks) < sum(tasks) / 4 for tasks in large), large
+
+    return check
+
+
+@pytest.mark.parametrize("hot_user", ["'gateway'", "null"])
+def test_the_repair_and_the_ingest_stay_balanced_when_one_user_holds_a_third(spark, assert_balanced, hot_user):
+    logs = skewed_log(spark, 120_000, hot_user)
+    assert_balanced(lambda: repair_visits(normalize_visits(logs), DEFAULT_PERIOD))
+    accounts = spark.range(9).selectExpr("concat('U', id) AS user_id", "'A' AS segment")
+    assert_balanced(lambda: LogIngest(spark, "unused", accounts, known_traffic=logs).with_segments(logs))
+
+
+def test_grading_stays_balanced_when_most_users_have_the_same_counts(spark, assert_balanced):
+    visits = spark.range(30_000).selectExpr("id AS user_id", "TIMESTAMP_NTZ '2018-05-10' AS visit_ts", "1 AS product_id")
+    assert_balanced(lambda: engagement_scores(visits.select("user_id"), visits))
+
+
+def test_a_small_batch_shuffles_little_of_the_history_and_still_equals_a_rebuild(spark):
+    visits = materialize(normalize_visits(skewed_log(spark, 200_000, "null")), "visits")
+    is_new = F.col("log_id").between(170_000, 170_050)
+    repaired = materialize(repair_visits(visits.where(~is_new), DEFAULT_PERIOD), "repaired")
+    with shuffle_reads(spark) as revising:
+        revision = revise_repair(repaired, visits, materialize(visits.where(is_new), "batch"), DEFAULT_PERIOD)
+    with shuffle_reads(spark) as rebuilding:
+        rebuilt = materialize(repair_visits(visits, DEFAULT_PERIOD), "rebuilt")
+    assert sum(map(sum, revising)) < sum(map(sum, rebuilding)) / 20
+    revised = repaired.join(revision, "log_id", "left_anti").unionByName(rows_after(revision))
+    assert revised.count() == rebuilt.count() and rebuilt.exceptAll(revised.select(rebuilt.columns)).isEmpty()
+
+
+def test_a_single_feature_computes_no_other(spark, awkward_dir, plan_of):
+    shop = Shop(spark, awkward_dir)
+    plan = plan_of(features_from_timed(shop.accounts(), shop.timed_visits(), DEFAULT_RUN, ["clicks_7d"]))
+    assert "last_pageload_ts" not in plan and "signup" not in plan and not re.search(r"\bos#", plan)
+
+
+def test_reports_share_the_snapshot_and_open_only_the_days_they_need(spark, awkward_dir, tmp_path, monkeypatch):
+    config = DEFAULT_RUN.shifted(3)
+    jobs = [user_features, fill_from_previous_visit, fill_last_known, reports.user_product_15d, reports.traffic_cube]
+    jobs += [reports.user_product_recency, reports.retargeting_audience]
+    from_the_log = [job(spark, awkward_dir, config).collect() for job in jobs]
+    assert sorted(from_the_log[3]) != sorted(reports.user_product_15d(spark, awkward_dir).collect())
+
+    last_week = Shop(spark, awkward_dir, config, str(tmp_path)).user_visits(config.short_window)
+    days = {Path(name).parent.name for name in last_week.inputFiles()}
+    assert days and days <= {f"visit_day=2018-05-{day}" for day in range(24, 31)}
+    monkeypatch.setattr(Shop, "logs", lambda _: pytest.fail("the log was opened again"))
+    for job, expected in zip(jobs, from_the_log):
+        assert_same_rows(job(spark, awkward_dir, config, str(tmp_path)).collect(), expected)

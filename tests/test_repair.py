@@ -9,7 +9,7 @@ from visitloom.config import DEFAULT_PERIOD
 from visitloom.operators.normalize import normalize_visits
 from visitloom.operators.repair import fill_times, repair_visits
 from visitloom.shop import Shop
-from visitloom.sources.scratch import scratch_folder
+from visitloom.sources.scratch import scratch_folder, scratch_scope
 
 DAY = "2018-05-10"
 
@@ -102,9 +102,12 @@ def test_the_result_ignores_row_order_and_partitioning(spark, awkward_dir, setti
     assert_same_rows(repair_visits(normalize_visits(shuffled), DEFAULT_PERIOD).collect(), expected)
 
 
-def test_the_copy_of_the_log_is_removed_before_the_result_is_read(spark):
+def test_the_log_is_stored_once_and_only_incomplete_visits_again_until_the_scope_ends(spark):
     shared = Path(scratch_folder(spark, "probe").removeprefix("file:")).parent
-    before = set(shared.glob("visitloom-visits-*"))
-    result = repair_visits(visits_of(spark, [hit(1, DAY), hit(2, None)]), DEFAULT_PERIOD)
-    assert set(shared.glob("visitloom-visits-*")) == before
-    assert result.count() == 2
+    hits = [*(hit(number, DAY) for number in range(50)), hit(50, None), hit(51, DAY, product=None)]
+    before = set(shared.glob("visitloom-*/rows"))
+    with scratch_scope():
+        assert repair_visits(visits_of(spark, hits), DEFAULT_PERIOD).count() == 52
+        made = set(shared.glob("visitloom-*/rows")) - before
+        assert sorted(spark.read.parquet(str(table)).count() for table in made) == [0, 1, 1, 52]
+    assert set(shared.glob("visitloom-*/rows")) == before

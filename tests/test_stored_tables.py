@@ -17,6 +17,7 @@ from visitloom.quality.validation import quarantine_logs
 from visitloom.shop import Shop
 from visitloom.sources import stored_table
 from visitloom.sources.stored_table import StoredTable, by_day, unused_folders
+from visitloom.sources.upserts import UpsertTable
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2018, 5, day) for day in (7, 8, 9))
 
@@ -129,18 +130,43 @@ def test_a_stopped_or_replayed_delivery_counts_once(spark, shop, path, stop_befo
     assert_same_rows(DailyRollup(spark, path).read().collect(), daily_counts(shop.logs()).collect())
 
 
-def test_a_refreshed_snapshot_equals_a_rebuild_and_then_stays_as_it_is(spark, shop, path):
-    resends = shop.table("log_resends")
-    merged, snapshot = LogSource("merged", lambda: with_resends(shop.logs(), resends)), Snapshot(spark, path)
-    snapshot.visits(LogSource("first", shop.logs))
-    assert not snapshot.refresh(merged, resends).isEmpty()
+def test_a_refreshed_snapshot_equals_a_rebuild_and_then_stays_as_it_is(spark, shop, path, monkeypatch):
+    def delivery(name, resends):
+        corrected = shop.logs().join(resends, "log_id", "left_semi").unionByName(resends.drop("resend_id"))
+        return LogSource(name, lambda: with_resends(shop.logs(), resends)), corrected
+
+    resends, original, snapshot = shop.table("log_resends"), LogSource("first", shop.logs), Snapshot(spark, path)
+    # The second delivery also takes back some corrections of the first.
+    earlier = delivery("earlier", resends.where("resend_id < 60"))
+    merged, corrected = delivery("merged", resends.where("resend_id >= 30"))
+    rebuilt = Snapshot(spark, f"{path}/rebuilt").visits(merged).collect()
+    snapshot.build_once(original)
+    monkeypatch.setattr(Snapshot, "repair", lambda *_: pytest.fail("the snapshot was rebuilt"))
+    for source, rows in [earlier, (merged, corrected)]:
+        snapshot.build_once(original)
+        assert not snapshot.refresh(source, rows).isEmpty()
+
     version, files = snapshot.table.version, snapshot.table.read().inputFiles()
-    assert_same_rows(snapshot.visits(merged).collect(), Snapshot(spark, f"{path}/rebuilt").visits(merged).collect())
-    assert snapshot.refresh(merged, resends).isEmpty() and snapshot.table.version == version
-    assert snapshot.refresh(LogSource("the same rows, sent again", merged.load), resends).isEmpty()
+    assert_same_rows(snapshot.visits(merged).collect(), rebuilt)
+    assert snapshot.refresh(merged, corrected).isEmpty() and snapshot.table.version == version
+    assert snapshot.refresh(LogSource("the same rows, sent again", merged.load), corrected).isEmpty()
     assert snapshot.table.read().inputFiles() == files
 
 
+def test_upserts_write_only_their_rows_until_they_are_compacted(spark, path):
+    table = UpsertTable(spark, path, by_day("part", "day"), ["id"], compact_every=3)
+    table.merge(dated(spark, (1, MONDAY), (2, TUESDAY), (3, TUESDAY), (4, TUESDAY)))
+    first_files = set(table.read().inputFiles())
+    table.merge(dated(spark, (2, WEDNESDAY)), outdated=dated(spark, (2, TUESDAY), (3, TUESDAY)))
+    assert keyed(table.read(), "id", "day") == {1: MONDAY, 2: WEDNESDAY, 4: TUESDAY}
+    table.merge(dated(spark, (3, WEDNESDAY), (5, TUESDAY)))
+    assert first_files < set(table.read().inputFiles())
+
+    table.merge(dated(spark), outdated=dated(spark, (5, TUESDAY)))
+    assert keyed(table.read(), "id", "day") == {1: MONDAY, 2: WEDNESDAY, 3: WEDNESDAY, 4: TUESDAY}
+    assert table.stored.read().count() == 4 and len(first_files & set(table.read().inputFiles())) == 1
+
+
 def test_a_stopped_feature_refresh_is_simply_run_again(spark, path, stop_before_commit):
     def refresh(**clicks):
         features = frame(spark, "user_id string, clicks_7d long", clicks.items())

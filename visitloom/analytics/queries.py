@@ -1,4 +1,7 @@
-"""Reports and audiences, each as a job over a folder of tables."""
+"""Reports and audiences, each as a job over a folder of tables.
+
+Jobs with the same ``output_dir`` share its snapshot of repaired visits. Without one, a job starts from the raw log.
+"""
 
 from __future__ import annotations
 
@@ -18,47 +21,64 @@ from visitloom.sources.exports import export_csv, export_parquet, read_exported_
 from visitloom.sources.scratch import work_folder
 
 
-def users_visits(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+def users_visits(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """Every account with its repaired visits, including accounts that never visited."""
-    shop = Shop(spark, data_dir, config)
+    shop = Shop(spark, data_dir, config, output_dir)
     return users.accounts_with_visits(shop.accounts(), shop.repaired_visits().select(VISIT_COLUMNS))
 
 
-def user_product_views(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+def user_product_views(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """The counts and recency per user and product that lie behind the two product features."""
-    return users.product_views(Shop(spark, data_dir, config).tallies())
+    return users.product_views(Shop(spark, data_dir, config, output_dir).tallies())
 
 
-def user_product_15d(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_product_15d(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """The products that each user loaded in the last 15 days: the candidates for most viewed."""
-    views = user_product_views(spark, data_dir).where(F.col("pageloads_15d") > 0)
+    views = user_product_views(spark, data_dir, config, output_dir).where(F.col("pageloads_15d") > 0)
     return views.select("user_id", "product_id", "pageloads_15d", "last_pageload_ts")
 
 
-def user_product_recency(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_product_recency(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """When each user last loaded each product in the period: the candidates for most recently viewed."""
-    return user_product_views(spark, data_dir).select("user_id", "product_id", "last_pageload_ts").dropna()
+    views = user_product_views(spark, data_dir, config, output_dir)
+    return views.select("user_id", "product_id", "last_pageload_ts").dropna()
 
 
-def user_os_counts(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+def user_os_counts(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """Each user's operating systems, ranked by visits. These are never filled, so only times are repaired."""
-    return users.os_counts(Shop(spark, data_dir, config).kept_visits())
+    return users.os_counts(Shop(spark, data_dir, config, output_dir).kept_visits())
 
 
-def rolling_user_features(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+def rolling_user_features(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """Each user's trailing counts for every day on which the period covers a full window."""
-    return users.rolling_features(Shop(spark, data_dir, config).user_visits(), config)
+    return users.rolling_features(Shop(spark, data_dir, config, output_dir).user_visits(), config)
 
 
-def engagement_tiers(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+def engagement_tiers(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """Recency, frequency and breadth scores from 1 to 5 for every visiting account."""
-    shop = Shop(spark, data_dir, config)
+    shop = Shop(spark, data_dir, config, output_dir)
     return users.engagement_scores(shop.accounts(), shop.user_visits())
 
 
-def decayed_product_affinity(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+def decayed_product_affinity(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """Each user's interest in each product at the end of the period, with recent visits counting more."""
-    return users.decayed_affinity(Shop(spark, data_dir, config).user_visits(), config.period.end)
+    return users.decayed_affinity(Shop(spark, data_dir, config, output_dir).user_visits(), config.period.end)
 
 
 def features_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,27 +87,35 @@ def features_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return features_at_contacts(shop.table("campaign_contacts"), shop.visits())
 
 
-def segment_feature_summary(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+def segment_feature_summary(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """The feature table summarised by segment and most active operating system."""
-    shop = Shop(spark, data_dir, config)
+    shop = Shop(spark, data_dir, config, output_dir)
     return segments.summarize_features(shop.accounts(), shop.features())
 
 
-def top_products_by_segment(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+def top_products_by_segment(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """Each segment's ten most viewed products of the last 15 days."""
-    shop = Shop(spark, data_dir, config)
-    return segments.top_products(shop.accounts(), shop.user_visits(), config.long_window)
+    shop = Shop(spark, data_dir, config, output_dir)
+    return segments.top_products(shop.accounts(), shop.user_visits(config.long_window), config.long_window)
 
 
-def signup_cohort_activity(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+def signup_cohort_activity(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """Weekly activity and retention by signup month. Labels play no part, so only times are repaired."""
-    shop = Shop(spark, data_dir, config)
+    shop = Shop(spark, data_dir, config, output_dir)
     return segments.cohort_activity(shop.accounts(), shop.kept_visits(), config.period)
 
 
-def segment_traffic_as_of(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+def segment_traffic_as_of(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """Daily traffic by the segment that each user was in at the time, which later moves don't rewrite."""
-    shop = Shop(spark, data_dir, config)
+    shop = Shop(spark, data_dir, config, output_dir)
     periods = segment_periods(shop.accounts(), shop.table("account_updates"))
     return segments.traffic_by_segment_of_the_time(periods, shop.repaired_visits())
 
@@ -96,21 +124,25 @@ def retargeting_audience(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
 ) -> DataFrame:
     """Export as CSV the accounts that kept loading a product last week without clicking it; return the export."""
-    shop = Shop(spark, data_dir, config)
-    audience = campaigns.undecided_viewers(shop.accounts(), shop.user_visits(), config.short_window)
+    shop = Shop(spark, data_dir, config, output_dir)
+    audience = campaigns.undecided_viewers(shop.accounts(), shop.user_visits(config.short_window), config.short_window)
     return read_exported_csv(spark, export_csv(audience, work_folder(spark, output_dir, "audience")), audience.schema)
 
 
-def response_by_feature(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+def response_by_feature(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """How the response to contacts sent after the period varies with each count feature."""
-    shop = Shop(spark, data_dir, config)
+    shop = Shop(spark, data_dir, config, output_dir)
     later = shop.table("campaign_contacts").where(F.col("sent_at") >= midnight(config.period.end))
     return campaigns.response_rates(shop.features(), later)
 
 
-def lookalike_audience(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+def lookalike_audience(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """Users whose visited products resemble those of a campaign responder."""
-    shop = Shop(spark, data_dir, config)
+    shop = Shop(spark, data_dir, config, output_dir)
     return find_lookalikes(shop.user_visits(), shop.table("campaign_contacts").where(F.col("responded") == 1))
 
 
@@ -139,29 +171,39 @@ def automated_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.client_rhythms(Shop(spark, data_dir).visits())
 
 
-def product_funnel(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+def product_funnel(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """The users who loaded, clicked and returned to each product."""
-    return traffic.funnel_by_product(Shop(spark, data_dir, config).user_visits())
+    return traffic.funnel_by_product(Shop(spark, data_dir, config, output_dir).user_visits())
 
 
-def traffic_cube(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+def traffic_cube(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """Visits and distinct users and clients by day, operating system and country, with all subtotals."""
-    return traffic.cube_by_day_os_country(Shop(spark, data_dir, config).repaired_visits("country"))
+    return traffic.cube_by_day_os_country(Shop(spark, data_dir, config, output_dir).repaired_visits("country"))
 
 
-def rolling_active_users(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+def rolling_active_users(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """Daily, 7-day and 15-day active users. Labels play no part, so only times are repaired."""
-    return traffic.active_users(Shop(spark, data_dir, config).kept_visits(), config.period)
+    return traffic.active_users(Shop(spark, data_dir, config, output_dir).kept_visits(), config.period)
 
 
-def product_coviews(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+def product_coviews(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """The ten products that each product's viewers most often also viewed."""
-    return baskets.top_coviews(baskets.basket_items(Shop(spark, data_dir, config).user_visits()))
+    return baskets.top_coviews(baskets.basket_items(Shop(spark, data_dir, config, output_dir).user_visits()))
 
 
-def frequent_product_sets(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+def frequent_product_sets(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """Bundles of two to four products that many users viewed together."""
-    return baskets.frequent_sets(baskets.basket_items(Shop(spark, data_dir, config).user_visits()))
+    return baskets.frequent_sets(baskets.basket_items(Shop(spark, data_dir, config, output_dir).user_visits()))
 
 
 def approx_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:

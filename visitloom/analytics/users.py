@@ -15,7 +15,7 @@ from visitloom.config import RunConfig
 from visitloom.functions.activities import activity_counts
 from visitloom.functions.columns import bit_at, known, sum_if
 from visitloom.functions.times import micros, micros_between, midnight
-from visitloom.operators.joins import lookup, salted_lookup
+from visitloom.operators.joins import salted_lookup
 from visitloom.operators.quantiles import value_positions
 from visitloom.sources.scratch import materialize
 
@@ -112,7 +112,7 @@ def engagement_scores(accounts: DataFrame, visits: DataFrame, tiers: int = 5) ->
     values = values.unpivot(activity.columns, list(measures), "measure", "value")
     grade = F.expr(f"1 + ({tiers} * smaller) div total").cast("int")
     return (
-        lookup(values, value_positions(values, ["measure"], "value"), ["value", "measure"])
+        salted_lookup(values, value_positions(values, ["measure"], "value"), ["value", "measure"], spread_by="user_id")
         .groupBy(activity.columns)
         .agg(*(F.max(F.when(F.col("measure") == name, grade)).alias(name) for name in measures))
     )

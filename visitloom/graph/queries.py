@@ -20,9 +20,11 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_identities(Shop(spark, data_dir).logs())
 
 
-def household_features(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+def household_features(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """The eight features per identity cluster, anonymous visits included, for campaigns that address households."""
-    shop = Shop(spark, data_dir, config)
+    shop = Shop(spark, data_dir, config, output_dir)
     return features_per_identity(shop.accounts(), shop.repaired_visits(), cluster_identities(shop.logs()), config)
 
 

@@ -34,7 +34,7 @@ def response_propensity(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
 ) -> DataFrame:
     """The chance of a response to each later campaign contact."""
-    shop, end = Shop(spark, data_dir, config), config.period.end
+    shop, end = Shop(spark, data_dir, config, output_dir), config.period.end
     contacts = shop.table("campaign_contacts").where(F.col("sent_at") >= midnight(end))
     score_from = end + timedelta(RESPONSE_TRAINING_DAYS)
     return run_response_model(shop.features(), contacts, score_from, work_folder(spark, output_dir, "response"))
@@ -60,7 +60,7 @@ def user_clusters(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
 ) -> DataFrame:
     """Each account's behavioural segment, one of five."""
-    features = Shop(spark, data_dir, config).features()
+    features = Shop(spark, data_dir, config, output_dir).features()
     return cluster_users(features, work_folder(spark, output_dir, "clusters"))
 
 
@@ -68,7 +68,7 @@ def product_recommendations(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
 ) -> DataFrame:
     """Store and return ten unvisited products for each user."""
-    recommended = recommend_products(Shop(spark, data_dir, config).user_visits())
+    recommended = recommend_products(Shop(spark, data_dir, config, output_dir).user_visits())
     return export_parquet(recommended, work_folder(spark, output_dir, "recommendations"))
 
 

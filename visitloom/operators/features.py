@@ -7,6 +7,8 @@ up to one standing per user, from which the features are read off.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,29 +23,47 @@ from visitloom.sources.scratch import materialize
 
 TALLY_KEYS = ["user_id", "label", "value"]
 
+# The tallies that each feature is read from. Visit days can be read from any.
+_LABELS_BEHIND = {
+    "days_visited_7d": [],
+    "products_viewed_15d": ["product_id"],
+    "user_vintage_days": [],
+    "most_viewed_product_15d": ["product_id", "activity"],
+    "most_active_os": ["os"],
+    "recently_viewed_product": ["product_id", "activity"],
+    "pageloads_7d": ["activity"],
+    "clicks_7d": ["activity"],
+}
+
 
 def build_user_features(users: DataFrame, logs: DataFrame, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """From a raw user list and a raw visit log to one row of features per user, sorted by user id."""
     return features_from_reported(normalize_accounts(users), normalize_visits(logs), config).orderBy("user_id")
 
 
-def features_from_reported(accounts: DataFrame, visits: DataFrame, config: RunConfig = DEFAULT_RUN) -> DataFrame:
-    """Repair normalised visits and return one row of features per account, in no particular order.
+def features_from_reported(
+    accounts: DataFrame, visits: DataFrame, config: RunConfig = DEFAULT_RUN, names: Sequence[str] = FEATURE_NAMES
+) -> DataFrame:
+    """Repair normalised visits and return the features ``names`` of each account, in no particular order.
 
-    ``visits`` is read exactly once. The result is stored, so sorting or reusing it repeats none of the work.
+    ``visits`` is read exactly once, and other features are not computed. The result is stored, so sorting or reusing
+    it repeats none of the work.
     """
     with staged_period(visits.select(VISIT_COLUMNS), config.period, match_null_keys=config.match_null_keys) as kept:
-        return materialize(features_from_timed(accounts, kept, config), "features")
+        return materialize(features_from_timed(accounts, kept, config, names), "features")
 
 
-def features_from_timed(accounts: DataFrame, timed: DataFrame, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+def features_from_timed(
+    accounts: DataFrame, timed: DataFrame, config: RunConfig = DEFAULT_RUN, names: Sequence[str] = FEATURE_NAMES
+) -> DataFrame:
     """The same from the result of ``fill_times``, which doesn't depend on the period and can serve several runs."""
-    return _features_from_tallies(accounts, repaired_tallies(timed, config), config)
+    labels = [label for label in LABELS if any(label in _LABELS_BEHIND[name] for name in names)] or ["activity"]
+    return features_from_tallies(accounts, repaired_tallies(timed, config, labels), config).select("user_id", *names)
 
 
 def account_features(accounts: DataFrame, visits: DataFrame, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """One row of features per account, from typed visits as they are, whether or not they have been repaired."""
-    return _features_from_tallies(accounts, tally_visits(visits, config), config)
+    return features_from_tallies(accounts, tally_visits(visits, config), config)
 
 
 def user_vintage(config: RunConfig) -> Column:
@@ -51,13 +71,8 @@ def user_vintage(config: RunConfig) -> Column:
     return F.datediff(F.lit(config.vintage_day), "signup_day")
 
 
-def tally_visits(visits: DataFrame, config: RunConfig) -> DataFrame:
+def tally_visits(visits: DataFrame, config: RunConfig, labels: list[str] = LABELS) -> DataFrame:
     """Reduce the period's visits to one row per user, ``label`` (a column name) and its ``value``, null included."""
-    return facts_per_label(visits, config).groupBy(TALLY_KEYS).agg(*tally_aggregates())
-
-
-def facts_per_label(visits: DataFrame, config: RunConfig) -> DataFrame:
-    """What is tallied of each signed-in visit of the period, once per ``label`` and its ``value``."""
     visit_ts = F.col("visit_ts")
     day_bit = bit_at(F.datediff(visit_ts.cast("date"), F.lit(config.short_window.start)))
     facts = {
@@ -67,10 +82,19 @@ def facts_per_label(visits: DataFrame, config: RunConfig) -> DataFrame:
         "unknown_ts": F.when(~known("activity"), visit_ts),
     }
     counted = in_period(visits.where(known("user_id")), config.period).withColumns(facts)
-    return counted.unpivot(["user_id", *facts], LABELS, "label", "value")
+    return counted.unpivot(["user_id", *facts], labels, "label", "value").groupBy(TALLY_KEYS).agg(*_tally_measures())
 
 
-def tally_aggregates() -> list[Column]:
+def add_tallies(tallies: DataFrame) -> DataFrame:
+    """Combine the tallies of the same user, label and value, in the measures that features are read from."""
+    return tallies.groupBy(TALLY_KEYS).agg(
+        *sums("visits", "long_visits", "short_visits", "long_pageloads"),
+        F.bit_or("short_days").alias("short_days"),
+        F.max("last_pageload_ts").alias("last_pageload_ts"),
+    )
+
+
+def _tally_measures() -> list[Column]:
     """The measures of a tally. Visits of unknown activity are counted apart, as a fill may make them pageloads."""
     in_long = F.col("in_long")
     return [
@@ -85,7 +109,7 @@ def tally_aggregates() -> list[Column]:
     ]
 
 
-def repaired_tallies(timed: DataFrame, config: RunConfig) -> DataFrame:
+def repaired_tallies(timed: DataFrame, config: RunConfig, labels: list[str] = LABELS) -> DataFrame:
     """The tallies of the fully repaired visits, from the result of ``fill_times``.
 
     The last repair stage gives all of a user's remaining gaps the same value. So it is applied to the tallies, which
@@ -101,20 +125,11 @@ def repaired_tallies(timed: DataFrame, config: RunConfig) -> DataFrame:
     fills_pageloads = F.col("modal_activity") == PAGELOAD
     pageloads = F.col("long_pageloads") + F.when(fills_pageloads, F.col("long_unknowns")).otherwise(0)
     last_pageload = F.greatest("last_pageload_ts", F.when(fills_pageloads, F.col("last_unknown_ts")))
-    return (
-        tally_visits(visits, config)
-        .select("*", *map(mode, SOURCE_COLUMNS))
-        .groupBy("user_id", "label", filled_value.alias("value"))
-        .agg(
-            *sums("visits", "long_visits", "short_visits"),
-            F.sum(pageloads).alias("long_pageloads"),
-            F.bit_or("short_days").alias("short_days"),
-            F.max(last_pageload).alias("last_pageload_ts"),
-        )
-    )
+    filled = {"value": filled_value, "long_pageloads": pageloads, "last_pageload_ts": last_pageload}
+    return add_tallies(tally_visits(visits, config, labels).select("*", *map(mode, SOURCE_COLUMNS)).withColumns(filled))
 
 
-def user_standings(tallies: DataFrame) -> DataFrame:
+def _user_standings(tallies: DataFrame) -> DataFrame:
     """Roll tallies up to one row per user: counts, visit days as bits, and each ranking's leader with its merits.
 
     Any activity makes a product count as viewed, but only pageloads make it the most or most recently viewed.
@@ -133,8 +148,8 @@ def user_standings(tallies: DataFrame) -> DataFrame:
     )
 
 
-def with_features(accounts: DataFrame, standings: DataFrame, config: RunConfig) -> DataFrame:
-    """Every account with its standing and the features that follow from it, or defaults if it has none."""
+def features_from_tallies(accounts: DataFrame, tallies: DataFrame, config: RunConfig, *also: str) -> DataFrame:
+    """Every account's features, which are the defaults if it has no tallies, and ``also`` its named columns."""
     default_product = F.lit(config.default_product)
     features = {
         "days_visited_7d": F.bit_count("short_days").cast("long"),
@@ -143,11 +158,8 @@ def with_features(accounts: DataFrame, standings: DataFrame, config: RunConfig)
         "most_active_os": F.col("main_os.value"),
         "recently_viewed_product": F.coalesce("last_viewed.value", default_product),
     }
-    return accounts.join(standings, "user_id", "left").withColumns(features).fillna(0, COUNT_FEATURES)
-
-
-def _features_from_tallies(accounts: DataFrame, tallies: DataFrame, config: RunConfig) -> DataFrame:
-    return with_features(accounts, user_standings(tallies), config).select("user_id", *FEATURE_NAMES)
+    described = accounts.join(_user_standings(tallies), "user_id", "left").withColumns(features)
+    return described.fillna(0, COUNT_FEATURES).select("user_id", *FEATURE_NAMES, *also)
 
 
 def _is_label(label: str) -> Column:

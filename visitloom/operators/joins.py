@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitloom.functions.columns import bit_at
 from visitloom.operators.slices import find_slices
 
 HOT_KEY_SALTS = 256
+MASK_SALTS = 64
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
@@ -51,6 +53,28 @@ def salted_lookup(
     return lookup(salted, copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def salts_used(spread_by: str, where: Column) -> Column:
+    """Aggregate: ``_salts``, one bit for each salt that a row meeting ``where`` has in ``lookup_by_salts``."""
+    return F.bit_or(F.when(where, bit_at(_mask_salt(spread_by)))).alias("_salts")
+
+
+def lookup_by_salts(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
+    """A left ``lookup`` in an aggregate over the same rows, which noted their ``salts_used``.
+
+    Every key is spread, so none has to be recognised as hot beforehand. A row of ``table`` is copied only to the salts
+    that ask for it, which for most keys is one.
+    """
+    mask = F.col("_salts")
+    several = F.filter(F.sequence(F.lit(0), F.lit(MASK_SALTS - 1)), lambda salt: F.getbit(mask, salt) == 1)
+    salts = F.when((F.bit_count(mask) == 1) & (mask > 0), F.array(F.bit_count(mask - 1))).otherwise(several)
+    copied = table.where(mask.isNotNull()).withColumn("_salt", F.explode(salts)).drop("_salts")
+    return lookup(rows.withColumn("_salt", _mask_salt(spread_by)), copied, [*keys, "_salt"]).drop("_salt")
+
+
+def _mask_salt(spread_by: str) -> Column:
+    return F.pmod(F.hash(spread_by), F.lit(MASK_SALTS))
+
+
 def with_all_values(report: DataFrame, key: str, values: Column, counts: list[str]) -> DataFrame:
     """Give a report one row for each element of the array ``values``, with ``counts`` of 0 where it had none."""
     expected = report.sparkSession.range(1, numPartitions=1).select(F.explode(values).alias(key))

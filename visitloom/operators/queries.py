@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 from visitloom.config import DEFAULT_RUN, RunConfig
 from visitloom.functions.times import time_format
 from visitloom.operators import repair
-from visitloom.operators.features import account_features, build_user_features, user_vintage
+from visitloom.operators.features import account_features, user_vintage
 from visitloom.operators.normalize import LABELS, lower_labels, with_visit_time
 from visitloom.schemas import VISIT_COLUMNS
 from visitloom.shop import Shop
 
 
-def user_features(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+def user_features(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """The eight marketing features of every account, sorted by user id."""
-    shop = Shop(spark, data_dir)
-    return build_user_features(shop.users(), shop.logs(), config)
+    return Shop(spark, data_dir, config, output_dir).features().orderBy("user_id")
 
 
 def visits_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,14 +50,18 @@ def fill_ts_user(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT
     return _timed_by(Shop(spark, data_dir, config).timed_visits(), "user")
 
 
-def visits_in_range(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+def visits_in_range(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """The visits whose own or borrowed time lies in the period, with labels not yet filled."""
-    return Shop(spark, data_dir, config).kept_visits().select(VISIT_COLUMNS)
+    return Shop(spark, data_dir, config, output_dir).kept_visits().select(VISIT_COLUMNS)
 
 
-def fill_from_previous_visit(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+def fill_from_previous_visit(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """The period's visits after the previous-visit fill, flagging the values that it supplied."""
-    visits = Shop(spark, data_dir, config).previous_filled_visits()
+    visits = Shop(spark, data_dir, config, output_dir).previous_filled_visits()
     return visits.select(
         "log_id",
         "web_client_id",
@@ -68,29 +73,39 @@ def fill_from_previous_visit(spark: SparkSession, data_dir: str, config: RunConf
     )
 
 
-def fill_activity_lag(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+def fill_activity_lag(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """The visits that take their activity from the client's previous visit."""
-    return _filled_by(Shop(spark, data_dir, config).previous_filled_visits(), "activity", "previous")
+    return _filled_by(Shop(spark, data_dir, config, output_dir).previous_filled_visits(), "activity", "previous")
 
 
-def fill_product_lag(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+def fill_product_lag(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """The visits that take their product from the client's previous visit."""
-    return _filled_by(Shop(spark, data_dir, config).previous_filled_visits(), "product_id", "previous")
+    return _filled_by(Shop(spark, data_dir, config, output_dir).previous_filled_visits(), "product_id", "previous")
 
 
-def fill_activity_mode(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+def fill_activity_mode(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """The visits that take their user's commonest activity."""
-    return _filled_by(Shop(spark, data_dir, config).repaired_visits(), "activity", "user_mode")
+    return _filled_by(Shop(spark, data_dir, config, output_dir).repaired_visits(), "activity", "user_mode")
 
 
-def fill_product_mode(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+def fill_product_mode(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """The visits that take their user's commonest product."""
-    return _filled_by(Shop(spark, data_dir, config).repaired_visits(), "product_id", "user_mode")
+    return _filled_by(Shop(spark, data_dir, config, output_dir).repaired_visits(), "product_id", "user_mode")
 
 
-def user_modal_values(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+def user_modal_values(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """Each user's last-resort fill values, with the counts behind them."""
-    return repair.modal_values(Shop(spark, data_dir, config).previous_filled_visits())
+    return repair.modal_values(Shop(spark, data_dir, config, output_dir).previous_filled_visits())
 
 
 def repaired_visits_known_keys(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
@@ -98,21 +113,27 @@ def repaired_visits_known_keys(spark: SparkSession, data_dir: str, config: RunCo
     return Shop(spark, data_dir, replace(config, match_null_keys=False)).repaired_visits().select(VISIT_COLUMNS)
 
 
-def fill_last_known(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+def fill_last_known(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """The period's visits with the client's last reported labels carried over every gap."""
-    filled = repair.fill_from_last_known(Shop(spark, data_dir, config).kept_visits())
+    filled = repair.fill_from_last_known(Shop(spark, data_dir, config, output_dir).kept_visits())
     labels = ["activity", "activity_from", "product_id", "product_from"]
     return filled.select("log_id", "web_client_id", "visit_ts", *labels)
 
 
-def feature_days_visited_7d(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+def feature_days_visited_7d(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """On how many of the last seven days each account visited."""
-    return _features_without_label_fills(Shop(spark, data_dir, config)).select("user_id", "days_visited_7d")
+    return _feature_without_label_fills(Shop(spark, data_dir, config, output_dir), "days_visited_7d")
 
 
-def feature_products_viewed_15d(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+def feature_products_viewed_15d(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """How many different products each account visited in the last 15 days."""
-    return Shop(spark, data_dir, config).features().select("user_id", "products_viewed_15d")
+    return Shop(spark, data_dir, config, output_dir).features("products_viewed_15d")
 
 
 def feature_user_vintage(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
@@ -120,34 +141,44 @@ def feature_user_vintage(spark: SparkSession, data_dir: str, config: RunConfig =
     return Shop(spark, data_dir).accounts().select("user_id", user_vintage(config).alias("user_vintage_days"))
 
 
-def feature_most_viewed_product_15d(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+def feature_most_viewed_product_15d(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """The product that each account loaded most often in the last 15 days."""
-    return Shop(spark, data_dir, config).features().select("user_id", "most_viewed_product_15d")
+    return Shop(spark, data_dir, config, output_dir).features("most_viewed_product_15d")
 
 
-def feature_most_active_os(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+def feature_most_active_os(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """The operating system that each account used most."""
-    return _features_without_label_fills(Shop(spark, data_dir, config)).select("user_id", "most_active_os")
+    return _feature_without_label_fills(Shop(spark, data_dir, config, output_dir), "most_active_os")
 
 
-def feature_recently_viewed_product(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+def feature_recently_viewed_product(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """The product that each account loaded last."""
-    return Shop(spark, data_dir, config).features().select("user_id", "recently_viewed_product")
+    return Shop(spark, data_dir, config, output_dir).features("recently_viewed_product")
 
 
-def feature_pageloads_7d(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+def feature_pageloads_7d(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """Each account's pageloads in the last seven days."""
-    return Shop(spark, data_dir, config).features().select("user_id", "pageloads_7d")
+    return Shop(spark, data_dir, config, output_dir).features("pageloads_7d")
 
 
-def feature_clicks_7d(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+def feature_clicks_7d(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """Each account's clicks in the last seven days."""
-    return Shop(spark, data_dir, config).features().select("user_id", "clicks_7d")
+    return Shop(spark, data_dir, config, output_dir).features("clicks_7d")
 
 
-def _features_without_label_fills(shop: Shop) -> DataFrame:
+def _feature_without_label_fills(shop: Shop, name: str) -> DataFrame:
     """Cheaper than ``Shop.features``, and the same in the features that use neither activity nor product."""
-    return account_features(shop.accounts(), shop.kept_visits(), shop.config)
+    return account_features(shop.accounts(), shop.kept_visits(), shop.config).select("user_id", name)
 
 
 def _timed_by(visits: DataFrame, source: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from visitloom.config import Period
 from visitloom.functions.columns import best, known, sum_if, verbatim
-from visitloom.operators.joins import lookup
+from visitloom.operators.joins import lookup_by_salts, salts_used
 from visitloom.operators.normalize import LABELS
 from visitloom.operators.ordered import last_known, look_back, with_previous
 from visitloom.operators.slices import Order
@@ -30,6 +30,10 @@ from visitloom.sources.scratch import materialize, staged
 # The labels that get filled, each with the column that records the origin of its value.
 SOURCE_COLUMNS = {"activity": "activity_source", "product_id": "product_source"}
 
+# Visits that agree in these lend each other their earliest time.
+CLIENT_PRODUCT = ["web_client_id", "product_id"]
+
+# An order for simultaneous visits ends in the name of a column that tells rows apart.
 BY_LOG_ID: Order = ("log_id",)
 
 
@@ -44,35 +48,26 @@ def repair_visits(
 ) -> DataFrame:
     """Run all repair stages on normalised visits and keep those of ``period``.
 
-    ``visits`` is read exactly once. Other columns pass through two scratch tables, so drop unneeded ones beforehand.
+    ``visits`` is read exactly once, into a scratch table. Only the visits that lack a time or a label are stored again,
+    and only they take other columns through a shuffle.
     """
-    with staged_period(visits, period, match_null_keys=match_null_keys) as kept:
-        return fill_from_user_mode(fill_from_previous(kept, match_null_keys=match_null_keys, tie_break=tie_break))
-
+    stored = materialize(_slimmed(visits, period), "visits")
+    kept = in_period(fill_times(stored, match_null_keys=match_null_keys, row_id=tie_break[-1]), period)
 
-def repair_user_visits(visits: DataFrame, period: Period, *, match_null_keys: bool = True) -> DataFrame:
-    """``repair_visits`` for per-user results: signed-in visits only, with just the user, the time and the labels.
-
-    Anonymous visits and row ids are dropped as soon as they have lent their values, which halves what is stored
-    along the way.
-    """
-    columns = ["user_id", "visit_ts", *LABELS]
-    with staged_period(visits.select(VISIT_COLUMNS), period, match_null_keys=match_null_keys) as kept:
-        signed_in = fill_from_previous(kept, match_null_keys=match_null_keys).where(known("user_id"))
-        return fill_from_user_mode(signed_in.select(*columns, *SOURCE_COLUMNS.values())).select(columns)
+    is_complete = known(*SOURCE_COLUMNS)
+    details = [name for name in visits.columns if name not in (*VISIT_COLUMNS, tie_break[-1])]
+    narrow = kept.withColumns({name: F.when(~is_complete, verbatim(name)) for name in details})
+    paired = fill_from_previous(narrow, match_null_keys=match_null_keys, tie_break=tie_break)
+    had_gap = (F.col("activity_source") != "own") | (F.col("product_source") != "own")
+    complete = kept.where(is_complete).withColumns(dict.fromkeys(SOURCE_COLUMNS.values(), F.lit("own")))
+    filled = fill_from_user_mode(materialize(paired.where(had_gap), "previous-filled"), complete, tie_break[-1])
+    return complete.unionByName(filled)
 
 
 @contextmanager
 def staged_period(visits: DataFrame, period: Period, *, match_null_keys: bool = True) -> Iterator[DataFrame]:
-    """Stages 1 and 2, on a scratch copy of ``visits`` that is removed when the block ends.
-
-    Parsing costs more than storing, so the copy saves time. Of visits whose own time lies outside the period, it
-    holds only what they need to lend that time.
-    """
-    may_be_kept = ~known("visit_ts") | period.contains(F.col("visit_ts"))
-    details = [name for name in visits.columns if name not in ("web_client_id", "product_id", "user_id", "visit_ts")]
-    slim = visits.withColumns({name: F.when(may_be_kept, verbatim(name)) for name in details})
-    with staged(slim, "visits") as stored:
+    """Stages 1 and 2, on a scratch copy of ``visits`` that is removed when the block ends."""
+    with staged(_slimmed(visits, period), "visits") as stored:
         yield in_period(fill_times(stored, match_null_keys=match_null_keys), period)
 
 
@@ -80,19 +75,29 @@ def in_period(visits: DataFrame, period: Period) -> DataFrame:
     return visits.where(period.contains(F.col("visit_ts")))
 
 
-def fill_times(visits: DataFrame, *, match_null_keys: bool = True) -> DataFrame:
+def fill_times(visits: DataFrame, *, match_null_keys: bool = True, row_id: str = "log_id") -> DataFrame:
     """Give visits without a time the earliest time of their client and product, or else of their user.
 
-    Visits that have a time are only aggregated for their minima; they take no part in any join. A few columns of
-    ``visits`` are read several times, so it is best a stored table.
+    Visits that have a time are only aggregated for their minima; they take no part in any join. The others are spread
+    over tasks by ``row_id``. A few columns of ``visits`` are read several times, so it is best a stored table.
     """
+
+    def borrow(borrowers: DataFrame, lenders: DataFrame, keys: list[str], source: str) -> DataFrame:
+        offers = (
+            (lenders if match_null_keys else lenders.where(known(*keys)))
+            .groupBy(keys)
+            .agg(F.min("visit_ts").alias("_earliest"), salts_used(row_id, ~known("visit_ts")))
+            .where(known("_earliest"))
+        )
+        filled = _fill("visit_ts", "time_source", F.col("_earliest"), source)
+        return lookup_by_salts(borrowers, offers, keys, row_id).withColumns(filled).drop("_earliest")
+
+    timed = visits.where(known("visit_ts")).withColumn("time_source", F.lit("own"))
     untimed = visits.where(~known("visit_ts")).withColumn("time_source", F.lit("none"))
-    by_pair = _borrow_earliest(untimed, visits, ["web_client_id", "product_id"], "client_product", match_null_keys)
+    by_pair = materialize(borrow(untimed, visits, CLIENT_PRODUCT, "client_product"), "borrowed-times")
     # A time borrowed on a shared client may be another user's, so the user's earliest must include it.
-    with_borrowed = visits.select("user_id", "visit_ts").union(by_pair.select("user_id", "visit_ts"))
-    by_user = _borrow_earliest(by_pair, with_borrowed, ["user_id"], "user", match_null_keys)
-    timed = visits.where(known("visit_ts")).withColumn("time_source", F.lit("own"))
-    return timed.unionByName(materialize(by_user, "borrowed-times"))
+    by_user = borrow(by_pair.where(~known("visit_ts")), timed.unionByName(by_pair), ["user_id"], "user")
+    return timed.unionByName(by_pair.where(known("visit_ts"))).unionByName(materialize(by_user, "user-times"))
 
 
 def fill_from_previous(visits: DataFrame, *, match_null_keys: bool = True, tie_break: Order = BY_LOG_ID) -> DataFrame:
@@ -108,27 +113,31 @@ def fill_from_previous(visits: DataFrame, *, match_null_keys: bool = True, tie_b
     return _fill_labels(marked, lender, "previous").drop("_previous")
 
 
-def fill_from_user_mode(visits: DataFrame) -> DataFrame:
+def fill_from_user_mode(visits: DataFrame, others: DataFrame | None = None, row_id: str = "log_id") -> DataFrame:
     """Fill what ``fill_from_previous`` left with the user's commonest value. Anonymous visits stay as they are.
 
-    ``visits`` is stored first, so the result no longer depends on any earlier scratch table.
+    The values of ``others`` count too, but those visits aren't returned. ``visits`` is read several times, so it is
+    best a stored table. A user's gaps are spread over tasks by ``row_id``.
     """
-    visits = materialize(visits, "previous-filled")
     fillable = known("user_id") & ~known(*SOURCE_COLUMNS)
     mode = F.struct(F.col("modal_activity").alias("activity"), F.col("modal_product").alias("product_id"))
-    has_gaps = F.col("missing_activity_rows") + F.col("missing_product_rows") > 0
-    modes = modal_values(visits).where(has_gaps).select("user_id", mode.alias("_mode"))
-    filled = _fill_labels(lookup(visits.where(fillable), modes, ["user_id"]), F.col("_mode"), "user_mode")
-    return visits.where(~fillable).unionByName(filled.drop("_mode"))
+    modes = _modes_and_salts(visits if others is None else visits.unionByName(others), row_id)
+    modes = modes.select("user_id", mode.alias("_mode"), "_salts")
+    offered = lookup_by_salts(visits.where(fillable), modes, ["user_id"], row_id)
+    return visits.where(~fillable).unionByName(_fill_labels(offered, F.col("_mode"), "user_mode").drop("_mode"))
 
 
 def modal_values(visits: DataFrame) -> DataFrame:
     """Each user's commonest activity and product, how many visits hold it, and how many hold no value."""
+    return _modes_and_salts(visits, "user_id").drop("_salts")
+
+
+def _modes_and_salts(visits: DataFrame, row_id: str) -> DataFrame:
     counts = (
         visits.where(known("user_id"))
-        .unpivot("user_id", list(SOURCE_COLUMNS), "label", "value")
+        .unpivot(["user_id", F.col(row_id).alias("row_id")], list(SOURCE_COLUMNS), "label", "value")
         .groupBy("user_id", "label", "value")
-        .agg(F.count("*").alias("rows"))
+        .agg(F.count("*").alias("rows"), salts_used("row_id", ~known("value")))
     )
     rows, present = F.col("rows"), known("value")
     evidence = [sum_if(F.col("label") == "activity", rows).alias("visits")]
@@ -139,7 +148,7 @@ def modal_values(visits: DataFrame) -> DataFrame:
             F.max(F.when(of_label & present, rows).otherwise(0)).alias(f"modal_{name}_rows"),
             sum_if(of_label & ~present, rows).alias(f"missing_{name}_rows"),
         ]
-    return counts.groupBy("user_id").agg(*evidence)
+    return counts.groupBy("user_id").agg(*evidence, F.bit_or("_salts").alias("_salts"))
 
 
 def fill_from_last_known(visits: DataFrame) -> DataFrame:
@@ -158,29 +167,21 @@ def fill_from_last_known(visits: DataFrame) -> DataFrame:
     return look_back(visits, ["web_client_id"], ["visit_ts", "log_id"], **scans).withColumns(filled).drop(*scans)
 
 
-def without_fills(visits: DataFrame, source: str) -> DataFrame:
-    """Take back the activities and products that one source, ``previous`` or ``user_mode``, supplied."""
+def without_fills(visits: DataFrame, *sources: str) -> DataFrame:
+    """Take back the activities and products that some sources, ``previous`` or ``user_mode``, supplied."""
     undone = {}
     for label, source_column in SOURCE_COLUMNS.items():
-        stays = F.col(source_column) != source
+        stays = ~F.col(source_column).isin(*sources)
         undone[label] = F.when(stays, F.col(label))
         undone[source_column] = F.when(stays, F.col(source_column)).otherwise("none")
     return visits.withColumns(undone)
 
 
-def _borrow_earliest(
-    borrowers: DataFrame, visits: DataFrame, keys: list[str], source: str, match_null_keys: bool
-) -> DataFrame:
-    """Offer each of ``borrowers`` the earliest time among the ``visits`` that share its ``keys``."""
-    offers = (
-        (visits if match_null_keys else visits.where(known(*keys)))
-        .groupBy(keys)
-        .agg(F.min("visit_ts").alias("_earliest"), F.bool_or(~known("visit_ts")).alias("_wanted"))
-        .where(F.col("_wanted") & known("_earliest"))
-        .drop("_wanted")
-    )
-    filled = _fill("visit_ts", "time_source", F.col("_earliest"), source)
-    return lookup(borrowers, offers, keys).withColumns(filled).drop("_earliest")
+def _slimmed(visits: DataFrame, period: Period) -> DataFrame:
+    """What is worth storing, as parsing again costs more: of visits outside the period, only what lends their time."""
+    may_be_kept = ~known("visit_ts") | period.contains(F.col("visit_ts"))
+    details = [name for name in visits.columns if name not in (*CLIENT_PRODUCT, "user_id", "visit_ts")]
+    return visits.withColumns({name: F.when(may_be_kept, verbatim(name)) for name in details})
 
 
 def _fill(name: str, source_column: str, offer: Column, source: str) -> dict[str, Column]:

@@ -1,59 +1,134 @@
 """Work out how repaired visits change when log rows are added or corrected, without repairing everything again.
 
 A new row reaches other rows along the same paths that fills take: it can lend a time, which moves a visit within
-its client; that changes who precedes whom; and that changes a user's commonest value. Each step is redone only
-for the clients or users that the step before it reached.
+its client; that changes who precedes whom; and that changes a user's commonest value. Each step stores the keys that
+it reached, and the next picks their rows out of the history. While those keys are few, Spark broadcasts them, so the
+history is only scanned. Even of a client or user that is in every batch, little more than aggregates is shuffled.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitloom.config import Period
 from visitloom.functions.columns import known
+from visitloom.functions.times import midnight, time_bucket
 from visitloom.operators.changes import compare_versions
-from visitloom.operators.joins import has_hot_key, lookup, salted_lookup
-from visitloom.operators.repair import fill_from_previous, fill_from_user_mode, fill_times, in_period, without_fills
+from visitloom.operators.joins import has_hot_key, salted_lookup
+from visitloom.operators.repair import (
+    CLIENT_PRODUCT,
+    SOURCE_COLUMNS,
+    fill_from_previous,
+    fill_from_user_mode,
+    fill_times,
+    in_period,
+    without_fills,
+)
 from visitloom.sources.scratch import materialize
 
+# What decides the time that a row borrows or lends.
+LENDING_KEYS = ["log_id", *CLIENT_PRODUCT, "user_id"]
+
+_CLIENT_HOUR = ["web_client_id", "hour"]
+
 
 def revise_repair(
-    repaired: DataFrame, visits: DataFrame, changed_ids: DataFrame, period: Period, *, match_null_keys: bool = True
+    repaired: DataFrame, visits: DataFrame, changed: DataFrame, period: Period, *, match_null_keys: bool = True
 ) -> DataFrame:
     """The rows in which ``repaired`` differs from a full repair of ``visits``, as ``compare_versions`` gives them.
 
     Args:
         repaired: the result of ``repair_visits`` before the change, with its source columns.
         visits: all normalised visits after the change.
-        changed_ids: the ``log_id`` of every row that was added, corrected or removed since.
+        changed: a stored table with the normalised LENDING_KEYS of every row that was added, corrected or removed
+            since, in its old version as well as its new one.
     """
-    kept = in_period(fill_times(visits, match_null_keys=match_null_keys), period)
-    clients = materialize(_disturbed_clients(repaired, kept, changed_ids), "disturbed-clients")
-    is_hot = has_hot_key(kept, ["web_client_id"])
+    revision = _Revision(repaired, visits, period, match_null_keys)
+    moved_ids, moved = revision.place_in_time(changed)
+    unmoved = repaired.join(moved_ids, "log_id", "left_anti")
+    refilled = revision.refill_from_previous(unmoved, moved, repaired.join(moved_ids, "log_id", "left_semi"))
 
-    def by_client(rows: DataFrame, how: str) -> DataFrame:
-        return salted_lookup(rows, clients, ["web_client_id"], how, is_hot)
+    redone_ids = moved_ids.union(refilled.select("log_id"))
+    superseded = materialize(repaired.join(redone_ids, "log_id", "left_semi"), "superseded")
+    users = superseded.select("user_id").union(refilled.select("user_id")).where(known("user_id")).distinct()
+    # The same users' other visits count towards their commonest values, and may hold one.
+    others = revision.among(repaired.join(redone_ids, "log_id", "left_anti"), users)
+    needs_mode = F.arrays_overlap(F.array(*SOURCE_COLUMNS.values()), F.lit(["user_mode", "none"]))
+    dependent = materialize(others.where(needs_mode), "mode-filled")
+    revised = fill_from_user_mode(refilled.unionByName(without_fills(dependent, "user_mode")), others.where(~needs_mode))
+    comparison = compare_versions(superseded.unionByName(dependent), revised.select(repaired.columns), "log_id")
+    return materialize(comparison.where(F.col("change") != "same"), "revision")
 
-    refilled = fill_from_previous(by_client(kept, "left_semi"), match_null_keys=match_null_keys)
-    superseded = by_client(repaired, "left_semi")
 
-    # The same users' visits on undisturbed clients count towards their commonest values, and may hold one.
-    sign_in = ["web_client_id", "user_id"]
-    sign_ins = kept.select(sign_in).union(repaired.select(sign_in)).where(known("user_id")).distinct()
-    users = lookup(sign_ins, clients, ["web_client_id"], "left_semi").select("user_id").distinct()
-    undisturbed = by_client(repaired.where(known("user_id")), "left_anti")
-    elsewhere = materialize(lookup(undisturbed, users, ["user_id"], "left_semi"), "same-users")
+class _Revision:
+    def __init__(self, repaired: DataFrame, visits: DataFrame, period: Period, match_null_keys: bool) -> None:
+        self.repaired, self.visits, self.period, self.match_null_keys = repaired, visits, period, match_null_keys
+        self._is_hot = {key: has_hot_key(visits, [key]) for key in ("web_client_id", "user_id")}
 
-    revised = fill_from_user_mode(refilled.unionByName(without_fills(elsewhere, "user_mode")))
-    comparison = compare_versions(superseded.unionByName(elsewhere), revised, "log_id")
-    return materialize(comparison.where(F.col("change") != "same"), "revision")
+    def among(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """The ``rows`` that match a row of ``keys``, whose first column is the client or the user."""
+        return salted_lookup(rows, keys, keys.columns, "left_semi", self._is_hot[keys.columns[0]])
+
+    def place_in_time(self, changed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The ids of the rows that changed or whose borrowed time did, and those of them that the period now keeps."""
+        rows = materialize(self._borrowers_and_lenders(changed), "lending-rows")
+        timing = ["log_id", "visit_ts", "time_source"]
+        borrowed = fill_times(rows, match_null_keys=self.match_null_keys).where(F.col("time_source") != "own")
+        now = in_period(borrowed, self.period).select(timing)
+        before = self.repaired.join(rows.where(~known("visit_ts")), "log_id", "left_semi").select(timing)
+        differing = now.union(before).groupBy(timing).count().where(F.col("count") == 1)
+        ids = materialize(changed.select("log_id").union(differing.select("log_id")), "moved-ids")
+
+        offered = self.visits.join(ids, "log_id", "left_semi").join(now.toDF("log_id", "_ts", "_source"), "log_id", "left")
+        times = {"visit_ts": F.coalesce("visit_ts", "_ts"), "time_source": F.coalesce("_source", F.lit("own"))}
+        return ids, materialize(in_period(offered.withColumns(times), self.period).drop("_ts", "_source"), "moved")
+
+    def refill_from_previous(self, unmoved: DataFrame, arrived: DataFrame, left: DataFrame) -> DataFrame:
+        """``fill_from_previous`` for every visit that may have a new predecessor after some ``arrived`` or ``left``.
+
+        Those lie in the same hours of the same clients, or are the first of another hour. Of each other hour, only
+        the first visit is taken, and the last as its successor's predecessor.
+        """
+        hour = time_bucket(F.col("visit_ts"), timedelta(hours=1))
+        times = arrived.select("web_client_id", "visit_ts").union(left.select("web_client_id", "visit_ts"))
+        hours = materialize(times.select("web_client_id", hour.alias("hour")).distinct(), "disturbed-hours")
+        reported = without_fills(unmoved, "previous", "user_mode").select(arrived.columns).withColumn("hour", hour)
+        flags = hours.withColumn("is_disturbed", F.lit(True))
+        of_clients = self.among(reported, hours.select("web_client_id").distinct())
+        of_clients = salted_lookup(of_clients, flags, _CLIENT_HOUR, is_hot=self._is_hot["web_client_id"])
+
+        # A visit of a disturbed hour is a group of its own, and so the first of it.
+        row, order = F.struct(*arrived.columns), F.struct("visit_ts", "log_id")
+        ends = F.array_distinct(F.array(F.min_by(row, order), F.max_by(row, order)))
+        needed = (
+            of_clients.groupBy(*_CLIENT_HOUR, F.when(F.col("is_disturbed"), F.col("log_id")))
+            .agg(ends.alias("ends"))
+            .select(F.posexplode("ends").alias("_end", "row"))
+            .select("row.*", "_end")
+        )
+        rows = materialize(needed.unionByName(arrived.withColumn("_end", F.lit(0))), "neighbours")
+        filled = fill_from_previous(rows, match_null_keys=self.match_null_keys)
+        return materialize(filled.where(F.col("_end") == 0).drop("_end"), "previous-filled")
+
+    def _borrowers_and_lenders(self, changed: DataFrame) -> DataFrame:
+        """The rows without a time whose borrowed one may have changed, and the earliest rows that can lend to them."""
+        rows = self.visits.select(*LENDING_KEYS, "visit_ts")
+        timed, untimed = rows.where(known("visit_ts")), rows.where(~known("visit_ts"))
 
+        def earliest(keys: DataFrame) -> DataFrame:
+            first = F.min_by(F.struct(*rows.columns), "visit_ts").alias("first")
+            return self.among(timed, keys.distinct()).groupBy(keys.columns).agg(first).select("first.*")
 
-def _disturbed_clients(repaired: DataFrame, kept: DataFrame, changed_ids: DataFrame) -> DataFrame:
-    """Clients that hold or held a changed row, or one whose borrowed time appeared, moved or went away."""
-    columns = ["log_id", "web_client_id", "visit_ts", "time_source"]
-    both = repaired.select(columns).union(kept.select(columns))
-    changed = both.join(changed_ids.select("log_id"), "log_id", "left_semi")
-    moved = both.where(F.col("time_source") != "own").groupBy(columns).count().where(F.col("count") == 1)
-    return changed.select("web_client_id").union(moved.select("web_client_id")).distinct()
+        of_pairs = materialize(self.among(untimed, changed.select(CLIENT_PRODUCT).distinct()), "pair-borrowers")
+        users = changed.select("user_id").union(of_pairs.select("user_id")).distinct()
+        user_firsts = materialize(earliest(users), "user-firsts")
+        # A user who was seen before the period lends no time inside it, and at most has to take such times back.
+        early = user_firsts.where(F.col("visit_ts") < midnight(self.period.start)).select("user_id")
+        lent = self.repaired.where(F.col("time_source") == "user").join(changed, "log_id", "left_anti")
+        lent = self.among(lent, users).select(LENDING_KEYS)
+        borrowers = of_pairs.union(self.among(untimed, users.subtract(early))).unionByName(lent, allowMissingColumns=True)
+        borrowers = materialize(borrowers.distinct(), "borrowers")
+        return borrowers.union(user_firsts).union(earliest(borrowers.select(CLIENT_PRODUCT)))

@@ -20,7 +20,7 @@ from visitloom.plans.feature_job import run_on_csv_lines, run_on_tables
 from visitloom.plans.feature_table import open_feature_table, refresh_feature_table
 from visitloom.plans.raw_log import RawLog, with_resends
 from visitloom.plans.snapshot import LogSource, Snapshot
-from visitloom.schemas import VISIT_COLUMNS, VISIT_FIELDS
+from visitloom.schemas import VISIT_COLUMNS
 from visitloom.shop import Shop
 from visitloom.sources.exports import export_parquet
 from visitloom.sources.fingerprints import fingerprint_files
@@ -33,7 +33,7 @@ def repaired_visits(
 ) -> DataFrame:
     """Repair the log, store it as the snapshot that features are built from, and return the visits as stored."""
     snapshot = Snapshot.for_run(spark, work_folder(spark, output_dir), config)
-    return snapshot.visits(log_source(Shop(spark, data_dir))).select(*VISIT_COLUMNS, "browser", "city", "country")
+    return snapshot.visits(Shop(spark, data_dir).log_source()).select(*VISIT_COLUMNS, "browser", "city", "country")
 
 
 def snapshot_roundtrip(
@@ -51,7 +51,7 @@ def user_features_new_range(
 ) -> DataFrame:
     """Run the job, then run it for a week later in the same output folder, and return the second run's features."""
     shop, folder = Shop(spark, data_dir), work_folder(spark, output_dir)
-    source = log_source(shop)
+    source = shop.log_source()
     run_on_tables(shop.users(), source, folder, config)
     return run_on_tables(shop.users(), source, folder, config.shifted(7))
 
@@ -98,14 +98,14 @@ def snapshot_late_refresh(
 ) -> DataFrame:
     """Refresh the log's snapshot with the resent rows, and list the repaired visits that changed."""
     shop, snapshot = Shop(spark, data_dir), Snapshot.for_run(spark, work_folder(spark, output_dir), config)
-    original, resends = log_source(shop), shop.table("log_resends")
+    original, resends = shop.log_source(), shop.table("log_resends")
     merged = LogSource(
         f"{original.identity} resends {fingerprint_files(spark, table_path(data_dir, 'log_resends'))}",
         lambda: with_resends(shop.logs(), resends),
     )
-    if not snapshot.holds(merged):
-        snapshot.visits(original)
-    return snapshot.refresh(merged, resends.select("log_id").distinct())
+    snapshot.build_once(original)
+    replaced = shop.logs().join(resends, "log_id", "left_semi")
+    return snapshot.refresh(merged, replaced.unionByName(resends.drop("resend_id")))
 
 
 def feature_table_daily_refresh(
@@ -131,12 +131,6 @@ def feature_backfill(
     return read_backfill(spark, folder, end_dates)
 
 
-def log_source(shop: Shop) -> LogSource:
-    """The shop's log table as a snapshot source, which counts as changed whenever its files do."""
-    files = fingerprint_files(shop.spark, table_path(shop.data_dir, "visitor_logs"))
-    return LogSource(f"table {files}", lambda: shop.logs().select("log_id", *VISIT_FIELDS))
-
-
 def _stored_log(shop: Shop, output_dir: str | None) -> RawLog:
     """The stored raw log, which starts as a copy of the shop's."""
     raw_log = RawLog(shop.spark, work_folder(shop.spark, output_dir, "raw_log"))

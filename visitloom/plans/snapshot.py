@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from visitloom.config import DEFAULT_PERIOD, Period, RunConfig
 from visitloom.functions.activities import activity_counts
 from visitloom.operators.changes import change_report, compare_versions, rows_after, rows_before
-from visitloom.operators.normalize import normalize_visits
+from visitloom.operators.normalize import lower_labels, normalize_visits
 from visitloom.operators.repair import BY_LOG_ID, by_content, repair_visits
-from visitloom.operators.revise import revise_repair
+from visitloom.operators.revise import LENDING_KEYS, revise_repair
 from visitloom.schemas import VISIT_COLUMNS
-from visitloom.sources.scratch import scratch_scope, staged
+from visitloom.sources.exports import next_run
+from visitloom.sources.scratch import scratch_scope
 from visitloom.sources.stored_table import StoredTable, by_day
 
 log = logging.getLogger(__name__)
@@ -67,9 +68,20 @@ class Snapshot:
         else:
             log.info("repairing the log into %s", self.table.path)
             with scratch_scope():
-                self.table.write(self.repair(source), marks={"source": source.identity})
+                marks = {"source": source.identity, "built_from": source.identity, "corrections": None}
+                self.table.write(self.repair(source), marks)
         return self.table.read()
 
+    def build_once(self, source: LogSource) -> None:
+        """Repair the log, unless the snapshot was built from it. Corrections that came in since then stay."""
+        if self.table.marks.get("built_from") != source.identity:
+            self.visits(source)
+
+    def read(self, window: Period | None = None) -> DataFrame:
+        """The stored visits, or those of a ``window``, for which only its days' folders are opened."""
+        window = window or self.period
+        return self.table.read(day for day in self.table.partitions if str(window.start) <= day < str(window.end))
+
     def repair(self, source: LogSource) -> DataFrame:
         """The rows that the snapshot should hold, computed from the log."""
         visits = normalize_visits(source.load())
@@ -79,20 +91,27 @@ class Snapshot:
         repaired = repair_visits(visits, self.period, match_null_keys=self.match_null_keys, tie_break=tie_break)
         return repaired.drop(ROW_NUMBER)
 
-    def refresh(self, source: LogSource, changed_ids: DataFrame) -> DataFrame:
-        """Bring the stored visits up to date with a log in which only the rows of ``changed_ids`` are new or differ.
+    def refresh(self, source: LogSource, corrected: DataFrame) -> DataFrame:
+        """Bring the stored visits up to date with ``source``, a corrected version of the log they were built from.
+
+        ``corrected`` holds each raw row in which those two logs differ, as it stands in either. Its keys are kept, so
+        the next refresh starts from this one, whichever corrections it adds or takes back.
 
         Only days with a changed visit are rewritten, and refreshing again writes nothing. Returns every visit whose
         ids, time or labels changed, with ``change`` set to ``insert``, ``update`` or ``delete``.
         """
-        stored = self.table.read()
+        spark, stored = self.table.spark, self.table.read()
         before = after = stored.limit(0)
         if not self.holds(source):
+            corrections = next_run(spark, f"{self.table.path}/corrections")
+            keys = lower_labels(corrected).select(LENDING_KEYS)
+            keys.write.parquet(corrections)
+            changed = spark.read.schema(keys.schema).parquet(*{corrections, self.table.marks.get("corrections")} - {None})
             visits = normalize_visits(source.load())
-            with staged(visits.select([name for name in stored.columns if name in visits.columns]), "visits") as visits:
-                revision = revise_repair(stored, visits, changed_ids, self.period, match_null_keys=self.match_null_keys)
+            visits = visits.select([name for name in stored.columns if name in visits.columns])
+            revision = revise_repair(stored, visits, changed, self.period, match_null_keys=self.match_null_keys)
             before, after = rows_before(revision), rows_after(revision)
-            self.table.merge(after, ["log_id"], outdated=before, marks={"source": source.identity})
+            self.table.merge(after, ["log_id"], before, marks={"source": source.identity, "corrections": corrections})
         report = change_report(compare_versions(before.select(VISIT_COLUMNS), after.select(VISIT_COLUMNS), "log_id"))
         return report.where(F.col("change") != "same")
 

@@ -28,7 +28,7 @@ def fill_sources_by_day(visits: DataFrame, config: RunConfig) -> DataFrame:
     filled = fill_from_previous(in_period(timed, config.period), match_null_keys=config.match_null_keys)
     label_sources = [F.col(source).alias(label) for label, source in SOURCE_COLUMNS.items()]
     return (
-        fill_from_user_mode(filled.drop("log_id", "web_client_id", "visit_ts"))
+        fill_from_user_mode(materialize(filled.drop("web_client_id", "visit_ts"), "previous-filled"))
         .unpivot("received_day", label_sources, "field", "source")
         .union(timed.select("received_day", F.lit("visit_ts"), "time_source"))
         .groupBy("received_day", "field", "source")

@@ -64,9 +64,11 @@ def repair_audit(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT
     return imputation.fill_sources_by_day(Shop(spark, data_dir).visits(), config)
 
 
-def imputation_backtest(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+def imputation_backtest(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
     """The accuracy of each fill rule on the values that were reported."""
-    return imputation.backtest_fill_rules(Shop(spark, data_dir, config).kept_visits())
+    return imputation.backtest_fill_rules(Shop(spark, data_dir, config, output_dir).kept_visits())
 
 
 def repair_impact_on_features(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:

@@ -6,22 +6,30 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitloom.config import DEFAULT_RUN, RunConfig
-from visitloom.operators.features import features_from_reported, repaired_tallies
-from visitloom.operators.normalize import normalize_accounts, normalize_visits
-from visitloom.operators.repair import fill_from_previous, fill_times, in_period, repair_user_visits, repair_visits
-from visitloom.schemas import VISIT_COLUMNS
+from visitloom.config import DEFAULT_RUN, Period, RunConfig
+from visitloom.functions.columns import known
+from visitloom.operators.features import account_features, features_from_reported, repaired_tallies, tally_visits
+from visitloom.operators.normalize import LABELS, normalize_accounts, normalize_visits
+from visitloom.operators.repair import fill_from_previous, fill_times, in_period, repair_visits, without_fills
+from visitloom.plans.snapshot import LogSource, Snapshot
+from visitloom.schemas import FEATURE_NAMES, VISIT_COLUMNS, VISIT_FIELDS
+from visitloom.sources.fingerprints import fingerprint_files
 from visitloom.sources.scratch import materialize
-from visitloom.sources.tables import read_table
+from visitloom.sources.tables import read_table, table_path
 
 
 @dataclass(frozen=True)
 class Shop:
-    """The tables in ``data_dir``. Repairs and features follow ``config``."""
+    """The tables in ``data_dir``. Repairs and features follow ``config``.
+
+    With an ``output_dir``, the views of the period come from the snapshot there, which the first job builds and all
+    later ones only read. Without one, each view repairs as much of the raw log as it needs.
+    """
 
     spark: SparkSession
     data_dir: str
     config: RunConfig = DEFAULT_RUN
+    output_dir: str | None = None
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -29,6 +37,11 @@ class Shop:
     def logs(self) -> DataFrame:
         return self.table("visitor_logs")
 
+    def log_source(self) -> LogSource:
+        """The log as a snapshot source, which counts as changed whenever its files do."""
+        files = fingerprint_files(self.spark, table_path(self.data_dir, "visitor_logs"))
+        return LogSource(f"table {files}", lambda: self.logs().select("log_id", *VISIT_FIELDS))
+
     def users(self) -> DataFrame:
         return self.table("user_accounts")
 
@@ -47,25 +60,42 @@ class Shop:
 
     def kept_visits(self) -> DataFrame:
         """The period's visits with their times filled, and labels still as reported."""
+        if self.output_dir:
+            return without_fills(self._stored_visits(), "previous", "user_mode").select(*VISIT_COLUMNS, "time_source")
         return in_period(self.timed_visits(), self.config.period)
 
     def previous_filled_visits(self) -> DataFrame:
         """The period's visits with their times filled, and labels filled from the client's previous visit."""
+        if self.output_dir:
+            return without_fills(self._stored_visits(), "user_mode")
         return fill_from_previous(self.kept_visits(), match_null_keys=self.config.match_null_keys)
 
-    def repaired_visits(self, *also: str) -> DataFrame:
-        """The period's fully repaired visits, ``also`` carrying the named log columns."""
+    def repaired_visits(self, *also: str, window: Period | None = None) -> DataFrame:
+        """The fully repaired visits of the period or a ``window`` of it, ``also`` carrying the named log columns."""
+        if self.output_dir:
+            return self._stored_visits(window)
         visits = self.visits().select(*VISIT_COLUMNS, *also)
-        return repair_visits(visits, self.config.period, match_null_keys=self.config.match_null_keys)
+        repaired = repair_visits(visits, self.config.period, match_null_keys=self.config.match_null_keys)
+        return in_period(repaired, window) if window else repaired
 
-    def user_visits(self) -> DataFrame:
-        """User, time and labels of the period's fully repaired, signed-in visits."""
-        return repair_user_visits(self.visits(), self.config.period, match_null_keys=self.config.match_null_keys)
+    def user_visits(self, window: Period | None = None) -> DataFrame:
+        """User, time and labels of the signed-in ones of those visits."""
+        return self.repaired_visits(window=window).where(known("user_id")).select("user_id", "visit_ts", *LABELS)
 
     def tallies(self) -> DataFrame:
         """Each user's counts per product, activity and operating system, over the period's fully repaired visits."""
+        if self.output_dir:
+            return tally_visits(self._stored_visits(), self.config)
         return repaired_tallies(self.timed_visits(), self.config)
 
-    def features(self) -> DataFrame:
-        """The eight features of every account, in no particular order."""
-        return features_from_reported(self.accounts(), self.visits(), self.config)
+    def features(self, *names: str) -> DataFrame:
+        """The named features of every account, or all eight, in no particular order."""
+        names = names or FEATURE_NAMES
+        if self.output_dir:
+            return account_features(self.accounts(), self._stored_visits(), self.config).select("user_id", *names)
+        return features_from_reported(self.accounts(), self.visits(), self.config, names)
+
+    def _stored_visits(self, window: Period | None = None) -> DataFrame:
+        snapshot = Snapshot.for_run(self.spark, self.output_dir, self.config)
+        snapshot.build_once(self.log_source())
+        return snapshot.read(window)
