@@ -128,7 +128,7 @@ class _Revision:
         # A user who was seen before the period lends no time inside it, and at most has to take such times back.
         early = user_firsts.where(F.col("visit_ts") < midnight(self.period.start)).select("user_id")
         lent = self.repaired.where(F.col("time_source") == "user").join(changed, "log_id", "left_anti")
-        lent = self.among(lent, users).select(LENDING_KEYS)
+        lent = self.among(without_fills(lent, "previous", "user_mode"), users).select(LENDING_KEYS)
         borrowers = of_pairs.union(self.among(untimed, users.subtract(early))).unionByName(lent, allowMissingColumns=True)
         borrowers = materialize(borrowers.distinct(), "borrowers")
         return borrowers.union(user_firsts).union(earliest(borrowers.select(CLIENT_PRODUCT)))

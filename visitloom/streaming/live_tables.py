@@ -79,7 +79,7 @@ class LiveUserFeatures(TableJob):
             else:
                 self.tallies.append(batch, marks=marks)
         accounts = self.table.read().join(users, "user_id", "left_semi") if self.table.exists else self.accounts
-        tallies = self.tallies.read().join(users, "user_id", "left_semi")
+        tallies = add_tallies(self.tallies.read().join(users, "user_id", "left_semi"))
         features = features_from_tallies(accounts.select("user_id", "signup_day"), tallies, self.config, "signup_day")
         self.table.merge(features, marks=marks)
 
