@@ -96,4 +96,5 @@ def _best_half_life(counts: DataFrame, cutoff: date) -> float:
 
     # The squared distance of the shares, without the term that is the same for all trials.
     error = (overlap("before", "before") - 2 * overlap("before", "since")).cast("float").alias("error")
-    return trials.groupBy("half_life").agg(error).orderBy(F.asc_nulls_last("error"), F.desc("half_life")).first()[0]
+    best = trials.groupBy("half_life").agg(error).orderBy(F.asc_nulls_last("error"), F.desc("half_life")).first()
+    return best.half_life if best else max(HALF_LIVES)
