@@ -24,7 +24,8 @@ def test_cosines_are_those_of_dense_vectors(spark):
     used_by = Counter(term for texts in templates.values() for term in set(" ".join(texts).split()))
 
     def vector(text):
-        weights = {term: (1 + math.log(n)) * math.log(4 / (used_by[term] or 1)) for term, n in Counter(text.split()).items()}
+        counts = Counter(text.split())
+        weights = {term: (1 + math.log(n)) * math.log(4 / (used_by[term] or 1)) for term, n in counts.items()}
         return Counter({term: weight / math.hypot(*weights.values()) for term, weight in weights.items()})
 
     found = closest_templates(frame(spark, "notice_id long, text string", enumerate(notices)), templates)

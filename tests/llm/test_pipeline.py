@@ -7,6 +7,7 @@ import corpus_pipeline
 from tests.llm.corpus import counted, prose, with_odd_rows
 from tests.support import assert_same_rows, frame, keyed
 from visitloom.llm import byte_bpe, queries, sql
+from visitloom.llm.__main__ import main
 from visitloom.llm.tables import TABLE_SCHEMAS, tokenizer_path
 from visitloom.sources.scratch import materialize
 
@@ -70,6 +71,12 @@ def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []
 
 
+def test_an_operator_runs_from_the_command_line(spark, corpus_dir, tmp_path, capsys):
+    main(["benchmark_contamination", "--tables", corpus_dir, "--output", str(tmp_path)])
+    written = spark.read.parquet(capsys.readouterr().out.strip())
+    assert keyed(written.where("contaminated"), "doc_id", "item_id", "coverage") == {5: (1, 1.0)}
+
+
 @pytest.mark.parametrize("folder", ["corpus_dir", "shop_dir"])
 @pytest.mark.parametrize("query", [queries.quality_verdicts, queries.deduplicated_passages])
 def test_a_query_matches_its_sql(spark, request, query, folder):

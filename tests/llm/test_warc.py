@@ -33,14 +33,16 @@ def offsets(spark, archive):
 
 def test_odd_pages_come_back_as_they_were_written(spark, tmp_path):
     nested = "WARC/1.1\r\n\r\nWARC-Target-URI: inner\r\n\r\n"
-    pages = [("http://a/é", "<p>東京</p>")] * 2 + [("http://b", nested), ("http://c", prose(1, 400_000)), ("http://d", "")]
+    pages = [("http://a/é", "<p>東京</p>")] * 2
+    pages += [("http://b", nested), ("http://c", prose(1, 400_000)), ("http://d", "")]
     table = frame(spark, f"{PAGES}, file string", [*pages, (None, None), ("http://e/\r\nX: y", "z")]).repartition(9)
     written = keyed(write_warc(table, str(tmp_path), CAPTURED_AT), "file", "n_records")
     assert written.keys() == {path.name for path in tmp_path.iterdir()} and sum(written.values()) == 7
     assert all(gzip.decompress(path.read_bytes()).startswith(b"WARC/1.1\r\n") for path in tmp_path.iterdir())
 
     expected = [*pages, ("about:blank", ""), ("http://e/%0D%0AX:%20y", "z")]
-    assert counted(read_warc(spark, str(tmp_path)), "url", "block") == counted((url, html.encode()) for url, html in expected)
+    records = read_warc(spark, str(tmp_path))
+    assert counted(records, "url", "block") == counted((url, html.encode()) for url, html in expected)
     with pytest.raises(FileExistsError):
         write_warc(table, str(tmp_path), CAPTURED_AT)
 

@@ -204,7 +204,8 @@ def _score_in_tasks(rows: DataFrame, model: ClassModel) -> DataFrame:
         first_tokens = words.offsets[:-1] + np.arange(len(texts))
         rare = words.where((counts == 0)[words.codes])
         factors = log_factors[_with_ends(classes[units][words.codes], words)]
-        sums = [np.add.reduceat(terms, first_tokens) for terms in (token_counts > 0, np.log10(token_counts + 1), factors)]
+        per_token = token_counts > 0, np.log10(token_counts + 1), factors
+        sums = [np.add.reduceat(terms, first_tokens) for terms in per_token]
         rare_words = pa.ListArray.from_arrays(rare.offsets, rare.spellings.take(rare.codes))
         return [*map(pa.array, [words.lengths + 1, *sums]), rare_words]
 

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from visitloom.llm.warc import HEADER_BYTES, Record, list_archives, map_archives
 from visitloom.sources.scratch import scratch_folder
 
-_NODES = "level int, node long, parent long, digest binary, length long, is_intact boolean, record_id string, url string"
+_RECORD_DETAILS = "length long, is_intact boolean, record_id string, url string"
+_NODES = f"level int, node long, parent long, digest binary, {_RECORD_DETAILS}"
 
 
 @dataclass(frozen=True)
@@ -54,18 +55,19 @@ def audit_replicas(spark: SparkSession, primary: str, mirror: str, shape: TreeSh
 
     Equal replicas, and empty folders, give no rows. An absent file counts as empty.
     """
-    archives = {"primary": list_archives(spark, primary), "mirror": list_archives(spark, mirror)}
-    height = shape.height(archives["primary"].union(archives["mirror"]).agg(F.max("size")).first()[0] or 0)
-    one, other = (merkle_trees(files, height, shape).withColumn("replica", F.lit(name)) for name, files in archives.items())
+    archives = list_archives(spark, primary), list_archives(spark, mirror)
+    height = shape.height(max(files.agg(F.max("size")).first()[0] or 0 for files in archives))
+    one, other = (merkle_trees(files, height, shape) for files in archives)
+    trees = one.withColumn("replica", F.lit("primary")).union(other.withColumn("replica", F.lit("mirror")))
     folder = f"{scratch_folder(spark, 'merkle-trees')}/nodes"
-    one.union(other).write.partitionBy("level").parquet(folder)
-    nodes = spark.read.schema(one.schema).parquet(folder)
+    trees.write.partitionBy("level").parquet(folder)
+    nodes = spark.read.schema(trees.schema).parquet(folder)
 
     suspects = nodes.where(F.col("level") == height)
+    agree = ((F.count("*") == 2) & (F.min("digest") == F.max("digest"))).alias("agree")
     for level in reversed(range(height)):
-        agree = (F.count("*") == 2) & (F.min("digest") == F.max("digest"))
-        compared = suspects.groupBy("file", F.col("node").alias("parent")).agg(agree.alias("agree"))
-        suspects = nodes.where(F.col("level") == level).join(compared.where("NOT agree"), ["file", "parent"], "left_semi")
+        differing = suspects.groupBy("file", F.col("node").alias("parent")).agg(agree).where("NOT agree")
+        suspects = nodes.where(F.col("level") == level).join(differing, ["file", "parent"], "left_semi")
 
     def in_both(*keys: str) -> Column:
         same = Window.partitionBy("file", *keys)

@@ -26,12 +26,14 @@ UNRECOGNISED = "NOASSERTION"
 MAX_BROADCAST_CHARACTERS = 8_000_000
 
 # What a passage must contain, in lower case, to be a notice.
-CUES = ("licen", "copyright", "rights reserved", "public domain", "creative commons", "cc by", "permission", "redistrib")
+CUES = (
+    "licen", "copyright", "rights reserved", "public domain", "creative commons", "cc by", "permission", "redistrib",
+)
 # The words in which a notice wraps the name of any licence. They carry no weight.
 FILLER_WORDS = (
-    "a", "and", "are", "available", "code", "content", "details", "distributed", "file", "for", "identifier", "is", "it",
-    "licence", "licenced", "license", "licensed", "of", "project", "published", "released", "see", "software", "spdx",
-    "terms", "the", "this", "under", "v", "version", "work",
+    "a", "and", "are", "available", "code", "content", "details", "distributed", "file", "for", "identifier", "is",
+    "it", "licence", "licenced", "license", "licensed", "of", "project", "published", "released", "see", "software",
+    "spdx", "terms", "the", "this", "under", "v", "version", "work",
 )
 _LICENSE_FILE_NAME = r"(?i)^((un)?licen[sc]e|copying)([-_][\w.-]*+|\.(txt|md|rst|lesser))?$"
 
@@ -53,8 +55,9 @@ def scan_licenses(
     """
     parts = F.filter(F.split(F.coalesce("path", F.lit("")), "/"), lambda part: ~part.isin("", "."))
     is_license_file = F.coalesce(F.try_element_at(parts, F.lit(-1)).rlike(_LICENSE_FILE_NAME), F.lit(False))
+    keep = list(dict.fromkeys([*keep, "repo", "path"]))
     listing = files.select(
-        F.struct(*map(named, dict.fromkeys([*keep, "repo", "path"]))).alias("kept"),
+        F.struct(*map(named, keep)).alias("kept"),
         F.monotonically_increasing_id().alias("file_id"),
         "repo",
         let(parts, lambda names: F.slice(names, 1, F.greatest(F.size(names) - 1, F.lit(0)))).alias("directory"),
@@ -70,7 +73,7 @@ def scan_licenses(
     verdict = F.coalesce("own", "inherited")
     findings = {name: verdict[name] for name in ("license", "cosine", "license_path")}
     findings["is_inherited"] = F.when(verdict.isNotNull(), F.col("own").isNull())
-    kept = [F.col("kept")[name].alias(name) for name in listing.select("kept.*").columns if name.lower() not in findings]
+    kept = [F.col("kept")[name].alias(name) for name in keep if name.lower() not in findings]
     return judged.select(*kept, *(value.alias(name) for name, value in findings.items()))
 
 
@@ -86,9 +89,10 @@ def closest_templates(notices: DataFrame, templates: Templates = TEMPLATES) -> D
     terms = lookup(_term_frequencies(notices, "notice_id"), postings, ["term"]).withColumn("own_weight", weight)
 
     # The notice itself joins the templates as one without a licence, so that the same sum gives its squared length.
-    itself = F.struct(F.lit(None).cast("string").alias("license"), F.lit(0).alias("nth"), F.col("own_weight").alias("weight"))
-    products = terms.select("notice_id", "own_weight", F.inline(F.array_append(F.coalesce("postings", F.array()), itself)))
-    dots = products.groupBy("notice_id", "license", "nth").agg(F.sum(F.col("own_weight") * F.col("weight")).alias("dot"))
+    own = F.col("own_weight")
+    itself = F.struct(F.lit(None).cast("string").alias("license"), F.lit(0).alias("nth"), own.alias("weight"))
+    products = terms.select("notice_id", own, F.inline(F.array_append(F.coalesce("postings", F.array()), itself)))
+    dots = products.groupBy("notice_id", "license", "nth").agg(F.sum(own * F.col("weight")).alias("dot"))
     is_template = F.col("license").isNotNull()
     best = dots.groupBy("notice_id").agg(
         F.min(F.when(is_template, F.struct(-F.round("dot", 9), "license", "dot"))).alias("best"),
@@ -129,7 +133,8 @@ def _postings(spark: SparkSession, templates: Templates) -> DataFrame:
 
 def _own_licenses(listing: DataFrame, templates: Templates, min_cosine: float) -> DataFrame:
     """The files that have a licence of their ``own``, as a struct by which the best one sorts first."""
-    notices = listing.select("file_id", F.explode("notices").alias("text")).withColumn("notice_id", F.unhex(F.md5("text")))
+    notices = listing.select("file_id", F.explode("notices").alias("text"))
+    notices = notices.withColumn("notice_id", F.unhex(F.md5("text")))
     matches = closest_templates(notices.drop("file_id").distinct(), templates).where(F.col("cosine") >= min_cosine)
     matched = salted_lookup(notices.drop("text"), matches, ["notice_id"], "inner", spread_by="file_id")
     rank = F.when(F.col("license") == RESERVED, 2).otherwise(0) - F.col("cosine")

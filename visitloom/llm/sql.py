@@ -8,7 +8,9 @@ texts AS MATERIALIZED (
         regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ),
-words AS (SELECT row_no, doc_id, unnest(words) AS word, unnest(range(len(words))) AS start, len(words) AS n FROM texts)"""
+words AS (
+    SELECT row_no, doc_id, unnest(words) AS word, unnest(range(len(words))) AS start, len(words) AS n FROM texts
+)"""
 
 
 def _windows(length: int) -> str:
