@@ -72,8 +72,9 @@ def test_a_stream_catches_up_and_then_has_nothing_to_do(spark, command, awkward_
 
 def test_closing_a_stream_releases_its_last_triggers(spark, command, tmp_path):
     logs_of(spark, [hit(1, "2018-05-10", received="2018-05-10")]).write.parquet(f"{tmp_path}/inbox")
+    places = "--inbox", tmp_path / "inbox", "--output", tmp_path
     for ending, n_triggers in [((), 0), (("--close",), 1)]:
-        (folder,) = command("stream", "unclicked_pageloads", "--inbox", tmp_path / "inbox", "--output", tmp_path, *ending)
+        (folder,) = command("stream", "unclicked_pageloads", *places, *ending)
         assert UnclickedPageloads(spark, folder).result().count() == n_triggers
 
 

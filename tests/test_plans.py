@@ -119,8 +119,9 @@ def test_the_repair_and_the_ingest_stay_balanced_when_one_user_holds_a_third(spa
 
 
 def test_grading_stays_balanced_when_most_users_have_the_same_counts(spark, assert_balanced):
-    visits = spark.range(30_000).selectExpr("id AS user_id", "TIMESTAMP_NTZ '2018-05-10' AS visit_ts", "1 AS product_id")
-    assert_balanced(lambda: engagement_scores(visits.select("user_id"), visits))
+    users = spark.range(30_000).toDF("user_id")
+    visits = users.selectExpr("*", "TIMESTAMP_NTZ '2018-05-10' AS visit_ts", "1 AS product_id")
+    assert_balanced(lambda: engagement_scores(users, visits))
 
 
 def test_a_small_batch_shuffles_little_of_the_history_and_still_equals_a_rebuild(spark):

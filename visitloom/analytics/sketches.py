@@ -82,7 +82,8 @@ def gap_quantiles(visits: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 9
         .select("os", "gaps", F.posexplode("estimates").alias("place", "rounded"))
     )
     # The sketch holds doubles, which round gaps of centuries. Those are mapped back to a gap that really occurred.
-    real = gaps.where(F.col("gap_us") >= 2**53).groupBy("os", rounded.alias("rounded")).agg(F.min("gap_us").alias("real"))
+    huge = gaps.where(F.col("gap_us") >= 2**53)
+    real = huge.groupBy("os", rounded.alias("rounded")).agg(F.min("gap_us").alias("real"))
     gap = F.coalesce("real", F.col("rounded").cast("long")).alias("gap_us")
     percentile = F.lit(list(percentiles))[F.col("place")].alias("percentile")
     return lookup(estimated, real, ["os", "rounded"]).select("os", percentile, "gaps", gap)

@@ -36,7 +36,8 @@ def recommend_products(visits: DataFrame, count: int = 10) -> DataFrame:
     # Enough places of each chart that ``count`` remain once the visited products are removed.
     interest = F.when(known("family"), F.sum(F.log1p("visits"))).otherwise(CATALOGUE_INTEREST).alias("interest")
     interests = memberships.groupBy("user_id", "family").agg(interest, (F.count("*") + count).alias("depth"))
-    places = materialize(interests, "interests").withColumn("place", F.explode(F.sequence(F.lit(0), F.col("depth") - 1)))
+    place = F.explode(F.sequence(F.lit(0), F.col("depth") - 1))
+    places = materialize(interests, "interests").withColumn("place", place)
     # Single precision hides the last digits of the sum, which depend on the order of its terms.
     score = F.max(F.col("interest") * F.col("share")).cast("float").cast("double").alias("score")
     candidates = (

@@ -58,8 +58,8 @@ def salts_used(spread_by: str, where: Column) -> Column:
     return F.bit_or(F.when(where, bit_at(_mask_salt(spread_by)))).alias("_salts")
 
 
-def lookup_by_salts(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
-    """A left ``lookup`` in an aggregate over the same rows, which noted their ``salts_used``.
+def lookup_by_salts(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: str, how: str = "left") -> DataFrame:
+    """A ``lookup`` in an aggregate over the same rows, which noted their ``salts_used``.
 
     Every key is spread, so none has to be recognised as hot beforehand. A row of ``table`` is copied only to the salts
     that ask for it, which for most keys is one.
@@ -68,7 +68,7 @@ def lookup_by_salts(rows: DataFrame, table: DataFrame, keys: list[str], spread_b
     several = F.filter(F.sequence(F.lit(0), F.lit(MASK_SALTS - 1)), lambda salt: F.getbit(mask, salt) == 1)
     salts = F.when((F.bit_count(mask) == 1) & (mask > 0), F.array(F.bit_count(mask - 1))).otherwise(several)
     copied = table.where(mask.isNotNull()).withColumn("_salt", F.explode(salts)).drop("_salts")
-    return lookup(rows.withColumn("_salt", _mask_salt(spread_by)), copied, [*keys, "_salt"]).drop("_salt")
+    return lookup(rows.withColumn("_salt", _mask_salt(spread_by)), copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def _mask_salt(spread_by: str) -> Column:

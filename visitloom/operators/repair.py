@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from visitloom.config import Period
 from visitloom.functions.columns import best, known, sum_if, verbatim
 from visitloom.operators.joins import lookup_by_salts, salts_used
-from visitloom.operators.normalize import LABELS
 from visitloom.operators.ordered import last_known, look_back, with_previous
 from visitloom.operators.slices import Order
 from visitloom.schemas import VISIT_COLUMNS

@@ -58,7 +58,8 @@ def revise_repair(
     others = revision.among(repaired.join(redone_ids, "log_id", "left_anti"), users)
     needs_mode = F.arrays_overlap(F.array(*SOURCE_COLUMNS.values()), F.lit(["user_mode", "none"]))
     dependent = materialize(others.where(needs_mode), "mode-filled")
-    revised = fill_from_user_mode(refilled.unionByName(without_fills(dependent, "user_mode")), others.where(~needs_mode))
+    unfinished = refilled.unionByName(without_fills(dependent, "user_mode"))
+    revised = fill_from_user_mode(unfinished, others.where(~needs_mode))
     comparison = compare_versions(superseded.unionByName(dependent), revised.select(repaired.columns), "log_id")
     return materialize(comparison.where(F.col("change") != "same"), "revision")
 
@@ -82,7 +83,8 @@ class _Revision:
         differing = now.union(before).groupBy(timing).count().where(F.col("count") == 1)
         ids = materialize(changed.select("log_id").union(differing.select("log_id")), "moved-ids")
 
-        offered = self.visits.join(ids, "log_id", "left_semi").join(now.toDF("log_id", "_ts", "_source"), "log_id", "left")
+        offers = now.toDF("log_id", "_ts", "_source")
+        offered = self.visits.join(ids, "log_id", "left_semi").join(offers, "log_id", "left")
         times = {"visit_ts": F.coalesce("visit_ts", "_ts"), "time_source": F.coalesce("_source", F.lit("own"))}
         return ids, materialize(in_period(offered.withColumns(times), self.period).drop("_ts", "_source"), "moved")
 
@@ -129,6 +131,6 @@ class _Revision:
         early = user_firsts.where(F.col("visit_ts") < midnight(self.period.start)).select("user_id")
         lent = self.repaired.where(F.col("time_source") == "user").join(changed, "log_id", "left_anti")
         lent = self.among(without_fills(lent, "previous", "user_mode"), users).select(LENDING_KEYS)
-        borrowers = of_pairs.union(self.among(untimed, users.subtract(early))).unionByName(lent, allowMissingColumns=True)
-        borrowers = materialize(borrowers.distinct(), "borrowers")
+        borrowers = of_pairs.union(self.among(untimed, users.subtract(early)))
+        borrowers = materialize(borrowers.unionByName(lent, allowMissingColumns=True).distinct(), "borrowers")
         return borrowers.union(user_firsts).union(earliest(borrowers.select(CLIENT_PRODUCT)))

@@ -106,7 +106,8 @@ class Snapshot:
             corrections = next_run(spark, f"{self.table.path}/corrections")
             keys = lower_labels(corrected).select(LENDING_KEYS)
             keys.write.parquet(corrections)
-            changed = spark.read.schema(keys.schema).parquet(*{corrections, self.table.marks.get("corrections")} - {None})
+            now_and_before = filter(None, [corrections, self.table.marks.get("corrections")])
+            changed = spark.read.schema(keys.schema).parquet(*now_and_before)
             visits = normalize_visits(source.load())
             visits = visits.select([name for name in stored.columns if name in visits.columns])
             revision = revise_repair(stored, visits, changed, self.period, match_null_keys=self.match_null_keys)
