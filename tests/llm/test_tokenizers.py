@@ -66,11 +66,12 @@ def test_any_text_is_encoded_as_the_library_does(encoder, expected_ids, text):
     assert ids_of(encoder, text) == expected_ids(text)
 
 
-def test_every_character_falls_in_the_same_class_of_the_split_pattern():
+@pytest.mark.parametrize("codes", [range(0x10000), range(0x10000, 0x40000)])
+def test_every_character_falls_in_the_same_class_of_the_split_pattern(codes):
     # Under this vocabulary, the ids show whether a character stays in one piece with a letter, digit or symbol.
     tokens = [prefix + bytes([byte]) for prefix in (b"", b"a", b"1", b"!") for byte in range(256)]
     ranks = {token: rank for rank, token in enumerate(tokens)}
-    characters = [chr(code) for code in range(0x40000) if not 0xD800 <= code < 0xE000]
+    characters = [chr(code) for code in codes if not 0xD800 <= code < 0xE000]
     for prefix in "a1!":
         text = "\n".join(prefix + character for character in characters)
         is_same = ids_of(PrefixEncoder(ranks), text) == library_encoder(ranks)(text)

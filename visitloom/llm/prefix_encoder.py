@@ -2,7 +2,8 @@
 
 A token sequence is what merging by rank produces exactly if every two neighbours in it, merged on their own, stay
 those two tokens. So each prefix has a single valid last token: the one that fits the last token of what precedes it.
-The table of last tokens grows byte by byte and is never revised, which makes appending exact.
+The table of last tokens grows byte by byte and is never revised, which makes appending exact. Words of ordinary
+length share one such table, keyed by prefix, in which only the entries that some word needs are filled in.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ LATER_CHARACTERS = """
     2B73A-2B73F 2B81E-2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
 """
 
+SHARED_PREFIX_BYTES = 64
 MEMO_ENTRIES = 400_000
 MEMO_BYTES = 16 << 20
 
@@ -40,13 +42,24 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
 
 
 def piece_splitter() -> Callable[[str], list[str]]:
-    """The matches of SPLIT_PATTERN under Unicode 16. Most texts can take it as it is, which is much faster."""
-    ranges = ["-".join(chr(int(end, 16)) for end in span.split("-")) for span in LATER_CHARACTERS.split()]
-    basic_plane = "".join(span for span in ranges if span < "\U00010000")
-    may_hold_later = re.compile(f"[{basic_plane}\U00010000-\U0010ffff]").search
-    narrowed = re.sub(r"\\p\{[LN]\}", lambda category: f"[{category[0]}--[{''.join(ranges)}]]", SPLIT_PATTERN)
-    plain, careful = regex.compile(SPLIT_PATTERN).findall, regex.compile(narrowed, regex.VERSION1).findall
-    return lambda text: careful(text) if not text.isascii() and may_hold_later(text) else plain(text)
+    """The matches of SPLIT_PATTERN under Unicode 16.
+
+    Texts within the basic plane, which most are, go to the faster standard engine, with the classes spelt out.
+    """
+    later = "".join("-".join(chr(int(end, 16)) for end in span.split("-")) for span in LATER_CHARACTERS.split())
+    basic_plane = "".join(map(chr, range(0x10000)))
+
+    def compiled(pattern: str) -> regex.Pattern:
+        return regex.compile(re.sub(r"\\p\{.\}", lambda found: f"[{found[0]}--[{later}]]", pattern), regex.VERSION1)
+
+    def spelt_out(found: re.Match) -> str:
+        runs = compiled(f"{found[0]}+").findall(basic_plane)
+        return "[" + "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in runs) + "]"
+
+    general = compiled(SPLIT_PATTERN).findall
+    fast = re.compile(re.sub(r"\[.*?\]|\\p\{.\}|\\[sS]", spelt_out, SPLIT_PATTERN)).findall
+    leaves_basic_plane = re.compile("[\U00010000-\U0010ffff]").search
+    return lambda text: general(text) if not text.isascii() and leaves_basic_plane(text) else fast(text)
 
 
 class _Memo(dict):
@@ -65,15 +78,18 @@ class _Memo(dict):
 
 
 class PrefixEncoder:
-    """Encodes by ``ranks``, which must hold every single byte."""
+    """Encodes by ``ranks``, the id of each token, which is also the order in which merges make them."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
+        if any(bytes([byte]) not in ranks for byte in range(256)):
+            raise ValueError("a byte-level vocabulary must hold every single byte")
         self._ranks = ranks
         self._tokens = {rank: token for token, rank in ranks.items()}
-        self._endings = {token[start:] for token in ranks for start in range(len(token))}
+        self._packed = {token: array("i", [rank]).tobytes() for token, rank in ranks.items()}
         self._split = piece_splitter()
         self._histories = _Memo(self._merge_history)
         self._fits = _Memo(self._stay_apart)
+        self._last_tokens = _Memo(self._find_last_token)
         self._pieces = _Memo(self._encode_piece)
 
     def encode(self, text: str) -> bytes:
@@ -82,18 +98,12 @@ class PrefixEncoder:
 
     def extend(self, data: bytes, last_tokens: list[bytes]) -> list[bytes]:
         """Complete ``last_tokens``, the table of a prefix of ``data``. That of the empty prefix is ``[b""]``."""
-        ranks, endings, fits = self._ranks, self._endings, self._fits
+        ranks, fits = self._ranks, self._fits
         for end in range(len(last_tokens), len(data) + 1):
-            # Most often the new byte just lengthens the last token.
-            start = end - 1 - len(last_tokens[-1])
-            token = data[start:end]
-            if not (token in ranks and fits[last_tokens[start], token]):
-                for start in reversed(range(end)):
-                    token = data[start:end]
-                    if token not in endings:
-                        raise ValueError(f"the vocabulary can't spell {token!r}")
-                    if token in ranks and fits[last_tokens[start], token]:
-                        break
+            for start in reversed(range(end)):
+                token = data[start:end]
+                if token in ranks and fits[last_tokens[start], token]:
+                    break
             last_tokens.append(token)
         return last_tokens
 
@@ -122,9 +132,23 @@ class PrefixEncoder:
         return [*ids[:first], *array("i", self.encode(new.decode(errors="replace"))), *ids[last:]]
 
     def _encode_piece(self, piece: str) -> bytes:
-        data = piece.encode()
-        ids = [self._ranks[data]] if data in self._ranks else self.trace(self.extend(data, [b""]), len(data))
-        return array("i", ids).tobytes()
+        data, packed, last_tokens = piece.encode(), self._packed, self._last_tokens
+        if data in packed:
+            return packed[data]
+        if len(data) > SHARED_PREFIX_BYTES:
+            return array("i", self.trace(self.extend(data, [b""]), len(data))).tobytes()
+        ids = b""
+        while data:
+            token = last_tokens[data]
+            ids, data = packed[token] + ids, data[: -len(token)]
+        return ids
+
+    def _find_last_token(self, prefix: bytes) -> bytes:
+        ranks = self._ranks
+        for start in range(len(prefix)):
+            if (token := prefix[start:]) in ranks and self._fits[self._last_tokens[prefix[:start]], token]:
+                return token
+        return b""
 
     def _merge_history(self, token: bytes) -> list[tuple[bytes, bytes, float]] | None:
         """For each step of merging a token's bytes: the first part, the last part and the rank of the next merge.
