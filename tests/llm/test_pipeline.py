@@ -2,6 +2,7 @@
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import counted, prose, with_odd_rows
@@ -9,6 +10,7 @@ from tests.support import assert_same_rows, frame, keyed
 from visitloom.llm import byte_bpe, queries, sql
 from visitloom.llm.__main__ import main
 from visitloom.llm.tables import TABLE_SCHEMAS, tokenizer_path
+from visitloom.llm.token_counts import count_tokens
 from visitloom.sources.scratch import materialize
 
 LONG, LEAK, SHARED = prose("long", 3_000), prose("leak", 30), prose("shared", 12)
@@ -67,6 +69,14 @@ def test_null_texts_pass_the_later_stages(spark, corpus_dir):
         assert keyed(stage(spark, docs, corpus_dir), "doc_id", "doc_id") == {1: 1}
 
 
+def test_bytes_that_are_no_utf8_stop_nothing(spark, corpus_dir):
+    # The text is corrupted on purpose.
+    docs = documents(spark, [(1, TEXTS[7])]).withColumn("text", F.expr("concat(string(X'61FF20'), text)"))
+    for _, stage in corpus_pipeline.STAGES:
+        assert materialize(stage(spark, docs, corpus_dir), "stage").count() == 1
+    assert count_tokens(docs, tokenizer_path(queries.COUNTING_MODEL)).first().n_bytes == len(TEXTS[7]) + 5
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []
 

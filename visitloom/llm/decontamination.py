@@ -71,7 +71,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
 
 def _matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     ship_package(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long"), doc_key().alias("doc"), whole_text().alias("text"))
+    text = F.make_valid_utf8(whole_text()).alias("text")
+    texts = docs.select(F.col("doc_id").cast("long"), doc_key().alias("doc"), text)
     passes = (_search(texts, _SeedIndex(*block, overlap)) for block in _blocks(benchmark, overlap.block_bytes))
     return reduce(lambda found, more: found.union(more), passes)
 

@@ -41,7 +41,7 @@ def count_tokens(
 
     ``tokenizer_file`` is a SentencePiece ``.model`` or a ``tokenizers`` ``.json`` where the application starts. The
     count is what that library gives for the whole text, with nothing added, padded or truncated. A null text has no
-    bytes and no tokens. Nothing is shuffled.
+    bytes and no tokens, and bytes that are no UTF-8 count as U+FFFD. Nothing is shuffled.
 
     Texts are cut wherever no token can span the cut, and each distinct part of a batch is encoded once. A tokenizer
     for which such places aren't known gets whole texts.
@@ -58,7 +58,8 @@ def count_tokens(
         n_tokens = np.diff(offsets_of(lengths[distinct.indices.to_numpy()])[first_parts])
         return [pa.array(sizes_of(texts), pa.int64()), pa.array(n_tokens)]
 
-    counts = map_rows(docs, [whole_text()], measure, "n_bytes long, n_tokens long", keep, batch_bytes)
+    text = F.make_valid_utf8(whole_text())
+    counts = map_rows(docs, [text], measure, "n_bytes long, n_tokens long", keep, batch_bytes)
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
