@@ -12,10 +12,11 @@ import pytest
 
 from tests.llm.corpus import docs_of, prose, with_odd_rows, words
 from tests.support import assert_same_rows
+from visitloom.llm.batches import ship_package
 from visitloom.llm.class_lm import ModelShape, score, train
 from visitloom.llm.queries import language_model_scores
 from visitloom.llm.tables import read_table
-from visitloom.llm.word_classes import class_gains, log_likelihood
+from visitloom.llm.word_classes import SHARDS, class_gains, log_likelihood, neighbour_entries, neighbour_table
 
 END = ""
 PARTS_OF_SPEECH = [[f"{part}{number}" for number in range(8)] for part in ("article", "noun", "verb")]
@@ -55,11 +56,17 @@ def test_no_class_mixes_parts_of_speech(model):
     assert sum(map(len, classes)) == len(set.union(*classes))
 
 
-def test_words_that_differ_only_in_what_precedes_them_get_different_classes(spark):
-    sentences = [(0, f"{opener} {opener}{number}") for opener in ("left", "right") for number in range(6)] * 10
-    model = train(docs_of(spark, sentences), ModelShape(n_classes=6, ending_groups=1, sweeps=2))
-    left, right = ({class_of(model, f"{opener}{number}") for number in range(6)} for opener in ("left", "right"))
-    assert left.isdisjoint(right)
+def test_each_shard_holds_what_follows_and_what_precedes_its_words(spark):
+    def pairs_of(batches):
+        return ((ids % 300, ids * ids % 291) for ids in (batch["id"].to_numpy() for batch in batches))
+
+    ship_package(spark)
+    table = neighbour_table(spark.range(100_000, numPartitions=3), pairs_of, 300).toArrow()
+    blocks = list(neighbour_entries(table.to_batches(), 300))
+    pairs = [(number % 300, number * number % 291) for number in range(100_000)]
+    expected = Counter(entry for one, other in pairs for entry in [(one, 0, other), (other, 1, one)])
+    assert {tuple(entry): count for block in blocks for *entry, count in zip(*block)} == expected
+    assert sorted(shard for block in blocks for shard in set(block[0] % SHARDS)) == list(range(SHARDS))
 
 
 def test_scores_follow_the_formulas(spark, rows, model):

@@ -11,7 +11,7 @@ are kept in SHARDS packed rows, whose size is bounded by the vocabulary however
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import groupby
+from itertools import groupby, product
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ MAX_WORDS = 2**18
 STEPS_PER_SWEEP = 3
 
 _TASKS_PER_MERGE = 1000
+_ROUNDING = 1e-6
 _PENDING_ENTRIES = 4_000_000
 _BLOCKS = "shard int, keys binary, counts binary"
 _FOLLOWING, _PRECEDING = 0, 1
@@ -38,20 +39,21 @@ def learn_classes(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each word's class, and how often each class follows each other.
 
-    ``pairs_of`` turns batches of ``rows`` into arrays of words and of the words that follow them. A step that lowers
-    the likelihood is undone. The result doesn't depend on how ``rows`` is partitioned.
+    ``pairs_of`` turns batches of ``rows`` into arrays of words and of the words that follow them. A step that doesn't
+    raise the likelihood is undone. The result doesn't depend on how ``rows`` is partitioned.
     """
     if n_words > MAX_WORDS or n_classes < 2:
         raise ValueError(f"clustering takes at most {MAX_WORDS} words and at least 2 classes")
     classes = np.concatenate([[0], np.arange(n_words - 1) % (n_classes - 1) + 1])
-    with staged(_neighbour_table(rows, pairs_of, n_words), "word-neighbours") as neighbours:
+    with staged(neighbour_table(rows, pairs_of, n_words), "word-neighbours") as neighbours:
         transitions = _count_transitions(neighbours, classes, n_classes)
-        for step in range(sweeps * STEPS_PER_SWEEP):
-            movers = neighbours.where(F.col("shard") % STEPS_PER_SWEEP == step % STEPS_PER_SWEEP)
+        for sweep, step in product(range(1, sweeps + 1), range(STEPS_PER_SWEEP)):
+            # Each sweep deals the shards anew, so words that got in each other's way don't move together again.
+            movers = neighbours.where(F.floor(F.col("shard") / sweep) % STEPS_PER_SWEEP == step)
             proposed = _exchange(movers, classes, transitions)
             if not np.array_equal(proposed, classes):
                 recounted = _count_transitions(neighbours, proposed, n_classes)
-                if log_likelihood(recounted) > log_likelihood(transitions):
+                if log_likelihood(recounted) > log_likelihood(transitions) + _ROUNDING:
                     classes, transitions = proposed, recounted
     return classes, transitions
 
@@ -65,7 +67,7 @@ def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _neighbour_table(rows: DataFrame, pairs_of: Callable, n_words: int) -> DataFrame:
+def neighbour_table(rows: DataFrame, pairs_of: Callable, n_words: int) -> DataFrame:
     """One block per shard, with how often each of its words is followed and preceded by each other word."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,6 +92,11 @@ def _neighbour_table(rows: DataFrame, pairs_of: Callable, n_words: int) -> DataF
     return gathered(gathered(blocks, F.col("lane")).mapInArrow(add_reverse, _BLOCKS)).mapInArrow(finish, _BLOCKS)
 
 
+def neighbour_entries(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each block of a ``neighbour_table``: its words, their sides (0 for following), neighbours and counts."""
+    return ((*_fields(keys, n_words), counts) for keys, counts in _unpack(batches))
+
+
 def _keys(words: np.ndarray, side: int, others: np.ndarray, n_words: int) -> np.ndarray:
     """Numbers that sort by shard, word, side and neighbour. The shard is in the upper 32 bits."""
     words = words.astype(np.int64)
@@ -139,8 +146,7 @@ def _merged_shards(batches: Iterator[pa.RecordBatch]) -> Pairs:
 
 def _count_transitions(neighbours: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, counts in _unpack(batches):
-            words, sides, others = _fields(keys, len(classes))
+        for words, sides, others, counts in neighbour_entries(batches, len(classes)):
             cells = classes[words] * n_classes + classes[others]
             totals = np.bincount(cells, counts * (sides == _FOLLOWING), n_classes**2)
             yield pa.record_batch({"totals": [totals.tobytes()]})
@@ -151,9 +157,9 @@ def _count_transitions(neighbours: DataFrame, classes: np.ndarray, n_classes: in
 
 def _exchange(movers: DataFrame, classes: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     def exchange(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, counts in _unpack(batches):
-            shard = int(keys[0] >> 32)
-            moved = _exchange_shard(keys, counts, classes.copy(), transitions.copy())
+        for entries in neighbour_entries(batches, len(classes)):
+            shard = int(entries[0][0] % SHARDS)
+            moved = _exchange_shard(entries, classes.copy(), transitions.copy())
             yield pa.record_batch({"shard": [shard], "classes": [moved[shard::SHARDS]]})
 
     proposed = classes.copy()
@@ -162,10 +168,10 @@ def _exchange(movers: DataFrame, classes: np.ndarray, transitions: np.ndarray) -
     return proposed
 
 
-def _exchange_shard(keys: np.ndarray, counts: np.ndarray, classes: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+def _exchange_shard(entries: tuple[np.ndarray, ...], classes: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """Move the words of a shard to their best classes one by one, updating ``classes`` and ``transitions``."""
     n_classes = len(transitions)
-    words, sides, others = _fields(keys, len(classes))
+    words, sides, others, counts = entries
     # A word that follows itself takes that pair along to its new class.
     own_counts = counts * (others == words)
     other_counts = counts - own_counts
