@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support import at, hit, keyed, logs_of, users_of
 from visitloom.operators.normalize import normalize_accounts
 from visitloom.sources.upserts import CHANGES
+from visitloom.streaming import settling
 from visitloom.streaming.base import read_log_stream
 from visitloom.streaming.counts import HourlyActivity, TrendingProducts
 from visitloom.streaming.ingest import LogIngest, UniqueHits
@@ -209,6 +210,18 @@ def test_files_that_overlap_in_time_give_the_same_result_in_batches_of_any_size(
     assert stream.open().table.marks["batch"] == 3 and results[0] and results[0] == results[1]
 
 
+def test_a_running_job_settles_visits_before_each_pause(spark, replay, monkeypatch):
+    def stop(seconds):
+        raise InterruptedError(f"pause of {seconds} s")
+
+    monkeypatch.setattr(settling, "sleep", stop)
+    stream = replay(UnclickedPageloads)
+    logs_of(spark, [arrival(1, "10 10:00"), arrival(2, "20 10:00")]).write.parquet(str(stream.inbox))
+    with pytest.raises(InterruptedError, match="120.0 s"):
+        stream.open().follow(read_log_stream(spark, str(stream.inbox)), every="2 minutes")
+    assert rows(stream.open().result().select("log_id")) == [(1,)]
+
+
 def test_a_visit_that_is_delivered_after_its_time_was_settled_is_set_aside(replay):
     stream = replay(UnclickedPageloads)
     stream.deliver(arrival(1, "10 10:00"), arrival(2, "20 10:00"))

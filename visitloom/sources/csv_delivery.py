@@ -125,7 +125,7 @@ def read_csv_files(spark: SparkSession, path: str, feed: Feed) -> Delivery:
 
     A file with a line break inside a quoted field is recognised, and read by one task. All others can be split.
     """
-    headers = _summarize_headers(_survey_files(spark, path), feed)
+    headers = _summarize_headers(_inspect_files(spark, path), feed)
     if not headers.any_header:
         raise MissingColumnsError(f"unusable {feed.name} input: no file in {path} has a header")
 
@@ -167,28 +167,29 @@ def check_headers(headers: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def _survey_files(spark: SparkSession, path: str) -> DataFrame:
+def _inspect_files(spark: SparkSession, path: str) -> DataFrame:
     """Each file's ``header``, null if it has no line, and whether a quoted field runs on over a line's end.
 
     A quote that nothing in the file closes is a stray one, and doesn't swallow the lines after it.
     """
     text, line = spark.read.text(path), F.col("value")
-    # Within the first block of a file, generated ids rise in line order, so the smallest marks the header.
-    place = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    runs_on = F.bool_or((F.col("quotes") > 0) & line.rlike(_OPEN_QUOTE)) & (F.sum("quotes") % 2 == 0)
-    surveyed = (
-        text.select(F.col(_FILE_PATH).alias("file_name"), line, place.alias("place"), quotes.alias("quotes"))
-        .groupBy("file_name")
-        .agg(F.min_by(line, "place").alias("header"), runs_on.alias("is_multiline"))
+    in_first_block, has_quote = F.col("_metadata.file_block_start") == 0, line.contains('"')
+    telling = text.where(in_first_block | has_quote).select(
+        F.col(_FILE_PATH).alias("file_name"),
+        # Within one block of a file, generated ids rise in line order, so the smallest marks the header.
+        F.when(in_first_block, F.struct(F.monotonically_increasing_id(), line)).alias("opening"),
+        (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))).alias("quotes"),
+        (has_quote & line.rlike(_OPEN_QUOTE)).alias("ends_open"),
     )
+    runs_on = F.bool_or("ends_open") & (F.sum("quotes") % 2 == 0)
+    scanned = telling.groupBy("file_name").agg(F.min("opening").value.alias("header"), runs_on.alias("is_multiline"))
     # Files without a line show only in the listing, which spells local paths with more slashes.
     names = F.explode(F.array_remove(F.split(F.lit("\n".join(text.inputFiles())), "\n"), ""))
     listed = spark.range(1, numPartitions=1).select(names.alias("listed_name"))
     return (
-        surveyed.unionByName(listed, allowMissingColumns=True)
+        scanned.unionByName(listed, allowMissingColumns=True)
         .groupBy(F.replace(F.coalesce("file_name", "listed_name"), F.lit(":///"), F.lit(":/")).alias("path"))
-        .agg(*(F.max(name).alias(name) for name in surveyed.columns))
+        .agg(*(F.max(name).alias(name) for name in scanned.columns))
         .select(F.coalesce("file_name", "path").alias("file_name"), "header", "is_multiline")
     )
 

@@ -9,9 +9,9 @@ table so that a single commit turns the one into the other.
 from __future__ import annotations
 
 import logging
-import time
 from abc import abstractmethod
 from datetime import datetime, timedelta
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,7 +74,7 @@ class SettlingJob(TableJob):
         pause = self.spark.range(1).select(F.expr(f"INTERVAL '{every}'")).first()[0]
         while True:
             self.catch_up(logs)
-            time.sleep(pause.total_seconds())
+            sleep(pause.total_seconds())
 
     def close(self) -> None:
         """Declare that the log has ended, which settles all visits that are still waiting."""
