@@ -21,6 +21,8 @@ from visitloom.llm.prefix_encoder import PrefixEncoder, parse_ranks
 from visitloom.llm.tables import whole_text
 
 BATCH_SIZE = 1 << 20
+
+_IDS, _DECODED = "token_ids array<int>", "decoded binary"
 _END_OF_TEXT = 2**31
 
 
@@ -40,17 +42,45 @@ class _Vocabulary:
         tokens = {rank: token for token, rank in parse_ranks(self._content.value).items()}
         return pa.array([tokens.get(rank) for rank in range(max(tokens) + 2)], pa.large_binary())
 
+    def encode(self, texts: pa.Array) -> pa.Array:
+        packed = [self.encoder.encode(text.decode(errors="replace")) for text in texts.to_pylist()]
+        ids = np.frombuffer(b"".join(packed), np.int32)
+        return pa.ListArray.from_arrays(offsets_of([len(text) // ids.itemsize for text in packed]), ids)
+
+    def decode(self, id_lists: pa.Array) -> pa.Array:
+        unknown = len(self.spellings) - 1
+        ids, firsts = id_lists.flatten().fill_null(unknown).to_numpy(), offsets_of(sizes_of(id_lists))
+        tokens = self.spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+        data, offsets = bytes_of(tokens)
+        is_broken = np.diff(offsets_of(tokens.is_null().to_numpy(zero_copy_only=False))[firsts]) > 0
+        texts = cut_bytes(data, offsets[firsts]).cast(pa.binary())
+        return texts.take(pa.array(np.arange(len(texts)), mask=is_broken))
+
 
 def encode(docs: DataFrame, ranks_file: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """Add ``token_ids``, the ids of the whole ``text`` without special tokens. A null text has none."""
+    """Add ``token_ids``, the ids of the whole ``text`` without special tokens.
+
+    A null text has none, and bytes that are no UTF-8 are encoded as U+FFFD.
+    """
+    vocabulary, inputs = _Vocabulary(docs.sparkSession, ranks_file), [whole_text().cast("binary")]
+    return map_rows(docs, inputs, lambda texts: [vocabulary.encode(texts)], _IDS, keep, BATCH_SIZE)
+
+
+def decode(encoded: DataFrame, ranks_file: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Add ``decoded``, the bytes that ``token_ids`` spell: none for a null list, null if an id is null or unknown."""
+    vocabulary = _Vocabulary(encoded.sparkSession, ranks_file)
+    return map_rows(encoded, [F.col("token_ids")], lambda ids: [vocabulary.decode(ids)], _DECODED, keep, BATCH_SIZE)
+
+
+def round_trip(docs: DataFrame, ranks_file: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """``encode`` and then ``decode``, adding both columns. This takes one Python worker per task instead of two."""
     vocabulary = _Vocabulary(docs.sparkSession, ranks_file)
 
-    def encode_batch(texts: pa.Array) -> list[pa.Array]:
-        packed = [vocabulary.encoder.encode(text.decode(errors="replace")) for text in texts.to_pylist()]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return [pa.ListArray.from_arrays(offsets_of([len(text) // ids.itemsize for text in packed]), ids)]
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        ids = vocabulary.encode(texts)
+        return [ids, vocabulary.decode(ids)]
 
-    return map_rows(docs, [whole_text().cast("binary")], encode_batch, "token_ids array<int>", keep, BATCH_SIZE)
+    return map_rows(docs, [whole_text().cast("binary")], there_and_back, f"{_IDS}, {_DECODED}", keep, BATCH_SIZE)
 
 
 def apply_edits(edits: DataFrame, ranks_file: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -69,20 +99,4 @@ def apply_edits(edits: DataFrame, ranks_file: str, keep: Sequence[str] = ("doc_i
 
     start, end = (F.coalesce(name, F.lit(_END_OF_TEXT)) for name in ("edit_start", "edit_end"))
     inputs = [F.col("token_ids"), start, end, F.col("insert")]
-    return map_rows(edits, inputs, edit_batch, "token_ids array<int>", keep, BATCH_SIZE)
-
-
-def decode(encoded: DataFrame, ranks_file: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """Add ``decoded``, the bytes that ``token_ids`` spell: none for a null list, null if an id is null or unknown."""
-    vocabulary = _Vocabulary(encoded.sparkSession, ranks_file)
-
-    def decode_batch(id_lists: pa.Array) -> list[pa.Array]:
-        unknown = len(vocabulary.spellings) - 1
-        ids, firsts = id_lists.flatten().fill_null(unknown).to_numpy(), offsets_of(sizes_of(id_lists))
-        tokens = vocabulary.spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-        data, offsets = bytes_of(tokens)
-        is_broken = np.diff(offsets_of(tokens.is_null().to_numpy(zero_copy_only=False))[firsts]) > 0
-        texts = cut_bytes(data, offsets[firsts]).cast(pa.binary())
-        return [texts.take(pa.array(np.arange(len(texts)), mask=is_broken))]
-
-    return map_rows(encoded, [F.col("token_ids")], decode_batch, "decoded binary", keep, BATCH_SIZE)
+    return map_rows(edits, inputs, edit_batch, _IDS, keep, BATCH_SIZE)

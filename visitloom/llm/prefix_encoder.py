@@ -32,7 +32,7 @@ LATER_CHARACTERS = """
 """
 
 SHARED_PREFIX_BYTES = 64
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 250_000
 MEMO_BYTES = 16 << 20
 
 

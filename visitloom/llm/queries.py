@@ -65,9 +65,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every text, and give digests by which both steps can be verified."""
-    ranks = tokenizer_path(BYTE_BPE_RANKS, tokenizer_dir)
-    decoded = byte_bpe.decode(byte_bpe.encode(_texts(spark, data_dir), ranks), ranks, keep=["doc_id", "token_ids"])
-    return decoded.select(
+    return byte_bpe.round_trip(_texts(spark, data_dir), tokenizer_path(BYTE_BPE_RANKS, tokenizer_dir)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
