@@ -63,10 +63,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids``, their number, and whether decoding them gives the text back. A null text is empty."""
-    ranks = tokenizer_path(BYTE_BPE_RANKS)
     signed = docs.select("doc_id", "text", F.sha2(whole_text(), 256).alias("text_sha256"))
-    encoded = byte_bpe.encode(signed, ranks, keep=["doc_id", "text_sha256"])
-    return byte_bpe.decode(encoded, ranks, keep=encoded.columns).select(
+    return byte_bpe.round_trip(signed, tokenizer_path(BYTE_BPE_RANKS), keep=["doc_id", "text_sha256"]).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
