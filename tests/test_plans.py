@@ -11,6 +11,7 @@ from visitloom.analytics import queries as reports
 from visitloom.analytics.queries import click_attribution
 from visitloom.analytics.users import engagement_scores
 from visitloom.config import DEFAULT_PERIOD, DEFAULT_RUN
+from visitloom.models.recommendations import recommend_products
 from visitloom.operators.changes import rows_after
 from visitloom.operators.features import features_from_timed
 from visitloom.operators.joins import lookup, salted_lookup
@@ -124,6 +125,18 @@ def test_grading_stays_balanced_when_most_users_have_the_same_counts(spark, asse
     assert_balanced(lambda: engagement_scores(users, visits))
 
 
+def test_recommending_stays_balanced_when_everyone_has_seen_a_best_seller(spark, assert_balanced):
+    product = "string(if(id % 3 = 0, -1, id div 3 % 20 * 3 + id % 3)) AS product_id"
+    visits = spark.range(24_000).selectExpr("id div 3 AS user_id", product, "id AS visit_ts")
+    assert_balanced(lambda: recommend_products(visits, count=1))
+
+
+def test_revising_stays_balanced_when_its_keys_cannot_be_broadcast(spark, assert_balanced):
+    visits, is_new = materialize(normalize_visits(skewed_log(spark, 45_000)), "visits"), F.col("log_id") % 101 == 0
+    repaired = materialize(repair_visits(visits.where(~is_new), DEFAULT_PERIOD), "repaired")
+    assert_balanced(lambda: revise_repair(repaired, visits, visits.where(is_new), DEFAULT_PERIOD))
+
+
 def test_a_small_batch_shuffles_little_of_the_history_and_still_equals_a_rebuild(spark):
     visits = materialize(normalize_visits(skewed_log(spark, 200_000, "null")), "visits")
     is_new = F.col("log_id").between(170_000, 170_050)
