@@ -2,14 +2,17 @@
 
 import random
 from itertools import combinations
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import counted, docs_of, prose, runs_python, words
 from tests.support import frame, keyed
+from visitloom.llm import line_dedup
 from visitloom.llm.edit_distance import banded_distance, bigram_sketch, sketches_allow
 from visitloom.llm.line_dedup import LineMatching, dedupe_lines, similar_lines
+from visitloom.llm.shuffles import in_cells
 
 LETTERS = "ab é🙂"
 
@@ -68,6 +71,22 @@ def test_the_join_finds_exactly_the_pairs_that_brute_force_finds(spark, matching
     assert len(expected) > 30 and counted(found, *found.columns) == counted(expected)
 
 
+def test_lines_from_one_template_are_not_all_compared_and_no_match_is_lost(spark, monkeypatch):
+    rng, matching, comparisons = random.Random(1), LineMatching(cell_side=16), []
+    names = ["".join(rng.choices(ascii_lowercase, k=15)) for _ in range(3_000)]
+    lines = [f"This long and friendly comment was written and posted by {name} yesterday." for name in names]
+    matches = [(line, line.replace(name, f"#{name[:9]}{name[10:]}"), 2) for line, name in zip(lines[:50], names)]
+    matches.append((lines[60], lines[60].replace("posted", "hosted"), 1))
+
+    def count_and_deal(entries, *arguments):
+        comparisons.append(entries.agg(F.sum("n_hosts")).first()[0])
+        return in_cells(entries, *arguments)
+
+    monkeypatch.setattr(line_dedup, "in_cells", count_and_deal)
+    found = similar_lines(docs_of(spark, list(enumerate(lines + [later for _, later, _ in matches]))), matching)
+    assert counted(found, *found.columns) == counted(matches) and comparisons[0] < len(lines) ** 2 / 10
+
+
 def test_a_line_goes_if_any_earlier_line_matches(spark):
     rng, matching = random.Random(7), LineMatching()
     lines = [*line_families(7), "", " \r", "short", "shirt"]

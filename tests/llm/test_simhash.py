@@ -91,7 +91,7 @@ def test_the_sample_corpus(spark, shop_dir):
 
 def test_a_crowded_bucket_is_dealt_into_small_cells_in_which_each_pair_meets_once(spark):
     entries = spark.range(600).select("id", F.lit(1).alias("bucket"), (F.col("id") < 200).alias("is_host"))
-    hosts, guests = in_cells(shared_buckets(entries), "id", side=50)
+    hosts, guests = in_cells(shared_buckets(entries, "id"), "id", side=50)
     sizes = [keyed(side.groupBy("cell").count(), "cell", "count") for side in (hosts, guests)]
     assert max(*sizes[0].values(), *sizes[1].values()) < 80
     assert sum(n_hosts * sizes[1][cell] for cell, n_hosts in sizes[0].items()) == 200 * 600

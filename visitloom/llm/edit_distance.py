@@ -49,6 +49,18 @@ def sketches_allow(one: Column, other: Column, limit: int) -> Column:
     return F.bit_count(one.bitwiseXOR(other)) <= 4 * limit
 
 
+def common_start(one: Column, other: Column) -> Column:
+    """In how many leading characters two texts agree, found by binary search."""
+
+    def advance(shared: Column, step: Column) -> Column:
+        ahead = one.substr(shared + 1, step)
+        agrees = (F.length(ahead) == step) & (ahead == other.substr(shared + 1, step))
+        return F.when(agrees, shared + step).otherwise(shared)
+
+    steps = F.filter(F.lit([2**power for power in reversed(range(31))]), lambda step: step <= F.octet_length(one))
+    return F.aggregate(steps, F.lit(0), advance)
+
+
 def _long(value: int) -> Column:
     return F.lit(value).cast("long")
 
@@ -58,17 +70,8 @@ def _bit(place: Column) -> Column:
 
 
 def _past_common_start(one: Column, other: Column, body: Callable[[Column, Column], Column]) -> Column:
-    """``body`` of the two texts without their common start, whose length is found by binary search."""
-
     def cut(a: Column, b: Column) -> Column:
-        def advance(shared: Column, step: Column) -> Column:
-            ahead = a.substr(shared + 1, step)
-            agrees = (F.length(ahead) == step) & (ahead == b.substr(shared + 1, step))
-            return F.when(agrees, shared + step).otherwise(shared)
-
-        steps = F.filter(F.lit([2**power for power in reversed(range(31))]), lambda step: step <= F.octet_length(a))
-        length = F.aggregate(steps, F.lit(0), advance)
-        return let(length, lambda shared: body(F.substr(a, shared + 1), F.substr(b, shared + 1)))
+        return let(common_start(a, b), lambda shared: body(F.substr(a, shared + 1), F.substr(b, shared + 1)))
 
     return let(one, lambda a: let(other, lambda b: cut(a, b)))
 

@@ -5,26 +5,32 @@ Similar lines are found by segment partitioning (Pass-Join; Li, Deng, Wang and F
 the index with the few substrings that could be such a segment of a line of its length or slightly shorter. Lengths are
 grouped in bands that share their segment width, so that most lines probe a single band.
 
-Only hashes are shuffled for all lines. Copies are combined before the first shuffle, texts are fetched only for lines
-that share a segment, and a segment that many lines share is divided over tasks. No Python runs in tasks.
+Only hashes are shuffled for all lines. Copies are combined before the first shuffle, and texts are fetched only for
+lines that share a segment. Where thousands do, as lines from one template, they are indexed again without their common
+start and end, and any crowd that remains is divided over tasks. No Python runs in tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitloom.llm.edit_distance import banded_distance, bigram_sketch, sketches_allow
+from visitloom.llm.edit_distance import banded_distance, bigram_sketch, common_start, sketches_allow
 from visitloom.llm.expressions import has_word, let, with_fields
 from visitloom.llm.shuffles import CELL_SIDE, in_cells, prompt_shuffle_cleanup, shared_buckets, with_findings
 from visitloom.llm.tables import doc_key, unused_name, whole_text
-from visitloom.operators.joins import lookup
+from visitloom.operators.joins import lookup, lookup_by_salts, salts_used
 from visitloom.sources.scratch import materialize, staged
 
+# A bucket is a crowd if comparing its lines would take more than this many cells.
+CROWD_CELLS = 16
+MAX_PEELINGS = 3
+
 
 @dataclass(frozen=True)
 class LineMatching:
@@ -70,7 +76,8 @@ def similar_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> D
     """Every pair of different lines that match, as ``earlier_line``, ``later_line`` and their ``edits``."""
     with _linked_lines(docs, matching) as (_, links):
         texts = [F.col(f"{side}.line").alias(f"{side}_line") for side in ("earlier", "later")]
-        return materialize(links.select(*texts, "edits"), "similar-lines")
+        edits = banded_distance(F.col("earlier_line"), F.col("later_line"), matching.max_edits)
+        return materialize(links.select(texts).distinct().withColumn("edits", edits), "similar-lines")
 
 
 @contextmanager
@@ -80,30 +87,22 @@ def _linked_lines(docs: DataFrame, matching: LineMatching) -> Iterator[tuple[Dat
     with (
         prompt_shuffle_cleanup(docs.sparkSession),
         staged(_distinct_lines(texts, matching), "distinct-lines") as lines,
-        staged(shared_buckets(_index_entries(lines, matching)), "shared-segments") as entries,
+        staged(_shared_segments(lines.select("line_id", "buckets"), matching), "shared-segments") as entries,
         staged(_fetch(texts, lines.join(entries, "line_id", "left_semi")), "candidate-lines") as candidates,
     ):
-        yield lines, _verify(_candidate_pairs(entries, candidates, matching), candidates, matching)
+        yield lines, _links(_thin_crowds(entries, candidates, matching).join(candidates, "line_id"), matching)
 
 
 def _distinct_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
     """One row per distinct line, with the ``place`` where it first occurs and its index ``buckets``."""
-    line, length = F.col("line"), F.col("length")
-    lines = (
-        texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(has_word(line))
-        .withColumn("length", F.length(line))
-        .withColumn("band", _band(length, matching))
-        .withColumn("lowest_band", _band(F.greatest(length - matching.max_edits, F.lit(matching.min_chars)), matching))
-    )
-    own, lower = _buckets(F.col("band"), matching), _buckets(F.col("lowest_band"), matching)
-    buckets = F.concat(own, F.when(F.col("lowest_band") < F.col("band"), lower).otherwise(F.array()))
-    hashed = lines.select(
+    line = F.col("line")
+    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(has_word(line))
+    hashed = _with_buckets(lines.withColumn("scope", F.lit(0)), matching).select(
         F.xxhash64(line).alias("digest"),
         F.hash(line).alias("checksum"),
-        length,
+        "length",
         F.struct("doc", "line_no").alias("place"),
-        F.when(length >= matching.min_chars, buckets).alias("buckets"),
+        "buckets",
     )
     return (
         hashed.groupBy("digest", "checksum", "length")
@@ -112,6 +111,18 @@ def _distinct_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
     )
 
 
+def _with_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Add the ``length`` of each ``line``, and the ``buckets`` in which it meets lines of the same ``scope``."""
+    length, band, lowest_band = F.col("length"), F.col("band"), F.col("lowest_band")
+    lower = F.when(lowest_band < band, _buckets(lowest_band, matching)).otherwise(F.array())
+    return (
+        lines.withColumn("length", F.length("line"))
+        .withColumn("band", _band(length, matching))
+        .withColumn("lowest_band", _band(F.greatest(length - matching.max_edits, F.lit(matching.min_chars)), matching))
+        .withColumn("buckets", F.when(length >= matching.min_chars, F.concat(_buckets(band, matching), lower)))
+    )
+
+
 def _band(length: Column, matching: LineMatching) -> Column:
     """The shortest length of the band that holds ``length``. There are eight bands per doubling."""
     step = F.greatest(F.pow(2, F.floor(F.log2(length)) - 3).cast("int"), F.lit(matching.narrowest_band))
@@ -129,16 +140,52 @@ def _buckets(band: Column, matching: LineMatching) -> Column:
 
     def key(number: int, shift: int) -> Column:
         start = number * width if 2 * number <= last else F.col("length") - (last + 1 - number) * width
-        return F.xxhash64(band, F.lit(number), F.col("line").substr(start + shift + 1, width))
+        return F.xxhash64("scope", band, F.lit(number), F.col("line").substr(start + shift + 1, width))
 
     reaches = {number: min(number, last - number) for number in range(last + 1)}
     shifted = [key(number, shift) for number, reach in reaches.items() for shift in range(-reach, reach + 1) if shift]
     return F.array(*(key(number, 0) for number in reaches), *shifted)
 
 
-def _index_entries(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    entries = lines.select("line_id", F.posexplode("buckets").alias("nth", "bucket"))
-    return entries.select("line_id", "bucket", (F.col("nth") <= matching.max_edits).alias("is_host"))
+def _shared_segments(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    entries = lines.select("*", F.posexplode("buckets").alias("nth", "bucket"))
+    entries = entries.withColumn("is_host", F.col("nth") <= matching.max_edits).drop("buckets", "nth")
+    return shared_buckets(entries, "line_id")
+
+
+def _thin_crowds(entries: DataFrame, candidates: DataFrame, matching: LineMatching) -> DataFrame:
+    """Replace crowded buckets by an index of their lines' cores: what lies between their common start and end.
+
+    Cores are as many edits apart as their lines, so no match is lost. A few lines that share little with a crowd keep
+    its cores long, but part from it in the new index, which is why this is repeated.
+    """
+    is_crowd = F.col("n_hosts").cast("double") * F.col("n_guests") > CROWD_CELLS * matching.cell_side**2
+    line, head, tail = F.col("line"), F.col("head"), F.col("tail")
+    spare = F.col("shortest") - matching.narrowest_band
+    done, crowds = [entries.where(~is_crowd)], entries.where(is_crowd)
+    for _ in range(MAX_PEELINGS):
+        if crowds.isEmpty():
+            break
+        members = crowds if "line" in crowds.columns else crowds.join(candidates.select("line_id", line), "line_id")
+        # What the first and the last line in sort order share, all share.
+        extremes = [pick(text) for text in (line, F.reverse(line)) for pick in (F.min, F.max)]
+        cuts = (
+            members.groupBy("bucket")
+            .agg(*extremes, F.min(F.length(line)), salts_used("line_id", F.lit(True)))
+            .toDF("bucket", "first", "last", "first_reversed", "last_reversed", "shortest", "_salts")
+            .withColumn("head", F.least(common_start(F.col("first"), F.col("last")), spare))
+            .withColumn("tail", F.least(common_start(F.col("first_reversed"), F.col("last_reversed")), spare - head))
+            .select("bucket", "_salts", head, tail, (5 * (head + tail) > F.col("shortest")).alias("is_worthwhile"))
+        )
+        members = materialize(lookup_by_salts(members, cuts, ["bucket"], "line_id"), "crowds")
+        core = line.substr(head + 1, F.length(line) - head - tail).alias("line")
+        scope = F.xxhash64(F.left(line, head), F.right(line, tail)).alias("scope")
+        cores = members.where("is_worthwhile").select("line_id", core, scope).distinct()
+        cores = _with_buckets(cores, replace(matching, min_chars=matching.narrowest_band))
+        finer = materialize(_shared_segments(cores.select("line_id", line, "buckets"), matching), "shared-segments")
+        done += [members.where("NOT is_worthwhile"), finer.where(~is_crowd)]
+        crowds = finer.where(is_crowd)
+    return reduce(lambda one, other: one.union(other), (part.select(entries.columns) for part in [*done, crowds]))
 
 
 def _fetch(texts: DataFrame, lines: DataFrame) -> DataFrame:
@@ -152,31 +199,22 @@ def _fetch(texts: DataFrame, lines: DataFrame) -> DataFrame:
     return fetched.withColumns({"length": F.length("line"), "sketch": bigram_sketch(F.col("line"))})
 
 
-def _candidate_pairs(entries: DataFrame, candidates: DataFrame, matching: LineMatching) -> DataFrame:
-    """The ``host`` and ``guest`` ids of lines that share a segment and that length and sketch don't tell apart."""
-    sketched = entries.join(candidates.select("line_id", "length", "sketch"), "line_id")
-    hosts, guests = in_cells(sketched, "line_id", matching.cell_side)
-    growth = F.col("guest.length") - F.col("host.length")
-    is_new_pair = (growth > 0) | (F.col("host.line_id") < F.col("guest.line_id"))
-    looks_close = sketches_allow(F.col("host.sketch"), F.col("guest.sketch"), matching.max_edits)
-    return (
-        guests.alias("guest")
-        .join(hosts.alias("host"), ["bucket", "cell"])
-        .where(growth.between(0, matching.max_edits) & is_new_pair & looks_close)
-        .select(F.col("host.line_id").alias("host"), F.col("guest.line_id").alias("guest"))
-        .distinct()
-    )
+def _links(entries: DataFrame, matching: LineMatching) -> DataFrame:
+    """The matching lines of each bucket, as the structs ``earlier`` and ``later`` of place, id and text.
 
+    All tests are part of the join's condition, the cheap ones first, so a pair that fails never becomes a row.
+    """
+    details = F.struct("place", "line_id", "line").alias("details")
+    entries = entries.select("*", details).drop("place", "line")
+    hosts, guests = in_cells(entries, "line_id", matching.cell_side)
+    host, guest, limit = F.col("host.details"), F.col("guest.details"), matching.max_edits
 
-def _verify(pairs: DataFrame, candidates: DataFrame, matching: LineMatching) -> DataFrame:
-    """The pairs that match, as ``edits`` and the structs ``earlier`` and ``later`` of place, id and text."""
-    for role in ("host", "guest"):
-        details = F.struct("place", "line_id", "line").alias(f"{role}_line")
-        pairs = lookup(pairs, candidates.select(F.col("line_id").alias(role), details), [role], "inner")
-    host, guest = F.col("host_line"), F.col("guest_line")
-    measured = with_fields(pairs, F.struct(banded_distance(host.line, guest.line, matching.max_edits).alias("edits")))
-    links = measured.where(F.col("edits") <= matching.max_edits)
-    return links.select(F.least(host, guest).alias("earlier"), F.greatest(host, guest).alias("later"), "edits")
+    growth = F.col("guest.length") - F.col("host.length")
+    is_new_pair = (growth > 0) | (F.col("host.line_id") < F.col("guest.line_id"))
+    is_close = growth.between(0, limit) & sketches_allow(F.col("host.sketch"), F.col("guest.sketch"), limit)
+    is_match = F.when(is_close & is_new_pair, banded_distance(host.line, guest.line, limit) <= limit)
+    links = guests.alias("guest").join(hosts.alias("host"), ["bucket", "cell"]).where(is_match)
+    return links.select(F.least(host, guest).alias("earlier"), F.greatest(host, guest).alias("later"))
 
 
 def _rewrite(lines: Column, staying: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitloom.llm.tables import doc_key, unused_name
-from visitloom.operators.joins import lookup
+from visitloom.operators.joins import lookup, lookup_by_salts, salts_used
 
 CELL_SIDE = 1024
 
@@ -38,13 +38,15 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return lookup(keyed, findings.withColumnRenamed("doc", key), [key]).drop(key)
 
 
-def shared_buckets(entries: DataFrame) -> DataFrame:
+def shared_buckets(entries: DataFrame, member: str) -> DataFrame:
     """The entries of the buckets in which there is something to compare, with ``n_hosts`` and ``n_guests``.
 
-    Every entry is a guest of its ``bucket``, to be compared with those that are marked ``is_host``.
+    Every entry is a guest of its ``bucket``, to be compared with those that are marked ``is_host``. A bucket's entries
+    are spread over tasks by the column ``member``.
     """
-    sizes = entries.groupBy("bucket").agg(F.count_if("is_host").alias("n_hosts"), F.count("*").alias("n_guests"))
-    return lookup(entries, sizes.where((F.col("n_hosts") > 0) & (F.col("n_guests") > 1)), ["bucket"], "inner")
+    counts = F.count_if("is_host").alias("n_hosts"), F.count("*").alias("n_guests"), salts_used(member, F.lit(True))
+    shared = entries.groupBy("bucket").agg(*counts).where("n_hosts > 0 AND n_guests > 1")
+    return lookup_by_salts(entries, shared, ["bucket"], member, "inner")
 
 
 def in_cells(entries: DataFrame, member: str, side: int = CELL_SIDE) -> tuple[DataFrame, DataFrame]:

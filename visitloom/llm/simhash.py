@@ -28,7 +28,7 @@ from visitloom.graph.identities import connected_components
 from visitloom.llm.batches import map_rows
 from visitloom.llm.shuffles import CELL_SIDE, in_cells, prompt_shuffle_cleanup, shared_buckets
 from visitloom.llm.tables import doc_key, unused_name, whole_text
-from visitloom.operators.joins import lookup, salted_lookup
+from visitloom.operators.joins import lookup_by_salts, salted_lookup, salts_used
 from visitloom.sources.scratch import materialize, staged
 
 SHINGLE_SEED = 42
@@ -92,7 +92,8 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 def fingerprint_components(fingerprints: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """For distinct values of ``fingerprint``: each linked one as ``node``, with its group's smallest as ``root``."""
-    with staged(shared_buckets(_anchor_visits(fingerprints, settings.max_distance)), "shared-anchors") as visits:
+    all_visits = _anchor_visits(fingerprints, settings.max_distance)
+    with staged(shared_buckets(all_visits, "fingerprint"), "shared-anchors") as visits:
         hosts, guests = in_cells(visits, "fingerprint", settings.cell_side)
         cells = (
             hosts.union(guests.withColumn("is_host", F.lit(False)))
@@ -128,8 +129,9 @@ def _groups(docs: DataFrame, settings: SimHash) -> tuple[DataFrame, DataFrame]:
         distinct = rows.groupBy("fingerprint").agg(*firsts).join(links, F.col("fingerprint") == F.col("node"), "left")
         members = distinct.select("fingerprint", "doc_id", "doc", F.coalesce("root", "fingerprint").alias("root"))
         members = materialize(members, "fingerprint-groups")
-    leaders = members.groupBy("root").agg(*firsts).toDF("root", "component_id", "first_doc")
-    return rows, lookup(members.select("fingerprint", "root"), leaders, ["root"], "inner").drop("root")
+    leaders = members.groupBy("root").agg(*firsts, salts_used("fingerprint", F.lit(True)))
+    leaders = leaders.withColumnsRenamed({"doc_id": "component_id", "doc": "first_doc"})
+    return rows, lookup_by_salts(members.select("fingerprint", "root"), leaders, ["root"], "fingerprint").drop("root")
 
 
 def _anchor_visits(fingerprints: DataFrame, max_distance: int) -> DataFrame:
