@@ -11,8 +11,8 @@ buckets one entry per chunk, and the number of buckets grows with the corpus so
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +25,7 @@ from visitloom.llm.expressions import WORD_CHARACTER, let, with_fields
 from visitloom.llm.shuffles import prompt_shuffle_cleanup, with_findings
 from visitloom.llm.tables import doc_key, whole_text
 from visitloom.llm.words import Words, count_words, is_among, spread_ranges, window_hashes
-from visitloom.sources.scratch import materialize, scratch_folder, scratch_scope, write_and_reopen
+from visitloom.sources.scratch import materialize, staged
 
 _PASSAGES = "chunk long, id long, content long, start long, n_words long, text string"
 
@@ -58,28 +58,37 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     Windows are judged on the input. A null text is empty, and a null id comes last. Rows that share an id are
     compared by word number alone, so a repeated row takes nothing from its twin and gets the same result.
     """
-    spark = docs.sparkSession
-    folder = scratch_folder(spark, "repeated-spans")
-    with prompt_shuffle_cleanup(spark), scratch_scope():
-        passages = documents = materialize(_in_chunks(docs, repeats), "chunked-documents")
+    doc = F.struct("id", "content").alias("doc")
+    span = F.struct("start", (F.col("start") + F.col("n_words")).alias("stop"))
+    with prompt_shuffle_cleanup(docs.sparkSession), _Level() as level:
+        level.store(_in_chunks(docs, repeats))
+        sizes = materialize(level.passages.select(doc, "n_words"), "document-sizes")
         length = min(repeats.first_window, repeats.window)
-        while n_words := passages.agg(F.sum("n_words")).first()[0]:
-            n_buckets = max(spark.sparkContext.defaultParallelism, math.ceil(n_words / repeats.bucket_windows))
+        while n_words := level.passages.agg(F.sum("n_words")).first()[0]:
+            n_buckets = max(docs.sparkSession.sparkContext.defaultParallelism, n_words // repeats.bucket_windows + 1)
             if length == repeats.window:
-                passages = _later_occurrences(passages, length, n_buckets)
+                _keep_later_occurrences(level, length, n_buckets)
                 break
             next_length = min(2 * length, repeats.window)
-            passages = materialize(_candidates(passages, length, next_length, n_buckets), "repeated-passages")
+            _keep_candidates(level, length, next_length, n_buckets)
             length = next_length
-
-        doc = F.struct("id", "content").alias("doc")
-        span = F.struct("start", (F.col("start") + F.col("n_words")).alias("stop"))
-        spans = passages.where("n_words > 0").groupBy(doc).agg(F.sort_array(F.collect_set(span)).alias("removed_spans"))
-        findings = write_and_reopen(documents.select(doc, "n_words").distinct().join(spans, "doc", "left"), folder)
+        removed = level.passages.where("n_words > 0").groupBy(doc)
+        spans = removed.agg(F.sort_array(F.collect_set(span)).alias("removed_spans"))
+        findings = materialize(sizes.distinct().join(spans, "doc", "left"), "repeated-spans")
     found = with_findings(docs, findings).withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
     return with_fields(found, _cut(whole_text(), F.col("n_words"), F.col("removed_spans")))
 
 
+class _Level(ExitStack):
+    """The passages that are still in question. Only their newest scratch table is kept, and none after the block."""
+
+    passages: DataFrame
+
+    def store(self, passages: DataFrame) -> None:
+        with self.pop_all():
+            self.passages = self.enter_context(staged(passages, "passages"))
+
+
 def _in_chunks(docs: DataFrame, repeats: Repeats) -> DataFrame:
     """Every document as one passage. A chunk is named after its first row."""
 
@@ -93,8 +102,8 @@ def _in_chunks(docs: DataFrame, repeats: Repeats) -> DataFrame:
     return chunked.withColumn("start", F.lit(0).cast("long"))
 
 
-def _candidates(passages: DataFrame, length: int, next_length: int, n_buckets: int) -> DataFrame:
-    """The stretches of ``next_length`` words or more in which every window of ``length`` seems to repeat.
+def _keep_candidates(level: _Level, length: int, next_length: int, n_buckets: int) -> None:
+    """Keep the stretches of ``next_length`` words or more in which every window of ``length`` seems to repeat.
 
     A window is known by its bucket and 32 more bits. A collision only lets a candidate live one level longer.
     """
@@ -118,11 +127,11 @@ def _candidates(passages: DataFrame, length: int, next_length: int, n_buckets: i
         repeated = np.sort(np.concatenate([_repeated(keys), unpack(answers["entries"], np.uint64)]))
         return _stretches(chunk, words, starts[is_among(keys, repeated)], length, next_length)
 
-    return _ask_buckets(passages, np.dtype(np.uint32), offer, answer, narrow)
+    _ask_buckets(level, np.dtype(np.uint32), offer, answer, narrow)
 
 
-def _later_occurrences(passages: DataFrame, length: int, n_buckets: int) -> DataFrame:
-    """The stretches in which every window of ``length`` also starts earlier."""
+def _keep_later_occurrences(level: _Level, length: int, n_buckets: int) -> None:
+    """Keep the stretches in which every window of ``length`` also starts earlier."""
 
     def windows(chunk: pa.Table, words: Words) -> tuple[np.ndarray, np.ndarray]:
         starts = words.window_starts(length)
@@ -149,11 +158,11 @@ def _later_occurrences(passages: DataFrame, length: int, n_buckets: int) -> Data
         known = np.concatenate([own, unpack(answers["entries"], _OCCURRENCE)], dtype=_OCCURRENCE)
         return _stretches(chunk, words, starts[known[_earliest(known)[: len(own)]] != own], length, length)
 
-    return _ask_buckets(passages, _OCCURRENCE, offer, answer, narrow)
+    _ask_buckets(level, _OCCURRENCE, offer, answer, narrow)
 
 
-def _ask_buckets(passages: DataFrame, dtype: np.dtype, offer: Callable, answer: Callable, narrow: Callable) -> DataFrame:
-    """One exchange between chunks and hash buckets.
+def _ask_buckets(level: _Level, dtype: np.dtype, offer: Callable, answer: Callable, narrow: Callable) -> None:
+    """Narrow the passages down by one exchange between chunks and hash buckets.
 
     ``offer`` turns a chunk's passages into bucket numbers and entries of ``dtype``. ``answer`` gets all entries of a
     bucket, and returns which of them it answers and with what. ``narrow`` gets a chunk's passages and its answers.
@@ -175,9 +184,11 @@ def _ask_buckets(passages: DataFrame, dtype: np.dtype, offer: Callable, answer:
         offsets = offsets_of(is_answered)[offsets_of(sizes_of(offers["entries"]) // dtype.itemsize)]
         return pa.table({"chunk": offers["chunk"], "entries": _packed(answers, offsets)}).filter(np.diff(offsets) > 0)
 
-    offers = passages.mapInArrow(send, "bucket long, chunk long, entries binary")
+    offers = level.passages.mapInArrow(send, "bucket long, chunk long, entries binary")
     replies = offers.groupBy("bucket").applyInArrow(reply, "chunk long, entries binary")
-    return passages.groupBy("chunk").cogroup(replies.groupBy("chunk")).applyInArrow(narrow, _PASSAGES)
+    # Storing the replies frees the disk of the offers before the passages are shuffled.
+    with staged(replies, "replies") as stored:
+        level.store(level.passages.groupBy("chunk").cogroup(stored.groupBy("chunk")).applyInArrow(narrow, _PASSAGES))
 
 
 def _packed(entries: np.ndarray, offsets: np.ndarray) -> pa.Array:
