@@ -1,15 +1,18 @@
 """Web archives and their audit. The pages are made up, and the mirrors are corrupted on purpose."""
 
 import gzip
+import random
 import shutil
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import counted, prose
 from tests.support import frame, keyed
 from visitloom.llm.fixity import TreeShape, audit_replicas, merkle_trees
-from visitloom.llm.warc import list_archives, read_warc, write_warc
+from visitloom.llm.warc import list_archives, read_warc, scan_records, write_warc
 
 PAGES = "url string, html string"
 CAPTURED_AT = datetime(2024, 1, 1)
@@ -98,6 +101,54 @@ def test_one_damaged_record_changes_one_node_of_each_level(spark, archive, offse
     assert height == 4 and sorted(node.level for node in differing) == [0, 1, 2, 3, 4]
 
 
+def member(block):
+    return gzip.compress(b"WARC/1.1\r\n\r\n" + block + b"\r\n\r\n", compresslevel=0, mtime=0)
+
+
+def random_members(rng, count):
+    return [member(rng.randbytes(rng.randrange(3_000))) for _ in range(count)]
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_ranges_of_any_size_give_the_records_of_the_whole_file(seed):
+    rng = random.Random(seed)
+    inner = random_members(rng, 150)
+    members = [*random_members(rng, 300), member(b"".join(inner)), member(rng.randbytes(200_000)), bytes(90_000)]
+    rng.shuffle(members)
+    content = bytearray(b"".join(members))
+    assert sum(nested in content for nested in inner) > 100
+    for place in rng.sample(range(len(content)), seed * 3):
+        content[place] ^= 1
+    file = pa.BufferReader(bytes(content[: len(content) - seed]))
+
+    whole = list(scan_records(file, 0, file.size()))
+    assert sum(record.length for record in whole) == file.size()
+    for step in (4_099, 65_536, 300_000, whole[1].offset):
+        parts = (scan_records(file, start, start + step) for start in range(0, file.size(), step))
+        assert [record for part in parts for record in part] == whole
+
+
+def test_one_large_file_is_shared_between_tasks(spark, tmp_path):
+    members = random_members(random.Random(1), 1_000) + [member(b"copy")] * 500
+    for replica, kept in (("primary", members), ("mirror", members[:999] + members[1_000:])):
+        (tmp_path / replica).mkdir()
+        (tmp_path / replica / FILE).write_bytes(b"".join(kept))
+    primary, mirror = str(tmp_path / "primary"), str(tmp_path / "mirror")
+
+    per_task = counted(read_warc(spark, primary, range_bytes=100_000), F.spark_partition_id())
+    assert sum(per_task.values()) == len(members) and len(per_task) > 10
+
+    divided = audit_replicas(spark, primary, mirror, TreeShape(range_bytes=100_000)).collect()
+    assert counted(divided) == counted(audit_replicas(spark, primary, mirror).collect())
+    lost = [(row.replica, row.offset) for row in divided if row.finding != "moved"]
+    assert lost == [("primary", sum(map(len, members[:999])))]
+
+
+def test_a_tree_that_would_never_reach_a_root_is_refused():
+    with pytest.raises(ValueError):
+        TreeShape(fanout=1)
+
+
 def test_an_empty_table_makes_an_empty_archive(spark, tmp_path):
     assert write_warc(frame(spark, PAGES, []), str(tmp_path), CAPTURED_AT).collect() == []
     assert audit_replicas(spark, str(tmp_path), str(tmp_path)).collect() == []

@@ -3,24 +3,24 @@
 Every file gets a tree. Its records are hashed as they are stored; a leaf hashes the offsets and hashes of the records
 that start in one range of the file, and each node above hashes a run of consecutive ranges. The replicas' roots are
 compared first, and each lower level only below the nodes that differed, so that the records of intact ranges are
-never compared.
+never compared. Tasks read ranges of bytes, and each level is one grouping of the level below, so a file of any size is
+spread over the cluster.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from visitloom.llm.warc import HEADER_BYTES, Record, list_archives, map_archives
-from visitloom.sources.scratch import scratch_folder
+from visitloom.llm.shuffles import prompt_shuffle_cleanup
+from visitloom.llm.warc import HEADER_BYTES, RANGE_BYTES, Record, list_archives, map_records
+from visitloom.operators.joins import lookup_by_salts, salts_used
+from visitloom.sources.scratch import materialize
 
-_RECORD_DETAILS = "length long, is_intact boolean, record_id string, url string"
-_NODES = f"level int, node long, parent long, digest binary, {_RECORD_DETAILS}"
+_RECORDS = "node long, parent long, digest binary, length long, is_intact boolean, record_id string, url string"
 
 
 @dataclass(frozen=True)
@@ -30,10 +30,16 @@ class TreeShape:
     Attributes:
         leaf_bytes: the range of offsets under one leaf.
         fanout: the ranges under each higher node.
+        range_bytes: about how much of a file one task hashes.
     """
 
     leaf_bytes: int = 64 << 10
     fanout: int = 32
+    range_bytes: int = RANGE_BYTES
+
+    def __post_init__(self) -> None:
+        if self.fanout < 2 or min(self.leaf_bytes, self.range_bytes) < 1:
+            raise ValueError("a tree needs a fanout of at least 2, and ranges of at least one byte")
 
     def height(self, file_bytes: int) -> int:
         """The level at which one node covers a file of this size. Records are level 0, and leaves level 1."""
@@ -55,46 +61,51 @@ def audit_replicas(spark: SparkSession, primary: str, mirror: str, shape: TreeSh
 
     Equal replicas, and empty folders, give no rows. An absent file counts as empty.
     """
-    archives = list_archives(spark, primary), list_archives(spark, mirror)
-    height = shape.height(max(files.agg(F.max("size")).first()[0] or 0 for files in archives))
-    one, other = (merkle_trees(files, height, shape) for files in archives)
-    trees = one.withColumn("replica", F.lit("primary")).union(other.withColumn("replica", F.lit("mirror")))
-    folder = f"{scratch_folder(spark, 'merkle-trees')}/nodes"
-    trees.write.partitionBy("level").parquet(folder)
-    nodes = spark.read.schema(trees.schema).parquet(folder)
-
-    suspects = nodes.where(F.col("level") == height)
-    agree = ((F.count("*") == 2) & (F.min("digest") == F.max("digest"))).alias("agree")
-    for level in reversed(range(height)):
-        differing = suspects.groupBy("file", F.col("node").alias("parent")).agg(agree).where("NOT agree")
-        suspects = nodes.where(F.col("level") == level).join(differing, ["file", "parent"], "left_semi")
-
-    def in_both(*keys: str) -> Column:
-        same = Window.partitionBy("file", *keys)
-        return F.min("replica").over(same) != F.max("replica").over(same)
+    one, other = list_archives(spark, primary), list_archives(spark, mirror)
+    archives = one.withColumn("replica", F.lit("primary")).union(other.withColumn("replica", F.lit("mirror")))
+    height = shape.height(archives.agg(F.max("size")).first()[0] or 0)
+    with prompt_shuffle_cleanup(spark):
+        records = materialize(_differing_records(merkle_trees(archives, height, shape), height), "differing-records")
 
-    finding = F.when(~F.col("is_intact"), "damaged").when(in_both("digest"), "moved").otherwise("only_here")
-    records = suspects.withColumns({"finding": finding, "has_twin": in_both("digest", "node")}).where("NOT has_twin")
-    return records.select("file", "replica", F.col("node").alias("offset"), "length", "record_id", "url", "finding")
+    in_both = (F.min("replica") != F.max("replica")).alias("in_both")
+    contents = records.groupBy("file", "digest").agg(in_both, salts_used("node", F.lit(True)))
+    finding = F.when(~F.col("is_intact"), "damaged").when(F.col("in_both"), "moved").otherwise("only_here")
+    return lookup_by_salts(records, contents, ["file", "digest"], "node").select(
+        "file", "replica", F.col("node").alias("offset"), "length", "record_id", "url", finding.alias("finding")
+    )
 
 
 def merkle_trees(archives: DataFrame, height: int, shape: TreeShape = TreeShape()) -> DataFrame:
     """The nodes of each listed file's tree: ``level``, ``node`` number, ``parent`` number and ``digest``.
 
-    A record's number is its offset. A task holds only the hashes of one file's leaves.
+    A record's number is its offset. No node has more children than ``fanout``, or than records fit in a leaf.
     """
 
-    def nodes(records: Iterator[Record]) -> Iterator[tuple]:
-        above = defaultdict(hashlib.sha256)
-        for record in records:
-            leaf = record.offset // shape.leaf_bytes
-            above[leaf].update(record.offset.to_bytes(8, "big") + record.digest)
-            names = record.header("WARC-Record-ID"), record.header("WARC-Target-URI")
-            yield 0, record.offset, leaf, record.digest, record.length, record.content is not None, *names
-        for level in range(1, height + 1):
-            current, above = above, defaultdict(hashlib.sha256)
-            for node, digest in current.items():
-                above[node // shape.fanout].update(node.to_bytes(8, "big") + digest.digest())
-                yield level, node, node // shape.fanout, digest.digest(), None, None, None, None
-
-    return map_archives(archives, nodes, _NODES, HEADER_BYTES)
+    def node(record: Record) -> tuple:
+        place = record.offset, record.offset // shape.leaf_bytes
+        names = record.header("WARC-Record-ID"), record.header("WARC-Target-URI")
+        return *place, record.digest, record.length, record.content is not None, *names
+
+    children = F.sort_array(F.collect_list(F.struct("node", "digest")))
+    listing = F.array_join(F.transform(children, lambda child: F.concat_ws(":", child.node, F.hex(child.digest))), ",")
+    digest = F.unhex(F.sha2(listing, 256)).alias("digest")
+    levels = [materialize(map_records(archives, node, _RECORDS, HEADER_BYTES, shape.range_bytes), "record-digests")]
+    for _ in range(height):
+        nodes = levels[-1].groupBy(*archives.drop("path", "size").columns, F.col("parent").alias("node")).agg(digest)
+        levels.append(materialize(nodes.withColumn("parent", F.floor(F.col("node") / shape.fanout)), "tree-level"))
+    numbered = (nodes.withColumn("level", F.lit(level)) for level, nodes in enumerate(levels))
+    return reduce(lambda lower, higher: lower.unionByName(higher, allowMissingColumns=True), numbered)
+
+
+def _differing_records(trees: DataFrame, height: int) -> DataFrame:
+    """Descend from the roots, keeping on each level the nodes that have no equal twin in the other replica."""
+    copies = F.count("*").over(Window.partitionBy("file", "node", "digest"))
+
+    def without_twin(nodes: DataFrame) -> DataFrame:
+        return nodes.withColumn("copies", copies).where("copies = 1").drop("copies")
+
+    differing = without_twin(trees.where(F.col("level") == height))
+    for level in reversed(range(height)):
+        parents = differing.select("file", F.col("node").alias("parent"))
+        differing = without_twin(trees.where(F.col("level") == level).join(parents, ["file", "parent"], "left_semi"))
+    return differing

@@ -1,12 +1,14 @@
 """Write and read web archives in the WARC format (ISO 28500), with every record gzipped on its own.
 
 Tasks stream the files through Arrow's file systems, so a folder must be one that all executors can reach that way.
+A large file is read by many tasks, each of which finds the records of its own range of bytes.
 """
 
 from __future__ import annotations
 
 import gzip
 import hashlib
+import math
 import re
 import zlib
 from collections.abc import Callable, Iterator
@@ -29,11 +31,14 @@ from visitloom.sources.scratch import materialize
 
 SUFFIX = ".warc.gz"
 HEADER_BYTES = 64 << 10
+RANGE_BYTES = 64 << 20
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
 _READ_BYTES = 8 << 10
 _ROWS_PER_BATCH = 1_000
+# The most bytes that deflate stores unchanged in one piece (RFC 1951).
+_STORED_BLOCK_BYTES = 65_535
 
 
 class Record(NamedTuple):
@@ -85,59 +90,68 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime) -> DataFram
     return materialize(content.mapInArrow(write, "file string, n_records long"), "archive-files")
 
 
-def read_warc(spark: SparkSession, folder: str) -> DataFrame:
+def read_warc(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Every record below a folder: ``file``, ``offset``, ``type``, ``url`` and ``block``, all null but the first two
-    for damaged bytes.
+    for damaged bytes. ``range_bytes`` is about what one task reads, and doesn't affect the result.
     """
 
-    def rows(records: Iterator[Record]) -> Iterator[tuple]:
-        for record in records:
-            yield record.offset, record.header("WARC-Type"), record.header("WARC-Target-URI"), record.block()
+    def row(record: Record) -> tuple:
+        return record.offset, record.header("WARC-Type"), record.header("WARC-Target-URI"), record.block()
 
-    return map_archives(list_archives(spark, folder), rows, "offset long, type string, url string, block binary", None)
+    schema = "offset long, type string, url string, block binary"
+    return map_records(list_archives(spark, folder), row, schema, None, range_bytes)
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path``, the name ``file`` below ``folder``, and the ``size`` of each archive, partitioned by size."""
+    """The ``path``, the name ``file`` below ``folder``, and the ``size`` of each archive."""
     reader = spark.read.format("binaryFile").options(pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
     name = F.substr("path", F.lit(len(qualified(spark, folder)) + 2))
     return reader.load(folder).select("path", name.alias("file"), F.col("length").alias("size"))
 
 
-def map_archives(
-    archives: DataFrame, rows_of: Callable[[Iterator[Record]], Iterator[tuple]], schema: str, keep_bytes: int | None
+def map_records(
+    archives: DataFrame, row_of: Callable[[Record], tuple], schema: str, keep_bytes: int | None, range_bytes: int
 ) -> DataFrame:
-    """``file`` and the rows that ``rows_of`` makes of each archive's records, of which it sees ``keep_bytes`` each."""
-    ship_package(archives.sparkSession)
-    result = StructType.fromDDL(f"file string, {schema}")
+    """The row that ``row_of`` makes of each record, of which it sees ``keep_bytes``.
+
+    It follows the columns that name the record's archive: all but ``path`` and ``size``.
+    """
+    spark = archives.sparkSession
+    ship_package(spark)
+    origin = archives.drop("path", "size").schema
+    result = StructType([*origin, *StructType.fromDDL(schema)])
     row_type = pa.struct(list(to_arrow_schema(result)))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
-        for archive in (archive for batch in batches for archive in batch.to_pylist()):
-            with open_file(archive["path"]) as file:
-                for row in rows_of(scan_records(file, keep_bytes)):
-                    rows.append((archive["file"], *row))
-                    held += sum(len(value) for value in row if isinstance(value, bytes))
+        for part in (part for batch in batches for part in batch.to_pylist()):
+            names = tuple(part[name] for name in origin.names)
+            with open_file(part["path"]) as file:
+                for record in scan_records(file, part["start"], part["start"] + range_bytes, keep_bytes):
+                    rows.append(names + row_of(record))
+                    held += len(record.content or b"")
                     if held >= BATCH_BYTES or len(rows) >= _ROWS_PER_BATCH:
                         yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
                         rows, held = [], 0
         yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
-    return archives.mapInArrow(scan, result)
+    n_bytes = archives.agg(F.sum("size")).first()[0] or 0
+    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / range_bytes))
+    starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(range_bytes))
+    ranges = archives.where("size > 0").withColumn("start", F.explode(starts))
+    return ranges.repartitionByRange(n_tasks, "path", "start").mapInArrow(scan, result)
 
 
-def scan_records(file: pa.NativeFile, keep_bytes: int | None = None) -> Iterator[Record]:
-    """Cover a file with its records and the damaged stretches between them, each with the SHA-256 of its bytes."""
-    offset, size = 0, file.size()
-    while offset < size:
-        record = _read_record(file, offset, keep_bytes)
-        if record is None:
-            end = next((start for start in _possible_starts(file, offset + 1) if _read_record(file, start, 0)), size)
-            digest = hashlib.sha256()
-            for start in range(offset, end, _READ_BYTES):
-                digest.update(file.read_at(min(_READ_BYTES, end - start), start))
-            record = Record(offset, end - offset, digest.digest(), None)
+def scan_records(file: pa.NativeFile, start: int, stop: int, keep_bytes: int | None = None) -> Iterator[Record]:
+    """The records and the damaged stretches between them, each with the SHA-256 of its bytes, of one range of a file.
+
+    Both ends of the range move on to the next safe cut, so adjoining ranges give just what one range over both does.
+    """
+    stop = min(stop, file.size())
+    offset = _next_cut(file, start, stop)
+    limit = _next_cut(file, stop, file.size()) if offset < stop else offset
+    while offset < limit:
+        record = _read_record(file, offset, keep_bytes) or _read_damage(file, offset, limit)
         yield record
         offset += record.length
 
@@ -201,7 +215,35 @@ def _read_record(file: pa.NativeFile, offset: int, keep_bytes: int | None) -> Re
     return Record(offset, end - offset, digest.digest(), bytes(content)) if content.startswith(b"WARC/") else None
 
 
-def _possible_starts(file: pa.NativeFile, offset: int) -> Iterator[int]:
-    for start in range(offset, file.size(), _READ_BYTES):
-        window = file.read_at(_READ_BYTES + len(_GZIP_MAGIC) - 1, start)
-        yield from (start + found.start() for found in re.finditer(re.escape(_GZIP_MAGIC), window))
+def _read_damage(file: pa.NativeFile, offset: int, limit: int) -> Record:
+    """The bytes from an offset up to the next record, or up to ``limit`` if none starts before it."""
+    end = next((start for start in _possible_starts(file, offset + 1, limit) if _read_record(file, start, 0)), limit)
+    digest = hashlib.sha256()
+    for start in range(offset, end, _READ_BYTES):
+        digest.update(file.read_at(min(_READ_BYTES, end - start), start))
+    return Record(offset, end - offset, digest.digest(), None)
+
+
+def _next_cut(file: pa.NativeFile, start: int, stop: int) -> int:
+    """The first offset from ``start`` on at which a file can be divided, or ``stop`` if there is none before it.
+
+    A readable record isn't enough, since a page may itself be an archive, which deflate stores unchanged. But a run of
+    records that is longer than any stored block can't lie inside another record.
+    """
+    if start == 0:
+        return 0
+    end = start
+    for offset in _possible_starts(file, start, stop):
+        if offset >= end:
+            end = offset
+            while record := _read_record(file, end, 0):
+                end += record.length
+                if end - offset > _STORED_BLOCK_BYTES:
+                    return offset
+    return stop
+
+
+def _possible_starts(file: pa.NativeFile, start: int, stop: int) -> Iterator[int]:
+    for offset in range(start, stop, _READ_BYTES):
+        window = file.read_at(min(_READ_BYTES, stop - offset) + len(_GZIP_MAGIC) - 1, offset)
+        yield from (offset + found.start() for found in re.finditer(re.escape(_GZIP_MAGIC), window))
