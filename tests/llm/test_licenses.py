@@ -56,6 +56,20 @@ def test_headers_and_notices_are_recognised_wherever_they_stand(spark):
     assert not runs_python(found)
 
 
+def test_a_licence_file_is_not_taken_for_a_licence_that_it_bundles(spark):
+    clauses = TEMPLATES["BSD-3-Clause"][-1].replace("copyright holder", "Example Team").replace(". ", ".\n\n")
+    bundled = f"Name: helper\n\n{TEMPLATES['Apache-2.0'][1]}\n\n{TEMPLATES['Apache-2.0'][-1]}"
+    texts = {
+        f"Copyright 2020 Example Team\n\n{clauses}\n\n----\n\n{bundled}": "BSD-3-Clause",
+        f"{MIT}\n\n{bundled}": "MIT",
+        f"Terms\r\n=====\r\nAll rights reserved.\r\n-----\r\n{MIT}": "MIT",
+        f"Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n{prose(3, 500)}": "CC0-1.0",
+        None: UNRECOGNISED,
+    }
+    found = scan_licenses(frame(spark, FILES, [(str(number), "LICENSE", text) for number, text in enumerate(texts)]))
+    assert keyed(found, "repo", "license") == {str(number): name for number, name in enumerate(texts.values())}
+
+
 def test_files_inherit_from_the_nearest_licence_file_of_their_repository(spark, tiny_slices):
     files = {
         ("a", "LICENSE", MIT): ("MIT", "LICENSE", False),

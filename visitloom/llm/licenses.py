@@ -1,8 +1,9 @@
 """Find the licence of every file in a set of repositories or sites. No Python runs in tasks.
 
 A file's notices are its lines and blank-line-separated blocks that speak of licensing, wherever in it they stand, and
-the whole text if it is a licence file. Each distinct notice is compared once with all templates, by the cosine of
-sparse TF-IDF vectors. A file without a licence of its own inherits from the nearest directory that has a licence file.
+in a licence file also the whole text and each section between ruled lines. Each distinct notice is compared once with
+all templates, by the cosine of sparse TF-IDF vectors. A file without a licence of its own inherits from the nearest
+directory that has a licence file.
 """
 
 from __future__ import annotations
@@ -22,12 +23,14 @@ from visitloom.operators.joins import lookup, salted_lookup
 from visitloom.sources.scratch import materialize
 
 MIN_COSINE = 0.7
+CLEAR_COSINE = 0.85
 UNRECOGNISED = "NOASSERTION"
 MAX_BROADCAST_CHARACTERS = 8_000_000
 
 # What a passage must contain, in lower case, to be a notice.
 CUES = (
-    "licen", "copyright", "rights reserved", "public domain", "creative commons", "cc by", "permission", "redistrib",
+    "licen", "copyright", "rights reserved", "public domain", "creative commons", "cc by", "cc0", "permission",
+    "redistrib",
 )
 # The words in which a notice wraps the name of any licence. They carry no weight.
 FILLER_WORDS = (
@@ -36,6 +39,8 @@ FILLER_WORDS = (
     "spdx", "terms", "the", "this", "under", "v", "version", "work",
 )
 _LICENSE_FILE_NAME = r"(?i)^((un)?licen[sc]e|copying)([-_][\w.-]*+|\.(txt|md|rst|lesser))?$"
+_BLANK_LINE = r"\n[ \t\r]*+\n"
+_RULED_LINE = r"\n[ \t]*+[-=*_]{3,}+[ \t\r]*+(?=\n)"
 
 Templates = Mapping[str, Sequence[str]]
 
@@ -49,9 +54,11 @@ def scan_licenses(
     was read from, and ``is_inherited``. The last four are null if nothing applies. They replace kept columns of these
     names.
 
-    The notice with the highest cosine wins, then the smallest identifier and path, but a bare reservation of rights
-    yields to any licence beside it. A licence file that matches no template is ``NOASSERTION`` and hides those above
-    it, as its terms are unknown. A null text is empty, a null path lies in the root, and all null repositories are one.
+    Projects state their own licence before those of the code that they bundle. So the first section with a clear
+    match decides, or the whole file if there is none: by its highest cosine, then by its earliest notice. A bare
+    reservation of rights yields to any licence beside it. Among a directory's licence files the highest cosine wins,
+    then the smallest identifier and path. One that matches no template is ``NOASSERTION`` and hides those above it, as
+    its terms are unknown. A null text is empty, a null path lies in the root, and all null repositories are one.
     """
     parts = F.filter(F.split(F.coalesce("path", F.lit("")), "/"), lambda part: ~part.isin("", "."))
     is_license_file = F.coalesce(F.try_element_at(parts, F.lit(-1)).rlike(_LICENSE_FILE_NAME), F.lit(False))
@@ -107,9 +114,15 @@ def _has_cue(text: Column) -> Column:
 
 
 def _notices(text: Column, is_license_file: Column) -> Column:
-    passages = F.filter(F.concat(F.split(text, "\n"), F.split(text, r"\n[ \t\r]*+\n")), _has_cue)
-    found = F.when(_has_cue(text), passages).otherwise(F.array())
-    return F.array_distinct(F.when(is_license_file, F.array_append(found, text)).otherwise(found))
+    """The notices of each section. Only licence files have several, and their whole text counts as the last."""
+
+    def in_section(section: Column) -> Column:
+        passages = F.filter(F.concat(F.split(section, _BLANK_LINE), F.split(section, "\n")), _has_cue)
+        return F.array_distinct(F.concat(F.when(is_license_file, F.array(section)).otherwise(F.array()), passages))
+
+    ruled = F.array_distinct(F.array_append(F.split(text, _RULED_LINE), text))
+    sections = F.when(is_license_file, ruled).when(_has_cue(text), F.array(text)).otherwise(F.array())
+    return F.transform(sections, in_section)
 
 
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
@@ -133,12 +146,16 @@ def _postings(spark: SparkSession, templates: Templates) -> DataFrame:
 
 def _own_licenses(listing: DataFrame, templates: Templates, min_cosine: float) -> DataFrame:
     """The files that have a licence of their ``own``, as a struct by which the best one sorts first."""
-    notices = listing.select("file_id", F.explode("notices").alias("text"))
+    sections = listing.select("file_id", F.posexplode("notices").alias("section", "texts"))
+    notices = sections.select("file_id", "section", F.posexplode("texts").alias("nth", "text"))
     notices = notices.withColumn("notice_id", F.unhex(F.md5("text")))
-    matches = closest_templates(notices.drop("file_id").distinct(), templates).where(F.col("cosine") >= min_cosine)
+    matches = closest_templates(notices.select("notice_id", "text").distinct(), templates)
+    matches = matches.where(F.col("cosine") >= min_cosine)
     matched = salted_lookup(notices.drop("text"), matches, ["notice_id"], "inner", spread_by="file_id")
-    rank = F.when(F.col("license") == RESERVED, 2).otherwise(0) - F.col("cosine")
-    best = matched.groupBy("file_id").agg(F.min(F.struct(rank.alias("rank"), "license", "cosine")).alias("best"))
+    is_reserved, is_clear = F.col("license") == RESERVED, F.col("cosine") >= CLEAR_COSINE
+    rank = (F.when(is_reserved, 2).otherwise(0) - F.col("cosine")).alias("rank")
+    precedence = F.struct(is_reserved, ~is_clear, F.when(is_clear, F.col("section")), rank, "section", "nth")
+    best = matched.groupBy("file_id").agg(F.min_by(F.struct(rank, "license", "cosine"), precedence).alias("best"))
 
     unknown = F.struct(F.lit(3.0).alias("rank"), F.lit(UNRECOGNISED).alias("license"), F.lit(None).alias("cosine"))
     own = F.coalesce("best", F.when(F.col("is_license_file"), unknown)).withField("license_path", F.col("kept.path"))
