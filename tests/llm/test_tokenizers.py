@@ -118,6 +118,15 @@ def test_stored_ids_are_edited_and_appended_to(spark, ranks_file, expected_ids):
     assert edited == {doc_id: expected_ids(text) for doc_id, text in texts.items()}
 
 
+def test_edits_of_unknown_ids_give_null_and_broken_inserts_are_mended(spark, ranks, ranks_file, expected_ids):
+    lists = [[ranks[b"a"]], [ranks[b"a"], 10**6], [-1], [None]]
+    stored = frame(spark, "doc_id long, token_ids array<int>", enumerate(lists))
+    # The insert is corrupted on purpose.
+    edits = stored.selectExpr("*", "null AS edit_start", "null AS edit_end", "string(X'62FF') AS insert")
+    edited = keyed(byte_bpe.apply_edits(edits, ranks_file), "doc_id", "token_ids")
+    assert edited == {0: expected_ids("ab\ufffd"), 1: None, 2: None, 3: None}
+
+
 def test_unknown_ids_decode_to_null(spark, ranks, ranks_file):
     lists = [None, [], [ranks[b"a"]], [ranks[b"a"], 10**6], [-1], [None]]
     decoded = byte_bpe.decode(frame(spark, "doc_id long, token_ids array<int>", enumerate(lists)), ranks_file)

@@ -47,6 +47,11 @@ class _Vocabulary:
         ids = np.frombuffer(b"".join(packed), np.int32)
         return pa.ListArray.from_arrays(offsets_of([len(text) // ids.itemsize for text in packed]), ids)
 
+    def splice(self, ids: list[int | None], start: int, end: int, insert: bytes) -> list[int] | None:
+        if not self.encoder.knows(ids):
+            return None
+        return self.encoder.splice(ids, start, end, insert.decode(errors="replace"))
+
     def decode(self, id_lists: pa.Array) -> pa.Array:
         unknown = len(self.spellings) - 1
         ids, firsts = id_lists.flatten().fill_null(unknown).to_numpy(), offsets_of(sizes_of(id_lists))
@@ -88,15 +93,16 @@ def apply_edits(edits: DataFrame, ranks_file: str, keep: Sequence[str] = ("doc_i
 
     The result equals encoding the edited text, but only the words that the edit touches are encoded. A null offset
     means the end of the text, so two of them append; null ids or inserts are empty. Offsets are clamped to the text,
-    and the remains of a character that an edit cuts through become U+FFFD.
+    and the remains of a character that an edit cuts through become U+FFFD. A list with a null or unknown id spells no
+    text, and becomes null.
     """
     vocabulary = _Vocabulary(edits.sparkSession, ranks_file)
 
     def edit_batch(*columns: pa.Array) -> list[pa.Array]:
         rows = zip(*(column.to_pylist() for column in columns))
-        edited = [vocabulary.encoder.splice(ids or [], start, end, insert or "") for ids, start, end, insert in rows]
+        edited = [vocabulary.splice(ids or [], start, end, insert or b"") for ids, start, end, insert in rows]
         return [pa.array(edited, pa.list_(pa.int32()))]
 
     start, end = (F.coalesce(name, F.lit(_END_OF_TEXT)) for name in ("edit_start", "edit_end"))
-    inputs = [F.col("token_ids"), start, end, F.col("insert")]
+    inputs = [F.col("token_ids"), start, end, F.col("insert").cast("binary")]
     return map_rows(edits, inputs, edit_batch, _IDS, keep, BATCH_SIZE)

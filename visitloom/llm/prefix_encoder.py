@@ -96,6 +96,9 @@ class PrefixEncoder:
         """The ids of a text, packed as 32-bit integers."""
         return b"".join(map(self._pieces.__getitem__, self._split(text)))
 
+    def knows(self, ids: Sequence[int | None]) -> bool:
+        return all(token_id in self._tokens for token_id in ids)
+
     def extend(self, data: bytes, last_tokens: list[bytes]) -> list[bytes]:
         """Complete ``last_tokens``, the table of a prefix of ``data``. That of the empty prefix is ``[b""]``."""
         ranks, fits = self._ranks, self._fits
