@@ -1,4 +1,4 @@
-"""Apply one corpus operator to a folder of tables, and write its result as Parquet."""
+"""Apply one corpus operator to tables or archives, and write its result as Parquet."""
 
 from __future__ import annotations
 
@@ -6,32 +6,52 @@ import inspect
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from visitloom.catalog import summary
 from visitloom.llm import queries
+from visitloom.llm.fixity import audit_replicas
+from visitloom.llm.licenses import scan_licenses
 from visitloom.session import session_builder
 from visitloom.sources.exports import next_run
 
+
+def file_licenses(spark: SparkSession, files: str) -> DataFrame:
+    """The own or inherited licence of every file in a set of repositories."""
+    return scan_licenses(spark.read.parquet(files))
+
+
+def replica_differences(spark: SparkSession, primary: str, mirror: str) -> DataFrame:
+    """The damaged, missing and moved records of two replicas of a web archive."""
+    return audit_replicas(spark, primary, mirror)
+
+
+# Each job with the options that name its inputs, in the order in which it takes them.
 JOBS = {
-    name: job
-    for name, job in inspect.getmembers(queries, inspect.isfunction)
-    if job.__module__ == queries.__name__ and not name.startswith("_")
+    **{
+        job: {"tables": "folder that holds each table as <table>.parquet"}
+        for name, job in inspect.getmembers(queries, inspect.isfunction)
+        if job.__module__ == queries.__name__ and not name.startswith("_")
+    },
+    file_licenses: {"files": "Parquet table with the columns repo, path and text"},
+    replica_differences: {"primary": "folder of .warc.gz files", "mirror": "folder that should hold the same files"},
 }
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = ArgumentParser(prog="visitloom.llm", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
-        command = commands.add_parser(name, help=summary(job), description=summary(job))
-        command.add_argument("--tables", required=True, help="folder that holds each table as <table>.parquet")
+    for job, inputs in JOBS.items():
+        command = commands.add_parser(job.__name__, help=summary(job), description=summary(job))
+        command.set_defaults(run=job)
+        for name, meaning in inputs.items():
+            command.add_argument(f"--{name}", required=True, help=meaning)
         command.add_argument("--output", required=True, help="folder in which every run gets a new subfolder")
     options = parser.parse_args(arguments)
 
     spark = SparkSession.getActiveSession() or session_builder(f"visitloom {options.job}").getOrCreate()
     path = next_run(spark, f"{options.output}/{options.job}")
-    JOBS[options.job](spark, options.tables).write.parquet(path)
+    options.run(spark, *(getattr(options, name) for name in JOBS[options.run])).write.parquet(path)
     print(path)
 
 
