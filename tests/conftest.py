@@ -19,7 +19,8 @@ TINY_SLICE_ROWS = "16"
 def spark(tmp_path_factory):
     session = (
         session_builder("visitloom-tests")
-        .master("local[*]")
+        # A task may fail once, as on a cluster, so that tests can show what a second attempt does.
+        .master("local[*,2]")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
