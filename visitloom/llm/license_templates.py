@@ -17,6 +17,11 @@ def _gnu(title: str, short: str, version: str, date: str) -> tuple[str, ...]:
     return *names, f"{title} Version {version}, {date}", header, f"{header} {warranty}"
 
 
+def _gnu_documentation(version: str, date: str) -> tuple[str, ...]:
+    title = f"GNU Free Documentation License, Version {version}"
+    return f"GFDL {version}", title, f"{title}, {date}"
+
+
 def _creative_commons(short: str, conditions: str) -> tuple[str, ...]:
     return f"CC {short} 4.0", f"Creative Commons {conditions} 4.0 International"
 
@@ -62,11 +67,14 @@ _BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONT
 _MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
     MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 
+_BOOST_TITLE = "Boost Software License - Version 1.0 - August 17th, 2003"
+
 TEMPLATES: dict[str, tuple[str, ...]] = {
     "AGPL-3.0": _gnu("GNU Affero General Public License", "AGPL", "3", "19 November 2007"),
     "Apache-2.0": ("Apache License, Version 2.0", "Apache License Version 2.0, January 2004", _APACHE_HEADER),
     "BSD-2-Clause": ("BSD 2-Clause License", f"{_BSD_CLAUSES} {_BSD_DISCLAIMER}"),
     "BSD-3-Clause": ("BSD 3-Clause License", f"{_BSD_CLAUSES} {_BSD_THIRD_CLAUSE} {_BSD_DISCLAIMER}"),
+    "BSL-1.0": ("BSL 1.0", "Boost Software License, Version 1.0", _BOOST_TITLE),
     "CC-BY-4.0": _creative_commons("BY", "Attribution"),
     "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
     "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
@@ -74,13 +82,21 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
     "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
     "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
     "CC0-1.0": ("CC0 1.0", "CC0 1.0 Universal Public Domain Dedication"),
+    "EPL-1.0": ("EPL 1.0", "Eclipse Public License - v 1.0"),
+    "EPL-2.0": ("EPL 2.0", "Eclipse Public License - v 2.0"),
+    "GFDL-1.2": _gnu_documentation("1.2", "November 2002"),
+    "GFDL-1.3": _gnu_documentation("1.3", "3 November 2008"),
+    "GPL-1.0": _gnu("GNU General Public License", "GPL", "1", "February 1989"),
     "GPL-2.0": _gnu("GNU General Public License", "GPL", "2", "June 1991"),
     "GPL-3.0": _gnu("GNU General Public License", "GPL", "3", "29 June 2007"),
     "ISC": ("ISC License", _ISC_GRANT),
+    "LGPL-2.0": _gnu("GNU Library General Public License", "LGPL", "2", "June 1991"),
     "LGPL-2.1": _gnu("GNU Lesser General Public License", "LGPL", "2.1", "February 1999"),
     "LGPL-3.0": _gnu("GNU Lesser General Public License", "LGPL", "3", "29 June 2007"),
     "MIT": ("MIT License", _MIT_GRANT, f"{_MIT_GRANT} {_MIT_CONDITIONS}"),
+    "MPL-1.1": ("MPL 1.1", "Mozilla Public License Version 1.1"),
     "MPL-2.0": ("MPL 2.0", "Mozilla Public License Version 2.0", _MPL_HEADER),
+    "PSF-2.0": ("PSF 2.0", "Python Software Foundation License Version 2"),
     "Unlicense": ("The Unlicense", "This is free and unencumbered software released into the public domain."),
     RESERVED: ("All rights reserved.", "Copyright (c). All rights reserved."),
 }
