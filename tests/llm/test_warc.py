@@ -144,6 +144,15 @@ def test_one_large_file_is_shared_between_tasks(spark, tmp_path):
     assert lost == [("primary", sum(map(len, members[:999])))]
 
 
+def test_a_large_file_among_many_small_ones_is_still_shared(spark, tmp_path):
+    (tmp_path / FILE).write_bytes(b"".join(random_members(random.Random(2), 1_000)))
+    for number in range(300):
+        (tmp_path / f"small-{number}.warc.gz").write_bytes(member(b"small"))
+    records = read_warc(spark, str(tmp_path), range_bytes=100_000).where(F.col("file") == FILE)
+    per_task = counted(records, F.spark_partition_id())
+    assert sum(per_task.values()) == 1_000 and len(per_task) > 4
+
+
 def test_a_tree_that_would_never_reach_a_root_is_refused():
     with pytest.raises(ValueError):
         TreeShape(fanout=1)

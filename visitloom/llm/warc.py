@@ -139,7 +139,8 @@ def map_records(
     n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / range_bytes))
     starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(range_bytes))
     ranges = archives.where("size > 0").withColumn("start", F.explode(starts))
-    return ranges.repartitionByRange(n_tasks, "path", "start").mapInArrow(scan, result)
+    # Every task gets equally many ranges. In the order of paths, those of a large file among small ones would bunch up.
+    return ranges.repartitionByRange(n_tasks, F.xxhash64("path", "start")).mapInArrow(scan, result)
 
 
 def scan_records(file: pa.NativeFile, start: int, stop: int, keep_bytes: int | None = None) -> Iterator[Record]:
