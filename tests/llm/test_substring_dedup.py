@@ -6,10 +6,12 @@ import pytest
 
 from tests.llm.corpus import counted, docs_of, prose, with_odd_rows, words
 from tests.support import keyed
-from visitloom.llm.substring_dedup import Repeats, remove_repeats
+from visitloom.llm.substring_dedup import Repeats, remove_repeats, repeats_by_length
 
 
-def plain_removal(rows, window):
+def removed_words(rows, window):
+    """For each row, the numbers of the words that it loses."""
+
     def windows(doc_id, text):
         found = words(text)
         for start in range(len(found) - window + 1):
@@ -20,7 +22,11 @@ def plain_removal(rows, window):
         first[passage] = min(place, first.get(passage, place))
     for doc_id, text in rows:
         starts = [place[2] for passage, place in windows(doc_id, text) if first[passage] < place]
-        removed = {start + step for start in starts for step in range(window)}
+        yield {start + step for start in starts for step in range(window)}
+
+
+def plain_removal(rows, window):
+    for (doc_id, text), removed in zip(rows, removed_words(rows, window)):
         kept = [word for number, word in enumerate(words(text)) if number not in removed]
         yield doc_id, len(words(text)), len(removed), kept
 
@@ -60,6 +66,30 @@ def test_spans_and_the_white_space_of_what_remains(spark):
     assert cleaned == {1: (rows[0][1], []), 2: ("First\tline\nlast\n\nline", [(2, 22)]), 3: (rows[2][1], [])}
 
 
+def test_windows_are_doubled_until_nothing_repeats(spark):
+    page = prose(8, 19)
+    rows = with_odd_rows([(1, f"{page} end"), (2, f"new {page} {page[:30]}"), (3, prose(9, 9)), (4, "la " * 11)])
+    spans = repeats_by_length(docs_of(spark, rows, clashing=["window", "id"]), Repeats(4, 4, chunk_bytes=200)).collect()
+    found = {(span.doc_id, span.window, number) for span in spans for number in range(span.start, span.stop)}
+    assert {span.window for span in spans} == {4, 8, 16}
+    assert found == {
+        (doc_id, window, number)
+        for window in (4, 8, 16, 32)
+        for (doc_id, _), removed in zip(rows, removed_words(rows, window))
+        for number in removed
+    }
+
+
+def test_an_empty_table_has_no_repeats_of_any_length(spark):
+    spans = repeats_by_length(docs_of(spark, []))
+    assert spans.columns == ["doc_id", "window", "start", "stop"] and spans.collect() == []
+
+
+def test_a_window_that_could_never_grow_is_refused():
+    with pytest.raises(ValueError):
+        Repeats(first_window=0)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")], [(1, prose(6, 50)), (2, prose(7, 50))]])
 def test_the_doubling_ends_when_no_candidate_is_left(spark, rows):
     assert_like_brute_force(spark, rows, Repeats())

@@ -2,7 +2,8 @@
 
 A window of words can repeat only if all shorter windows inside it do. So short windows are counted first, only the
 passages that consist of repeated ones are kept, and their windows are counted at twice the length, until no passage
-is left or the full length is reached. Any longer repeat is a run of repeated windows of that length.
+is left. ``repeats_by_length`` reports every level. ``remove_repeats`` needs them only up to its window, since any
+longer repeat is a run of repeated windows of that length.
 
 Documents are dealt into chunks of a few megabytes. A chunk offers each of its distinct windows once, packed by hash
 bucket, and hears back about those that other chunks hold too. So a passage in a third of all documents costs its
@@ -14,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +25,12 @@ from pyspark.sql import functions as F
 from visitloom.llm.batches import BATCH_BYTES, cut_bytes, equal_runs, map_rows, offsets_of, sizes_of, unpack
 from visitloom.llm.expressions import WORD_CHARACTER, let, with_fields
 from visitloom.llm.shuffles import prompt_shuffle_cleanup, with_findings
-from visitloom.llm.tables import doc_key, whole_text
+from visitloom.llm.tables import LAST_ID, doc_key, whole_text
 from visitloom.llm.words import Words, count_words, is_among, spread_ranges, window_hashes
 from visitloom.sources.scratch import materialize, staged
 
 _PASSAGES = "chunk long, id long, content long, start long, n_words long, text string"
+_SPANS = "doc_id long, window long, start long, stop long"
 
 # A window of the full length: 128 bits of hash, and where it starts. Big-endian, so that the bytes sort in that order.
 _OCCURRENCE = np.dtype([("hash", ">u8"), ("check", ">u8"), ("id", ">u8"), ("start", ">u4")])
@@ -49,6 +52,10 @@ class Repeats:
     chunk_bytes: int = BATCH_BYTES
     bucket_windows: int = 1_000_000
 
+    def __post_init__(self) -> None:
+        if min(self.window, self.first_window) < 1:
+            raise ValueError("a window holds at least one word")
+
 
 def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """Remove every word of a window whose words also start earlier: at a smaller ``doc_id``, or before in its text.
@@ -63,15 +70,8 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     with prompt_shuffle_cleanup(docs.sparkSession), _Level() as level:
         level.store(_in_chunks(docs, repeats))
         sizes = materialize(level.passages.select(doc, "n_words"), "document-sizes")
-        length = min(repeats.first_window, repeats.window)
-        while n_words := level.passages.agg(F.sum("n_words")).first()[0]:
-            n_buckets = max(docs.sparkSession.sparkContext.defaultParallelism, n_words // repeats.bucket_windows + 1)
-            if length == repeats.window:
-                _keep_later_occurrences(level, length, n_buckets)
-                break
-            next_length = min(2 * length, repeats.window)
-            _keep_candidates(level, length, next_length, n_buckets)
-            length = next_length
+        if first_level := next(_doubling(level, repeats), None):
+            _keep_later_occurrences(level, *first_level)
         removed = level.passages.where("n_words > 0").groupBy(doc)
         spans = removed.agg(F.sort_array(F.collect_set(span)).alias("removed_spans"))
         findings = materialize(sizes.distinct().join(spans, "doc", "left"), "repeated-spans")
@@ -79,6 +79,42 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     return with_fields(found, _cut(whole_text(), F.col("n_words"), F.col("removed_spans")))
 
 
+def repeats_by_length(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
+    """What ``remove_repeats`` would take at its window, at twice that, and so on until nothing so long repeats.
+
+    This tells stock phrases from copied pages, and shows what a choice of window would cost. Each row is a span of
+    word numbers, from ``start`` up to ``stop``, of a ``doc_id`` at one ``window``. Spans may overlap. Rows that share
+    an id give each span once, texts without repeats give no row, and other columns are ignored.
+    """
+    doc_id = F.nullif("id", F.lit(LAST_ID)).alias("doc_id")
+    stop = (F.col("start") + F.col("n_words")).alias("stop")
+    found = [docs.sparkSession.createDataFrame([], _SPANS).limit(0)]
+    with prompt_shuffle_cleanup(docs.sparkSession), _Level() as level:
+        level.store(_in_chunks(docs, repeats))
+        for length, n_buckets in _doubling(level, repeats):
+            with level.branch() as later:
+                _keep_later_occurrences(later, length, n_buckets)
+                spans = later.passages.select(doc_id, F.lit(length).cast("long").alias("window"), "start", stop)
+                found.append(materialize(spans.distinct(), "repeated-spans"))
+    return reduce(lambda shorter, longer: shorter.union(longer), found)
+
+
+def _doubling(level: _Level, repeats: Repeats) -> Iterator[tuple[int, int]]:
+    """Narrow ``level`` down until no passage survives.
+
+    From ``repeats.window`` on, pause at each length to give it and the number of buckets that its windows need.
+    """
+    min_buckets = level.passages.sparkSession.sparkContext.defaultParallelism
+    length = min(repeats.first_window, repeats.window)
+    while n_words := level.passages.agg(F.sum("n_words")).first()[0]:
+        n_buckets = max(min_buckets, n_words // repeats.bucket_windows + 1)
+        if length >= repeats.window:
+            yield length, n_buckets
+        next_length = min(2 * length, repeats.window) if length < repeats.window else 2 * length
+        _keep_candidates(level, length, next_length, n_buckets)
+        length = next_length
+
+
 class _Level(ExitStack):
     """The passages that are still in question. Only their newest scratch table is kept, and none after the block."""
 
@@ -88,6 +124,12 @@ class _Level(ExitStack):
         with self.pop_all():
             self.passages = self.enter_context(staged(passages, "passages"))
 
+    def branch(self) -> _Level:
+        """The same passages, to be narrowed down without changing this level."""
+        other = _Level()
+        other.passages = self.passages
+        return other
+
 
 def _in_chunks(docs: DataFrame, repeats: Repeats) -> DataFrame:
     """Every document as one passage. A chunk is named after its first row."""
