@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 from itertools import pairwise
 
 import numpy as np
@@ -16,11 +17,18 @@ from visitloom.llm.batches import ship_package
 from visitloom.llm.class_lm import ModelShape, score, train
 from visitloom.llm.queries import language_model_scores
 from visitloom.llm.tables import read_table
-from visitloom.llm.word_classes import SHARDS, class_gains, log_likelihood, neighbour_entries, neighbour_table
+from visitloom.llm.word_classes import (
+    SHARDS,
+    class_gains,
+    learn_classes,
+    log_likelihood,
+    neighbour_entries,
+    neighbour_table,
+)
 
 END = ""
 PARTS_OF_SPEECH = [[f"{part}{number}" for number in range(8)] for part in ("article", "noun", "verb")]
-SHAPE = ModelShape(n_classes=6, clustered_words=24, ending_groups=5, sweeps=3, broadcast_words=26)
+SHAPE = ModelShape(n_classes=6, ending_groups=5, sweeps=3, broadcast_words=26)
 
 
 def tokens(text):
@@ -56,6 +64,36 @@ def test_no_class_mixes_parts_of_speech(model):
     assert sum(map(len, classes)) == len(set.union(*classes))
 
 
+def test_every_word_that_is_frequent_enough_is_clustered_on_its_own(spark):
+    vocabulary = [f"w{number}" for number in range(21_000)]
+    model = train(docs_of(spark, list(enumerate([" ".join(vocabulary)] * 10))), ModelShape(sweeps=0))
+    units, _ = model.lexicon.value.look_up(pa.array(vocabulary))
+    assert len(set(units)) == len(vocabulary)
+
+
+def test_words_that_tasks_do_not_hold_get_the_same_classes_and_scores(spark, rows, settings):
+    docs, shape = docs_of(spark, [*rows, (600, f"noun1 {'y' * 100} " * 10)]), replace(SHAPE, sweeps=1)
+    held = train(docs, replace(shape, broadcast_words=1000, max_word_bytes=100))
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    joined = train(docs, replace(shape, broadcast_words=5))
+    assert len(joined.lexicon.value.words) == 5
+    assert sorted(row.rank for row in joined.word_ranks.collect()) == list(range(25))
+    assert np.array_equal(joined.classes, held.classes)
+    assert_same_rows(score(docs, joined).collect(), score(docs, held).collect())
+
+
+def test_a_million_words_can_be_clustered(spark):
+    def pairs_of(batches):
+        return ((999_999 - ids * 997, 999_999 - (ids + 1) % 1000 * 997) for ids in (b[0].to_numpy() for b in batches))
+
+    ship_package(spark)
+    classes, transitions = learn_classes(spark.range(1000, numPartitions=2), pairs_of, 1_000_000, 48, 1)
+    ((first, second),) = pairs_of([pa.record_batch({"id": np.arange(1000)})])
+    expected = np.zeros((48, 48))
+    np.add.at(expected, (classes[first], classes[second]), 1)
+    assert np.array_equal(transitions, expected)
+
+
 def test_each_shard_holds_what_follows_and_what_precedes_its_words(spark):
     def pairs_of(batches):
         return ((ids % 300, ids * ids % 291) for ids in (batch["id"].to_numpy() for batch in batches))

@@ -5,9 +5,9 @@
 Tokens are the words of a text with A-Z in lower case, and one end. Both factors are smoothed by adding one, with one
 extra word per class for those never seen.
 
-The commonest words are clustered one by one. Rarer ones, whose own neighbours say little, are clustered in groups by
-their last letters, which also gives unseen words a class. So every token counts in training, and yet the table from
-words to classes is bounded. Word counts are exact for the whole vocabulary: the commonest are broadcast, and the
+Every word that reaches ``min_count`` is clustered on its own. Rarer ones, whose own neighbours say little, are
+clustered in groups by their last letters, which also gives unseen words a class. So every token counts in training.
+Word counts are exact for the whole vocabulary. The commonest words are broadcast with their counts and ranks, and the
 rest are joined.
 """
 
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,17 +25,19 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitloom.llm.batches import bounded_batches, bytes_of, map_rows, ship_package
+from visitloom.llm.batches import bounded_batches, bytes_of, map_rows, offsets_of, ship_package
 from visitloom.llm.shuffles import prompt_shuffle_cleanup
 from visitloom.llm.tables import named, whole_text
 from visitloom.llm.word_classes import Pairs, learn_classes
 from visitloom.llm.words import Words
 from visitloom.operators.joins import salted_lookup
-from visitloom.sources.scratch import materialize
+from visitloom.sources.scratch import materialize, staged
 
 BATCH_BYTES = 8 << 20
 ENDING_BYTES = 3
 
+_JOINED = "array<struct<word: string, rank: long>>"
+
 
 @dataclass(frozen=True)
 class ModelShape:
@@ -42,8 +45,8 @@ class ModelShape:
 
     Attributes:
         n_classes: the classes, of which the end of a text has one to itself.
-        clustered_words: how many of the commonest words choose their class on their own.
-        min_count: how often a word must occur for that. Rarer ones would only memorise their few neighbours.
+        min_count: how often a word must occur to choose its class on its own. Rarer ones would only memorise their
+            few neighbours.
         ending_groups: the groups in which all other words choose theirs.
         sweeps: how often each word and group may change its class.
         broadcast_words: the most words whose counts every task holds. It doesn't affect the result.
@@ -51,7 +54,6 @@ class ModelShape:
     """
 
     n_classes: int = 48
-    clustered_words: int = 20_000
     min_count: int = 10
     ending_groups: int = 2_039
     sweeps: int = 3
@@ -61,31 +63,36 @@ class ModelShape:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The commonest words, commonest first, with their counts."""
+    """The commonest words with their counts, and their ranks among the ``n_clustered`` words, or -1 if too rare."""
 
     words: pa.Array
     counts: np.ndarray
+    ranks: np.ndarray
+    n_clustered: int
     shape: ModelShape
 
-    @property
-    def n_clustered(self) -> int:
-        return int(np.count_nonzero(self.counts[: self.shape.clustered_words] >= self.shape.min_count))
-
     @property
     def n_units(self) -> int:
-        """What is clustered: the end as 0, then the ending groups, then the commonest words."""
+        """What is clustered: the end as 0, then the ending groups, then the words by rank."""
         return 1 + self.shape.ending_groups + self.n_clustered
 
-    def look_up(self, spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's unit, and its count, which is 0 if the word isn't held here."""
-        ranks = pc.index_in(spellings, self.words).fill_null(-1).to_numpy().astype(np.int64)
+    def look_up(self, spellings: pa.Array, joined: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's unit, and its count, which is 0 if the word isn't held here.
+
+        Clustered words that aren't held here are found in ``joined``, the column that ``_with_joined_ranks`` adds.
+        """
+        places = _places(spellings, self.words)
+        ranks = np.append(self.ranks, -1)[places]
+        if joined is not None and len(more := joined.flatten()):
+            more_ranks = np.append(more.field("rank").to_numpy(), -1)
+            ranks = np.maximum(ranks, more_ranks[_places(spellings, more.field("word"))])
         data, offsets = bytes_of(spellings)
         endings = np.zeros(len(spellings), np.int64)
         for back in range(1, ENDING_BYTES + 1):
             is_long_enough = np.diff(offsets) >= back
             endings[is_long_enough] = endings[is_long_enough] * 256 + data[offsets[1:][is_long_enough] - back]
-        groups, is_clustered = self.shape.ending_groups, (ranks >= 0) & (ranks < self.n_clustered)
-        return 1 + np.where(is_clustered, groups + ranks, endings % groups), np.append(self.counts, 0)[ranks]
+        groups = self.shape.ending_groups
+        return 1 + np.where(ranks >= 0, groups + ranks, endings % groups), np.append(self.counts, 0)[places]
 
 
 @dataclass(frozen=True)
@@ -94,13 +101,15 @@ class ClassModel:
 
     Attributes:
         word_counts: every training ``word`` with its count ``n``.
-        lexicon: the part of those that tasks hold.
+        word_ranks: those that are clustered on their own, with their ``rank``.
+        lexicon: the part of both that tasks hold.
         classes: the class of each unit of the lexicon.
         transitions: how often each class follows each other in training.
         class_words: the distinct training tokens of each class.
     """
 
     word_counts: DataFrame
+    word_ranks: DataFrame
     lexicon: Broadcast[Lexicon]
     classes: np.ndarray
     transitions: np.ndarray
@@ -115,24 +124,27 @@ def train(docs: DataFrame, shape: ModelShape = ModelShape()) -> ClassModel:
     with prompt_shuffle_cleanup(spark):
         counts = texts.mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
         counts = materialize(counts, "word-counts")
-        lexicon = _commonest(counts, shape)
+        ranks = _ranked(counts.where(F.col("n") >= shape.min_count))
+        rare = counts.where(F.col("n") < shape.min_count)
+        lexicon = _commonest(ranks, rare, shape)
         shared = spark.sparkContext.broadcast(lexicon)
 
         def unit_pairs(batches: Iterator[pa.RecordBatch]) -> Pairs:
             for batch in bounded_batches(batches, "text", BATCH_BYTES):
                 words = _tokens(batch["text"])
-                yield _with_ends(shared.value.look_up(words.spellings)[0][words.codes], words)
+                yield _with_ends(shared.value.look_up(words.spellings, batch["joined"])[0][words.codes], words)
 
-        classes, transitions = learn_classes(texts, unit_pairs, lexicon.n_units, shape.n_classes, shape.sweeps)
+        with _with_joined_ranks(texts, ranks, shared) as rows:
+            classes, transitions = learn_classes(rows, unit_pairs, lexicon.n_units, shape.n_classes, shape.sweeps)
 
     def class_of(spellings: pa.Array) -> list[pa.Array]:
-        return [pa.array(classes[shared.value.look_up(spellings)[0]])]
+        return [pa.array(classes[shared.value.look_up(spellings)[0]], pa.int64())]
 
-    class_words = np.zeros(shape.n_classes)
+    class_words = np.bincount(classes[1 + shape.ending_groups :], minlength=shape.n_classes).astype(float)
     class_words[0] = transitions.any()
-    for number, n_words in map_rows(counts, [F.col("word")], class_of, "c long", []).groupBy("c").count().collect():
-        class_words[number] = n_words
-    return ClassModel(counts, shared, classes, transitions, class_words)
+    for number, n_words in map_rows(rare, [F.col("word")], class_of, "c long", []).groupBy("c").count().collect():
+        class_words[number] += n_words
+    return ClassModel(counts, ranks, shared, classes, transitions, class_words)
 
 
 def score(docs: DataFrame, model: ClassModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -143,8 +155,9 @@ def score(docs: DataFrame, model: ClassModel, keep: Sequence[str] = ("doc_id",))
     and ``train_tokens`` all of those. They replace kept columns of these names.
     """
     rows = docs.select(F.struct(*map(named, keep)).alias("kept"), whole_text().alias("text"))
-    partial = _score_in_tasks(rows, model).withColumn("row_id", F.monotonically_increasing_id())
-    partial = materialize(partial, "partial-scores")
+    with prompt_shuffle_cleanup(docs.sparkSession), _with_joined_ranks(rows, model.word_ranks, model.lexicon) as rows:
+        partial = _score_in_tasks(rows, model).withColumn("row_id", F.monotonically_increasing_id())
+        partial = materialize(partial, "partial-scores")
     rare = partial.select("row_id", F.explode("rare_words").alias("word"))
     rare = salted_lookup(rare, model.word_counts, ["word"], "inner", spread_by="row_id").groupBy("row_id")
     rare = rare.agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_log_counts"))
@@ -180,10 +193,49 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words.spellings, "n": counts}).filter(pa.array(counts > 0))
 
 
-def _commonest(counts: DataFrame, shape: ModelShape) -> Lexicon:
-    short = counts.where(F.octet_length("word") <= shape.max_word_bytes)
-    top = short.orderBy(F.desc("n"), "word").limit(max(shape.broadcast_words, shape.clustered_words)).toArrow()
-    return Lexicon(top["word"].combine_chunks(), top["n"].to_numpy(), shape)
+def _places(spellings: pa.Array, words: pa.Array) -> np.ndarray:
+    """Where each spelling stands in ``words``, or -1."""
+    return pc.index_in(spellings, words).fill_null(-1).to_numpy()
+
+
+def _ranked(counts: DataFrame) -> DataFrame:
+    """Add each word's ``rank`` from 0, commonest first. Tasks number their own ranges, which are then closed up."""
+    numbers = {"part": F.spark_partition_id(), "number": F.monotonically_increasing_id()}
+    numbered = materialize(counts.orderBy(F.desc("n"), "word").withColumns(numbers), "word-ranks")
+    parts = sorted(numbered.groupBy("part").agg(F.min("number"), F.count("*")).collect())
+    shifts = [0] * (parts[-1].part + 1 if parts else 1)
+    for (part, first, _), start in zip(parts, offsets_of([size for _, _, size in parts])):
+        shifts[part] = first - int(start)
+    return numbered.select("word", "n", (F.col("number") - F.lit(shifts)[F.col("part")]).alias("rank"))
+
+
+def _commonest(ranks: DataFrame, rare: DataFrame, shape: ModelShape) -> Lexicon:
+    short = ranks.union(rare.withColumn("rank", F.lit(-1))).where(F.octet_length("word") <= shape.max_word_bytes)
+    top = short.orderBy(F.desc("n"), "word").limit(shape.broadcast_words).toArrow()
+    return Lexicon(top["word"].combine_chunks(), top["n"].to_numpy(), top["rank"].to_numpy(), ranks.count(), shape)
+
+
+@contextmanager
+def _with_joined_ranks(rows: DataFrame, ranks: DataFrame, lexicon: Broadcast[Lexicon]) -> Iterator[DataFrame]:
+    """Add ``joined``, for as long as the block lasts: the clustered words of each ``text`` that tasks don't hold."""
+    held = lexicon.value
+    if np.count_nonzero(held.ranks >= 0) == held.n_clustered:
+        yield rows.withColumn("joined", F.array().cast(_JOINED))
+        return
+
+    def missing_words(texts: pa.Array) -> list[pa.Array]:
+        words = _tokens(texts)
+        missing = words.where((_places(words.spellings, lexicon.value.words) < 0)[words.codes])
+        return [pa.ListArray.from_arrays(missing.offsets, missing.spellings.take(missing.codes))]
+
+    is_long = F.octet_length("word") > held.shape.max_word_bytes
+    others = ranks.where(is_long | (F.col("rank") > int(held.ranks.max(initial=-1)))).drop("n")
+    with staged(rows.withColumn("row_id", F.monotonically_increasing_id()), "numbered-texts") as numbered:
+        missing = map_rows(numbered, [F.col("text")], missing_words, "words array<string>", ["row_id"], BATCH_BYTES)
+        with staged(missing.select("row_id", F.explode(F.array_distinct("words")).alias("word")), "words") as wanted:
+            found = salted_lookup(wanted, others, ["word"], "inner", spread_by="row_id").groupBy("row_id")
+            found = found.agg(F.collect_list(F.struct("word", "rank")).alias("joined"))
+            yield numbered.join(found, "row_id", "left").drop("row_id")
 
 
 def _score_in_tasks(rows: DataFrame, model: ClassModel) -> DataFrame:
@@ -197,9 +249,9 @@ def _score_in_tasks(rows: DataFrame, model: ClassModel) -> DataFrame:
     following = (transitions + 1) / (class_tokens[:, None] + len(transitions))
     log_factors, n_ends = np.log10(following / (class_tokens + model.class_words + 1)), class_tokens[0]
 
-    def partial_scores(texts: pa.Array) -> list[pa.Array]:
+    def partial_scores(texts: pa.Array, joined: pa.Array) -> list[pa.Array]:
         words = _tokens(texts)
-        units, counts = lexicon.value.look_up(words.spellings)
+        units, counts = lexicon.value.look_up(words.spellings, joined)
         token_counts = np.insert(counts[words.codes], words.offsets[1:], n_ends)
         first_tokens = words.offsets[:-1] + np.arange(len(texts))
         rare = words.where((counts == 0)[words.codes])
@@ -210,4 +262,4 @@ def _score_in_tasks(rows: DataFrame, model: ClassModel) -> DataFrame:
         return [*map(pa.array, [words.lengths + 1, *sums]), rare_words]
 
     schema = "n_tokens long, n_known long, log_counts double, log_class_factors double, rare_words array<string>"
-    return map_rows(rows, [F.col("text")], partial_scores, schema, ["kept"], BATCH_BYTES)
+    return map_rows(rows, [F.col("text"), F.col("joined")], partial_scores, schema, ["kept"], BATCH_BYTES)

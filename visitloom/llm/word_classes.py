@@ -5,7 +5,8 @@ class and put it where the likelihood is highest. As in Uszkoreit and Brants (20
 at the same time, a third of the vocabulary per step, and the class counts are then made exact again.
 
 Words are numbers below ``n_words`` here, and 0 is the text boundary, which keeps class 0 to itself. Their neighbours
-are kept in SHARDS packed rows, whose size is bounded by the vocabulary however large the corpus is.
+are kept in SHARDS packed rows, whose size is bounded by the vocabulary however large the corpus is. Of the other
+shards' words a task holds only the classes, one byte each for up to 256 classes.
 """
 
 from __future__ import annotations
@@ -22,13 +23,13 @@ from visitloom.llm.batches import equal_runs
 from visitloom.sources.scratch import staged
 
 SHARDS = 128
-MAX_WORDS = 2**18
 STEPS_PER_SWEEP = 3
 
 _TASKS_PER_MERGE = 1000
 _ROUNDING = 1e-6
 _PENDING_ENTRIES = 4_000_000
-_BLOCKS = "shard int, keys binary, counts binary"
+_KEY_BITS = 56
+_BLOCKS = "shard int, size long, keys binary, counts binary"
 _FOLLOWING, _PRECEDING = 0, 1
 
 Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
@@ -42,9 +43,12 @@ def learn_classes(
     ``pairs_of`` turns batches of ``rows`` into arrays of words and of the words that follow them. A step that doesn't
     raise the likelihood is undone. The result doesn't depend on how ``rows`` is partitioned.
     """
-    if n_words > MAX_WORDS or n_classes < 2:
-        raise ValueError(f"clustering takes at most {MAX_WORDS} words and at least 2 classes")
-    classes = np.concatenate([[0], np.arange(n_words - 1) % (n_classes - 1) + 1])
+    if n_classes < 2:
+        raise ValueError("clustering takes at least 2 classes")
+    if 2 * (n_words // SHARDS + 1) * n_words > 2**_KEY_BITS:
+        raise OverflowError(f"the pairs of {n_words} words can't be numbered in 64 bits")
+    classes = np.zeros(n_words, np.min_scalar_type(n_classes - 1))
+    classes[1:] = np.resize(np.arange(1, n_classes).astype(classes.dtype), n_words - 1)
     with staged(neighbour_table(rows, pairs_of, n_words), "word-neighbours") as neighbours:
         transitions = _count_transitions(neighbours, classes, n_classes)
         for sweep, step in product(range(1, sweeps + 1), range(STEPS_PER_SWEEP)):
@@ -98,31 +102,40 @@ def neighbour_entries(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterat
 
 
 def _keys(words: np.ndarray, side: int, others: np.ndarray, n_words: int) -> np.ndarray:
-    """Numbers that sort by shard, word, side and neighbour. The shard is in the upper 32 bits."""
+    """Numbers that sort by shard, word, side and neighbour. The shard lies above the lowest _KEY_BITS bits."""
     words = words.astype(np.int64)
-    return (words % SHARDS << 32) + (words // SHARDS * 2 + side) * n_words + others
+    return (words % SHARDS << _KEY_BITS) + (words // SHARDS * 2 + side) * n_words + others
 
 
 def _fields(keys: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The words, sides and neighbours that ``keys`` stand for."""
-    slots, others = np.divmod(keys.astype(np.uint32), np.uint32(n_words))
-    return (slots >> 1) * SHARDS + (keys >> 32), slots & 1, others
+    slots, others = np.divmod(keys & (2**_KEY_BITS - 1), n_words)
+    return (slots >> 1) * SHARDS + (keys >> _KEY_BITS), slots & 1, others
 
 
 def _pack(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """Sorted keys and their counts as one block per shard, the counts in the narrowest type that holds them."""
-    runs = list(equal_runs(keys >> 32))
-    shards = pa.array([keys[run.start] >> 32 for run in runs], pa.int32())
-    packed_keys = pa.array([keys[run].astype(np.uint32).tobytes() for run in runs], pa.binary())
-    narrowed = (counts[run].astype(np.min_scalar_type(counts[run].max())).tobytes() for run in runs)
-    return pa.record_batch({"shard": shards, "keys": packed_keys, "counts": pa.array(narrowed, pa.binary())})
+    """Sorted keys and their counts as one block per shard, both in the narrowest type that holds them."""
+    runs = list(equal_runs(keys >> _KEY_BITS))
+
+    def narrowed(values: np.ndarray) -> pa.Array:
+        blocks = (values[run].astype(np.min_scalar_type(values[run].max())).tobytes() for run in runs)
+        return pa.array(blocks, pa.binary())
+
+    shards = pa.array([keys[run.start] >> _KEY_BITS for run in runs], pa.int32())
+    sizes = pa.array([run.stop - run.start for run in runs], pa.int64())
+    packed_keys = narrowed(keys & (2**_KEY_BITS - 1))
+    return pa.record_batch({"shard": shards, "size": sizes, "keys": packed_keys, "counts": narrowed(counts)})
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Pairs:
+    def widened(block: pa.Scalar, size: int) -> np.ndarray:
+        values = block.as_buffer()
+        return np.frombuffer(values, f"u{values.size // size}").astype(np.int64)
+
     for batch in batches:
-        for shard, keys, counts in zip(batch["shard"].to_pylist(), batch["keys"], batch["counts"]):
-            keys, counts = np.frombuffer(keys.as_buffer(), np.uint32), counts.as_buffer()
-            yield keys + np.int64(shard << 32), np.frombuffer(counts, f"u{counts.size // len(keys)}").astype(np.int64)
+        shards, sizes = batch["shard"].to_pylist(), batch["size"].to_pylist()
+        for shard, size, keys, counts in zip(shards, sizes, batch["keys"], batch["counts"]):
+            yield widened(keys, size) + (shard << _KEY_BITS), widened(counts, size)
 
 
 def _totals(blocks: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -134,7 +147,7 @@ def _totals(blocks: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np
 
 def _merged_shards(batches: Iterator[pa.RecordBatch]) -> Pairs:
     """Add up blocks that arrive sorted by shard, a few million entries at a time."""
-    for _, blocks in groupby(_unpack(batches), key=lambda block: block[0][0] >> 32):
+    for _, blocks in groupby(_unpack(batches), key=lambda block: block[0][0] >> _KEY_BITS):
         held, n_pending = [], 0
         for block in blocks:
             held.append(block)
@@ -147,7 +160,7 @@ def _merged_shards(batches: Iterator[pa.RecordBatch]) -> Pairs:
 def _count_transitions(neighbours: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, sides, others, counts in neighbour_entries(batches, len(classes)):
-            cells = classes[words] * n_classes + classes[others]
+            cells = classes[words].astype(np.int64) * n_classes + classes[others]
             totals = np.bincount(cells, counts * (sides == _FOLLOWING), n_classes**2)
             yield pa.record_batch({"totals": [totals.tobytes()]})
 
@@ -160,11 +173,11 @@ def _exchange(movers: DataFrame, classes: np.ndarray, transitions: np.ndarray) -
         for entries in neighbour_entries(batches, len(classes)):
             shard = int(entries[0][0] % SHARDS)
             moved = _exchange_shard(entries, classes.copy(), transitions.copy())
-            yield pa.record_batch({"shard": [shard], "classes": [moved[shard::SHARDS]]})
+            yield pa.record_batch({"shard": [shard], "classes": [moved[shard::SHARDS].tobytes()]})
 
     proposed = classes.copy()
-    for shard, moved in movers.mapInArrow(exchange, "shard long, classes array<long>").collect():
-        proposed[shard::SHARDS] = moved
+    for shard, moved in movers.mapInArrow(exchange, "shard long, classes binary").collect():
+        proposed[shard::SHARDS] = np.frombuffer(moved, classes.dtype)
     return proposed
 
 
