@@ -1,6 +1,7 @@
 """Licence matching and inheritance on a made-up set of repositories."""
 
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -56,6 +57,34 @@ def test_headers_and_notices_are_recognised_wherever_they_stand(spark):
     assert not runs_python(found)
 
 
+def test_every_short_template_is_recognised_as_a_bare_header(spark):
+    texts = {f"# {text}": name for name, texts in TEMPLATES.items() for text in texts if len(text) < 100}
+    texts |= {
+        "Released under GPLv3": "GPL-3.0",
+        "Available under CC-BY-NC 4.0": "CC-BY-NC-4.0",
+        "Distributed under MPL 2.0": "MPL-2.0",
+        "Released under MIT": "MIT",
+        'version = "1.2"': None,
+        "Mit Freunden.": None,
+        "The 2nd.": None,
+        "Of nd and with.": None,
+    }
+    found = scan_licenses(frame(spark, FILES, [(text, "x.py", f"{text}\n{prose(1, 30)}") for text in texts]))
+    assert keyed(found, "repo", "license") == texts
+
+
+@pytest.mark.parametrize("min_cosine", [0.4, 0.8])
+def test_no_passage_is_skipped_that_matches_a_template_of_the_caller(spark, min_cosine):
+    rng, colours = random.Random(1), "red green blue black white pink grey brown teal the".split()
+    templates = {"A": ["red green green", "blue"], "B": ["green black white"], "C": ["white white red pink"]}
+    texts = [" ".join(rng.choices(colours, k=rng.randint(1, 8))) for _ in range(400)]
+    closest = closest_templates(frame(spark, "notice_id long, text string", enumerate(texts)), templates).collect()
+    expected = {str(row.notice_id): row.license for row in closest if row.cosine >= min_cosine}
+    files = frame(spark, FILES, [("r", str(number), text) for number, text in enumerate(texts)])
+    found = scan_licenses(files, templates, min_cosine).where("license IS NOT NULL")
+    assert len(expected) > 20 and keyed(found, "path", "license") == expected
+
+
 def test_a_licence_file_is_not_taken_for_a_licence_that_it_bundles(spark):
     clauses = TEMPLATES["BSD-3-Clause"][-1].replace("copyright holder", "Example Team").replace(". ", ".\n\n")
     bundled = f"Name: helper\n\n{TEMPLATES['Apache-2.0'][1]}\n\n{TEMPLATES['Apache-2.0'][-1]}"

@@ -1,17 +1,17 @@
 """Find the licence of every file in a set of repositories or sites. No Python runs in tasks.
 
-A file's notices are its lines and blank-line-separated blocks that speak of licensing, wherever in it they stand, and
-in a licence file also the whole text and each section between ruled lines. Each distinct notice is compared once with
-all templates, by the cosine of sparse TF-IDF vectors. A file without a licence of its own inherits from the nearest
-directory that has a licence file.
+A file's notices are its lines and blank-line-separated blocks that could match a template, wherever in it they stand,
+and in a licence file also the whole text and each section between ruled lines. Each distinct notice is compared once
+with all templates, by the cosine of sparse TF-IDF vectors. A file without a licence of its own inherits from the
+nearest directory that has a licence file.
 """
 
 from __future__ import annotations
 
 import json
+import math
+import re
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,17 +27,13 @@ CLEAR_COSINE = 0.85
 UNRECOGNISED = "NOASSERTION"
 MAX_BROADCAST_CHARACTERS = 8_000_000
 
-# What a passage must contain, in lower case, to be a notice.
-CUES = (
-    "licen", "copyright", "rights reserved", "public domain", "creative commons", "cc by", "cc0", "permission",
-    "redistrib",
-)
 # The words in which a notice wraps the name of any licence. They carry no weight.
 FILLER_WORDS = (
     "a", "and", "are", "available", "code", "content", "details", "distributed", "file", "for", "identifier", "is",
     "it", "licence", "licenced", "license", "licensed", "of", "project", "published", "released", "see", "software",
     "spdx", "terms", "the", "this", "under", "v", "version", "work",
 )
+_LICENSING_TERM = r"licen|^(spdx|under)$"
 _LICENSE_FILE_NAME = r"(?i)^((un)?licen[sc]e|copying)([-_][\w.-]*+|\.(txt|md|rst|lesser))?$"
 _BLANK_LINE = r"\n[ \t\r]*+\n"
 _RULED_LINE = r"\n[ \t]*+[-=*_]{3,}+[ \t\r]*+(?=\n)"
@@ -69,7 +65,7 @@ def scan_licenses(
         "repo",
         let(parts, lambda names: F.slice(names, 1, F.greatest(F.size(names) - 1, F.lit(0)))).alias("directory"),
         is_license_file.alias("is_license_file"),
-        _notices(whole_text(), is_license_file).alias("notices"),
+        _notices(whole_text(), is_license_file, _Prefilter(files.sparkSession, templates, min_cosine)).alias("notices"),
     )
     listing = materialize(listing, "file-listing")
     own = materialize(_own_licenses(listing, templates, min_cosine), "own-licenses")
@@ -109,26 +105,77 @@ def closest_templates(notices: DataFrame, templates: Templates = TEMPLATES) -> D
     return best.where(F.col("best").isNotNull()).select("notice_id", "best.license", cosine.alias("cosine"))
 
 
-def _has_cue(text: Column) -> Column:
-    return let(F.lower(text), lambda lowered: reduce(or_, [lowered.contains(cue) for cue in CUES]))
+class _Prefilter:
+    """Tests that spare the comparison of passages which can't match any of the templates.
 
+    A passage's cosine is at most the length of the template's unit vector over their shared terms. So the cues are
+    each template's heaviest words, as many as it takes for the rest to stay below ``min_cosine``. Numbers are cues
+    only of templates without words: "version 1.2" names no licence, however close it is to "GFDL 1.2". Nor does a
+    lone abbreviation in a passage that says nothing of licensing: "mit" and "sa" are everyday words.
+    """
 
-def _notices(text: Column, is_license_file: Column) -> Column:
+    def __init__(self, spark: SparkSession, templates: Templates, min_cosine: float) -> None:
+        # Cosines are rounded to six digits before they are compared.
+        self._least_square = max(min_cosine - 1e-6, 0.0) ** 2
+        template, is_word = Window.partitionBy("license", "nth"), F.col("term").rlike(r"^\p{L}")
+        rest = F.sum(F.col("weight") ** 2).over(template.orderBy(is_word, "weight", "term"))
+        is_cue = (rest >= self._least_square) & (is_word | ~F.max(is_word).over(template))
+        weights = _postings(spark, templates).select("term", F.inline("postings"))
+        uses = weights.select("term", is_cue.alias("is_cue"), F.xxhash64("license", "nth").alias("template"))
+        terms = uses.groupBy("term").agg(F.max("is_cue"), F.collect_list("template")).collect()
+        self._known, self._cues = [term for term, _, _ in terms], [term for term, is_chosen, _ in terms if is_chosen]
+        used_by = json.dumps({term: users for term, _, users in terms})
+        self._used_by = F.from_json(F.lit(used_by), "map<string, array<long>>")
+        words = {word for texts in templates.values() for text in texts for word in re.findall(r"[^\W\d_]+", text)}
+        whole_templates = {text.strip() for texts in templates.values() for text in texts}
+        self._abbreviations = sorted(word.lower() for word in words - whole_templates if word.isupper())
+
+    def has_cue(self, text: Column) -> Column:
+        return self._holds_cue(_terms(text))
+
+    def may_match(self, passage: Column) -> Column:
+        def passes(terms: Column) -> Column:
+            return self._holds_cue(terms) & self._is_known_enough(terms) & ~self._is_stray_word(terms)
+
+        return let(_terms(passage), passes)
+
+    def _is_stray_word(self, terms: Column) -> Column:
+        known = F.array_distinct(F.filter(terms, lambda term: term.isin(self._known)))
+        users = F.flatten(F.transform(known, lambda term: self._used_by[term]))
+        shares_no_pair = F.size(users) == F.size(F.array_distinct(users))
+        is_lone_abbreviation = shares_no_pair & F.exists(known, lambda term: term.isin(self._abbreviations))
+        return is_lone_abbreviation & ~F.exists(terms, lambda term: term.rlike(_LICENSING_TERM))
+
+    def _holds_cue(self, terms: Column) -> Column:
+        return F.exists(terms, lambda term: term.isin(self._cues))
+
+    def _is_known_enough(self, terms: Column) -> Column:
+        """Terms of no template have the highest idf and only lengthen a vector, while (1 + ln tf)^2 <= 4 / e * tf."""
+        known = 4 / math.e * F.size(F.filter(terms, lambda term: term.isin(self._known)))
+        unknown = F.size(F.array_distinct(F.filter(terms, lambda term: ~term.isin(*self._known, *FILLER_WORDS))))
+        return known * (1 - self._least_square) >= unknown * self._least_square
+
+
+def _notices(text: Column, is_license_file: Column, prefilter: _Prefilter) -> Column:
     """The notices of each section. Only licence files have several, and their whole text counts as the last."""
 
     def in_section(section: Column) -> Column:
-        passages = F.filter(F.concat(F.split(section, _BLANK_LINE), F.split(section, "\n")), _has_cue)
+        passages = F.filter(F.concat(F.split(section, _BLANK_LINE), F.split(section, "\n")), prefilter.may_match)
         return F.array_distinct(F.concat(F.when(is_license_file, F.array(section)).otherwise(F.array()), passages))
 
     ruled = F.array_distinct(F.array_append(F.split(text, _RULED_LINE), text))
-    sections = F.when(is_license_file, ruled).when(_has_cue(text), F.array(text)).otherwise(F.array())
+    sections = F.when(is_license_file, ruled).when(prefilter.has_cue(text), F.array(text)).otherwise(F.array())
     return F.transform(sections, in_section)
 
 
-def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
+def _terms(text: Column) -> Column:
     """Terms are words and version numbers in lower case, where 2.0 is 2."""
-    terms = F.regexp_extract_all(F.regexp_replace(F.lower("text"), r"\.0\b", ""), F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0)
-    found = texts.select(*keys, F.explode(terms).alias("term")).where(~F.col("term").isin(*FILLER_WORDS))
+    return F.regexp_extract_all(F.regexp_replace(F.lower(text), r"\.0\b", ""), F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0)
+
+
+def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
+    found = texts.select(*keys, F.explode(_terms(F.col("text"))).alias("term"))
+    found = found.where(~F.col("term").isin(*FILLER_WORDS))
     return found.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
