@@ -44,9 +44,11 @@ def edits_between(one, other, matching):
     """The distance of two lines if they match, else None."""
     if one == other:
         return 0
-    if min(len(one), len(other)) >= matching.min_chars and abs(len(one) - len(other)) <= matching.max_edits:
+    longer = max(len(one), len(other))
+    allowed = matching.max_edits if longer >= matching.min_chars else int(longer >= matching.one_edit_chars)
+    if abs(len(one) - len(other)) <= allowed:
         distance = levenshtein(one, other)
-        return distance if distance <= matching.max_edits else None
+        return distance if distance <= allowed else None
     return None
 
 
@@ -62,7 +64,9 @@ def test_banded_distance_is_exact_up_to_its_limit_and_sketches_never_object(spar
         assert distance == min(levenshtein(one, other), limit + 1) and (is_allowed or distance > limit), (one, other)
 
 
-@pytest.mark.parametrize("matching", [LineMatching(1, 2), LineMatching(2, 8, cell_side=3), LineMatching(4, 8)])
+@pytest.mark.parametrize(
+    "matching", [LineMatching(1, 2), LineMatching(2, 8, cell_side=3), LineMatching(4, 8), LineMatching(cell_side=1)]
+)
 def test_the_join_finds_exactly_the_pairs_that_brute_force_finds(spark, matching):
     lines = line_families(matching.max_edits)
     pairs = combinations(dict.fromkeys(filter(words, lines)), 2)
@@ -71,6 +75,20 @@ def test_the_join_finds_exactly_the_pairs_that_brute_force_finds(spark, matching
     assert len(expected) > 30 and counted(found, *found.columns) == counted(expected)
 
 
+def test_short_lines_are_allowed_one_edit_and_meet_longer_variants(spark):
+    # The notices are made up for this test.
+    matches = [
+        ("Copyright 2023 Acme", "Copyright 2024 Acme", 1),
+        ("Subscribe to updates", "Subscribe to update", 1),
+        ("Read the full story", "Read the full story >", 2),
+        ("[Share this article]", "Share this article", 2),
+        ("Back to top", "Back to top!", 1),
+    ]
+    lines = [line for match in matches for line in match[:2]] + ["short", "shirt", "Page 12 of 34", "Page 13 of 35"]
+    found = similar_lines(docs_of(spark, list(enumerate(lines))))
+    assert counted(found, *found.columns) == counted(matches)
+
+
 def test_lines_from_one_template_are_not_all_compared_and_no_match_is_lost(spark, monkeypatch):
     rng, matching, comparisons = random.Random(1), LineMatching(cell_side=16), []
     names = ["".join(rng.choices(ascii_lowercase, k=15)) for _ in range(3_000)]

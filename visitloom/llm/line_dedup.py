@@ -3,7 +3,8 @@
 Similar lines are found by segment partitioning (Pass-Join; Li, Deng, Wang and Feng, 2011). A line is indexed by
 ``max_edits + 1`` disjoint segments, of which that many edits must leave one whole and barely moved. Every line probes
 the index with the few substrings that could be such a segment of a line of its length or slightly shorter. Lengths are
-grouped in bands that share their segment width, so that most lines probe a single band.
+grouped in bands that share their segment width, so that most lines probe a single band. Short lines are allowed one
+edit, and have an index of their own with two segments.
 
 Only hashes are shuffled for all lines. Copies are combined before the first shuffle, and texts are fetched only for
 lines that share a segment. Where thousands do, as lines from one template, they are indexed again without their common
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -34,17 +35,19 @@ MAX_PEELINGS = 3
 
 @dataclass(frozen=True)
 class LineMatching:
-    """When two lines count as the same.
+    """When two lines count as the same. The longer of them decides how many edits are allowed.
 
     Attributes:
         max_edits: the most characters that may be inserted, deleted or replaced.
-        min_chars: shorter lines match only their exact copies, since a few edits turn them into anything.
+        min_chars: shorter lines are allowed one edit at most, since a few edits turn them into anything.
         cell_side: about how many lines of a crowded segment one task holds. It doesn't affect the result.
+        one_edit_chars: lines that are also shorter than this are allowed none, since one edit makes another word.
     """
 
     max_edits: int = 2
     min_chars: int = 20
     cell_side: int = CELL_SIDE
+    one_edit_chars: int = 12
 
     def __post_init__(self) -> None:
         if self.min_chars < self.narrowest_band:
@@ -55,6 +58,15 @@ class LineMatching:
         return 2 ** self.max_edits.bit_length()
 
 
+@dataclass(frozen=True)
+class _Index:
+    """The segments by which lines of ``shortest`` to ``longest`` characters meet those within ``edits`` of them."""
+
+    edits: int
+    shortest: int
+    longest: int = 2**31 - 1
+
+
 def dedupe_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """Add ``clean_text``, ``n_lines`` and ``n_removed_lines``, replacing columns of these names.
 
@@ -87,7 +99,7 @@ def _linked_lines(docs: DataFrame, matching: LineMatching) -> Iterator[tuple[Dat
     with (
         prompt_shuffle_cleanup(docs.sparkSession),
         staged(_distinct_lines(texts, matching), "distinct-lines") as lines,
-        staged(_shared_segments(lines.select("line_id", "buckets"), matching), "shared-segments") as entries,
+        staged(_shared_segments(lines.select("line_id", "buckets")), "shared-segments") as entries,
         staged(_fetch(texts, lines.join(entries, "line_id", "left_semi")), "candidate-lines") as candidates,
     ):
         yield lines, _links(_thin_crowds(entries, candidates, matching).join(candidates, "line_id"), matching)
@@ -97,7 +109,7 @@ def _distinct_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
     """One row per distinct line, with the ``place`` where it first occurs and its index ``buckets``."""
     line = F.col("line")
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(has_word(line))
-    hashed = _with_buckets(lines.withColumn("scope", F.lit(0)), matching).select(
+    hashed = _with_buckets(lines.withColumn("scope", F.lit(0)), _indexes(matching)).select(
         F.xxhash64(line).alias("digest"),
         F.hash(line).alias("checksum"),
         "length",
@@ -111,46 +123,64 @@ def _distinct_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
     )
 
 
-def _with_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
+def _indexes(matching: LineMatching) -> list[_Index]:
+    """Each index reaches as far below the lines that are allowed its edits as their variants can be shorter."""
+    indexes = [_Index(matching.max_edits, matching.min_chars - matching.max_edits)]
+    if matching.max_edits and matching.one_edit_chars < matching.min_chars:
+        indexes.append(_Index(1, max(matching.one_edit_chars - 1, 1), matching.min_chars - 1))
+    return indexes
+
+
+def _allowed_edits(length: Column, matching: LineMatching) -> Column:
+    when_short = F.when(length >= matching.one_edit_chars, min(matching.max_edits, 1)).otherwise(0)
+    return F.when(length >= matching.min_chars, matching.max_edits).otherwise(when_short)
+
+
+def _with_buckets(lines: DataFrame, indexes: list[_Index]) -> DataFrame:
     """Add the ``length`` of each ``line``, and the ``buckets`` in which it meets lines of the same ``scope``."""
     length, band, lowest_band = F.col("length"), F.col("band"), F.col("lowest_band")
-    lower = F.when(lowest_band < band, _buckets(lowest_band, matching)).otherwise(F.array())
-    return (
-        lines.withColumn("length", F.length("line"))
-        .withColumn("band", _band(length, matching))
-        .withColumn("lowest_band", _band(F.greatest(length - matching.max_edits, F.lit(matching.min_chars)), matching))
-        .withColumn("buckets", F.when(length >= matching.min_chars, F.concat(_buckets(band, matching), lower)))
-    )
+    lines = lines.withColumns({"length": F.length("line"), "buckets": F.array().cast("array<long>")})
+    for index in indexes:
+        lower = F.when(lowest_band < band, _buckets(lowest_band, index, is_own=False)).otherwise(F.array())
+        extended = F.concat("buckets", _buckets(band, index, is_own=True), lower)
+        is_indexed = length.between(index.shortest, index.longest)
+        lines = (
+            lines.withColumn("band", _band(length, index))
+            .withColumn("lowest_band", _band(F.greatest(length - index.edits, F.lit(index.shortest)), index))
+            .withColumn("buckets", F.when(is_indexed, extended).otherwise(F.col("buckets")))
+        )
+    return lines
 
 
-def _band(length: Column, matching: LineMatching) -> Column:
+def _band(length: Column, index: _Index) -> Column:
     """The shortest length of the band that holds ``length``. There are eight bands per doubling."""
-    step = F.greatest(F.pow(2, F.floor(F.log2(length)) - 3).cast("int"), F.lit(matching.narrowest_band))
+    step = F.greatest(F.pow(2, F.floor(F.log2(length)) - 3).cast("int"), F.lit(2 ** index.edits.bit_length()))
     return length - length % step
 
 
-def _buckets(band: Column, matching: LineMatching) -> Column:
-    """The index keys of a line in a band: first those of its segments, then those of the shifted probes.
+def _buckets(band: Column, index: _Index, is_own: bool) -> Column:
+    """The index keys of a line in a band. The lowest bit tells the segments in its own band from probes.
 
     Some whole segment has at most as many edits before it as segments, and likewise after it. So segments are laid
     from both ends of the line, and each is probed only as far off as it has segments between it and its end.
     """
-    last = matching.max_edits
+    last = index.edits
     width = F.floor(band / (last + 1)).cast("int")
 
     def key(number: int, shift: int) -> Column:
         start = number * width if 2 * number <= last else F.col("length") - (last + 1 - number) * width
-        return F.xxhash64("scope", band, F.lit(number), F.col("line").substr(start + shift + 1, width))
+        digest = F.xxhash64("scope", band, F.lit(number), F.col("line").substr(start + shift + 1, width))
+        return F.shiftleft(digest, 1).bitwiseOR(int(is_own and not shift))
 
     reaches = {number: min(number, last - number) for number in range(last + 1)}
     shifted = [key(number, shift) for number, reach in reaches.items() for shift in range(-reach, reach + 1) if shift]
     return F.array(*(key(number, 0) for number in reaches), *shifted)
 
 
-def _shared_segments(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    entries = lines.select("*", F.posexplode("buckets").alias("nth", "bucket"))
-    entries = entries.withColumn("is_host", F.col("nth") <= matching.max_edits).drop("buckets", "nth")
-    return shared_buckets(entries, "line_id")
+def _shared_segments(lines: DataFrame) -> DataFrame:
+    entries = lines.withColumn("key", F.explode("buckets"))
+    entries = entries.withColumns({"bucket": F.shiftright("key", 1), "is_host": F.col("key").bitwiseAND(1) == 1})
+    return shared_buckets(entries.drop("buckets", "key"), "line_id")
 
 
 def _thin_crowds(entries: DataFrame, candidates: DataFrame, matching: LineMatching) -> DataFrame:
@@ -181,8 +211,8 @@ def _thin_crowds(entries: DataFrame, candidates: DataFrame, matching: LineMatchi
         core = line.substr(head + 1, F.length(line) - head - tail).alias("line")
         scope = F.xxhash64(F.left(line, head), F.right(line, tail)).alias("scope")
         cores = members.where("is_worthwhile").select("line_id", core, scope).distinct()
-        cores = _with_buckets(cores, replace(matching, min_chars=matching.narrowest_band))
-        finer = materialize(_shared_segments(cores.select("line_id", line, "buckets"), matching), "shared-segments")
+        cores = _with_buckets(cores, [_Index(matching.max_edits, matching.narrowest_band)])
+        finer = materialize(_shared_segments(cores.select("line_id", line, "buckets")), "shared-segments")
         done += [members.where("NOT is_worthwhile"), finer.where(~is_crowd)]
         crowds = finer.where(is_crowd)
     return reduce(lambda one, other: one.union(other), (part.select(entries.columns) for part in [*done, crowds]))
@@ -212,7 +242,8 @@ def _links(entries: DataFrame, matching: LineMatching) -> DataFrame:
     growth = F.col("guest.length") - F.col("host.length")
     is_new_pair = (growth > 0) | (F.col("host.line_id") < F.col("guest.line_id"))
     is_close = growth.between(0, limit) & sketches_allow(F.col("host.sketch"), F.col("guest.sketch"), limit)
-    is_match = F.when(is_close & is_new_pair, banded_distance(host.line, guest.line, limit) <= limit)
+    allowed = _allowed_edits(F.col("guest.length"), matching)
+    is_match = F.when(is_close & is_new_pair, banded_distance(host.line, guest.line, limit) <= allowed)
     links = guests.alias("guest").join(hosts.alias("host"), ["bucket", "cell"]).where(is_match)
     return links.select(F.least(host, guest).alias("earlier"), F.greatest(host, guest).alias("later"))
 
