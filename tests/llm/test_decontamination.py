@@ -70,6 +70,24 @@ def test_reordered_and_restyled_items_are_caught_and_clean_texts_are_not(spark):
     assert counted(flagged, *columns) == counted((doc_id, *verdict) for (doc_id, _), verdict in zip(rows, found))
 
 
+def test_a_large_benchmark_takes_two_passes_and_gives_the_same_matches(spark, tiny_slices):
+    items = [(number, f"{prose('shared', 5)} {prose(number, 12)}") for number in range(6)]
+    texts = [f"{prose(100 + number, 9)} {items[number % 6][1][: 30 + number]}" for number in range(90)]
+    rows = with_odd_rows(list(enumerate(reversed(texts))))
+    benchmark = frame(spark, ITEMS, [*items, items[0], (None, items[1][1]), (7, None), (8, "word")])
+    docs, n_read = docs_of(spark, rows), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    joined = benchmark_matches(docs.mapInArrow(count, docs.schema), benchmark, Overlap(block_bytes=100))
+    expected = counted(benchmark_matches(docs, benchmark), *joined.columns)
+    assert len(expected) > 30 and counted(joined, *joined.columns) == expected
+    assert n_read.value <= 2 * len(rows)
+
+
 def test_an_empty_corpus_and_an_empty_benchmark(spark):
     text = prose(1, 20)
     assert flag_contaminated(docs_of(spark, []), frame(spark, ITEMS, [(1, text)])).collect() == []

@@ -1,15 +1,15 @@
 """Find the documents that hold a benchmark item, even with its sentences reordered or a few words changed.
 
-The benchmark is indexed by its seeds, the runs of ``min_match`` words, and broadcast in blocks of bounded size. Each
-block takes one pass over the corpus, in which a task joins its documents' seeds to the index. Where the shared seeds
-could cover enough of an item, greedy string tiling measures how much of it the document really holds.
+Documents meet items by their seeds, the runs of ``min_match`` words. A small benchmark is broadcast as an index, to
+which each task joins its documents' seeds. A larger one stays in the cluster, where the seeds of both sides are joined
+as tables. Where the shared seeds could cover enough of an item, greedy string tiling measures how much of it the
+document really holds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +17,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitloom.llm.batches import BATCH_BYTES, bounded_batches, equal_runs, ship_package
-from visitloom.llm.shuffles import with_findings
+from visitloom.llm.batches import BATCH_BYTES, bounded_batches, equal_runs, map_rows, ship_package
+from visitloom.llm.shuffles import prompt_shuffle_cleanup, with_findings
 from visitloom.llm.tables import doc_key, whole_text
 from visitloom.llm.tiling import greedy_tiles
 from visitloom.llm.words import Words, is_among, spread_ranges, window_hashes
-from visitloom.sources.scratch import materialize
+from visitloom.operators.joins import lookup, salted_lookup
+from visitloom.sources.scratch import materialize, staged
 
 _MATCHES = "doc_id long, doc struct<id: long, content: long>, item_id long, coverage double, n_tiles long"
 _FILTER_BITS = 22
+_BITMAP_WORDS = 2**21
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,7 @@ class Overlap:
     Attributes:
         min_match: the fewest consecutive words that count as shared. Shorter items never match.
         min_coverage: the share of the item's words that tiles must cover.
-        block_bytes: the most benchmark text that is broadcast at once. It doesn't affect the result.
+        block_bytes: the most benchmark text that is broadcast; more is joined. It doesn't affect the result.
     """
 
     min_match: int = 4
@@ -73,22 +75,96 @@ def _matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFra
     ship_package(docs.sparkSession)
     text = F.make_valid_utf8(whole_text()).alias("text")
     texts = docs.select(F.col("doc_id").cast("long"), doc_key().alias("doc"), text)
-    passes = (_search(texts, _SeedIndex(*block, overlap)) for block in _blocks(benchmark, overlap.block_bytes))
-    return reduce(lambda found, more: found.union(more), passes)
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[tuple[list[int | None], list[str]]]:
-    """The ids and texts of the items, in at least one block. Only a single item can exceed ``block_bytes``."""
-    ids, texts, held = [], [], 0
-    items = benchmark.select(F.col("item_id").cast("long"), "text", F.octet_length("text")).where(F.col("text") != "")
-    for item_id, text, n_bytes in items.toLocalIterator():
-        if texts and held + n_bytes > block_bytes:
-            yield ids, texts
-            ids, texts, held = [], [], 0
-        ids.append(item_id)
-        texts.append(text)
-        held += n_bytes
-    yield ids, texts
+    items = benchmark.select(F.col("item_id").cast("long"), text).where(F.col("text") != "")
+    if (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) > overlap.block_bytes:
+        return _join(texts, items, overlap)
+    block = items.toArrow()
+    return _search(texts, _SeedIndex(block["item_id"].to_pylist(), block["text"].to_pylist(), overlap))
+
+
+def _join(texts: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
+    """The matches with a benchmark of any size, in two passes over the corpus: one for seeds and one for tiles."""
+    with (
+        prompt_shuffle_cleanup(texts.sparkSession),
+        staged(items.withColumn("item", F.monotonically_increasing_id()), "benchmark-items") as items,
+        staged(_item_seeds(items, overlap.min_match), "item-seeds") as item_seeds,
+        staged(_doc_seeds(texts, _seed_bitmap(item_seeds), overlap.min_match), "document-seeds") as doc_seeds,
+        staged(_promising_pairs(doc_seeds, item_seeds, overlap), "promising-pairs") as pairs,
+    ):
+        pairs = salted_lookup(pairs, items.withColumnRenamed("text", "item_text"), ["item"], "inner", spread_by="doc")
+        return materialize(_tiled(lookup(texts, pairs, ["doc"], "inner"), overlap), "benchmark-matches")
+
+
+def _seed_batches(
+    batches: Iterator[pa.RecordBatch], min_match: int
+) -> Iterator[tuple[pa.RecordBatch, Words, np.ndarray, np.ndarray]]:
+    """Bounded batches, each with its words, the places in them at which seeds start, and those seeds."""
+    for batch in bounded_batches(batches, "text", BATCH_BYTES):
+        words = _plain_words(batch["text"])
+        starts = words.window_starts(min_match)
+        yield batch, words, starts, window_hashes(words.hashes(), min_match)[starts].view(np.int64)
+
+
+def _item_seeds(items: DataFrame, min_match: int) -> DataFrame:
+    """Each distinct ``seed`` of each ``item``, with the places at which it ``starts`` and the item's ``n_words``."""
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, words, starts, seeds in _seed_batches(batches, min_match):
+            rows = words.text_numbers()[starts]
+            origin = {"item": batch["item"].take(rows), "n_words": words.lengths[rows]}
+            yield pa.record_batch(origin | {"seed": seeds, "start": starts - words.offsets[rows]})
+
+    exploded = items.mapInArrow(explode, "item long, n_words long, seed long, start long")
+    return exploded.groupBy("item", "n_words", "seed").agg(F.collect_list("start").alias("starts"))
+
+
+def _seed_bitmap(item_seeds: DataFrame) -> np.ndarray:
+    """A table of fixed size with one bit set for each seed. It keeps most other seeds out of the shuffle."""
+    word = F.shiftright("seed", 6).bitwiseAND(_BITMAP_WORDS - 1).alias("word")
+    used = item_seeds.groupBy(word).agg(F.expr("bit_or(shiftleft(1L, int(seed & 63)))").alias("bits")).toArrow()
+    bitmap = np.zeros(_BITMAP_WORDS, np.int64)
+    bitmap[used["word"].to_numpy()] = used["bits"].to_numpy()
+    return bitmap
+
+
+def _doc_seeds(texts: DataFrame, bitmap: np.ndarray, min_match: int) -> DataFrame:
+    """Each distinct ``seed`` of each ``doc`` that has its bit set in ``bitmap``."""
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, words, starts, seeds in _seed_batches(batches, min_match):
+            is_set = (bitmap[(seeds >> 6) & (_BITMAP_WORDS - 1)] >> (seeds & 63)) & 1 == 1
+            rows = words.text_numbers()[starts[is_set]]
+            yield pa.record_batch({"doc": batch["doc"].take(rows), "seed": seeds[is_set]})
+
+    return texts.mapInArrow(explode, "doc struct<id: long, content: long>, seed long").distinct()
+
+
+def _promising_pairs(doc_seeds: DataFrame, item_seeds: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each ``doc`` with each ``item`` of which its seeds cover enough. Tiles cover no more."""
+    hits = salted_lookup(doc_seeds, item_seeds, ["seed"], "inner", spread_by="doc").groupBy("doc", "item", "n_words")
+    shared = hits.agg(F.sort_array(F.flatten(F.collect_list("starts"))).alias("starts"))
+    gains = F.transform("starts", lambda start, n: F.least(start - F.get("starts", n - 1), F.lit(overlap.min_match)))
+    covered = F.aggregate(gains, F.lit(0).cast("long"), lambda total, gain: total + gain)
+    return shared.where(covered / F.col("n_words") >= overlap.min_coverage).select("doc", "item")
+
+
+def _tiled(pairs: DataFrame, overlap: Overlap) -> DataFrame:
+    """The matches among pairs of a ``text`` and an ``item_text``."""
+    min_match = overlap.min_match
+
+    def measure(texts: pa.Array, item_texts: pa.Array) -> list[pa.Array]:
+        coverages, n_tiles = [], []
+        both = map(_plain_words, (texts, item_texts))
+        for text, item in zip(*(np.split(words.hashes(), words.offsets[1:-1]) for words in both)):
+            starts = np.flatnonzero(is_among(window_hashes(text, min_match), np.sort(window_hashes(item, min_match))))
+            tiles = greedy_tiles(item.tolist(), _excerpts(text, starts, min_match), min_match)
+            coverages.append(sum(tile.length for tile in tiles) / len(item))
+            n_tiles.append(len(tiles))
+        return [pa.array(coverages), pa.array(n_tiles)]
+
+    inputs, keep = [F.col("text"), F.col("item_text")], ["doc_id", "doc", "item_id"]
+    measured = map_rows(pairs, inputs, measure, "coverage double, n_tiles long", keep)
+    return measured.where(F.col("coverage") >= overlap.min_coverage)
 
 
 def _search(texts: DataFrame, index: _SeedIndex) -> DataFrame:
