@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import counted, prose, with_odd_rows
-from tests.support import assert_same_rows, frame, keyed
+from tests.support import assert_same_rows, frame, keyed, task_figures
 from visitloom.llm import byte_bpe, queries, sql
 from visitloom.llm.__main__ import main
 from visitloom.llm.tables import TABLE_SCHEMAS, tokenizer_path
@@ -97,3 +97,12 @@ def test_a_query_matches_its_sql(spark, request, query, folder):
         expected = connection.sql(getattr(sql, query.__name__.upper()))
         assert result.columns == expected.columns
         assert_same_rows(result.collect(), expected.fetchall())
+
+
+def test_removing_near_duplicates_gathers_no_anchor_visits_on_the_driver(spark, tmp_path):
+    spark.range(20_000).selectExpr("id AS doc_id", "concat('w', id div 2) AS text").write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    with task_figures(spark, lambda metrics: metrics.resultSize()) as sent:
+        kept = corpus_pipeline.remove_near_duplicates(spark, docs, str(tmp_path))
+        assert kept.selectExpr("count(*)", "max(doc_id % 2)").first() == (10_000, 0)
+    assert max(map(sum, sent)) < 150_000

@@ -75,9 +75,14 @@ def run_together(spark, queries, data_dirs):
     return lambda query, data_dir: runs[query, data_dir].result()
 
 
-@contextmanager
 def shuffle_reads(spark):
     """Gives a list that, after the block, holds for each of its stages the rows that each task read from shuffles."""
+    return task_figures(spark, lambda metrics: metrics.shuffleReadMetrics().recordsRead())
+
+
+@contextmanager
+def task_figures(spark, figure):
+    """Gives a list that, after the block, holds for each of its stages a ``figure`` out of each task's metrics."""
     context, group, stages = spark.sparkContext, uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -89,7 +94,7 @@ def shuffle_reads(spark):
     for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
         tasks = store.taskList(stage, 0, 1_000)
         metrics = (tasks.apply(number).taskMetrics() for number in range(tasks.size()))
-        stages.append([task.get().shuffleReadMetrics().recordsRead() for task in metrics if task.isDefined()])
+        stages.append([figure(task.get()) for task in metrics if task.isDefined()])
 
 
 def skewed_log(spark, n_rows, hot_user="'gateway'"):

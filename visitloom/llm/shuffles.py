@@ -43,10 +43,13 @@ def shared_buckets(entries: DataFrame, member: str) -> DataFrame:
 
     Every entry is a guest of its ``bucket``, to be compared with those that are marked ``is_host``. A bucket's entries
     are spread over tasks by the column ``member``.
+
+    Neither side of the join is broadcast. Entries come out of an explode, which Spark estimates at one row per input
+    row, so it would take millions of them for a small table and gather them on the driver.
     """
     counts = F.count_if("is_host").alias("n_hosts"), F.count("*").alias("n_guests"), salts_used(member, F.lit(True))
     shared = entries.groupBy("bucket").agg(*counts).where("n_hosts > 0 AND n_guests > 1")
-    return lookup_by_salts(entries, shared, ["bucket"], member, "inner")
+    return lookup_by_salts(entries, shared.hint("merge"), ["bucket"], member, "inner")
 
 
 def in_cells(entries: DataFrame, member: str, side: int = CELL_SIDE) -> tuple[DataFrame, DataFrame]:

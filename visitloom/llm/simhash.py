@@ -74,7 +74,7 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     Ties go to the text with the smallest hash, and of rows with the same id and text one stays.
     """
     key = unused_name(docs, "doc")
-    firsts = _groups(docs, settings)[1].select(F.col("first_doc").alias(key)).distinct()
+    firsts = _groups(docs, settings)[1].select(F.col("first_doc").alias(key)).distinct().hint("merge")
     return docs.withColumn(key, doc_key()).dropDuplicates([key]).join(firsts, key, "left_semi").drop(key)
 
 
