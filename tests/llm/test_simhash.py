@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import counted, docs_of, prose, with_odd_rows, words
-from tests.support import frame, keyed
+from tests.support import frame, keyed, task_figures
 from visitloom.llm.queries import simhash_groups
 from visitloom.llm.shuffles import in_cells, shared_buckets
 from visitloom.llm.simhash import SimHash, drop_near_duplicates, fingerprint_components, near_duplicate_groups
 from visitloom.llm.tables import read_table
+from visitloom.sources.scratch import materialize
 
 LOWER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
 
@@ -95,3 +96,10 @@ def test_a_crowded_bucket_is_dealt_into_small_cells_in_which_each_pair_meets_onc
     sizes = [keyed(side.groupBy("cell").count(), "cell", "count") for side in (hosts, guests)]
     assert max(*sizes[0].values(), *sizes[1].values()) < 80
     assert sum(n_hosts * sizes[1][cell] for cell, n_hosts in sizes[0].items()) == 200 * 600
+
+
+def test_anchor_visits_are_not_gathered_on_the_driver(spark):
+    fingerprints = materialize(spark.range(20_000).select(F.xxhash64("id").alias("fingerprint")), "fingerprints")
+    with task_figures(spark, lambda metrics: metrics.resultSize()) as sent:
+        assert fingerprint_components(fingerprints).isEmpty()
+    assert max(map(sum, sent)) < 500_000

@@ -130,7 +130,8 @@ def _groups(docs: DataFrame, settings: SimHash) -> tuple[DataFrame, DataFrame]:
         members = distinct.select("fingerprint", "doc_id", "doc", F.coalesce("root", "fingerprint").alias("root"))
         members = materialize(members, "fingerprint-groups")
     leaders = members.groupBy("root").agg(*firsts, salts_used("fingerprint", F.lit(True)))
-    leaders = leaders.withColumnsRenamed({"doc_id": "component_id", "doc": "first_doc"})
+    # There are nearly as many leaders as documents, and a broadcast of them takes many times their size on disk.
+    leaders = leaders.withColumnsRenamed({"doc_id": "component_id", "doc": "first_doc"}).hint("merge")
     return rows, lookup_by_salts(members.select("fingerprint", "root"), leaders, ["root"], "fingerprint").drop("root")
 
 
