@@ -24,6 +24,7 @@ from visitloom.shop import Shop
 from visitloom.sources.csv_delivery import USER_FEED, read_csv_files
 from visitloom.sources.scratch import materialize
 from visitloom.streaming.ingest import LogIngest
+from visitloom.streaming.live_tables import LiveRepairedVisits
 
 
 @pytest.fixture
@@ -169,3 +170,17 @@ def test_reports_share_the_snapshot_and_open_only_the_days_they_need(spark, awkw
     monkeypatch.setattr(Shop, "logs", lambda _: pytest.fail("the log was opened again"))
     for job, expected in zip(jobs, from_the_log):
         assert_same_rows(job(spark, awkward_dir, config, str(tmp_path)).collect(), expected)
+
+
+def test_a_large_batch_shuffles_about_as_much_as_a_rebuild_and_equals_it(spark, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    job, is_new = LiveRepairedVisits(spark, str(tmp_path)), F.hash("log_id") % 2 == 0
+    visits = job.prepare(skewed_log(spark, 60_000).selectExpr("*", "TIMESTAMP_NTZ '2018-06-01' AS received_at"))
+    job.process(visits.where(~is_new), 0)
+    with shuffle_reads(spark) as revising:
+        job.process(visits.where(is_new), 1)
+        stored = materialize(job.result(), "stored")
+    with shuffle_reads(spark) as rebuilding:
+        rebuilt = materialize(repair_visits(visits.drop("received_at"), DEFAULT_PERIOD), "rebuilt")
+    assert sum(map(sum, revising)) < 2 * sum(map(sum, rebuilding))
+    assert stored.count() == rebuilt.count() and rebuilt.exceptAll(stored.select(rebuilt.columns)).isEmpty()

@@ -51,16 +51,26 @@ def repair_visits(
     and only they take other columns through a shuffle.
     """
     stored = materialize(_slimmed(visits, period), "visits")
+    complete, filled = repair_stored(stored, period, match_null_keys=match_null_keys, tie_break=tie_break)
+    return complete.unionByName(filled)
+
+
+def repair_stored(
+    stored: DataFrame, period: Period, *, match_null_keys: bool = True, tie_break: Order = BY_LOG_ID
+) -> tuple[DataFrame, DataFrame]:
+    """``repair_visits`` for a table that is cheap to read again: the visits that report both labels, and the others."""
     kept = in_period(fill_times(stored, match_null_keys=match_null_keys, row_id=tie_break[-1]), period)
 
     is_complete = known(*SOURCE_COLUMNS)
-    details = [name for name in visits.columns if name not in (*VISIT_COLUMNS, tie_break[-1])]
+    # A complete visit is shuffled only to lend its labels, so it takes no more than those and its place in the order.
+    ordering = tie_break if all(isinstance(part, str) for part in tie_break) else (*VISIT_COLUMNS, tie_break[-1])
+    details = [name for name in kept.columns if name not in ("web_client_id", "visit_ts", *SOURCE_COLUMNS, *ordering)]
     narrow = kept.withColumns({name: F.when(~is_complete, verbatim(name)) for name in details})
     paired = fill_from_previous(narrow, match_null_keys=match_null_keys, tie_break=tie_break)
     had_gap = (F.col("activity_source") != "own") | (F.col("product_source") != "own")
     complete = kept.where(is_complete).withColumns(dict.fromkeys(SOURCE_COLUMNS.values(), F.lit("own")))
     filled = fill_from_user_mode(materialize(paired.where(had_gap), "previous-filled"), complete, tie_break[-1])
-    return complete.unionByName(filled)
+    return complete, filled
 
 
 @contextmanager

@@ -1,16 +1,21 @@
-"""Work out how repaired visits change when log rows are added or corrected, without repairing everything again.
+"""Work out how repaired visits change when log rows are added or corrected.
 
 A new row reaches other rows along the same paths that fills take: it can lend a time, which moves a visit within
 its client; that changes who precedes whom; and that changes a user's commonest value. Each step stores the keys that
 it reached, and the next picks their rows out of the history. While those keys are few, Spark broadcasts them, so the
 history is only scanned. Even of a client or user that is in every batch, little more than aggregates is shuffled.
+
+A bulk change reaches most clients, and every one of those steps would shuffle the history. Its fills are instead worked
+out in one pass over all visits, and compared with the stored ones.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitloom.config import Period
@@ -25,6 +30,7 @@ from visitloom.operators.repair import (
     fill_from_user_mode,
     fill_times,
     in_period,
+    repair_stored,
     without_fills,
 )
 from visitloom.sources.scratch import materialize
@@ -32,11 +38,23 @@ from visitloom.sources.scratch import materialize
 # What decides the time that a row borrows or lends.
 LENDING_KEYS = ["log_id", *CLIENT_PRODUCT, "user_id"]
 
+# A bulk change has more rows than this, and more than this share of the stored visits.
+BULK_ROWS_SETTING = "spark.visitloom.bulkChangeRows"
+DEFAULT_BULK_ROWS = 10_000
+BULK_SHARE = 0.01
+
 _CLIENT_HOUR = ["web_client_id", "hour"]
+_SOURCES = ["time_source", *SOURCE_COLUMNS.values()]
 
 
 def revise_repair(
-    repaired: DataFrame, visits: DataFrame, changed: DataFrame, period: Period, *, match_null_keys: bool = True
+    repaired: DataFrame,
+    visits: DataFrame,
+    changed: DataFrame,
+    period: Period,
+    *,
+    match_null_keys: bool = True,
+    appended: bool = False,
 ) -> DataFrame:
     """The rows in which ``repaired`` differs from a full repair of ``visits``, as ``compare_versions`` gives them.
 
@@ -45,7 +63,44 @@ def revise_repair(
         visits: all normalised visits after the change.
         changed: a stored table with the normalised LENDING_KEYS of every row that was added, corrected or removed
             since, in its old version as well as its new one.
+        appended: whether ``changed`` holds whole visits with new ids, which were appended to the stored table
+            ``visits``. A bulk change then needs neither a copy of that table nor a join to find them.
     """
+    if not _is_bulk(changed, visits if appended else repaired):
+        return _trace_change(repaired, visits, changed, period, match_null_keys)
+    if appended:
+        return _append_in_bulk(repaired, visits, changed, period, match_null_keys)
+    return _trace_change(repaired, visits, changed, period, match_null_keys)
+
+
+def _is_bulk(changed: DataFrame, stored: DataFrame) -> bool:
+    n_changed, floor = changed.count(), int(changed.sparkSession.conf.get(BULK_ROWS_SETTING, str(DEFAULT_BULK_ROWS)))
+    return n_changed > floor and n_changed > BULK_SHARE * stored.count()
+
+
+def had_gap() -> Column:
+    """Whether a repaired visit was reported without its time or a label. No other depends on the rest of the log."""
+    return reduce(or_, (F.col(source) != "own" for source in _SOURCES))
+
+
+def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    comparison = compare_versions(before, after.select(before.columns), "log_id")
+    return materialize(comparison.where(F.col("change") != "same"), "revision")
+
+
+def _append_in_bulk(
+    repaired: DataFrame, visits: DataFrame, added: DataFrame, period: Period, match_null_keys: bool
+) -> DataFrame:
+    complete, filled = repair_stored(visits, period, match_null_keys=match_null_keys)
+    refilled = _differences(repaired.where(had_gap()), complete.where(had_gap()).unionByName(filled))
+    as_reported = dict.fromkeys(_SOURCES, F.lit("own"))
+    intact = in_period(added, period).where(known(*SOURCE_COLUMNS)).withColumns(as_reported)
+    return refilled.union(compare_versions(repaired.limit(0), intact.select(repaired.columns), "log_id"))
+
+
+def _trace_change(
+    repaired: DataFrame, visits: DataFrame, changed: DataFrame, period: Period, match_null_keys: bool
+) -> DataFrame:
     revision = _Revision(repaired, visits, period, match_null_keys)
     moved_ids, moved = revision.place_in_time(changed)
     unmoved = repaired.join(moved_ids, "log_id", "left_anti")
@@ -60,8 +115,7 @@ def revise_repair(
     dependent = materialize(others.where(needs_mode), "mode-filled")
     unfinished = refilled.unionByName(without_fills(dependent, "user_mode"))
     revised = fill_from_user_mode(unfinished, others.where(~needs_mode))
-    comparison = compare_versions(superseded.unionByName(dependent), revised.select(repaired.columns), "log_id")
-    return materialize(comparison.where(F.col("change") != "same"), "revision")
+    return _differences(superseded.unionByName(dependent).select(repaired.columns), revised)
 
 
 class _Revision:

@@ -84,7 +84,15 @@ class StoredTable:
         if not self.exists:
             raise FileNotFoundError(f"no complete table at {self.path}")
         chosen = set(self.partitions if partitions is None else partitions)
-        paths = [f"{self.path}/{folder}" for folder in self._state["folders"] if _partition_in(folder) in chosen]
+        return self._read_folders(folder for folder in self._state["folders"] if _partition_in(folder) in chosen)
+
+    def read_last_write(self) -> DataFrame:
+        """The rows that the newest version added, and any older ones that it rewrote along with them."""
+        prefix = f"data/{self.version:08d}-"
+        return self._read_folders(folder for folder in self._state["folders"] if folder.startswith(prefix))
+
+    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders]
         return self.spark.read.schema(StructType.fromJson(self._state["schema"])).parquet(*paths)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
@@ -95,13 +103,24 @@ class StoredTable:
         """Store ``rows`` in place of the whole table."""
         self.append(rows, self.partitions, marks)
 
-    def append(self, rows: DataFrame, replacing: Iterable[str] = (), marks: Mapping[str, object] | None = None) -> None:
-        """Add ``rows``, after emptying the partitions in ``replacing``."""
+    def append(
+        self,
+        rows: DataFrame,
+        replacing: Iterable[str] = (),
+        marks: Mapping[str, object] | None = None,
+        *,
+        grouped: bool = False,
+    ) -> None:
+        """Add ``rows``, after emptying the partitions in ``replacing``.
+
+        Rows are ``grouped`` if those of each task fall into few partitions. They are then written without a shuffle.
+        """
         replaced, folders = set(replacing), Counter(map(_partition_in, self._state["folders"]))
         crowded = {partition for partition, count in folders.items() if count >= MAX_PARTITION_FOLDERS} - replaced
         if crowded:
             rows = rows.unionByName(self.read(crowded))
-        self.commit(self.stage(rows), rows.schema, replaced | crowded, marks)
+        staged = self.stage(rows.limit(0), rows) if grouped and not crowded else self.stage(rows)
+        self.commit(staged, rows.schema, replaced | crowded, marks)
 
     def merge(
         self,
@@ -129,7 +148,7 @@ class StoredTable:
     def stage(self, rows: DataFrame, kept: DataFrame | None = None) -> list[str]:
         """First half of a write: put the files in place, unseen by readers. Returns their folders.
 
-        ``kept`` are further rows that were read from this table, and so need no shuffle to be grouped by partition.
+        ``kept`` are further rows that need no shuffle to be grouped by partition, such as those read from this table.
         """
         name, write = self.partitioning.name, f"{self.version + 1:08d}-{uuid4().hex[:12]}"
         # Rebalancing gives small partitions one file each and spreads a large one over many tasks.

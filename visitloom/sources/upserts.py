@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitloom.functions.columns import known
@@ -19,12 +19,22 @@ COMPACT_EVERY = 20
 
 
 class UpsertTable:
-    """Rows with unique, non-null ``keys``. Every ``compact_every``-th version merges the changes since the last."""
+    """Rows with unique, non-null ``keys``. Every ``compact_every``-th version merges the changes since the last.
+
+    ``is_final`` may mark the rows that are written once and never replaced or removed. They are read without a shuffle.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, layout: Partitioning, keys: list[str], compact_every: int = COMPACT_EVERY
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: Partitioning,
+        keys: list[str],
+        compact_every: int = COMPACT_EVERY,
+        is_final: Column | None = None,
     ) -> None:
         self.keys, self.compact_every = keys, compact_every
+        self.is_final = F.lit(False) if is_final is None else is_final.eqNullSafe(True)
         placement = F.when(known("_version"), CHANGES).otherwise(layout.value)
         self.stored = StoredTable(spark, path, Partitioning(layout.name, placement))
 
@@ -62,16 +72,18 @@ class UpsertTable:
         if outdated is not None:
             changes = changes.unionByName(as_changes(outdated, True))
         if self.version % self.compact_every:
-            self.stored.append(changes, marks=marks)
+            self.stored.append(changes, marks=marks, grouped=True)
             return
         changes = changes.unionByName(self.stored.read([CHANGES]))
         touched = self.stored.partitions_of(_as_merged(changes))
         self.stored.append(_as_merged(self._overlaid(self.stored.read(touched), changes)), [*touched, CHANGES], marks)
 
     def _overlaid(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        final = rows.unionByName(changes).where(self.is_final & ~F.col("_removed"))
+        rows, changes = rows.where(~self.is_final), changes.where(~self.is_final)
         latest = F.max_by(F.struct(*rows.columns), F.struct("_version", ~F.col("_removed"))).alias("latest")
         current = changes.groupBy(self.keys).agg(latest).select("latest.*").where(~F.col("_removed"))
-        return current.unionByName(rows.join(changes.select(self.keys), self.keys, "left_anti"))
+        return current.unionByName(rows.join(changes.select(self.keys), self.keys, "left_anti")).unionByName(final)
 
 
 def _as_merged(rows: DataFrame) -> DataFrame:

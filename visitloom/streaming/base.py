@@ -107,6 +107,12 @@ class TableJob(StreamJob):
         """What ``apply`` needs of a batch of those rows. It is computed once."""
         return batch
 
+    def store(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Write a reduced batch, and reread it in the job's session: the stream's may have adaptive execution off."""
+        path = f"{scratch_folder(self.spark, 'batch')}/rows"
+        batch.write.parquet(path)
+        return self.spark.read.schema(batch.schema).parquet(path)
+
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Change the table in one commit that carries the mark ``batch``."""
@@ -121,10 +127,7 @@ class TableJob(StreamJob):
         if has_batch(self.table, batch_id):
             return
         with scratch_scope():
-            path, batch = f"{scratch_folder(self.spark, 'batch')}/rows", self.reduce(batch)
-            batch.write.parquet(path)
-            # Reread in the job's session: the stream's own may have adaptive execution switched off.
-            batch = self.spark.read.schema(batch.schema).parquet(path)
+            batch = self.store(self.reduce(batch), batch_id)
             if not (self.table.exists and batch.isEmpty()):
                 self.apply(batch, batch_id)
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from visitloom.config import DEFAULT_RUN, RunConfig
 from visitloom.operators.changes import rows_after, rows_before
 from visitloom.operators.features import add_tallies, features_from_tallies, tally_visits
 from visitloom.operators.normalize import LABELS, normalize_visits
 from visitloom.operators.repair import repair_visits
-from visitloom.operators.revise import revise_repair
+from visitloom.operators.revise import had_gap, revise_repair
 from visitloom.schemas import FEATURES, VISIT_COLUMNS
 from visitloom.sources.stored_table import StoredTable, by_day, by_hash
 from visitloom.sources.upserts import COMPACT_EVERY, UpsertTable
@@ -24,21 +25,31 @@ class LiveRepairedVisits(TableJob):
 
     def __init__(self, spark: SparkSession, folder: str, config: RunConfig = DEFAULT_RUN) -> None:
         layout = by_day("visit_day", "visit_ts")
-        super().__init__(spark, folder, UpsertTable(spark, f"{folder}/table", layout, ["log_id"]))
+        super().__init__(spark, folder, UpsertTable(spark, f"{folder}/table", layout, ["log_id"], is_final=~had_gap()))
         self.period, self.match_null_keys = config.period, config.match_null_keys
         self.arrivals = StoredTable(spark, f"{folder}/arrivals", by_day("received_day", "received_at"))
 
     def prepare(self, logs: DataFrame) -> DataFrame:
         return normalize_visits(logs).select(*VISIT_COLUMNS, "received_at")
 
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        # A client's visits share most values, so side by side they compress better in every file and shuffle.
+        return batch.sortWithinPartitions("web_client_id", "visit_ts")
+
+    def store(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        if has_batch(self.arrivals, batch_id):
+            return super().store(batch, batch_id)
+        numbered = batch.withColumn("batch", F.lit(batch_id).cast("long"))
+        self.arrivals.append(numbered, marks={"batch": batch_id}, grouped=True)
+        return self.arrivals.read_last_write().where(F.col("batch") == batch_id).drop("batch")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         marks = {"batch": batch_id}
-        if not has_batch(self.arrivals, batch_id):
-            self.arrivals.append(batch, marks=marks)
         visits = self.arrivals.read().select(VISIT_COLUMNS)
         if self.table.exists:
-            stored = self.table.read()
-            revision = revise_repair(stored, visits, batch, self.period, match_null_keys=self.match_null_keys)
+            revision = revise_repair(
+                self.table.read(), visits, batch, self.period, match_null_keys=self.match_null_keys, appended=True
+            )
             self.table.merge(rows_after(revision), outdated=rows_before(revision), marks=marks)
         else:
             self.table.merge(repair_visits(visits, self.period, match_null_keys=self.match_null_keys), marks=marks)
