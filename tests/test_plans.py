@@ -172,6 +172,25 @@ def test_reports_share_the_snapshot_and_open_only_the_days_they_need(spark, awkw
         assert_same_rows(job(spark, awkward_dir, config, str(tmp_path)).collect(), expected)
 
 
+def test_a_bulk_correction_shuffles_about_as_much_as_a_rebuild_and_equals_it(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    before, log_id = materialize(normalize_visits(skewed_log(spark, 60_000)), "visits"), F.col("log_id")
+    corrections = {
+        "os": F.when(log_id % 13 == 1, "android").otherwise(F.col("os")),
+        "activity": F.when(log_id % 13 == 2, "click").otherwise(F.col("activity")),
+        "visit_ts": F.when(log_id % 13 != 3, F.col("visit_ts")),
+    }
+    after = materialize(before.where(log_id % 13 != 4).withColumns(corrections), "visits")
+    repaired = materialize(repair_visits(before.where(log_id % 13 != 0), DEFAULT_PERIOD), "repaired")
+    with shuffle_reads(spark) as revising:
+        revision = revise_repair(repaired, after, before.union(after).where(log_id % 13 < 5), DEFAULT_PERIOD)
+    with shuffle_reads(spark) as rebuilding:
+        rebuilt = materialize(repair_visits(after, DEFAULT_PERIOD), "rebuilt")
+    assert sum(map(sum, revising)) < 2 * sum(map(sum, rebuilding))
+    revised = repaired.join(revision, "log_id", "left_anti").unionByName(rows_after(revision))
+    assert revised.count() == rebuilt.count() and rebuilt.exceptAll(revised.select(rebuilt.columns)).isEmpty()
+
+
 def test_a_large_batch_shuffles_about_as_much_as_a_rebuild_and_equals_it(spark, settings, tmp_path):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     job, is_new = LiveRepairedVisits(spark, str(tmp_path)), F.hash("log_id") % 2 == 0

@@ -31,6 +31,7 @@ from visitloom.operators.repair import (
     fill_times,
     in_period,
     repair_stored,
+    repair_visits,
     without_fills,
 )
 from visitloom.sources.scratch import materialize
@@ -70,7 +71,7 @@ def revise_repair(
         return _trace_change(repaired, visits, changed, period, match_null_keys)
     if appended:
         return _append_in_bulk(repaired, visits, changed, period, match_null_keys)
-    return _trace_change(repaired, visits, changed, period, match_null_keys)
+    return _change_in_bulk(repaired, visits, changed, period, match_null_keys)
 
 
 def _is_bulk(changed: DataFrame, stored: DataFrame) -> bool:
@@ -98,6 +99,18 @@ def _append_in_bulk(
     return refilled.union(compare_versions(repaired.limit(0), intact.select(repaired.columns), "log_id"))
 
 
+def _change_in_bulk(
+    repaired: DataFrame, visits: DataFrame, changed: DataFrame, period: Period, match_null_keys: bool
+) -> DataFrame:
+    ids = changed.select("log_id").distinct().withColumn("_is_changed", F.lit(True))
+
+    def open_to_change(rows: DataFrame) -> DataFrame:
+        return rows.join(ids, "log_id", "left").where(known("_is_changed") | had_gap()).select(repaired.columns)
+
+    rebuilt = repair_visits(visits, period, match_null_keys=match_null_keys)
+    return _differences(open_to_change(repaired), open_to_change(rebuilt))
+
+
 def _trace_change(
     repaired: DataFrame, visits: DataFrame, changed: DataFrame, period: Period, match_null_keys: bool
 ) -> DataFrame:
