@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, shuffle_reads, skewed_log
+from tests.support import assert_same_rows, shuffle_reads, skewed_log, task_figures
 from visitloom.analytics import queries as reports
 from visitloom.analytics.queries import click_attribution
 from visitloom.analytics.users import engagement_scores
@@ -20,6 +20,7 @@ from visitloom.operators.queries import feature_user_vintage, fill_from_previous
 from visitloom.operators.repair import repair_visits
 from visitloom.operators.revise import revise_repair
 from visitloom.operators.slices import SLICE_ROWS_SETTING
+from visitloom.quality.validation import quarantine_logs
 from visitloom.shop import Shop
 from visitloom.sources.csv_delivery import USER_FEED, read_csv_files
 from visitloom.sources.scratch import materialize
@@ -203,3 +204,18 @@ def test_a_large_batch_shuffles_about_as_much_as_a_rebuild_and_equals_it(spark,
         rebuilt = materialize(repair_visits(visits.drop("received_at"), DEFAULT_PERIOD), "rebuilt")
     assert sum(map(sum, revising)) < 2 * sum(map(sum, rebuilding))
     assert stored.count() == rebuilt.count() and rebuilt.exceptAll(stored.select(rebuilt.columns)).isEmpty()
+
+
+@pytest.mark.parametrize("broadcast_below", ["-1", "10MB"])
+def test_a_quarantine_task_needs_no_more_memory_for_more_log_rows(spark, settings, tmp_path, broadcast_below):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_below, "spark.sql.shuffle.partitions": "2"})
+    accounts = spark.range(9001).selectExpr("concat('U', id) AS user_id", "DATE '2018-01-01' AS signup_day")
+    others = "repeat('x', 2000) || log_id % 7 AS browser", "TIMESTAMP_NTZ '2018-06-01' AS received_at"
+    peaks, before = [], spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    for n_rows in (2_000, 200_000):
+        logs = materialize(skewed_log(spark, n_rows).selectExpr("*", *others).coalesce(1), "logs")
+        with task_figures(spark, lambda metrics: metrics.peakExecutionMemory()) as held:
+            accepted, quarantined = quarantine_logs(logs, accounts, str(tmp_path))
+        assert accepted.count() + quarantined.count() == n_rows
+        peaks.append(max(peak for tasks in held for peak in tasks))
+    assert peaks[1] < peaks[0] + 50e6 and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before

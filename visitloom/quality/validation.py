@@ -14,6 +14,7 @@ from visitloom.functions.times import parse_signup_day
 from visitloom.operators.joins import salted_lookup
 from visitloom.operators.normalize import with_visit_time
 from visitloom.schemas import HIT_COLUMNS, VISIT_COLUMNS
+from visitloom.session import tuned
 from visitloom.sources.exports import export_parquet
 from visitloom.sources.scratch import materialize
 
@@ -37,10 +38,20 @@ def with_fault_reasons(logs: DataFrame, accounts: DataFrame, stale_after: timede
 def quarantine_logs(logs: DataFrame, accounts: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Split the log into the folders ``verdict=accepted`` and ``verdict=quarantined``, and return both as stored.
 
-    One write makes both, so every row lands in exactly one of them.
+    One write makes both, so every row lands in exactly one of them. Log rows pass through tasks without being sorted
+    or held: a task keeps a file open for each verdict, and looks users up in a hash table of its share of the accounts.
+    Only if that share outgrows a partition's advisory size does Spark sort for the join.
     """
+    spark = logs.sparkSession
+    partition_size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    unsorted = {
+        # Spark goes back to sorting as soon as this many files are open.
+        "spark.sql.maxConcurrentOutputFileWriters": "3",
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": partition_size,
+    }
     verdict = F.when(F.col("reasons") == "", "accepted").otherwise("quarantined")
-    stored = export_parquet(with_fault_reasons(logs, accounts).withColumn("verdict", verdict), folder, "verdict")
+    with tuned(spark, unsorted):
+        stored = export_parquet(with_fault_reasons(logs, accounts).withColumn("verdict", verdict), folder, "verdict")
     accepted, quarantined = (stored.where(F.col("verdict") == name) for name in ("accepted", "quarantined"))
     return accepted.select(logs.columns), quarantined.drop("verdict")
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -20,3 +23,16 @@ SETTINGS = {
 def session_builder(app_name: str) -> SparkSession.Builder:
     """A builder with the settings above. Master, memory and ``spark.checkpoint.dir`` are left to the cluster."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
+
+
+@contextmanager
+def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` until the block ends. Other threads see them too, so they must not affect any result."""
+    replaced = {name: before for name, value in settings.items() if (before := spark.conf.get(name)) != value}
+    try:
+        for name in replaced:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name, before in replaced.items():
+            spark.conf.set(name, before)
