@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, shuffle_reads, skewed_log, task_figures
+from tests.support import assert_same_rows, keyed, shuffle_reads, skewed_log, task_figures
 from visitloom.analytics import queries as reports
 from visitloom.analytics.queries import click_attribution
+from visitloom.analytics.traffic import cube_by_day_os_country
 from visitloom.analytics.users import engagement_scores
 from visitloom.config import DEFAULT_PERIOD, DEFAULT_RUN
 from visitloom.models.recommendations import recommend_products
@@ -219,3 +220,14 @@ def test_a_quarantine_task_needs_no_more_memory_for_more_log_rows(spark, setting
         assert accepted.count() + quarantined.count() == n_rows
         peaks.append(max(peak for tasks in held for peak in tasks))
     assert peaks[1] < peaks[0] + 50e6 and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+
+
+def test_the_cube_gives_a_task_a_bounded_number_of_visitors_however_few_the_partitions(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    alike = "TIMESTAMP_NTZ '2018-05-10' AS visit_ts", "'linux' AS os", "'NZ' AS country", "'click' AS activity"
+    visits = spark.range(200_000).selectExpr("string(id) AS user_id", "string(id) AS web_client_id", *alike)
+    cube = cube_by_day_os_country(visits)
+    with shuffle_reads(spark) as stages:
+        totals = keyed(cube, "rolled_up", "visits", "users", "web_clients")
+    assert totals == dict.fromkeys(range(8), (200_000,) * 3)
+    assert max(rows for tasks in stages for rows in tasks) < 110_000

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,9 +12,13 @@ from visitloom.functions.activities import activity_counts, is_click, is_pageloa
 from visitloom.functions.columns import known, sum_if, sums
 from visitloom.operators.joins import with_all_values
 from visitloom.operators.repair import in_period
+from visitloom.sources.scratch import materialize
 
 WINDOW_DAYS = (1, 7, 15)
 
+# How many daily rows of users and clients a task of the cube takes. It holds up to eight cells for each.
+CUBE_ROWS_PER_TASK = 100_000
+
 
 def cube_by_day_os_country(visits: DataFrame) -> DataFrame:
     """Traffic for every combination and subtotal of visit day, operating system and country.
@@ -25,12 +31,17 @@ def cube_by_day_os_country(visits: DataFrame) -> DataFrame:
     cell = [F.when(rolled_up.bitwiseAND(bit) == 0, F.col(name)).alias(name) for name, bit in dimensions.items()]
     # A cube with distinct counts would shuffle every id once per subtotal. Here the few daily rows of an id are
     # brought together once, and its cells are found on the spot.
-    return (
+    daily = (
         visits.withColumn("visit_day", F.col("visit_ts").cast("date"))
         .unpivot([*dimensions, "activity"], ["user_id", "web_client_id"], "kind", "id")
         .groupBy("kind", "id", *dimensions)
         .agg(*activity_counts())
-        .repartition("kind", "id")
+    )
+    daily = materialize(daily, "daily-visitors")
+    # Spark would size these tasks by the bytes that they read, not by the cells that they make of them.
+    n_tasks = max(1, math.ceil(daily.count() / CUBE_ROWS_PER_TASK))
+    return (
+        daily.repartition(n_tasks, "kind", "id")
         .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(dimensions.values())))))
         .groupBy("kind", "id", "rolled_up", *cell)
         .agg(*sums(*counts))
