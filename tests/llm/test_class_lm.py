@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 from dataclasses import replace
 from itertools import pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -146,6 +147,12 @@ def test_the_gain_of_a_move_is_the_change_in_likelihood():
     assert np.diff(class_gains(rest, after, before, n_own)) == pytest.approx(np.diff(likelihoods))
 
 
+def test_all_gains_of_a_word_take_one_pass_of_logarithms():
+    with patch("numpy.log", wraps=np.log) as log:
+        gains = class_gains(np.full((4, 4), 9.0), np.array([0.0, 2, 0, 1]), np.array([3.0, 0, 0, 0]), 1.0)
+    assert gains.shape == (4,) and log.call_count == 1
+
+
 def test_a_model_of_nothing_and_nothing_to_score(spark):
     model = train(docs_of(spark, []), ModelShape(sweeps=1))
     (row,) = score(docs_of(spark, [(1, "two words")]), model).collect()

@@ -86,13 +86,8 @@ class Lexicon:
         if joined is not None and len(more := joined.flatten()):
             more_ranks = np.append(more.field("rank").to_numpy(), -1)
             ranks = np.maximum(ranks, more_ranks[_places(spellings, more.field("word"))])
-        data, offsets = bytes_of(spellings)
-        endings = np.zeros(len(spellings), np.int64)
-        for back in range(1, ENDING_BYTES + 1):
-            is_long_enough = np.diff(offsets) >= back
-            endings[is_long_enough] = endings[is_long_enough] * 256 + data[offsets[1:][is_long_enough] - back]
-        groups = self.shape.ending_groups
-        return 1 + np.where(ranks >= 0, groups + ranks, endings % groups), np.append(self.counts, 0)[places]
+        units = np.where(ranks >= 0, 1 + self.shape.ending_groups + ranks, _ending_units(spellings, self.shape))
+        return units, np.append(self.counts, 0)[places]
 
 
 @dataclass(frozen=True)
@@ -138,7 +133,7 @@ def train(docs: DataFrame, shape: ModelShape = ModelShape()) -> ClassModel:
             classes, transitions = learn_classes(rows, unit_pairs, lexicon.n_units, shape.n_classes, shape.sweeps)
 
     def class_of(spellings: pa.Array) -> list[pa.Array]:
-        return [pa.array(classes[shared.value.look_up(spellings)[0]], pa.int64())]
+        return [pa.array(classes[_ending_units(spellings, shape)], pa.int64())]
 
     class_words = np.bincount(classes[1 + shape.ending_groups :], minlength=shape.n_classes).astype(float)
     class_words[0] = transitions.any()
@@ -198,6 +193,16 @@ def _places(spellings: pa.Array, words: pa.Array) -> np.ndarray:
     return pc.index_in(spellings, words).fill_null(-1).to_numpy()
 
 
+def _ending_units(spellings: pa.Array, shape: ModelShape) -> np.ndarray:
+    """The unit of each word's ending group, which stands for the word unless that is clustered on its own."""
+    data, offsets = bytes_of(spellings)
+    endings = np.zeros(len(spellings), np.int64)
+    for back in range(1, ENDING_BYTES + 1):
+        is_long_enough = np.diff(offsets) >= back
+        endings[is_long_enough] = endings[is_long_enough] * 256 + data[offsets[1:][is_long_enough] - back]
+    return 1 + endings % shape.ending_groups
+
+
 def _ranked(counts: DataFrame) -> DataFrame:
     """Add each word's ``rank`` from 0, commonest first. Tasks number their own ranges, which are then closed up."""
     numbers = {"part": F.spark_partition_id(), "number": F.monotonically_increasing_id()}

@@ -187,15 +187,17 @@ def _exchange_shard(entries: tuple[np.ndarray, ...], classes: np.ndarray, transi
     words, sides, others, counts = entries
     # A word that follows itself takes that pair along to its new class.
     own_counts = counts * (others == words)
-    other_counts = counts - own_counts
-    for run in equal_runs(words):
-        if (word := words[run.start]) == 0:
+    other_counts, sides = (counts - own_counts).astype(float), sides * n_classes
+    runs = list(equal_runs(words))
+    starts = [run.start for run in runs]
+    for run, word, n_own in zip(runs, words[starts].tolist(), (np.add.reduceat(own_counts, starts) / 2).tolist()):
+        if word == 0:
             continue
-        contexts = np.bincount(sides[run] * n_classes + classes[others[run]], other_counts[run], 2 * n_classes)
-        (after, before), n_own = contexts.reshape(2, n_classes), own_counts[run].sum() / 2
-        _add_word(transitions, classes[word], -after, -before, -n_own)
-        classes[word] = 1 + np.argmax(class_gains(transitions, after, before, n_own)[1:])
-        _add_word(transitions, classes[word], after, before, n_own)
+        contexts = np.bincount(sides[run] + classes.take(others[run]), other_counts[run], 2 * n_classes)
+        after, before = contexts[:n_classes], contexts[n_classes:]
+        _add_word(transitions, int(classes[word]), -after, -before, -n_own)
+        classes[word] = target = 1 + int(class_gains(transitions, after, before, n_own)[1:].argmax())
+        _add_word(transitions, target, after, before, n_own)
     return classes
 
 
@@ -211,14 +213,18 @@ def class_gains(transitions: np.ndarray, after: np.ndarray, before: np.ndarray,
     ``transitions`` holds none of the word's pairs. The classes ``after`` and ``before`` it, and the ``n_own`` times
     that it follows itself, count them.
     """
-
-    def rise(counts: np.ndarray, added: np.ndarray | float) -> np.ndarray:
-        return _n_log_n(counts + added) - _n_log_n(counts)
-
-    follows, precedes, diagonal = np.flatnonzero(after), np.flatnonzero(before), transitions.diagonal()
-    in_row = rise(transitions[:, follows], after[follows]).sum(axis=1)
-    in_column = rise(transitions[precedes], before[precedes, None]).sum(axis=0)
+    (follows,), (precedes,), diagonal = after.nonzero(), before.nonzero(), transitions.diagonal()
+    in_row, in_column = slice(len(follows)), slice(len(follows), -4)
+    # All counts that would grow are stacked, one column per class: on arrays this small, it is the calls that cost.
+    counts = np.empty((2, len(follows) + len(precedes) + 4, len(transitions)))
+    now, grown = counts[0], counts[1]
+    now[in_row], grown[in_row] = transitions.T[follows], after[follows, None]
+    now[in_column], grown[in_column] = transitions[precedes], before[precedes, None]
+    now[-4:-1], grown[-4], grown[-3], grown[-2] = diagonal, after + before + n_own, after, before
+    now[-1], grown[-1] = transitions.sum(axis=1) + before, after.sum() + n_own
+    grown += now
+    terms = _n_log_n(counts)
+    rises = terms[1] - terms[0]
     # Row and column cross on the diagonal, where all three counts arrive together.
-    crossing = rise(diagonal, after + before + n_own) - rise(diagonal, after) - rise(diagonal, before)
-    class_tokens = transitions.sum(axis=1) + before
-    return in_row + in_column + crossing - 2 * rise(class_tokens, after.sum() + n_own)
+    crossing = rises[-4] - rises[-3] - rises[-2]
+    return rises[in_row].sum(axis=0) + rises[in_column].sum(axis=0) + crossing - 2 * rises[-1]
